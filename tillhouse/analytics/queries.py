@@ -155,7 +155,7 @@ def center_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and sessions by month and traffic source, from stored daily sketches."""
-    summaries = Warehouse.scratch(spark).table(INTERMEDIATE, "daily_activity")
+    summaries = Warehouse.scratch(spark, data_dir).table(INTERMEDIATE, "daily_activity")
     sketches.add_daily_activity(summaries, Staging.of_folder(spark, data_dir).events)
     return sketches.monthly_activity(summaries.read())
 

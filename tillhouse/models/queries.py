@@ -86,7 +86,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, data_dir: str) -> Build:
-    return Build(ParquetFolder(spark, data_dir), Warehouse.scratch(spark), RUN_TIME)
+    return Build(ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir), RUN_TIME)
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, replayed: Snapshot | None = None) -> DataFrame:

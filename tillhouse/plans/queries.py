@@ -47,7 +47,7 @@ _LIVE_REVENUE = {"fact_sales": "sum(sale_price) FILTER (WHERE NOT is_cancelled)"
 
 def csv_bootstrap_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the CSV exports into seven typed tables, and list what became of each."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
 
     def line(table: csv_loads.TableReport) -> tuple:
         written = RawLayer(warehouse).read(table.table_name)
@@ -74,13 +74,13 @@ def csv_users_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every CSV record that would break a typed, keyed load, and list them with the reason."""
-    quarantine = csv_loads.quarantine_rejects(read_records(spark, data_dir), Warehouse.scratch(spark), RUN_TIME)
+    quarantine = csv_loads.quarantine_rejects(read_records(spark, data_dir), Warehouse.scratch(spark, data_dir), RUN_TIME)
     return quarantine.read().select("record_id", "table_name", "file_name", "reason", "column_name")
 
 
 def full_load_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the raw layer twice, and profile the rows, keys and nulls of each copy."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     for _ in range(2):
         raw_loads.full_load(ParquetFolder(spark, data_dir), warehouse)
     return raw_profile(warehouse)
@@ -104,7 +104,7 @@ def raw_profile(warehouse: Warehouse) -> DataFrame:
 
 def daily_incremental_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the history, then the last three days one by one with one retry; count the raw rows per table and day."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
     first, second, third, end = ((run_time - timedelta(days=days)).isoformat() for days in (3, 2, 1, 0))
     for bounds in ((None, first), (first, second), (second, third), (third, end), (second, third)):
         raw_loads.incremental_load(source, warehouse, *bounds)
@@ -121,7 +121,7 @@ def events_window_backfill(
     spark: SparkSession, data_dir: str, start: str = "2025-01-15", end: str = "2025-12-01"
 ) -> DataFrame:
     """Store the event log, repair one window of it twice, and count its rows and events per day."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
     log = RawLayer(warehouse).table(EVENTS.name)
     log.replace(source.read(EVENTS.name))
     for _ in range(2):
@@ -133,7 +133,7 @@ def events_window_backfill(
 
 def staging_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the folder's tables as the views of the catalog's `staging` database, and profile each view."""
-    views = publish_staging(Warehouse.scratch(spark), ParquetFolder(spark, data_dir))
+    views = publish_staging(Warehouse.scratch(spark, data_dir), ParquetFolder(spark, data_dir))
 
     def line(table: SourceTable) -> tuple:
         view = spark.table(views[table.name])
@@ -161,7 +161,7 @@ def snapshot_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_marts_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the daily job twice, and give each light mart's rows and control total."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     for _ in range(2):
         refreshes.daily_refresh(ParquetFolder(spark, data_dir), warehouse, run_time)
     return report_frame(spark, _mart_totals(warehouse, _CONTROL_TOTALS), "mart string, row_count bigint, control_total double")
@@ -169,7 +169,7 @@ def daily_marts_refresh(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def weekly_heavy_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the weekly job before the change feeds, after them, and as a full refresh, to show what merging misses."""
-    before, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    before, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
     after = with_changes(before)
     lines = []
     for week, (source, full_refresh) in enumerate([(before, False), (after, False), (after, True)]):
@@ -180,7 +180,7 @@ def weekly_heavy_refresh(spark: SparkSession, data_dir: str, run_time: datetime
 
 def warehouse_full_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build and test the whole warehouse with one stop on the way, and count the rows of every table and view."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
     refreshes.full_build(source, warehouse, run_time, stop_after="intermediate")
     counts = refreshes.full_build(source, warehouse, run_time).row_counts
     lines = [(layer, name, counts[name]) for layer, names in refreshes.LAYER_CONTENTS.items() for name in names]
@@ -206,7 +206,7 @@ def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lifecycle_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of order stages current through every batch of changes, retrying the last."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
     changes = source.read("order_changes")
     numbers = batch_numbers(changes)
     refresh_lifecycle(warehouse, source.read(ORDERS.name))
@@ -220,7 +220,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the batches of order writes in their order of arrival, and tell kept, updated and inserted orders apart."""
     source = ParquetFolder(spark, data_dir)
     original = source.read(ORDERS.name)
-    table = Warehouse.scratch(spark).keyed_table(STAGING, ORDERS.name, ORDERS.key)
+    table = Warehouse.scratch(spark, data_dir).keyed_table(STAGING, ORDERS.name, ORDERS.key)
     table.replace(as_changes(original))
     for batch in each_batch(source.read("order_changes")):
         upsert(table, batch.drop("batch_no"), [ORDERS.key], order=["change_id"])
@@ -232,7 +232,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_address_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each extract of the accounts, overwriting nothing but the address of those already known."""
-    table = Warehouse.scratch(spark).keyed_table(STAGING, USERS.name, USERS.key)
+    table = Warehouse.scratch(spark, data_dir).keyed_table(STAGING, USERS.name, USERS.key)
     table.create(USERS.schema)
     for _, extract in each_extract(ParquetFolder(spark, data_dir).read("user_extracts")):
         upsert(table, extract, [USERS.key], ADDRESS_COLUMNS)
@@ -240,13 +240,13 @@ def user_address_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged_csv(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, data_dir)
     csv_loads.stage_csv(read_records(spark, data_dir), warehouse, table_name, RUN_TIME)
     return csv_loads.staged_csv_table(warehouse, table_name).read()
 
 
 def _snapshot_runs(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> DataFrame:
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
     for taken_at, extract in each_extract(source.read(EXTRACTS[snapshot.table.name])):
         take_snapshot(warehouse, snapshot, extract, taken_at)
     table = history_table(warehouse, snapshot)
@@ -255,7 +255,7 @@ def _snapshot_runs(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> Da
 
 def _fact_runs(spark: SparkSession, data_dir: str, fact_name: str, feeds: Iterable[str]) -> DataFrame:
     """The fact after run 0 on the base tables and one run, a day later each, per batch of the feeds."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
     numbers = batch_numbers(*map(source.read, feeds))
     for day, state in enumerate([source, *(with_changes(source, number) for number in numbers)]):
         Build(state, warehouse, RUN_TIME + timedelta(days=day)).write(fact_name)

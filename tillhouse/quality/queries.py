@@ -24,7 +24,7 @@ from tillhouse.storage.warehouse import Warehouse
 
 def column_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all declared column tests, store what fails, and list each test's number of failures."""
-    report = run_checks(Warehouse.scratch(spark), column_checks(Frames(_source_tables(spark, data_dir))))
+    report = run_checks(Warehouse.scratch(spark, data_dir), column_checks(Frames(_source_tables(spark, data_dir))))
     outcomes = zip(column_tests.COLUMN_TESTS, report.results, strict=True)
     return report_frame(
         spark,
@@ -35,7 +35,7 @@ def column_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_rule_test_suite(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build the histories and facts, run the six business rules on them, and list each rule's number of failures."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
     histories = concurrently(spark, lambda snapshot: rebuild_history(warehouse, snapshot, source), ALL_SNAPSHOTS.values())
     build = Build(source, warehouse, run_time, ready=dict(zip(ALL_SNAPSHOTS, histories, strict=True)))
     build.write("fact_orders", "fact_sales")

@@ -9,6 +9,12 @@ _PERIOD_LABELS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 PERIODS = tuple(_PERIOD_LABELS)
 
 
+def period_for(source_bytes: int) -> str:
+    """The finest period at which a few years of that much data still make files of a useful size."""
+    gigabytes = source_bytes / 2**30
+    return "day" if gigabytes >= 256 else "month" if gigabytes >= 4 else "year"
+
+
 def by_period(time_column: str, period: str) -> str:
     """One partition per year, month or day, for tables that are loaded and repaired by time window."""
     return f"date_format(cast({time_column} as date), '{_PERIOD_LABELS[period]}')"

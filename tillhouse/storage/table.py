@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
@@ -40,7 +40,11 @@ class Version:
 
 
 class Table:
-    """The table at `path`, partitioned by an expression from `layouts`, with files sorted by `sort_by`."""
+    """The table at `path`, with files sorted by `sort_by`.
+
+    `partition_by`, an expression from `layouts`, takes effect when the table is created or replaced. Until the
+    next replacement, all other writes follow the partitioning that is stored.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: str | None = None
@@ -55,7 +59,7 @@ class Table:
         """The present state; its number is 0 if the table was never written."""
         names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
         if not names:
-            return Version()
+            return Version(partition_by=self.partition_by)
         return Version(**json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")))
 
     def exists(self) -> bool:
@@ -91,9 +95,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to. Only their names are collected."""
-        if self.partition_by is None:
-            return set() if rows.isEmpty() else {_NO_PARTITION}
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+        return {row[0] for row in rows.select(_partition_name(self.version().partition_by)).distinct().collect()}
 
     def partitions_in(self, window: TimeWindow) -> set[str]:
         """The stored partitions, of a table partitioned by period, that overlap a window."""
@@ -112,56 +114,53 @@ class Table:
 
     def replace(self, rows: DataFrame, marks: Marks = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, lambda partition: False, marks)
+        before = self.version()
+        self._commit(Version(before.number, None, self.partition_by, {}, before.marks), rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks = None) -> None:
         """Add `rows`, creating the table if need be."""
-        self._commit(rows, lambda partition: True, marks)
+        self.replace_partitions((), rows, marks)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, marks: Marks = None) -> None:
         """Drop the given partitions and add `rows` in one step."""
-        self._commit(rows, lambda partition: partition not in partitions, marks)
-
-    def _commit(self, rows: DataFrame, keeps: Callable[[str], bool], marks: Marks) -> None:
         before = self.version()
-        folders = {partition: kept for partition, kept in before.folders.items() if keeps(partition)}
-        if folders:
-            rows = self._like_stored(rows, before)
-        for partition, folder in self._write(rows).items():
+        kept = {partition: folders for partition, folders in before.folders.items() if partition not in partitions}
+        self._commit(Version(before.number, before.schema, before.partition_by, kept, before.marks), rows, marks)
+
+    def _commit(self, kept: Version, rows: DataFrame, marks: Marks) -> None:
+        """Publish the next version: what is `kept` of the present one, and `rows`."""
+        if kept.schema:
+            rows = self._like_stored(rows, StructType.fromJson(kept.schema))
+        folders = dict(kept.folders)
+        for partition, folder in self._write(rows, kept.partition_by).items():
             folders[partition] = [*folders.get(partition, []), folder]
-        all_marks = {**before.marks, **(marks or {})}
-        self._publish(Version(before.number + 1, rows.schema.jsonValue(), self.partition_by, folders, all_marks))
+        all_marks = {**kept.marks, **(marks or {})}
+        self._publish(Version(kept.number + 1, rows.schema.jsonValue(), kept.partition_by, folders, all_marks))
 
     def _publish(self, version: Version) -> None:
         self._files.create_text(f"{self.path}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         """Write rows to a new folder, and give the relative folder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        if self.partition_by is None:
+        if partition_by is None:
             rows.write.parquet(target)
             return {_NO_PARTITION: folder}
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        arranged = rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION)
+        arranged = rows.withColumn(_PARTITION, _partition_name(partition_by)).hint("rebalance", _PARTITION)
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(_PARTITION, self.sort_by)
         arranged.write.partitionBy(_PARTITION).parquet(target)
         return {partition: f"{folder}/{name}" for partition, name in self._partition_folders(target).items()}
 
-    def _like_stored(self, rows: DataFrame, stored: Version) -> DataFrame:
+    def _like_stored(self, rows: DataFrame, stored: StructType) -> DataFrame:
         """Put the columns of new rows in the stored order; refuse rows that wouldn't fit beside the old ones."""
-        if stored.partition_by != self.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {stored.partition_by}; replace it to change that.")
-        types = {column.name: column.dataType.simpleString() for column in StructType.fromJson(stored.schema)}
-        if dict(rows.dtypes) != types:
-            differences = sorted(set(rows.dtypes) ^ set(types.items()))
+        types = {column.name: column.dataType.simpleString() for column in stored}
+        if differences := sorted(set(rows.dtypes) ^ set(types.items())):
             raise ValueError(f"The rows don't fit {self.path}: {differences}. Replace it to change its columns.")
         return rows if rows.columns == list(types) else rows.select(*types)
 
-    def _partition(self) -> Column:
-        return F.expr(f"coalesce(cast({self.partition_by} as string), '{_NO_PARTITION}')")
-
     def _partition_folders(self, write: str) -> dict[str, str]:
         prefix = f"{_PARTITION}="
         return {name.removeprefix(prefix): name for name in self._files.names(write) if name.startswith(prefix)}
@@ -173,3 +172,7 @@ class Table:
             if partitions is None or partition in partitions
             for folder in folders
         ]
+
+
+def _partition_name(partition_by: str | None) -> Column:
+    return F.expr(f"coalesce(cast({partition_by or 'NULL'} as string), '{_NO_PARTITION}')")

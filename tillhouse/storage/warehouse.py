@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.session import scratch_folder
 from tillhouse.storage.files import Files
-from tillhouse.storage.layouts import KEYS_PER_RANGE, by_key_range, by_period
+from tillhouse.storage.layouts import KEYS_PER_RANGE, by_key_range, by_period, period_for
 from tillhouse.storage.table import Table
 
 RAW = "raw"
@@ -26,8 +26,7 @@ LAYERS = (RAW, QUARANTINE, STAGING, SNAPSHOTS, INTERMEDIATE, MARTS, TEST_RESULTS
 class Warehouse:
     """The warehouse under `root`.
 
-    `period` and `keys_per_range` size the partitions. Choose 'day' once a month of events is too much to
-    rewrite for one repair.
+    `period` and `keys_per_range` size the partitions of new tables; `layouts.period_for` suggests a period.
     """
 
     spark: SparkSession
@@ -36,9 +35,9 @@ class Warehouse:
     keys_per_range: int = KEYS_PER_RANGE
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared folder, which lasts as long as this application."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, data_dir: str) -> Warehouse:
+        """An empty warehouse sized for the data in a folder. It lies in the shared folder until this application ends."""
+        return cls(spark, scratch_folder(spark, "warehouse"), period_for(Files(spark, data_dir).size(data_dir)))
 
     def ensure_layer(self, layer: str) -> None:
         """Create a layer unless it exists."""

@@ -43,7 +43,7 @@ def stream_order_status_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _caught_up(kind: type[StreamJob], spark: SparkSession, data_dir: str, starts_from: str | None = None) -> DataFrame:
-    folder, job = ParquetFolder(spark, data_dir), kind(Warehouse.scratch(spark))
+    folder, job = ParquetFolder(spark, data_dir), kind(Warehouse.scratch(spark, data_dir))
     if starts_from:
         job.seed(as_changes(folder.read(starts_from)))
     return job.catch_up(*map(folder.path, job.inputs))
