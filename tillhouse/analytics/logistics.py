@@ -118,16 +118,20 @@ def suggested_sites(users: DataFrame, centers: DataFrame, moves: int = 10) -> Da
 
     x, y, z = map(F.col, "xyz")
     site_id = F.col("nearest.site_id").alias("site_id")
-    sums = [F.sum(name).alias(name) for name in ("users", *pull)]
+    # Only a site's own row brings coordinates to the sum of its pulls.
+    totals = [F.sum(name).alias(name) for name in ("users", *pull)]
+    totals += [F.max(name).alias(name) for name in ("latitude", "longitude")]
     is_pulled = F.hypot(F.hypot(x, y), z) > F.col("users") * _NO_PULL
     moved = named(
         latitude=F.when(is_pulled, F.degrees(F.atan2(z, F.hypot(x, y)))).otherwise(F.col("latitude")),
         longitude=F.when(is_pulled, F.degrees(F.atan2(y, x))).otherwise(F.col("longitude")),
     )
     sites = center_sites(centers).where(is_located())
+    unnamed = F.lit(None).cast("string").alias("name")
     for _ in range(moves):
-        pulls = with_nearest_site(places, sites).groupBy(site_id).agg(*sums)
-        sites = checkpointed(sites.join(pulls, "site_id", "left").select("site_id", "name", *moved))
+        pulls = with_nearest_site(places, sites).select(site_id, "users", *pull)
+        pulled = union_all([sites, pulls]).groupBy("site_id").agg(*totals)
+        sites = checkpointed(pulled.select("site_id", unnamed, *moved))
 
     travel = F.sum(F.col("users") * F.col("nearest.distance_km"))
     assigned = with_nearest_site(places, sites).groupBy(site_id).agg(*named(users=F.sum("users"), travel=travel))

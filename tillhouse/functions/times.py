@@ -16,6 +16,9 @@ from tillhouse.functions.columns import ColumnOrName, column
 
 SECONDS_PER_HOUR = 3600
 
+# Lengths are measured from here, so that none is negative and cutting one short always goes back in time.
+_ORIGIN = datetime.min
+
 
 def parse_time(text: str) -> datetime:
     """Read an ISO date or time. A zone is dropped, not converted: the shop's times carry none."""
@@ -87,8 +90,12 @@ def truncate(time: ColumnOrName, unit: str) -> Column:
         return F.trunc(time, unit).cast("timestamp_ntz")
     if unit not in ("day", "hour", "minute"):
         raise ValueError(f"Can't truncate a time to '{unit}'.")
-    midnight = F.to_date(time).cast("timestamp_ntz")
-    return midnight + (column(time) - midnight).cast(f"interval {unit}")
+    return at(_ORIGIN) + (column(time) - at(_ORIGIN)).cast(f"interval {unit}")
+
+
+def stretch_of(time: ColumnOrName, length: timedelta) -> Column:
+    """The number of the stretch that holds a time, when all time is cut into stretches of `length`."""
+    return F.floor(whole_seconds(at(_ORIGIN), time) / length.total_seconds())
 
 
 def month_of(time: ColumnOrName) -> Column:

@@ -7,47 +7,58 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import flag
+from tillhouse.functions.columns import named
 from tillhouse.functions.times import TimeWindow
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import having_keys, lacking_keys
 from tillhouse.storage.table import Marks, Table
 
+MAX_FOLDERS_PER_PARTITION = 32
+
 
 class Touched:
-    """The rows of a stored table that have one of the given `keys`, ready to be replaced.
+    """The part of a stored table that a batch of `keys` concerns.
 
-    They are sought in `partitions`, which the keys themselves tell if the table is partitioned by them.
+    `stored` is all rows of its `partitions`, which the keys themselves tell if the table is partitioned by them.
+    A batch without keys is never written.
     """
 
     def __init__(self, table: Table, keys: DataFrame, partitions: Collection[str] | None = None) -> None:
         self._table = table
-        self._keys = keys.distinct()
-        self._partitions = table.partitions_of(keys) if partitions is None else partitions
-        self._has_no_keys = partitions is None and not self._partitions
-        self._stored = table.read(self._partitions)
+        self._keys = keys
+        self.partitions = table.partitions_of(keys) if partitions is None else partitions
+        self.is_empty = partitions is None and not self.partitions
+        self.stored = table.read(self.partitions)
 
     @property
     def rows(self) -> DataFrame:
-        return having_keys(self._stored, self._keys)
+        """The stored rows that have one of the keys."""
+        return having_keys(self.stored, self._keys.distinct())
+
+    def replace(self, rows: DataFrame, marks: Marks = None) -> None:
+        """Put `rows`, any number per key, in the place of the stored rows that have one of the keys."""
+        self.rewrite(lacking_keys(self.stored, self._keys.distinct()).unionByName(rows), marks)
 
-    def replace(self, rows: DataFrame, marks: Marks = None) -> bool:
-        """Put `rows`, any number per key, in their place. Without keys nothing is written and this gives False."""
-        if self._has_no_keys:
-            return False
-        others = lacking_keys(self._stored, self._keys)
-        self._table.replace_partitions(self._partitions, others.unionByName(rows), marks)
-        return True
+    def rewrite(self, rows: DataFrame, marks: Marks = None) -> None:
+        """Put `rows` in the place of all that is `stored`."""
+        if not self.is_empty:
+            self._table.replace_partitions(self.partitions, rows, marks)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by `order`, nulls first. Tasks reduce their own rows before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_last"))
-    return last.select(*(name if name in keys else f"_last.{name}" for name in rows.columns))
+    """Each key's last row by `order`, nulls first.
+
+    Spark applies the limit on the rank before the shuffle too, so even a hot key leaves each task as one row.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+
+
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies among rows whose equal keys mean equal rows, without comparing their other columns."""
+    return last_per_key(rows, [key], [key])
 
 
 def upsert(
@@ -67,35 +78,50 @@ def upsert(
     if unknown := set(updated) - set(others):
         raise ValueError(f"Can't overwrite {sorted(unknown)}: not among the batch's non-key columns.")
     retained = [name for name in others if name not in updated]
+    order = order or batch.columns
 
     table.create(batch.schema)
     touched = Touched(table, batch.select(*conflict_keys))
-    order = order or batch.columns
-    if not retained:
-        return touched.replace(last_per_key(batch, conflict_keys, order))
-
-    writes = union_all([touched.rows.withColumn("_new", F.lit(False)), batch.withColumn("_new", F.lit(True))])
-    position = F.struct("_new", *order)
-    merged = writes.groupBy(*conflict_keys).agg(
-        F.min_by(F.struct(*retained), position).alias("_first"), F.max_by(F.struct(*updated), position).alias("_last")
-    )
-    return touched.replace(merged.select(*conflict_keys, "_first.*", "_last.*"))
+    if retained:
+        touched.rewrite(_partly_overwritten(touched.stored, batch, list(conflict_keys), retained, updated, order))
+    else:
+        touched.replace(last_per_key(batch, conflict_keys, order))
+    return not touched.is_empty
 
 
-def unseen_rows(table: Table, rows: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """The rows whose key the table doesn't hold yet. Equal keys must mean equal partitions.
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """One copy of each row whose key isn't among the unique keys of `stored`.
 
     The stored keys are first narrowed to those of `rows`, so a small batch never shuffles the table.
     """
-    if not table.folders():
-        return rows
-    stored = table.read(table.partitions_of(rows)).select(*keys)
-    return lacking_keys(rows, having_keys(stored, rows.select(*keys).distinct(), nulls_match), nulls_match)
+    seen = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
+    return one_per_key(rows, key).join(seen, key, "left_anti")
 
 
 def replace_window(table: Table, time_column: str, window: TimeWindow, rows: DataFrame) -> None:
     """Replace the rows of a time window, in a table partitioned by period, with `rows` of the same window."""
     partitions = table.partitions_in(window)
     inside = window.holds(time_column)
-    outside = table.read(partitions).where(~flag(inside))
+    outside = table.read(partitions).where(~inside | F.col(time_column).isNull())
     table.replace_partitions(partitions, outside.unionByName(rows.where(inside)))
+
+
+def compact(table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> set[str]:
+    """Rewrite the partitions that appends have scattered over too many folders, and give their names."""
+    version = table.version()
+    scattered = {partition for partition, folders in version.folders.items() if len(folders) > max_folders}
+    if scattered:
+        rows = table.read(scattered)
+        table.replace_partitions(scattered, rows if version.layout.cluster_by else rows.hint("rebalance"))
+    return scattered
+
+
+def _partly_overwritten(
+    stored: DataFrame, batch: DataFrame, keys: list[str], retained: list[str], updated: list[str], order: Sequence[str]
+) -> DataFrame:
+    """A key's `retained` columns come from its first write ever, and its `updated` ones from its last."""
+    kept, overwritten, position = F.struct(*retained), F.struct(*updated), F.struct(*order)
+    writes = batch.groupBy(*keys).agg(*named(_first=F.min_by(kept, position), _last=F.max_by(overwritten, position)))
+    both = stored.select(*keys, *named(_kept=kept, _old=overwritten)).join(writes, keys, "full")
+    merged = both.select(*keys, *named(_kept=F.coalesce("_kept", "_first"), _new=F.coalesce("_last", "_old")))
+    return merged.select(*keys, "_kept.*", "_new.*")

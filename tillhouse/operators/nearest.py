@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
-from tillhouse.functions.geo import great_circle_km, is_located
+from tillhouse.functions.geo import great_circle_km, is_located, unit_vector
 from tillhouse.session import checkpointed
 
-SITES_PER_PASS = 1000
+# More sites would make the generated method too long for the JVM to compile.
+SITES_PER_PASS = 50
+
+# Chords are compared in whole steps of a few micrometers, so that binary noise doesn't decide a tie.
+_STEPS_PER_RADIUS = 1e12
+_AXES = ("_x", "_y", "_z")
+_SITES_TYPE = "array<struct<site_id: bigint, name: string, latitude: double, longitude: double>>"
 
 
 class Site(NamedTuple):
+    """A place that points can be assigned to. Its `site_id` is unique."""
+
     site_id: int
     name: str | None
     latitude: float
@@ -30,27 +39,38 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, sites_per_pass: int =
     No more than `sites_per_pass` sites travel with the tasks; further ones take further passes over the points.
     """
     located = points.where(is_located())
-    best = None
-    for page in _pages(sites, sites_per_pass):
-        if best is None:
-            best = located.withColumn("nearest", nearest_of(page))
-        else:
-            best = checkpointed(best).withColumn("nearest", F.least("nearest", nearest_of(page)))
-    return located.withColumn("nearest", nearest_of([])).limit(0) if best is None else best
-
-
-def nearest_of(sites: Sequence[Site]) -> Column:
-    """The nearest of a short list of sites to the row's `latitude` and `longitude`."""
-    listed = F.from_json(
-        F.lit(json.dumps([site._asdict() for site in sites])),
-        "array<struct<site_id: bigint, name: string, latitude: double, longitude: double>>",
-    )
-
-    def measured(site: Column) -> Column:
-        distance = great_circle_km("latitude", "longitude", site["latitude"], site["longitude"])
-        return F.struct(*named(distance_km=distance, site_id=site["site_id"], name=site["name"]))
-
-    return F.array_min(F.transform(listed, measured))
+    pages = _pages(sites, sites_per_pass)
+    first_page = next(pages, None)
+    if first_page is None:
+        return _with_nearest_of(located, [Site(0, None, 0.0, 0.0)], "nearest").limit(0)
+    best = _with_nearest_of(located, first_page, "nearest")
+    for page in pages:
+        rivals = _with_nearest_of(checkpointed(best), page, "_rival")
+        best = rivals.withColumn("nearest", F.least("nearest", "_rival")).drop("_rival")
+    return best
+
+
+def _with_nearest_of(points: DataFrame, sites: Sequence[Site], name: str) -> DataFrame:
+    """The nearest site also has the shortest chord, so trigonometry is needed once per point, not once per site.
+
+    Each site's chord and place in the list are packed into one integer, the least of which tells the winner.
+    """
+    ranks = [F.expr(f"{_chord_steps(site)} * {len(sites)} + {place}") for place, site in enumerate(sites)]
+    place = F.least(*ranks) % len(sites) if len(sites) > 1 else F.lit(0)
+    listed = F.from_json(F.lit(json.dumps([site._asdict() for site in sites])), _SITES_TYPE)
+    vectors = points.withColumns(dict(zip(_AXES, unit_vector("latitude", "longitude"), strict=True)))
+    chosen = vectors.withColumn("_site", listed[place])
+    distance = great_circle_km("latitude", "longitude", "_site.latitude", "_site.longitude")
+    nearest = F.struct(*named(distance_km=distance, site_id="_site.site_id", name="_site.name"))
+    return chosen.select(*points.columns, nearest.alias(name))
+
+
+def _chord_steps(site: Site) -> str:
+    """SQL for the length of the straight line from the row's unit vector to the site's."""
+    north, east = math.radians(site.latitude), math.radians(site.longitude)
+    vector = math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+    gaps = (f"({axis} - {part!r}D)" for axis, part in zip(_AXES, vector, strict=True))
+    return f"floor(sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) * {_STEPS_PER_RADIUS}D)"
 
 
 def _pages(sites: DataFrame, size: int) -> Iterator[list[Site]]:

@@ -9,11 +9,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.models import dimensions, intermediate, marts
+from tillhouse.models import dimensions, facts, intermediate, marts
 from tillhouse.models.histories import ALL_SNAPSHOTS
 from tillhouse.models.staging import stage
 from tillhouse.operators.history import first_versions
-from tillhouse.plans.incremental import FACTS, refresh_fact
+from tillhouse.plans.incremental import FACTS, merge_fact, stamped
 from tillhouse.plans.snapshots import history_table, take_snapshot
 from tillhouse.session import concurrently
 from tillhouse.sources.readers import Source
@@ -48,9 +48,17 @@ MODELS = {
         Model(INTERMEDIATE, intermediate.user_order_stats, ("stg_orders",)),
         Model(INTERMEDIATE, intermediate.cohort_users, ("stg_orders",)),
         Model(MARTS, dimensions.dim_date, ()),
-        Model(MARTS, dimensions.dim_products, ("snapshot_products", "inventory_availability", "stg_distribution_centers")),
+        Model(
+            MARTS, dimensions.dim_products, ("snapshot_products", "inventory_availability", "stg_distribution_centers")
+        ),
         Model(MARTS, dimensions.dim_users, ("snapshot_users", "user_order_stats", "user_closest_center")),
-        *(Model(MARTS, fact.compute, fact.inputs, fact.key) for fact in FACTS.values()),
+        Model(MARTS, facts.fact_orders, ("stg_orders", "order_items_enriched"), key="order_id"),
+        Model(
+            MARTS,
+            facts.fact_sales,
+            ("order_items_enriched", "stg_products", "stg_distribution_centers", "stg_users", "user_order_stats"),
+            key="order_item_id",
+        ),
         Model(MARTS, marts.daily_kpis, ("fact_orders", "stg_order_items")),
         Model(MARTS, marts.fact_funnel, ("stg_events",)),
         Model(MARTS, marts.product_performance, ("dim_products", "order_items_enriched")),
@@ -109,11 +117,12 @@ class Build:
         table, run = self._table(name), self.run_time.isoformat()
         if self.resume and table.mark(BUILT_FOR) == run:
             logger.info("%s is already built for %s", name, run)
-        elif name in FACTS:
-            inputs = [self.rows(needed) for needed in FACTS[name].inputs]
-            refresh_fact(self.warehouse, FACTS[name], inputs, self.run_time, self.full_refresh, {BUILT_FOR: run})
-        else:
+        elif name not in FACTS:
             table.replace(self._computed(name), {BUILT_FOR: run})
+        elif self.full_refresh or not table.exists():
+            table.replace(stamped(self._computed(name), self.run_time), {BUILT_FOR: run})
+        else:
+            merge_fact(table, FACTS[name], self.raw, self.rows, self.run_time)
         return table.read()
 
     def _table(self, name: str) -> Table:

@@ -10,82 +10,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import at
-from tillhouse.models import facts, intermediate
+from tillhouse.models.facts import fact_orders, fact_sales
+from tillhouse.models.intermediate import order_items_enriched, order_lifecycle
+from tillhouse.models.staging import stage
 from tillhouse.operators.joins import having_keys
 from tillhouse.operators.merge import Touched
-from tillhouse.storage.table import Marks, Table
-from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, Warehouse
+from tillhouse.session import checkpointed
+from tillhouse.sources.readers import Source
+from tillhouse.sources.registry import ORDER_ITEMS, ORDERS, SourceTable
+from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import INTERMEDIATE, Warehouse
 
 LOADED_AT = "loaded_at"
 
+# Gives the rows of a staging view or model by its name.
+Inputs = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class IncrementalFact:
-    """A fact with one row per `key` of its first input.
+    """A fact with one row per row of `source`, whose update time it keeps as `updated_at`.
 
-    `updated_at` names that input's update time, and `stored_updated_at` its copy in the fact.
+    `rows_for` computes the fact's rows for some staged rows of the source.
     """
 
-    name: str
-    compute: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-    key: str
+    source: SourceTable
     updated_at: str
-    stored_updated_at: str
-
-    def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.keyed_table(MARTS, self.name, self.key)
-
-
-ORDER_FACT = IncrementalFact(
-    name="fact_orders",
-    compute=facts.fact_orders,
-    inputs=("stg_orders", "order_items_enriched"),
-    key="order_id",
-    updated_at="updated_at",
-    stored_updated_at="order_updated_at",
-)
-SALES_FACT = IncrementalFact(
-    name="fact_sales",
-    compute=facts.fact_sales,
-    inputs=("order_items_enriched", "stg_products", "stg_distribution_centers", "stg_users", "user_order_stats"),
-    key="order_item_id",
-    updated_at="order_item_updated_at",
-    stored_updated_at="order_item_updated_at",
-)
-FACTS = {fact.name: fact for fact in (ORDER_FACT, SALES_FACT)}
-
-
-def refresh_fact(
-    warehouse: Warehouse,
-    fact: IncrementalFact,
-    inputs: list[DataFrame],
-    run_time: datetime,
-    full_refresh: bool = False,
-    marks: Marks = None,
-) -> None:
-    """Merge the rows updated strictly after the fact's newest one, stamped with `run_time`.
-
-    A missing fact, or one without update times, takes all rows. Changes that come late, undated or only
-    through another table are missed until a `full_refresh`.
-    """
-    table = fact.table(warehouse)
+    rows_for: Callable[[DataFrame, Inputs], DataFrame]
+
+
+def _order_rows(orders: DataFrame, inputs: Inputs) -> DataFrame:
+    items = having_keys(inputs("stg_order_items"), orders.select("order_id"))
+    return fact_orders(orders, order_items_enriched(items, inputs("stg_inventory_items")))
+
+
+def _sales_rows(items: DataFrame, inputs: Inputs) -> DataFrame:
+    context = map(inputs, ("stg_products", "stg_distribution_centers", "stg_users", "user_order_stats"))
+    return fact_sales(order_items_enriched(items, inputs("stg_inventory_items")), *context)
 
-    def computed(frames: list[DataFrame]) -> DataFrame:
-        return fact.compute(*frames).withColumn(LOADED_AT, at(run_time))
 
-    if full_refresh or not table.exists():
-        table.replace(computed(inputs), marks)
-        return
+FACTS = {
+    "fact_orders": IncrementalFact(ORDERS, "order_updated_at", _order_rows),
+    "fact_sales": IncrementalFact(ORDER_ITEMS, "order_item_updated_at", _sales_rows),
+}
 
-    changed, *context = inputs
-    newest = table.read().agg(F.max(fact.stored_updated_at)).first()[0]
-    if newest is not None:
-        changed = changed.where(F.col(fact.updated_at) > at(newest))
-    keys = changed.select(fact.key)
-    # Narrowed before they are aggregated, so that a run sums only the items of the changed orders.
-    context = [having_keys(rows, keys) if fact.key in rows.columns else rows for rows in context]
-    Touched(table, keys).replace(computed([changed, *context]), marks)
+
+def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Add the time of the run that writes the rows."""
+    return rows.withColumn(LOADED_AT, at(run_time))
+
+
+def merge_fact(table: Table, fact: IncrementalFact, raw: Source, inputs: Inputs, run_time: datetime) -> None:
+    """Replace or insert the rows whose source was updated strictly after the stored fact's newest one.
+
+    A fact without update times takes all rows. Changes that come late, undated or only through another table
+    are missed until a full refresh.
+    """
+    name = fact.source.name
+    newest = table.read().agg(F.max(fact.updated_at)).first()[0]
+    # Stored, so that the keys taken out are exactly those put in, even if the source moves on meanwhile.
+    changed = checkpointed(stage(fact.source, raw.read(name) if newest is None else raw.read_updated(name, newest)))
+    touched = Touched(table, changed.select(fact.source.staging_key))
+    if not touched.is_empty:
+        touched.replace(stamped(fact.rows_for(changed, inputs), run_time))
 
 
 def lifecycle_table(warehouse: Warehouse) -> Table:
@@ -101,7 +88,7 @@ def refresh_lifecycle(warehouse: Warehouse, orders: DataFrame, batch: DataFrame
     """
     table = lifecycle_table(warehouse)
     if batch is None or not table.exists():
-        table.replace(intermediate.order_lifecycle(orders))
+        table.replace(order_lifecycle(orders))
     else:
         keys = batch.select("order_id")
-        Touched(table, keys).replace(intermediate.order_lifecycle(having_keys(orders, keys.distinct())))
+        Touched(table, keys).replace(order_lifecycle(having_keys(orders, keys.distinct())))

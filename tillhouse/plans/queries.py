@@ -6,7 +6,7 @@ written tables then hold. They show what a job will do to given data before it i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +25,9 @@ from tillhouse.plans.snapshots import history_table, take_snapshot
 from tillhouse.plans.staging_views import publish_staging
 from tillhouse.session import concurrently, report_frame
 from tillhouse.sources.csv_files import read_records
-from tillhouse.sources.feeds import as_changes, batch_numbers, each_batch, each_extract, with_changes
-from tillhouse.sources.readers import ParquetFolder, RawLayer
-from tillhouse.sources.registry import EVENTS, EXTRACTS, ORDERS, SOURCE_TABLES, USERS, SourceTable
+from tillhouse.sources.feeds import WithChanges, as_changes, batch_numbers, each_batch, each_extract
+from tillhouse.sources.readers import Frames, ParquetFolder, RawLayer
+from tillhouse.sources.registry import CHANGE_FEEDS, EVENTS, EXTRACTS, ORDER_ITEMS, ORDERS, SOURCE_TABLES, USERS, SourceTable
 from tillhouse.storage.warehouse import MARTS, STAGING, Warehouse
 
 ADDRESS_COLUMNS = ("street_address", "postal_code", "city", "state", "country", "latitude", "longitude")
@@ -170,7 +170,9 @@ def daily_marts_refresh(spark: SparkSession, data_dir: str, run_time: datetime =
 def weekly_heavy_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the weekly job before the change feeds, after them, and as a full refresh, to show what merging misses."""
     before, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
-    after = with_changes(before)
+    for name in CHANGE_FEEDS:
+        raw_loads.load_tables(WithChanges(before), warehouse, name, create_layer=True)
+    after = Frames({name: RawLayer(warehouse).read(name) for name in CHANGE_FEEDS}, fallback=before)
     lines = []
     for week, (source, full_refresh) in enumerate([(before, False), (after, False), (after, True)]):
         refreshes.weekly_refresh(source, warehouse, run_time + timedelta(weeks=week), full_refresh)
@@ -190,7 +192,7 @@ def warehouse_full_build(spark: SparkSession, data_dir: str, run_time: datetime
 
 def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the order fact through every batch of changes, and show which run last wrote each order."""
-    return _fact_runs(spark, data_dir, "fact_orders", ["order_changes", "order_item_changes"]).select(
+    return _fact_runs(spark, data_dir, "fact_orders", [ORDERS.name, ORDER_ITEMS.name]).select(
         *("order_id", "user_id", "order_status", "order_updated_at"),
         *("total_items", "total_sale_amount", "total_profit_amount", "written_by_run"),
     )
@@ -198,7 +200,7 @@ def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the sales fact through every batch of changes, and show which run last wrote each item."""
-    return _fact_runs(spark, data_dir, "fact_sales", ["order_item_changes"]).select(
+    return _fact_runs(spark, data_dir, "fact_sales", [ORDER_ITEMS.name]).select(
         *("order_item_id", "order_id", "sale_date", "sale_status", "order_item_updated_at"),
         *("sale_price", "gross_profit", "product_brand", "customer_country", "written_by_run"),
     )
@@ -211,7 +213,7 @@ def order_lifecycle_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     numbers = batch_numbers(changes)
     refresh_lifecycle(warehouse, source.read(ORDERS.name))
     for number in numbers + numbers[-1:]:
-        orders = with_changes(source, number).read(ORDERS.name)
+        orders = WithChanges(source, number).read(ORDERS.name)
         refresh_lifecycle(warehouse, orders, changes.where(F.col("batch_no") == number))
     return lifecycle_table(warehouse).read()
 
@@ -253,11 +255,11 @@ def _snapshot_runs(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> Da
     return (table.read() if table.exists() else snapshot.replayed(source)).drop("recorded_at")
 
 
-def _fact_runs(spark: SparkSession, data_dir: str, fact_name: str, feeds: Iterable[str]) -> DataFrame:
-    """The fact after run 0 on the base tables and one run, a day later each, per batch of the feeds."""
+def _fact_runs(spark: SparkSession, data_dir: str, fact_name: str, changing: list[str]) -> DataFrame:
+    """The fact after run 0 on the base tables and one run, a day later each, per batch of the `changing` tables."""
     source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
-    numbers = batch_numbers(*map(source.read, feeds))
-    for day, state in enumerate([source, *(with_changes(source, number) for number in numbers)]):
+    numbers = batch_numbers(*(source.read(CHANGE_FEEDS[name]) for name in changing))
+    for day, state in enumerate([source, *(WithChanges(source, number, changing) for number in numbers)]):
         Build(state, warehouse, RUN_TIME + timedelta(days=day)).write(fact_name)
     run = F.get(F.lit([0, *numbers]), F.datediff(LOADED_AT, at(RUN_TIME)))
     return warehouse.table(MARTS, fact_name).read().withColumn("written_by_run", run)

@@ -12,6 +12,7 @@ from tillhouse.models.histories import Snapshot
 from tillhouse.operators.history import first_versions, next_versions
 from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import EXTRACTS
+from tillhouse.storage.layouts import Layout
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import SNAPSHOTS, Warehouse
 
@@ -23,8 +24,7 @@ _OPEN, _CLOSED = "open", "closed"
 
 def history_table(warehouse: Warehouse, snapshot: Snapshot) -> Table:
     """The stored history. Closed versions have a partition of their own, which runs only add to."""
-    path = f"{warehouse.layer_path(SNAPSHOTS)}/{snapshot.name}"
-    return Table(warehouse.spark, path, partition_by=f"if(valid_to IS NULL, '{_OPEN}', '{_CLOSED}')")
+    return warehouse.table(SNAPSHOTS, snapshot.name, Layout(f"if(valid_to IS NULL, '{_OPEN}', '{_CLOSED}')"))
 
 
 def take_snapshot(warehouse: Warehouse, snapshot: Snapshot, extract: DataFrame, run_time: datetime) -> bool:
@@ -49,7 +49,7 @@ def take_snapshot(warehouse: Warehouse, snapshot: Snapshot, extract: DataFrame,
 
 
 def rebuild_history(warehouse: Warehouse, snapshot: Snapshot, source: Source) -> DataFrame:
-    """Replace the history with that of the source's archived extracts, and give it. Later snapshots carry on from it."""
+    """Replace the history with that of the source's archived extracts, and give it. Later snapshots continue it."""
     last_run = source.read(EXTRACTS[snapshot.table.name]).agg(F.max("extracted_at")).first()[0]
     marks = {_LAST_RUN: last_run.isoformat() if last_run else ""}
     table = history_table(warehouse, snapshot)

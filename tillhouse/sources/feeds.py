@@ -6,16 +6,17 @@ A feed delivers whole rows at least once and in any order. A key's latest row is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import at
 from tillhouse.operators.frames import distinct_values, union_all
 from tillhouse.operators.merge import last_per_key
-from tillhouse.sources.readers import Frames, Source
+from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import CHANGE_FEEDS, source_table
 
 CHANGE_ORDER = ("updated_at", "change_id")
@@ -32,15 +33,29 @@ def latest_rows(key: str, *changes: DataFrame) -> DataFrame:
     return last_per_key(union_all(frame.select(*columns) for frame in changes), [key], CHANGE_ORDER)
 
 
-def with_changes(source: Source, through_batch: int | None = None) -> Source:
-    """The source as it stands once orders and items have taken all their changes, or those up to a batch."""
-    tables = {}
-    for name, feed in CHANGE_FEEDS.items():
-        changes = source.read(feed)
-        if through_batch is not None:
-            changes = changes.where(F.col("batch_no") <= through_batch)
-        tables[name] = latest_rows(source_table(name).key, as_changes(source.read(name)), changes).drop("change_id")
-    return Frames(tables, fallback=source)
+@dataclass(frozen=True)
+class WithChanges(Source):
+    """The `base` source as it stands once its `tables` have taken all their changes, or those up to a batch."""
+
+    base: Source
+    through_batch: int | None = None
+    tables: Collection[str] = tuple(CHANGE_FEEDS)
+
+    def read(self, name: str) -> DataFrame:
+        return self._latest(name, F.lit(True))
+
+    def read_updated(self, name: str, after: datetime) -> DataFrame:
+        # The latest row has the greatest update time, so older rows can be left out before rows are compared.
+        return self._latest(name, F.col("updated_at") > at(after))
+
+    def _latest(self, name: str, condition: Column) -> DataFrame:
+        rows = self.base.read(name).where(condition)
+        if name not in self.tables:
+            return rows
+        changes = self.base.read(CHANGE_FEEDS[name]).where(condition)
+        if self.through_batch is not None:
+            changes = changes.where(F.col("batch_no") <= self.through_batch)
+        return latest_rows(source_table(name).key, as_changes(rows), changes).drop("change_id")
 
 
 def batch_numbers(*feeds: DataFrame) -> list[int]:

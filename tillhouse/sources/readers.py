@@ -5,10 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.times import TimeWindow
+from tillhouse.functions.times import TimeWindow, at
 from tillhouse.sources.registry import UnknownTableError, schema_of, source_table
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import RAW, Warehouse
@@ -26,6 +28,10 @@ class Source(ABC):
         time_column = source_table(name).window_column
         return self.read(name).where(window.holds(time_column)) if time_column else self.read(name)
 
+    def read_updated(self, name: str, after: datetime) -> DataFrame:
+        """The rows of a table whose `updated_at` is strictly after a time."""
+        return self.read(name).where(F.col("updated_at") > at(after))
+
 
 @dataclass(frozen=True)
 class ParquetFolder(Source):
@@ -35,6 +41,7 @@ class ParquetFolder(Source):
     folder: str
 
     def path(self, name: str) -> str:
+        """Where a table's file or files lie."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""How stored tables are partitioned, as SQL expressions over their rows."""
+"""How stored tables are partitioned."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 KEYS_PER_RANGE = 2**24
 MAX_KEY_RANGES = 4096
 
@@ -9,22 +11,31 @@ _PERIOD_LABELS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 PERIODS = tuple(_PERIOD_LABELS)
 
 
-def period_for(source_bytes: int) -> str:
-    """The finest period at which a few years of that much data still make files of a useful size."""
-    gigabytes = source_bytes / 2**30
-    return "day" if gigabytes >= 256 else "month" if gigabytes >= 4 else "year"
+class Layout(NamedTuple):
+    """`partition_by` is a SQL expression that names each row's partition.
+
+    With `cluster_by`, a write first shuffles the rows into few large files per partition, sorted by that column.
+    A table with only a handful of partitions saves that shuffle: every task can write to all of them.
+    """
+
+    partition_by: str | None = None
+    cluster_by: str | None = None
+
+
+UNPARTITIONED = Layout()
 
 
-def by_period(time_column: str, period: str) -> str:
+def by_period(time_column: str, period: str) -> Layout:
     """One partition per year, month or day, for tables that are loaded and repaired by time window."""
-    return f"date_format(cast({time_column} as date), '{_PERIOD_LABELS[period]}')"
+    label = f"date_format(cast({time_column} as date), '{_PERIOD_LABELS[period]}')"
+    return Layout(label, cluster_by=None if period == "year" else time_column)
 
 
-def by_key_range(key: str, keys_per_range: int = KEYS_PER_RANGE) -> str:
+def by_key_range(key: str, keys_per_range: int = KEYS_PER_RANGE) -> Layout:
     """One partition per range of an integer key, for tables that are merged by that key.
 
     A row never changes its partition, so a batch alone tells which partitions it touches. Keys from a
     sequence put new and recently changed rows into the last few ranges. Sparse keys wrap around and
     so behave like hash buckets.
     """
-    return f"pmod({key} div {keys_per_range}, {MAX_KEY_RANGES})"
+    return Layout(f"pmod({key} div {keys_per_range}, {MAX_KEY_RANGES})", cluster_by=key)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +21,16 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import TimeWindow
 from tillhouse.session import as_struct, empty_frame
 from tillhouse.storage.files import Files
+from tillhouse.storage.layouts import UNPARTITIONED, Layout
 
 Marks = Mapping[str, str] | None
 
 _PARTITION = "part"
 _NO_PARTITION = "none"
 
+# The version file says that a write is complete, so Spark's own marker file isn't needed.
+_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -34,35 +38,33 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
-    partition_by: str | None = None
+    layout: Layout = UNPARTITIONED
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
-    """The table at `path`, with files sorted by `sort_by`.
+    """The table at `path`.
 
-    `partition_by`, an expression from `layouts`, takes effect when the table is created or replaced. Until the
-    next replacement, all other writes follow the partitioning that is stored.
+    `layout` takes effect when the table is created or replaced. All other writes follow the layout that is stored.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = UNPARTITIONED) -> None:
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
-        self.sort_by = sort_by
+        self.layout = layout
         self._files = Files(spark, path)
 
     def version(self) -> Version:
         """The present state; its number is 0 if the table was never written."""
         names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
         if not names:
-            return Version(partition_by=self.partition_by)
-        return Version(**json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")))
+            return Version(layout=self.layout)
+        stored = json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}"))
+        return Version(**stored | {"layout": Layout(*stored["layout"])})
 
     def exists(self) -> bool:
+        """Whether the table has been created, with or without rows."""
         return self.version().number > 0
 
     def mark(self, name: str) -> str | None:
@@ -89,19 +91,27 @@ class Table:
         found = []
         for name in self._files.names(f"{self.path}/data"):
             write = f"{self.path}/data/{name}"
-            inner = self._partition_folders(write).values() if write in partly_used else None
-            found += [write] if inner is None else [f"{write}/{folder}" for folder in inner]
+            if write in partly_used:
+                found += [f"{write}/{folder}" for folder in self._partition_folders(write).values()]
+            else:
+                found.append(write)
         return [folder for folder in found if folder not in used]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to. Only their names are collected."""
-        return {row[0] for row in rows.select(_partition_name(self.version().partition_by)).distinct().collect()}
+        """The partitions that `rows` belong to. Only their names are collected, which the layout bounds."""
+        partition_by = self.version().layout.partition_by
+        if partition_by is None:
+            return set() if rows.isEmpty() else {_NO_PARTITION}
+        return {row[0] for row in rows.select(_partition_name(partition_by)).distinct().collect()}
 
     def partitions_in(self, window: TimeWindow) -> set[str]:
-        """The stored partitions, of a table partitioned by period, that overlap a window."""
+        """The stored partitions that can hold times of a window, in a table that is partitioned by period or not."""
+        version = self.version()
+        if version.layout == UNPARTITIONED:
+            return set(version.folders)
         first = window.start.isoformat() if window.start else ""
         last = (window.end - timedelta(microseconds=1)).isoformat()
-        return {period for period in self.version().folders if first[: len(period)] <= period <= last[: len(period)]}
+        return {period for period in version.folders if first[: len(period)] <= period <= last[: len(period)]}
 
     def create(self, schema: StructType | str) -> None:
         """Make an empty table unless there is one already."""
@@ -110,48 +120,47 @@ class Table:
 
     def clear(self, schema: StructType | str) -> None:
         """Make this an empty table with the given columns, whatever it was before."""
-        self._publish(Version(self.version().number + 1, as_struct(schema).jsonValue(), self.partition_by))
+        self._publish(Version(self.version().number + 1, as_struct(schema).jsonValue(), self.layout))
 
     def replace(self, rows: DataFrame, marks: Marks = None) -> None:
         """Make `rows` the whole table."""
-        before = self.version()
-        self._commit(Version(before.number, None, self.partition_by, {}, before.marks), rows, marks)
+        self._commit(replace(self.version(), schema=None, layout=self.layout, folders={}), rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks = None) -> None:
         """Add `rows`, creating the table if need be."""
-        self.replace_partitions((), rows, marks)
+        self._commit(self.version(), rows, marks)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, marks: Marks = None) -> None:
         """Drop the given partitions and add `rows` in one step."""
         before = self.version()
         kept = {partition: folders for partition, folders in before.folders.items() if partition not in partitions}
-        self._commit(Version(before.number, before.schema, before.partition_by, kept, before.marks), rows, marks)
+        self._commit(replace(before, folders=kept), rows, marks)
 
     def _commit(self, kept: Version, rows: DataFrame, marks: Marks) -> None:
         """Publish the next version: what is `kept` of the present one, and `rows`."""
         if kept.schema:
             rows = self._like_stored(rows, StructType.fromJson(kept.schema))
         folders = dict(kept.folders)
-        for partition, folder in self._write(rows, kept.partition_by).items():
+        for partition, folder in self._write(rows, kept.layout).items():
             folders[partition] = [*folders.get(partition, []), folder]
         all_marks = {**kept.marks, **(marks or {})}
-        self._publish(Version(kept.number + 1, rows.schema.jsonValue(), kept.partition_by, folders, all_marks))
+        self._publish(Version(kept.number + 1, rows.schema.jsonValue(), kept.layout, folders, all_marks))
 
     def _publish(self, version: Version) -> None:
         self._files.create_text(f"{self.path}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
+    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
         """Write rows to a new folder, and give the relative folder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        if partition_by is None:
-            rows.write.parquet(target)
+        if layout.partition_by is None:
+            rows.write.options(**_WRITE_OPTIONS).parquet(target)
             return {_NO_PARTITION: folder}
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        arranged = rows.withColumn(_PARTITION, _partition_name(partition_by)).hint("rebalance", _PARTITION)
-        if self.sort_by:
-            arranged = arranged.sortWithinPartitions(_PARTITION, self.sort_by)
-        arranged.write.partitionBy(_PARTITION).parquet(target)
+        rows = rows.withColumn(_PARTITION, _partition_name(layout.partition_by))
+        if layout.cluster_by:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, layout.cluster_by)
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(_PARTITION).parquet(target)
         return {partition: f"{folder}/{name}" for partition, name in self._partition_folders(target).items()}
 
     def _like_stored(self, rows: DataFrame, stored: StructType) -> DataFrame:
@@ -174,5 +183,5 @@ class Table:
         ]
 
 
-def _partition_name(partition_by: str | None) -> Column:
-    return F.expr(f"coalesce(cast({partition_by or 'NULL'} as string), '{_NO_PARTITION}')")
+def _partition_name(partition_by: str) -> Column:
+    return F.expr(f"coalesce(cast({partition_by} as string), '{_NO_PARTITION}')")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.session import scratch_folder
 from tillhouse.storage.files import Files
-from tillhouse.storage.layouts import KEYS_PER_RANGE, by_key_range, by_period, period_for
+from tillhouse.storage.layouts import KEYS_PER_RANGE, UNPARTITIONED, Layout, by_key_range, by_period
 from tillhouse.storage.table import Table
 
 RAW = "raw"
@@ -21,32 +21,44 @@ TEST_RESULTS = "test_results"
 STREAM_STATE = "stream_state"
 LAYERS = (RAW, QUARANTINE, STAGING, SNAPSHOTS, INTERMEDIATE, MARTS, TEST_RESULTS, STREAM_STATE)
 
+_GIGABYTE = 2**30
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """The warehouse under `root`.
 
-    `period` and `keys_per_range` size the partitions of new tables; `layouts.period_for` suggests a period.
+    `period` and `keys_per_range` size the partitions of new tables. Without `keys_per_range`, tables that are
+    merged by key stay in one piece.
     """
 
     spark: SparkSession
     root: str
     period: str = "month"
-    keys_per_range: int = KEYS_PER_RANGE
+    keys_per_range: int | None = KEYS_PER_RANGE
+
+    @classmethod
+    def sized_for(cls, spark: SparkSession, root: str, source_bytes: int) -> Warehouse:
+        """The warehouse with the finest partitions in which a few years of that much data make files of useful size."""
+        if source_bytes < 4 * _GIGABYTE:
+            return cls(spark, root, "year", keys_per_range=None)
+        return cls(spark, root, "month" if source_bytes < 256 * _GIGABYTE else "day")
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> Warehouse:
-        """An empty warehouse sized for the data in a folder. It lies in the shared folder until this application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"), period_for(Files(spark, data_dir).size(data_dir)))
+        """An empty warehouse sized for a folder's data. It lies in the shared folder until this application ends."""
+        return cls.sized_for(spark, scratch_folder(spark, "warehouse"), Files(spark, data_dir).size(data_dir))
 
     def ensure_layer(self, layer: str) -> None:
         """Create a layer unless it exists."""
         Files(self.spark, self.root).make_folder(self.layer_path(layer))
 
     def has_layer(self, layer: str) -> bool:
+        """Whether a layer has been created."""
         return Files(self.spark, self.root).exists(self.layer_path(layer))
 
     def layer_path(self, layer: str) -> str:
+        """The folder of a layer."""
         return f"{self.root.rstrip('/')}/{layer}"
 
     def table_names(self, layer: str) -> list[str]:
@@ -54,17 +66,21 @@ class Warehouse:
         names = Files(self.spark, self.root).names(self.layer_path(layer))
         return [name for name in names if self.table(layer, name).exists()]
 
-    def table(self, layer: str, name: str) -> Table:
-        """Any table for reading, or an unpartitioned one for writing."""
-        return Table(self.spark, f"{self.layer_path(layer)}/{name}")
+    def all_tables(self) -> dict[str, Table]:
+        """Every written table by its full name, such as `marts.fact_orders`."""
+        return {f"{layer}.{name}": self.table(layer, name) for layer in LAYERS for name in self.table_names(layer)}
+
+    def table(self, layer: str, name: str, layout: Layout = UNPARTITIONED) -> Table:
+        """A table of a layer. Readers needn't know its layout."""
+        return Table(self.spark, f"{self.layer_path(layer)}/{name}", layout)
 
     def keyed_table(self, layer: str, name: str, key: str) -> Table:
         """A table that is merged by an integer key."""
-        return Table(self.spark, f"{self.layer_path(layer)}/{name}", by_key_range(key, self.keys_per_range), key)
+        return self.table(layer, name, by_key_range(key, self.keys_per_range) if self.keys_per_range else UNPARTITIONED)
 
     def dated_table(self, layer: str, name: str, time_column: str) -> Table:
         """A table that grows, and is repaired, by time."""
-        return Table(self.spark, f"{self.layer_path(layer)}/{name}", by_period(time_column, self.period), time_column)
+        return self.table(layer, name, by_period(time_column, self.period))
 
     def stream_checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""

@@ -1,8 +1,4 @@
-"""Streams over the change feeds of orders and order items.
-
-Where a job has a state table and a result table, the result is computed from the state before the delivery and
-written first. A stop between the two writes is then repaired by the repeated delivery.
-"""
+"""Streams over the change feeds of orders and order items."""
 
 from __future__ import annotations
 
@@ -10,37 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import BALANCE_TYPE, balance
-from tillhouse.functions.columns import named, or_zero
+from tillhouse.functions.columns import flag, named, or_zero
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import Touched, last_per_key
+from tillhouse.operators.merge import Touched, compact, last_per_key
 from tillhouse.operators.ordered import Following, Previous, hot_keys, scan_groups
-from tillhouse.session import checkpointed
 from tillhouse.sources.feeds import CHANGE_ORDER, latest_rows
 from tillhouse.sources.registry import ORDERS
-from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, STAGING, STREAM_STATE, Warehouse
 from tillhouse.streaming.jobs import Delivery, StreamJob
 
+# A struct that leads with these fields is greater than those of the same key's earlier rows.
 _VERSION_COLUMNS = "updated_at timestamp_ntz, change_id bigint"
 
 
 class LatestItems:
-    """What a delivery does to a stored table of each item's latest row."""
-
-    def __init__(self, table: Table, changes: DataFrame) -> None:
-        self._touched = Touched(table, changes.select("id"))
-        self._before = self._touched.rows
-        self._after = checkpointed(latest_rows("id", self._before, changes))
-
-    def differences(self, *group: str) -> DataFrame:
-        """Rows that take back the `units` and `revenue` of superseded states and add those of the new ones."""
-        return union_all(
-            rows.select(*group, *named(units=F.lit(sign).cast("bigint"), revenue=balance(F.col("sale_price") * sign)))
-            for rows, sign in ((self._before, -1), (self._after, 1))
-        )
+    """A state table of each item's latest price and `group`, for totals that must take back superseded states.
 
-    def store(self) -> None:
-        self._touched.replace(self._after)
+    Beside an item's `latest` state lies the one that it has just `replaced`. So the corrections of a delivery can
+    be read again if the job stops between this table and the totals.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, group: dict[str, str]) -> None:
+        self.table = warehouse.keyed_table(STREAM_STATE, name, "id")
+        self._group = list(group)
+        fields = ", ".join(f"{column} {data_type}" for column, data_type in group.items())
+        state = f"struct<{_VERSION_COLUMNS}, sale_price double, {fields}>"
+        self.table.create(f"id bigint, latest {state}, replaced {state}, has_changed boolean")
+
+    def take(self, changes: DataFrame, delivery: Delivery) -> DataFrame:
+        """Store a delivery's changes, and give the `units` and `revenue` that they add to or take from each group."""
+        touched = Touched(self.table, changes.select("id"))
+        if not delivery.is_in(self.table):
+            touched.rewrite(self._merged(touched.stored, changes), delivery.marks)
+        changed = self.table.read(touched.partitions).where("has_changed")
+        entries = changed.selectExpr("stack(2, latest, 1L, replaced, -1L) AS (state, units)").dropna()
+        revenue = balance(F.col("state.sale_price") * F.col("units")).alias("revenue")
+        return entries.select(*(f"state.{column}" for column in self._group), "units", revenue)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        state = F.struct(*CHANGE_ORDER, "sale_price", *self._group)
+        both = stored.join(latest_rows("id", changes).select("id", state.alias("offered")), "id", "full")
+        wins = F.col("latest").isNull() | flag(F.col("offered") > F.col("latest"))
+        return both.select(
+            "id", *named(latest=F.greatest("latest", "offered"), replaced=F.when(wins, both.latest), has_changed=wins)
+        )
 
 
 class CurrentOrders(StreamJob):
@@ -59,7 +68,7 @@ class CurrentOrders(StreamJob):
 
     def apply(self, delivery: Delivery) -> None:
         touched = Touched(self.orders, delivery.rows.select("order_id"))
-        touched.replace(latest_rows("order_id", touched.rows, delivery.rows))
+        touched.rewrite(latest_rows("order_id", touched.stored, delivery.rows))
 
     def result(self) -> DataFrame:
         return self.orders.read().withColumnRenamed("change_id", "last_change_id")
@@ -73,8 +82,7 @@ class DailyRevenue(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.items = warehouse.keyed_table(STREAM_STATE, "daily_revenue_items", "id")
-        self.items.create(f"id bigint, sale_date date, status string, sale_price double, {_VERSION_COLUMNS}")
+        self.items = LatestItems(warehouse, "daily_revenue_items", {"sale_date": "date", "status": "string"})
         self.summary = warehouse.table(MARTS, self.name)
         self.summary.create(f"sale_date date, status string, units bigint, revenue {BALANCE_TYPE}")
 
@@ -82,12 +90,11 @@ class DailyRevenue(StreamJob):
         return changes.select("id", F.to_date("created_at").alias("sale_date"), "status", "sale_price", *CHANGE_ORDER)
 
     def apply(self, delivery: Delivery) -> None:
-        items = LatestItems(self.items, delivery.rows)
-        if not delivery.is_in(self.summary):
-            entries = union_all([self.summary.read(), items.differences("sale_date", "status")])
-            totals = entries.groupBy("sale_date", "status").agg(*_running_totals())
-            self.summary.replace(totals.where(F.col("units") > 0), delivery.marks)
-        items.store()
+        if delivery.is_in(self.summary):
+            return
+        entries = union_all([self.summary.read(), self.items.take(delivery.rows, delivery)])
+        totals = entries.groupBy("sale_date", "status").agg(*_running_totals())
+        self.summary.replace(totals.where(F.col("units") > 0), delivery.marks)
 
     def result(self) -> DataFrame:
         return self.summary.read().withColumn("revenue", F.round("revenue", 2).cast("double"))
@@ -101,27 +108,25 @@ class OrderCompleteness(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.items = warehouse.keyed_table(STREAM_STATE, "order_completeness_items", "id")
-        self.items.create(f"id bigint, order_id bigint, sale_price double, {_VERSION_COLUMNS}")
+        self.items = LatestItems(warehouse, "order_completeness_items", {"order_id": "bigint"})
         self.matches = warehouse.keyed_table(INTERMEDIATE, self.name, "order_id")
         header = f"struct<{_VERSION_COLUMNS}, num_of_item int>"
         self.matches.create(f"order_id bigint, header {header}, units bigint, revenue {BALANCE_TYPE}")
 
     def prepare(self, order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
-        # The header leads with its version, so the greatest header is the latest.
         headers = order_changes.select("order_id", F.struct(*CHANGE_ORDER, "num_of_item").alias("header"))
         return union_all([headers, item_changes.select("id", "order_id", "sale_price", *CHANGE_ORDER)])
 
     def apply(self, delivery: Delivery) -> None:
+        if delivery.is_in(self.matches):
+            return
         is_header = F.col("header").isNotNull()
-        items = LatestItems(self.items, delivery.rows.where(~is_header))
-        if not delivery.is_in(self.matches):
-            headers = delivery.rows.where(is_header).select("order_id", "header")
-            news = checkpointed(self._per_order(headers, items.differences("order_id").dropna(subset=["order_id"])))
-            touched = Touched(self.matches, news.select("order_id"))
-            merged = self._per_order(touched.rows, news)
-            touched.replace(merged.where(is_header | (F.col("units") > 0)), delivery.marks)
-        items.store()
+        corrections = self.items.take(delivery.rows.where(~is_header), delivery).dropna(subset=["order_id"])
+        news = union_all([delivery.rows.where(is_header).select("order_id", "header"), corrections])
+        touched = Touched(self.matches, news.select("order_id"))
+        orders = union_all([touched.stored, news]).groupBy("order_id")
+        merged = orders.agg(F.max("header").alias("header"), *_running_totals())
+        touched.rewrite(merged.where(is_header | (F.col("units") > 0)), delivery.marks)
 
     def result(self) -> DataFrame:
         declared, seen = F.col("header.num_of_item").cast("bigint"), F.col("units")
@@ -135,10 +140,6 @@ class OrderCompleteness(StreamJob):
         figures = named(declared_items=declared, seen_items=seen, item_revenue=revenue, match_state=state)
         return self.matches.read().select("order_id", *figures)
 
-    @staticmethod
-    def _per_order(*entries: DataFrame) -> DataFrame:
-        return union_all(entries).groupBy("order_id").agg(F.max("header").alias("header"), *_running_totals())
-
 
 class OrderStatusHistory(StreamJob):
     """Each order's periods of unchanged status.
@@ -162,23 +163,24 @@ class OrderStatusHistory(StreamJob):
     def apply(self, delivery: Delivery) -> None:
         orders = delivery.rows.select("order_id")
         known = Touched(self.states, orders)
-        states = checkpointed(
-            last_per_key(union_all([known.rows, delivery.rows]), ["order_id", "updated_at"], ["change_id"])
-        )
-        Touched(self.history, orders).replace(status_periods(states))
-        known.replace(states)
+        if known.is_empty or delivery.is_in(self.states):
+            return
+        Touched(self.history, orders).replace(status_periods(union_all([known.rows, delivery.rows])))
+        self.states.append(delivery.rows, delivery.marks)
+        compact(self.states)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
 
-def status_periods(states: DataFrame) -> DataFrame:
-    """Condense states, one per order and update time, into the order's unbroken runs of one status."""
-    hot = hot_keys(states, "order_id")
+def status_periods(changes: DataFrame) -> DataFrame:
+    """Condense dated changes into each order's unbroken runs of one status. Of simultaneous ones the last counts."""
+    hot = hot_keys(changes, "order_id")
+    states = last_per_key(changes, ["order_id", "updated_at"], ["change_id"])
     # The status is wrapped, so that a null status counts as a status and not as the lack of an earlier state.
     wrapped = states.select("order_id", *named(state=F.struct("status"), valid_from="updated_at"))
     compared = scan_groups(wrapped, "order_id", ["valid_from"], {"before": Previous("state")}, hot)
-    starts = compared.where(~F.col("state").eqNullSafe(F.col("before"))).select("order_id", "state.status", "valid_from")
+    starts = compared.where("state IS DISTINCT FROM before").select("order_id", "state.status", "valid_from")
     return scan_groups(starts, "order_id", ["valid_from"], {"valid_to": Following("valid_from")}, hot)
 
 
