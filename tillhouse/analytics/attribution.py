@@ -19,7 +19,9 @@ LOOKBACK = timedelta(days=7)
 _OPENS, _TOUCH, _CLOSES = range(3)
 
 
-def attribute_orders(orders: DataFrame, items: DataFrame, events: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+def attribute_orders(
+    orders: DataFrame, items: DataFrame, events: DataFrame, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """Each order's revenue with the count, first and last of its customer's events in the time before it.
 
     Joining orders to events would pair every order of a busy account with a week of its events. Instead the two

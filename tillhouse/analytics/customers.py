@@ -101,8 +101,9 @@ def account_groups(users: DataFrame, events: DataFrame) -> DataFrame:
 
     # Each account is tied to the least one that shares the value: a star, where pairs would grow quadratically.
     shared = uses.groupBy("is_email", "value").agg(*named(hub=F.min("user_id"), accounts=F.count("*")))
-    links = shared.where((F.col("accounts") > 1) & (F.col("is_email") | (F.col("accounts") <= MAX_ACCOUNTS_PER_ADDRESS)))
-    members = connected_components(lookup(uses, links, ["is_email", "value"], "inner").select(*named(a="user_id", b="hub")))
+    is_personal = F.col("is_email") | (F.col("accounts") <= MAX_ACCOUNTS_PER_ADDRESS)
+    links = lookup(uses, shared.where((F.col("accounts") > 1) & is_personal), ["is_email", "value"], "inner")
+    members = connected_components(links.select(*named(a="user_id", b="hub")))
 
     groups = members.groupBy("component").agg(*named(group_id=F.min("node"), group_size=F.count("*")))
     linked = lookup(members, groups, "component").withColumnRenamed("node", "user_id")

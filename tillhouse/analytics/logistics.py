@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,18 +10,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import balance, ratio
 from tillhouse.functions.columns import flag, named, or_zero
-from tillhouse.functions.geo import great_circle_km, is_located, unit_vector
+from tillhouse.functions.geo import great_circle_km, is_located
 from tillhouse.functions.times import each_day, fractional_hours, month_of
 from tillhouse.models.intermediate import center_sites
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import few_rows, union_all
 from tillhouse.operators.joins import having_keys, lookup
-from tillhouse.operators.nearest import with_nearest_site
+from tillhouse.operators.nearest import AXES, Site, nearest_place, with_nearest_site, with_unit_vector
 from tillhouse.operators.ranks import exact_percentiles
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, report_frame
 
 AGED_AFTER_DAYS = 90
+MAX_MOVED_SITES = 5000
 
-# A sum of unit vectors that is shorter than this per user has no direction but that of its binary noise.
+# A mean of unit vectors that is shorter than this has no direction but that of its binary noise.
 _NO_PULL = 1e-12
 
 
@@ -113,30 +115,23 @@ def suggested_sites(users: DataFrame, centers: DataFrame, moves: int = 10) -> Da
     which shuffles a single partial sum per task and warehouse.
     """
     counted = users.where(is_located()).groupBy("latitude", "longitude").agg(F.count("*").alias("users"))
-    pull = {axis: part * F.col("users") for axis, part in zip("xyz", unit_vector("latitude", "longitude"), strict=True)}
-    places = checkpointed(counted.withColumns(pull))
-
-    x, y, z = map(F.col, "xyz")
-    site_id = F.col("nearest.site_id").alias("site_id")
-    # Only a site's own row brings coordinates to the sum of its pulls.
-    totals = [F.sum(name).alias(name) for name in ("users", *pull)]
-    totals += [F.max(name).alias(name) for name in ("latitude", "longitude")]
-    is_pulled = F.hypot(F.hypot(x, y), z) > F.col("users") * _NO_PULL
-    moved = named(
-        latitude=F.when(is_pulled, F.degrees(F.atan2(z, F.hypot(x, y)))).otherwise(F.col("latitude")),
-        longitude=F.when(is_pulled, F.degrees(F.atan2(y, x))).otherwise(F.col("longitude")),
-    )
-    sites = center_sites(centers).where(is_located())
-    unnamed = F.lit(None).cast("string").alias("name")
-    for _ in range(moves):
-        pulls = with_nearest_site(places, sites).select(site_id, "users", *pull)
-        pulled = union_all([sites, pulls]).groupBy("site_id").agg(*totals)
-        sites = checkpointed(pulled.select("site_id", unnamed, *moved))
-
+    places = checkpointed(with_unit_vector(counted))
+    located = center_sites(centers).where(is_located()).select(*Site._fields)
+    sites = [Site(*row) for row in few_rows(located.orderBy("site_id"), "located centers", MAX_MOVED_SITES)]
+
+    pulls = [F.sum(F.col(axis) * F.col("users")) / F.sum("users") for axis in AXES]
+    for _ in range(moves if sites else 0):
+        middles = {place: middle for place, *middle in places.groupBy(nearest_place(sites)).agg(*pulls).collect()}
+        moved = [_moved(site, *middles[place]) if place in middles else site for place, site in enumerate(sites)]
+        if moved == sites:
+            break
+        sites = moved
+
+    final = report_frame(users.sparkSession, sites, "site_id bigint, name string, latitude double, longitude double")
     travel = F.sum(F.col("users") * F.col("nearest.distance_km"))
-    assigned = with_nearest_site(places, sites).groupBy(site_id).agg(*named(users=F.sum("users"), travel=travel))
+    by_site = with_nearest_site(places, final).groupBy(F.col("nearest.site_id").alias("site_id"))
     longitude = F.col("longitude")
-    return sites.join(assigned, "site_id", "left").select(
+    return final.join(by_site.agg(*named(users=F.sum("users"), travel=travel)), "site_id", "left").select(
         *named(
             distribution_center_id="site_id",
             latitude="latitude",
@@ -145,3 +140,11 @@ def suggested_sites(users: DataFrame, centers: DataFrame, moves: int = 10) -> Da
             avg_distance_km=F.round(ratio("travel", "users"), 3),
         )
     )
+
+
+def _moved(site: Site, x: float, y: float, z: float) -> Site:
+    """The site in the direction of its users' mean unit vector, if that has one."""
+    if math.hypot(x, y, z) <= _NO_PULL:
+        return site
+    north, east = math.atan2(z, math.hypot(x, y)), math.atan2(y, x)
+    return site._replace(latitude=math.degrees(north), longitude=math.degrees(east))

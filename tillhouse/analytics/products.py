@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import percentage
 from tillhouse.functions.columns import named, or_zero
 from tillhouse.functions.shop import is_live, status_is
-from tillhouse.functions.times import duration
+from tillhouse.functions.times import duration, stretch_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.session import checkpointed
@@ -60,15 +60,12 @@ def sales_around(changes: DataFrame, items: DataFrame, days: int = 30) -> DataFr
     The join key includes a stretch of `days`, so a sale meets only the changes near it and a best seller's sales
     spread over tasks.
     """
-
-    def stretch(time: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(time)) / days)
-
-    own = stretch("changed_at")
+    length = timedelta(days=days)
+    own = stretch_of("changed_at", length)
     reach = changes.select("product_id", "changed_at", F.explode(F.sequence(own - 1, own + 1)).alias("stretch"))
-    sales = items.where(is_live()).dropna(subset=["product_id", "created_at"]).withColumn("stretch", stretch("created_at"))
+    sales = items.where(is_live()).withColumn("stretch", stretch_of("created_at", length))
 
-    sold_at, changed_at, span = F.col("created_at"), F.col("changed_at"), duration(timedelta(days=days))
+    sold_at, changed_at, span = F.col("created_at"), F.col("changed_at"), duration(length)
     near = lookup(sales, reach, ["product_id", "stretch"], "inner")
     near = near.where((sold_at >= changed_at - span) & (sold_at < changed_at + span))
     sides = {"before": sold_at < changed_at, "after": sold_at >= changed_at}

@@ -12,6 +12,7 @@ from tillhouse.models.dimensions import dim_date
 from tillhouse.models.facts import fact_orders
 from tillhouse.models.histories import PRODUCT_SNAPSHOT, USER_SNAPSHOT
 from tillhouse.models.intermediate import order_items_enriched
+from tillhouse.models.marts import daily_kpis
 from tillhouse.models.staging import Staging
 from tillhouse.storage.warehouse import INTERMEDIATE, Warehouse
 
@@ -34,6 +35,12 @@ def monthly_revenue_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame
     return sales.revenue_by_calendar_month(fact_orders(shop.orders, _enriched(shop)), dim_date(spark))
 
 
+def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the calendar dimension, with all its labels, beside its orders, customers, revenue and profit."""
+    shop = Staging.of_folder(spark, data_dir)
+    return sales.calendar_with_sales(dim_date(spark), daily_kpis(fact_orders(shop.orders, _enriched(shop)), shop.items))
+
+
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat order extract for dashboards, with calendar labels, amounts and customer context."""
     shop = Staging.of_folder(spark, data_dir)

@@ -14,6 +14,7 @@ from tillhouse.functions.shop import status_is
 from tillhouse.functions.times import TimeWindow, month_of
 from tillhouse.models.dimensions import date_spine
 from tillhouse.models.intermediate import item_profit, with_revenue
+from tillhouse.operators.cube import cube_with_distinct_counts
 from tillhouse.operators.joins import lookup
 
 
@@ -46,7 +47,8 @@ def top_brands(enriched_items: DataFrame, products: DataFrame, count: int = 10)
         .agg(*named(total_revenue=F.sum("revenue"), total_profit=F.sum("profit"), units_sold=F.sum("units")))
         .withColumn("profit_margin_pct", rounded_percentage("total_profit", "total_revenue"))
     )
-    return brands.orderBy(two_decimals("total_revenue").desc_nulls_last(), F.asc_nulls_last("product_brand")).limit(count)
+    ranked = brands.orderBy(two_decimals("total_revenue").desc_nulls_last(), F.asc_nulls_last("product_brand"))
+    return ranked.limit(count)
 
 
 def revenue_by_calendar_month(order_fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -58,6 +60,13 @@ def revenue_by_calendar_month(order_fact: DataFrame, calendar: DataFrame) -> Dat
     return months.agg(*named(total_revenue=F.sum("revenue"), total_profit=F.sum("profit"))).orderBy("year_month")
 
 
+def calendar_with_sales(calendar: DataFrame, daily_kpis: DataFrame) -> DataFrame:
+    """Every day of the calendar with its labels and trade, 0 on days without, for comparing weekdays and weeks."""
+    figures = ("total_orders", "unique_customers", "total_revenue", "total_profit")
+    days = calendar.join(daily_kpis.withColumnRenamed("date", "date_day"), "date_day", "left")
+    return days.select(*calendar.columns, *(or_zero(name).alias(name) for name in figures))
+
+
 def flat_orders(order_fact: DataFrame, calendar: DataFrame, users: DataFrame) -> DataFrame:
     """Exactly one row per order with its calendar labels, amounts and the customer as they are today."""
     labels = calendar.select(F.col("date_day").alias("order_date"), "year_month", "year_quarter")
@@ -110,19 +119,13 @@ def dashboard_totals(enriched_items: DataFrame, products: DataFrame, users: Data
     completed = enriched_items.where(status_is("Complete", "order_item_status"))
     described = lookup(completed, products.select("product_id", "category"), "product_id")
     described = lookup(described, users.select("user_id", "country"), "user_id")
-    return (
-        described.withColumn("sale_month", month_of("order_item_created_at"))
-        .cube("sale_month", "category", "country")
-        .agg(
-            *named(
-                all_months=F.grouping("sale_month") == 1,
-                all_categories=F.grouping("category") == 1,
-                all_countries=F.grouping("country") == 1,
-                units=F.count("*"),
-                orders=F.count_distinct("order_id"),
-                customers=F.count_distinct("user_id"),
-                revenue=F.sum("sale_price"),
-                profit=F.sum(item_profit()),
-            )
-        )
+    sold = described.withColumns({"sale_month": month_of("order_item_created_at"), "profit": item_profit()})
+    return cube_with_distinct_counts(
+        sold.withColumns({"units": F.lit(1), "revenue": F.col("sale_price")}),
+        dimensions={"sale_month": "all_months", "category": "all_categories", "country": "all_countries"},
+        distinct={"orders": "order_id", "customers": "user_id"},
+        sums=["units", "revenue", "profit"],
+    ).select(
+        *("sale_month", "category", "country", "all_months", "all_categories", "all_countries"),
+        *("units", "orders", "customers", "revenue", "profit"),
     )

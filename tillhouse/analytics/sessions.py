@@ -22,12 +22,18 @@ PURCHASE_PAGE = "/purchase"
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
-    """One row per session. First and last events are aggregates, so a huge session is never sorted in one task."""
-    used = ("event_id", "session_id", "user_id", "created_at", "traffic_source", "browser", "uri", "event_type")
-    distinct = events.dropna(subset=["session_id"]).select(*used, session_step().alias("step")).distinct()
-    position = F.struct("step", "event_id")
+    """One row per session. Every column is an aggregate, so tasks condense their own part of a huge session.
+
+    Copies of an event affect only the counts. They are found from three narrow columns and counted negatively,
+    which spares shuffling whole events to remove them.
+    """
+    placed = events.dropna(subset=["session_id"]).withColumn("is_view", event_is("product"))
+    copies = placed.groupBy("event_id", "session_id", "is_view").agg((1 - F.count("*")).alias("weight"))
+    counted = placed.withColumns({"weight": F.lit(1), "position": F.struct(session_step(), "event_id")})
+    position, weight = F.col("position"), F.col("weight")
     first = F.min_by(F.struct("traffic_source", "browser", "uri"), position)
-    return distinct.groupBy("session_id").agg(
+    sessions = union_all([counted, copies.where(weight < 0)]).groupBy("session_id")
+    return sessions.agg(
         *named(
             user_id=F.min_by("user_id", F.when(F.col("user_id").isNotNull(), position)),
             traffic_source=first["traffic_source"],
@@ -37,8 +43,8 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
             started_at=F.min("created_at"),
             ended_at=F.max("created_at"),
             duration_seconds=whole_seconds(F.min("created_at"), F.max("created_at")),
-            event_count=F.count("*"),
-            product_views=F.count_if(event_is("product")),
+            event_count=F.sum(weight),
+            product_views=F.sum(weight * F.col("is_view").cast("int")),
             has_cart=F.bool_or(event_is("cart")),
             has_purchase=F.bool_or(event_is("purchase")),
         )
@@ -65,7 +71,8 @@ def funnel_in_order(events: DataFrame) -> DataFrame:
             last_purchase=F.max(F.when(F.col("is_purchase"), position)),
         )
     )
-    funnel = sessions.select("*", "entry.*").groupBy("session_date", "traffic_source").agg(
+    entries = sessions.select("*", "entry.*").groupBy("session_date", "traffic_source")
+    funnel = entries.agg(
         *named(
             sessions=F.count("*"),
             viewed=F.count("view"),
@@ -134,4 +141,5 @@ def purchase_chances(events: DataFrame, steps: int = 10) -> DataFrame:
 def _scan_sessions(events: DataFrame, measures: Mapping[str, Measure], **columns: ColumnOrName) -> DataFrame:
     """Narrow the events that have a session to `columns`, and take the measures in the session's order."""
     rows = events.dropna(subset=["session_id"]).select("session_id", "event_id", *named(step=session_step(), **columns))
-    return scan_groups(rows, "session_id", ["step", "event_id"], measures, hot_keys(rows, "session_id"), drop_copies=True)
+    hot = hot_keys(rows, "session_id")
+    return scan_groups(rows, "session_id", ["step", "event_id"], measures, hot, drop_copies=True)

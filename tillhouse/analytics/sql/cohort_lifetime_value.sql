@@ -10,6 +10,7 @@ WITH placed AS (
 SELECT grid.*, ifnull(sum(revenue) FILTER (period = period_number), 0) AS period_revenue,
        ifnull(sum(revenue), 0) AS cumulative_revenue, cumulative_revenue / cohort_size AS value_per_user
 FROM grid
-JOIN placed ON placed.cohort_month = grid.cohort_month AND placed.traffic_source IS NOT DISTINCT FROM grid.traffic_source
+JOIN placed ON placed.cohort_month = grid.cohort_month
+    AND placed.traffic_source IS NOT DISTINCT FROM grid.traffic_source
            AND period <= period_number
 GROUP BY grid.cohort_month, grid.traffic_source, period_number, cohort_size

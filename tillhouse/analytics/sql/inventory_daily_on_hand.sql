@@ -3,7 +3,8 @@ WITH days AS (
            unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS stock_date
     FROM distribution_centers
 ), units AS (
-    SELECT product_distribution_center_id AS center, created_at::DATE AS arrives, ifnull(sold_at::DATE, 'infinity') AS leaves, cost
+    SELECT product_distribution_center_id AS center, created_at::DATE AS arrives,
+           ifnull(sold_at::DATE, 'infinity') AS leaves, cost
     FROM inventory_items
     WHERE created_at <= ifnull(sold_at, 'infinity')
 )

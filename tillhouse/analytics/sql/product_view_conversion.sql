@@ -12,7 +12,8 @@ carts AS (
     SELECT p.id AS product_id, (SELECT count(*) FROM looks WHERE product_id = p.id) AS views,
            (SELECT count(DISTINCT session_id) FROM looks WHERE product_id = p.id) AS viewing_sessions,
            (SELECT count(*) FROM carts WHERE product_id = p.id) AS cart_adds,
-           (SELECT count(*) FROM order_items WHERE product_id = p.id AND status IS DISTINCT FROM 'Cancelled') AS units_ordered
+           (SELECT count(*) FROM order_items WHERE product_id = p.id
+               AND status IS DISTINCT FROM 'Cancelled') AS units_ordered
     FROM products p
 )
 SELECT *, cart_adds / nullif(views, 0) AS cart_adds_per_view FROM counts

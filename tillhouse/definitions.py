@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries compute, in DuckDB's dialect, to check them on small data.
 
 The SQL of a query function lies in the `sql` folder beside its module, under the function's name, and reads
-the input tables by their names. `$name` stands for the statement in `models/sql/name.sql`.
+the input tables by their names. `$name` stands for the statement in the library's `name.sql`.
 """
 
 from __future__ import annotations
@@ -11,15 +11,25 @@ from collections.abc import Callable
 from pathlib import Path
 from string import Template
 
-_SHARED = Path(__file__).parent / "models" / "sql"
+_STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_definition(query: Callable) -> bool:
+    """Whether SQL can state the query's result, which it can't for estimates and learned models."""
+    return _path_of(query).exists()
 
 
 def sql_definition(query: Callable) -> str:
     """The SQL that states the result of a query function."""
-    return _expanded(Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql")
+    return expand(_path_of(query).read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Write out each `$name` as a subquery."""
+    statement = Template(sql)
+    parts = {name: expand(_STATEMENTS[name].read_text(encoding="utf-8")) for name in statement.get_identifiers()}
+    return statement.safe_substitute({name: f"(\n{part})" for name, part in parts.items()})
 
 
-def _expanded(path: Path) -> str:
-    statement = Template(path.read_text(encoding="utf-8"))
-    parts = {name: f"(\n{_expanded(_SHARED / f'{name}.sql')})" for name in statement.get_identifiers()}
-    return statement.safe_substitute(parts)
+def _path_of(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"

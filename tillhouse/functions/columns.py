@@ -22,6 +22,11 @@ def named(**values: ColumnOrName) -> list[Column]:
     return [column(value).alias(name) for name, value in values.items()]
 
 
+def sql_text(text: str) -> str:
+    """Any text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def flag(condition: Column) -> Column:
     """A condition that is false, rather than null, when it can't be decided."""
     return condition.eqNullSafe(True)

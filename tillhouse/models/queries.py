@@ -8,13 +8,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import RUN_TIME
+from tillhouse.models import marts
 from tillhouse.models.histories import PRODUCT_SNAPSHOT, USER_SNAPSHOT, Snapshot
+from tillhouse.models.staging import Staging
 from tillhouse.plans.build import Build
 from tillhouse.plans.incremental import LOADED_AT
-from tillhouse.sources.readers import ParquetFolder
+from tillhouse.sources.readers import open_folder
 from tillhouse.storage.warehouse import Warehouse
 
 
+def stg_distribution_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouses, keyed by `distribution_center_id`."""
+    return Staging.of_folder(spark, data_dir).centers
+
+
+def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog, keyed by `product_id`, without its unreliable update time."""
+    return Staging.of_folder(spark, data_dir).products
+
+
+def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts, keyed by `user_id`, with safely typed times."""
+    return Staging.of_folder(spark, data_dir).users
+
+
+def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order headers that have a key, with safely typed times."""
+    return Staging.of_folder(spark, data_dir).orders
+
+
+def stg_inventory_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock units, keyed by `inventory_item_id`, with safely typed times."""
+    return Staging.of_folder(spark, data_dir).inventory
+
+
+def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered units, keyed by `order_item_id`, with safely typed times."""
+    return Staging.of_folder(spark, data_dir).items
+
+
+def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page events, keyed by `event_id`, repeats included."""
+    return Staging.of_folder(spark, data_dir).events
+
+
 def order_items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order item with the cost, dates and warehouse of its stock unit."""
     return _build(spark, data_dir).rows("order_items_enriched")
@@ -80,13 +117,20 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "product_performance")
 
 
+def product_performance_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product performance over all delivered items, so that its return figures aren't 0 by construction."""
+    build = _build(spark, data_dir)
+    delivered = ("Complete", "Returned")
+    return marts.product_performance(build.rows("dim_products"), build.rows("order_items_enriched"), delivered)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-order month buy again in later months, and what they spend."""
     return _stored(spark, data_dir, "cohort_retention")
 
 
 def _build(spark: SparkSession, data_dir: str) -> Build:
-    return Build(ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir), RUN_TIME)
+    return Build(open_folder(spark, data_dir), Warehouse.scratch(spark, data_dir), RUN_TIME)
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, replayed: Snapshot | None = None) -> DataFrame:

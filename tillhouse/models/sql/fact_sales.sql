@@ -1,5 +1,6 @@
 WITH customers AS (
-    SELECT *, (SELECT count(DISTINCT o.created_at) FROM shop_orders o WHERE o.user_id = u.id) AS moments FROM shop_users u
+    SELECT *, (SELECT count(DISTINCT o.created_at) FROM shop_orders o WHERE o.user_id = u.id) AS moments
+    FROM shop_users u
 )
 SELECT i.id AS order_item_id, order_id, user_id, i.product_id, inventory_item_id,
        i.created_at::DATE AS sale_date, shipped_at::DATE AS shipped_date, delivered_at::DATE AS delivered_date,
@@ -10,7 +11,8 @@ SELECT i.id AS order_item_id, order_id, user_id, i.product_id, inventory_item_id
        listed.name AS product_name, brand AS product_brand, category AS product_category,
        department AS product_department, retail_price AS product_retail_price,
        sale_price - retail_price AS discount_amount,
-       if(retail_price > 0, round((-100 * discount_amount / retail_price)::DECIMAL(28, 9), 2), 0)::DOUBLE AS discount_pct,
+       if(retail_price > 0, round((-100 * discount_amount / retail_price)::DECIMAL(28, 9), 2),
+           0)::DOUBLE AS discount_pct,
        CASE WHEN moments > 1 THEN 'Returning' WHEN moments = 1 THEN 'New' WHEN moments = 0 THEN 'Never Purchased' END
            AS customer_status,
        traffic_source AS customer_traffic_source, state AS customer_state, country AS customer_country,

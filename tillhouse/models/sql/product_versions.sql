@@ -6,7 +6,8 @@ WITH grid AS (
     JOIN (SELECT DISTINCT extracted_at, 1 AS series FROM product_extracts) runs USING (series)
     LEFT JOIN product_extracts e ON e.id = ids.id AND e.extracted_at = runs.extracted_at
 ), states AS (
-    SELECT *, struct_pack(present, cost, category, name, brand, retail_price, department, sku, distribution_center_id) AS state
+    SELECT *, struct_pack(present, cost, category, name, brand, retail_price, department, sku,
+           distribution_center_id) AS state
     FROM grid
 ), turns AS (
     SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY run)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import registry
-from tillhouse.sources.readers import ParquetFolder, Source
+from tillhouse.sources.readers import Source, open_folder
 from tillhouse.sources.registry import SourceTable
 
 # The catalog's update time says nothing reliable, so staging hides it.
@@ -45,9 +45,11 @@ class Staging:
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str) -> Staging:
-        return cls(ParquetFolder(spark, data_dir))
+        """The views of a folder of Parquet tables, or of a warehouse."""
+        return cls(open_folder(spark, data_dir))
 
     def view(self, table: SourceTable) -> DataFrame:
+        """The view of any source table."""
         return stage(table, self.source.read(table.name))
 
     @property

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 MAX_STEERING_ROWS = 100_000
 
@@ -15,12 +15,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def few_rows(rows: DataFrame, what: str, most: int = MAX_STEERING_ROWS) -> list[Row]:
+    """Collect rows that are meant to be few. Fails, rather than fetching without bound or leaving any out."""
+    found = rows.limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"There are over {most} {what}.")
+    return found
+
+
 def distinct_values(rows: DataFrame, name: str) -> list:
-    """The sorted non-null values of a column that numbers runs or deliveries.
-
-    Fails, rather than fetching without bound, if the column turns out to hold data.
-    """
-    found = rows.select(name).dropna().distinct().orderBy(name).limit(MAX_STEERING_ROWS + 1).collect()
-    if len(found) > MAX_STEERING_ROWS:
-        raise ValueError(f"{name} has over {MAX_STEERING_ROWS} values, too many to stand for runs.")
-    return [row[0] for row in found]
+    """The sorted non-null values of a column that numbers runs or deliveries."""
+    return [row[0] for row in few_rows(rows.select(name).dropna().distinct().orderBy(name), f"values of {name}")]

@@ -14,12 +14,13 @@ from tillhouse.functions.columns import named
 from tillhouse.functions.geo import great_circle_km, is_located, unit_vector
 from tillhouse.session import checkpointed
 
-# More sites would make the generated method too long for the JVM to compile.
-SITES_PER_PASS = 50
+AXES = ("unit_x", "unit_y", "unit_z")
+
+# Each site adds to the generated code, which must stay within the JVM's limit for one method.
+SITES_PER_PASS = 100
 
 # Chords are compared in whole steps of a few micrometers, so that binary noise doesn't decide a tie.
 _STEPS_PER_RADIUS = 1e12
-_AXES = ("_x", "_y", "_z")
 _SITES_TYPE = "array<struct<site_id: bigint, name: string, latitude: double, longitude: double>>"
 
 
@@ -50,16 +51,24 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, sites_per_pass: int =
     return best
 
 
-def _with_nearest_of(points: DataFrame, sites: Sequence[Site], name: str) -> DataFrame:
-    """The nearest site also has the shortest chord, so trigonometry is needed once per point, not once per site.
+def with_unit_vector(points: DataFrame) -> DataFrame:
+    """Add the columns `AXES`, which `nearest_place` reads."""
+    return points.withColumns(dict(zip(AXES, unit_vector("latitude", "longitude"), strict=True)))
+
+
+def nearest_place(sites: Sequence[Site]) -> Column:
+    """The place in a short list, from 0, of the site nearest to the row's unit vector. The first wins a tie.
 
-    Each site's chord and place in the list are packed into one integer, the least of which tells the winner.
+    The nearest site also has the shortest chord, so trigonometry is needed once per point, not once per site.
+    Each site's chord and place are packed into one integer, the least of which tells the winner.
     """
-    ranks = [F.expr(f"{_chord_steps(site)} * {len(sites)} + {place}") for place, site in enumerate(sites)]
-    place = F.least(*ranks) % len(sites) if len(sites) > 1 else F.lit(0)
+    ranks = ", ".join(f"{_chord_steps(site)} * {len(sites)} + {place}" for place, site in enumerate(sites))
+    return F.expr(f"int(least({ranks}) % {len(sites)})" if len(sites) > 1 else "int(0)")
+
+
+def _with_nearest_of(points: DataFrame, sites: Sequence[Site], name: str) -> DataFrame:
     listed = F.from_json(F.lit(json.dumps([site._asdict() for site in sites])), _SITES_TYPE)
-    vectors = points.withColumns(dict(zip(_AXES, unit_vector("latitude", "longitude"), strict=True)))
-    chosen = vectors.withColumn("_site", listed[place])
+    chosen = with_unit_vector(points).withColumn("_site", listed[nearest_place(sites)])
     distance = great_circle_km("latitude", "longitude", "_site.latitude", "_site.longitude")
     nearest = F.struct(*named(distance_km=distance, site_id="_site.site_id", name="_site.name"))
     return chosen.select(*points.columns, nearest.alias(name))
@@ -69,8 +78,8 @@ def _chord_steps(site: Site) -> str:
     """SQL for the length of the straight line from the row's unit vector to the site's."""
     north, east = math.radians(site.latitude), math.radians(site.longitude)
     vector = math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
-    gaps = (f"({axis} - {part!r}D)" for axis, part in zip(_AXES, vector, strict=True))
-    return f"floor(sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) * {_STEPS_PER_RADIUS}D)"
+    squares = " + ".join(f"pow({axis} - {part!r}D, 2D)" for axis, part in zip(AXES, vector, strict=True))
+    return f"floor(sqrt({squares}) * {_STEPS_PER_RADIUS}D)"
 
 
 def _pages(sites: DataFrame, size: int) -> Iterator[list[Site]]:

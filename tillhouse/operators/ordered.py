@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import flag, or_zero
+from tillhouse.functions.columns import all_of, flag, or_zero
 from tillhouse.session import checkpointed
 
 MIN_HOT_ROWS = 50_000
@@ -97,13 +97,15 @@ def scan_groups(
 ) -> DataFrame:
     """Add a column per measure, taken over the rows of the same `key` in ascending `order`.
 
-    `order` must tell a group's rows apart. `hot` lists the keys to cut into slices, usually from `hot_keys`
-    on a frame that is cheaper than `rows`. `drop_copies` removes repeated rows first, at no extra shuffle.
+    `order` must tell a group's rows apart, and can't be all null. `hot` lists the keys to cut into slices, usually
+    from `hot_keys` on a frame that is cheaper than `rows`. `drop_copies` removes repeated rows in the same sort.
     """
     is_hot = flag(F.col(key).isin(list(hot)))
     ordinary = rows.where(~is_hot) if hot else rows
     if drop_copies:
-        ordinary = ordinary.repartition(key).distinct()
+        in_order = Window.partitionBy(key).orderBy(*order)
+        is_copy = all_of(F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in order)
+        ordinary = ordinary.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
     scanned = _scan(ordinary, [key], order, measures)
     if not hot:
         return scanned

@@ -19,7 +19,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import SOURCE_TABLES
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, Warehouse
+from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, SNAPSHOTS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -95,6 +95,13 @@ class Build:
             self.ready[name] = self._computed(name)
         return self.ready[name]
 
+    def use_stored(self, *names: str) -> None:
+        """Take those of the named snapshots and models that are stored as they stand, however old they are."""
+        for name in names:
+            table = self.warehouse.table(SNAPSHOTS if name in ALL_SNAPSHOTS else MODELS[name].layer, name)
+            if table.exists():
+                self.ready[name] = table.read()
+
     def write(self, *names: str) -> None:
         """Store snapshots and models side by side. Write an input in an earlier call than its readers."""
         self.ready.update(zip(names, concurrently(self.warehouse.spark, self._stored, names), strict=True))

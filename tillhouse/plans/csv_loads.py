@@ -30,6 +30,8 @@ class BootstrapError(RuntimeError):
 
 
 class Status(StrEnum):
+    """What became of a table in a bootstrap. One without records is skipped."""
+
     LOADED = "loaded"
     SKIPPED = "skipped"
     FAILED = "failed"
@@ -37,6 +39,8 @@ class Status(StrEnum):
 
 @dataclass(frozen=True)
 class TableReport:
+    """One table's records and rows in a bootstrap, and why it failed if it did."""
+
     table_name: str
     status: Status
     records_read: int = 0
@@ -47,6 +51,8 @@ class TableReport:
 
 @dataclass(frozen=True)
 class BootstrapReport:
+    """The outcome of a bootstrap, which has passed unless a table failed."""
+
     tables: tuple[TableReport, ...]
 
     @property

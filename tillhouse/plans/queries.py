@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_TIME
-from tillhouse.functions.columns import flag, named, or_zero
+from tillhouse.functions.columns import flag, named
 from tillhouse.functions.times import TimeWindow, at
 from tillhouse.models.histories import PRODUCT_SNAPSHOT, USER_SNAPSHOT, Snapshot
 from tillhouse.operators.frames import union_all
@@ -23,11 +23,21 @@ from tillhouse.plans.build import Build
 from tillhouse.plans.incremental import LOADED_AT, lifecycle_table, refresh_lifecycle
 from tillhouse.plans.snapshots import history_table, take_snapshot
 from tillhouse.plans.staging_views import publish_staging
+from tillhouse.quality.profile import source_profile
 from tillhouse.session import concurrently, report_frame
 from tillhouse.sources.csv_files import read_records
 from tillhouse.sources.feeds import WithChanges, as_changes, batch_numbers, each_batch, each_extract
 from tillhouse.sources.readers import Frames, ParquetFolder, RawLayer
-from tillhouse.sources.registry import CHANGE_FEEDS, EVENTS, EXTRACTS, ORDER_ITEMS, ORDERS, SOURCE_TABLES, USERS, SourceTable
+from tillhouse.sources.registry import (
+    CHANGE_FEEDS,
+    EVENTS,
+    EXTRACTS,
+    ORDER_ITEMS,
+    ORDERS,
+    SOURCE_TABLES,
+    USERS,
+    SourceTable,
+)
 from tillhouse.storage.warehouse import MARTS, STAGING, Warehouse
 
 ADDRESS_COLUMNS = ("street_address", "postal_code", "city", "state", "country", "latitude", "longitude")
@@ -42,7 +52,10 @@ _CONTROL_TOTALS = {
     "fact_funnel": "sum(total_sessions)",
     "product_performance": "sum(total_revenue)",
 }
-_LIVE_REVENUE = {"fact_sales": "sum(sale_price) FILTER (WHERE NOT is_cancelled)", "cohort_retention": "sum(total_revenue)"}
+_LIVE_REVENUE = {
+    "fact_sales": "sum(sale_price) FILTER (WHERE NOT is_cancelled)",
+    "cohort_retention": "sum(total_revenue)",
+}
 
 
 def csv_bootstrap_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -74,7 +87,8 @@ def csv_users_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every CSV record that would break a typed, keyed load, and list them with the reason."""
-    quarantine = csv_loads.quarantine_rejects(read_records(spark, data_dir), Warehouse.scratch(spark, data_dir), RUN_TIME)
+    records, warehouse = read_records(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    quarantine = csv_loads.quarantine_rejects(records, warehouse, RUN_TIME)
     return quarantine.read().select("record_id", "table_name", "file_name", "reason", "column_name")
 
 
@@ -83,23 +97,7 @@ def full_load_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     for _ in range(2):
         raw_loads.full_load(ParquetFolder(spark, data_dir), warehouse)
-    return raw_profile(warehouse)
-
-
-def raw_profile(warehouse: Warehouse) -> DataFrame:
-    """The rows, keys and null cells of each table of the raw layer."""
-
-    def line(table: SourceTable) -> tuple:
-        rows = RawLayer(warehouse).read(table.name)
-        nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in table.columns))
-        keys = F.count_distinct(table.key), F.min(table.key), F.max(table.key)
-        return table.name, *rows.agg(F.count("*"), *keys, or_zero(F.sum(nulls))).first()
-
-    return report_frame(
-        warehouse.spark,
-        concurrently(warehouse.spark, line, SOURCE_TABLES.values()),
-        "table_name string, row_count bigint, distinct_keys bigint, min_key bigint, max_key bigint, null_cells bigint",
-    )
+    return source_profile(spark, RawLayer(warehouse))
 
 
 def daily_incremental_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -111,12 +109,21 @@ def daily_incremental_load(spark: SparkSession, data_dir: str, run_time: datetim
 
     def dated_keys(table: SourceTable) -> DataFrame:
         day = F.to_date(table.window_column or F.lit(None))
-        return RawLayer(warehouse).read(table.name).select(*named(table_name=F.lit(table.name), created_date=day, key=table.key))
+        rows = RawLayer(warehouse).read(table.name)
+        return rows.select(*named(table_name=F.lit(table.name), created_date=day, key=table.key))
 
     days = union_all(map(dated_keys, SOURCE_TABLES.values())).groupBy("table_name", "created_date")
     return days.agg(*named(row_count=F.count("*"), distinct_keys=F.count_distinct("key")))
 
 
+def order_updates_load(spark: SparkSession, data_dir: str, after: datetime = RUN_TIME) -> DataFrame:
+    """Copy the orders, then bring over those that the change feed updates after a time; give the raw orders."""
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    raw_loads.load_tables(source, warehouse, ORDERS.name, create_layer=True)
+    raw_loads.update_load(WithChanges(source), warehouse, ORDERS.name, after)
+    return RawLayer(warehouse).read(ORDERS.name)
+
+
 def events_window_backfill(
     spark: SparkSession, data_dir: str, start: str = "2025-01-15", end: str = "2025-12-01"
 ) -> DataFrame:
@@ -164,7 +171,8 @@ def daily_marts_refresh(spark: SparkSession, data_dir: str, run_time: datetime =
     warehouse = Warehouse.scratch(spark, data_dir)
     for _ in range(2):
         refreshes.daily_refresh(ParquetFolder(spark, data_dir), warehouse, run_time)
-    return report_frame(spark, _mart_totals(warehouse, _CONTROL_TOTALS), "mart string, row_count bigint, control_total double")
+    lines = _mart_totals(warehouse, _CONTROL_TOTALS)
+    return report_frame(spark, lines, "mart string, row_count bigint, control_total double")
 
 
 def weekly_heavy_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

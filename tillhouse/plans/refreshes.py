@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models.histories import ALL_SNAPSHOTS
 from tillhouse.plans.build import BUILT_FOR, STAGING_VIEWS, Build, models_in
+from tillhouse.plans.incremental import FACTS
 from tillhouse.plans.raw_loads import WriteMode, write_rows
 from tillhouse.plans.staging_views import publish_staging
 from tillhouse.quality.profile import require_rows, row_counts
@@ -26,6 +27,7 @@ from tillhouse.storage.warehouse import INTERMEDIATE, LAYERS, MARTS, RAW, SNAPSH
 
 HEAVY_MARTS = ("fact_sales", "cohort_retention")
 LIGHT_MARTS = tuple(name for name in models_in(MARTS) if name not in HEAVY_MARTS)
+_DIMENSION_INPUTS = ("inventory_availability", "user_order_stats", "user_closest_center")
 
 # The names of the tables and views of each layer, in the order in which the layers are built.
 LAYER_CONTENTS = {
@@ -60,7 +62,7 @@ def daily_refresh(
 ) -> dict[str, int]:
     """Take the snapshots, merge the order fact and rebuild the other light marts. Gives their row counts."""
     build = Build(raw, warehouse, run_time, full_refresh)
-    build.write("fact_orders", *ALL_SNAPSHOTS, "inventory_availability", "user_order_stats", "fact_funnel", "dim_date")
+    build.write("fact_orders", *ALL_SNAPSHOTS, *_DIMENSION_INPUTS, "fact_funnel", "dim_date")
     build.write("dim_products", "dim_users", "daily_kpis")
     build.write("product_performance")
     return _required_counts(build, LIGHT_MARTS, min_rows)
@@ -69,8 +71,8 @@ def daily_refresh(
 def weekly_refresh(raw: Source, warehouse: Warehouse, run_time: datetime, full_refresh: bool = False) -> None:
     """Merge the sales fact and rebuild cohort retention, after the dimensions and the order fact they are used with."""
     build = Build(raw, warehouse, run_time, full_refresh)
-    build.write(*ALL_SNAPSHOTS, "inventory_availability", "user_order_stats", "cohort_users")
-    build.write("fact_orders", "dim_products", "dim_users")
+    build.write("fact_orders", *ALL_SNAPSHOTS, *_DIMENSION_INPUTS, "cohort_users")
+    build.write("dim_products", "dim_users")
     build.write(*HEAVY_MARTS)
 
 
@@ -98,12 +100,19 @@ def full_build(
         if layer == stop_after:
             return None
 
-    tests = run_checks(warehouse, {**business_rule_checks(build.rows, run_time), **column_checks(raw)})
+    tests = _run_all_checks(build)
     built = {name: build.rows(name) for layer in (STAGING, SNAPSHOTS, INTERMEDIATE) for name in LAYER_CONTENTS[layer]}
     counts = row_counts(warehouse.spark, {**raw.tables, **built})
     return BuildReport(counts | _required_counts(build, LAYER_CONTENTS[MARTS], min_rows), tests)
 
 
+def check_warehouse(warehouse: Warehouse, run_time: datetime) -> SuiteReport:
+    """Run all data tests on the raw layer and on the histories and facts as they are stored."""
+    build = Build(RawLayer(warehouse), warehouse, run_time)
+    build.use_stored(*ALL_SNAPSHOTS, *FACTS)
+    return _run_all_checks(build)
+
+
 def publish_warehouse(warehouse: Warehouse, prefix: str = "") -> list[str]:
     """Make all layers available to SQL, as in `SELECT * FROM marts.fact_orders`, and give the views' names."""
     views = [view for layer in LAYERS if warehouse.has_layer(layer) for view in publish_layer(warehouse, layer, prefix)]
@@ -125,6 +134,10 @@ def _loaded_raw_layer(source: Source, warehouse: Warehouse, run_time: datetime,
     return Frames(dict(zip(SOURCE_TABLES, concurrently(warehouse.spark, load, SOURCE_TABLES), strict=True)))
 
 
+def _run_all_checks(build: Build) -> SuiteReport:
+    return run_checks(build.warehouse, {**business_rule_checks(build.rows, build.run_time), **column_checks(build.raw)})
+
+
 def _required_counts(build: Build, names: Sequence[str], min_rows: int) -> dict[str, int]:
     counts = row_counts(build.warehouse.spark, {name: build.rows(name) for name in names})
     require_rows(counts, min_rows)

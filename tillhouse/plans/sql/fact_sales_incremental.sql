@@ -5,10 +5,12 @@ WITH runs AS (
 ), written AS (
     SELECT * FROM $item_states JOIN runs ON ifnull(batch_no, 0) <= run
     WHERE newest IS NULL OR updated_at > newest
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY run DESC, updated_at DESC NULLS LAST, change_id DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY id
+        ORDER BY run DESC, updated_at DESC NULLS LAST, change_id DESC NULLS LAST) = 1
 )
 SELECT i.id AS order_item_id, order_id, i.created_at::DATE AS sale_date, status AS sale_status,
-       i.updated_at AS order_item_updated_at, sale_price, sale_price - unit.cost AS gross_profit, brand AS product_brand,
+       i.updated_at AS order_item_updated_at, sale_price, sale_price - unit.cost AS gross_profit,
+       brand AS product_brand,
        country AS customer_country, run AS written_by_run
 FROM written i
 LEFT JOIN inventory_items unit ON unit.id = i.inventory_item_id

@@ -10,10 +10,12 @@ merged AS (
 ), placed AS (
     SELECT 1 AS run_no, user_id, status, created_at, revenue FROM $priced_orders
     UNION ALL
-    SELECT unnest([2, 3]), user_id, status, created_at, (SELECT sum(sale_price) FROM present_items i WHERE i.order_id = o.order_id)
+    SELECT unnest([2, 3]), user_id, status, created_at,
+           (SELECT sum(sale_price) FROM present_items i WHERE i.order_id = o.order_id)
     FROM $latest_orders o
 ), months AS (
-    SELECT run_no, revenue, date_trunc('month', created_at) AS month, min(month) OVER (PARTITION BY run_no, user_id) AS cohort
+    SELECT run_no, revenue, date_trunc('month', created_at) AS month,
+           min(month) OVER (PARTITION BY run_no, user_id) AS cohort
     FROM placed
     WHERE user_id IS NOT NULL AND created_at IS NOT NULL AND status IS DISTINCT FROM 'Cancelled'
 ), stored AS (

@@ -28,8 +28,8 @@ def delivery_hours(enriched_items: DataFrame, users: DataFrame, centers: DataFra
     form, so training is one aggregation. An item of unknown distance gets its warehouse's mean hours.
     """
     created, delivered = F.col("order_item_created_at"), F.col("order_item_delivered_at")
-    shipped = enriched_items.where(delivered > created)
-    shipped = with_center(shipped.withColumnRenamed("product_distribution_center_id", "distribution_center_id"), centers)
+    items = enriched_items.withColumnRenamed("product_distribution_center_id", "distribution_center_id")
+    shipped = with_center(items.where(delivered > created), centers)
     routes = lookup(shipped, users.select("user_id", "latitude", "longitude"), "user_id").withColumns(
         {
             "actual_hours": fractional_hours(created, delivered),
@@ -56,7 +56,8 @@ def delivery_hours(enriched_items: DataFrame, users: DataFrame, centers: DataFra
     handling = _shrunk(located_hours - hours_per_km * located_km, "located", mean_handling)
     predicted = F.coalesce(handling + hours_per_km * F.col("km"), _shrunk("hours", "shipped", mean_hours))
     scored = lookup(routes.where(created >= at(cutoff)), by_center, "distribution_center_id")
-    return scored.select("order_item_id", "actual_hours", F.greatest(predicted, F.lit(LEAST_HOURS)).alias("predicted_hours"))
+    positive = F.greatest(predicted, F.lit(LEAST_HOURS))
+    return scored.select("order_item_id", "actual_hours", positive.alias("predicted_hours"))
 
 
 def _shrunk(total: ColumnOrName, count: ColumnOrName, overall: float) -> Column:

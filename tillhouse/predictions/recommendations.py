@@ -16,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
 from tillhouse.functions.shop import is_live
 from tillhouse.functions.times import at
 from tillhouse.operators.frames import union_all
@@ -25,6 +24,7 @@ from tillhouse.operators.ordered import SumBefore, hot_keys, scan_groups
 from tillhouse.session import checkpointed
 
 _OVERALL = "overall"
+_PLACES_PER_BLOCK = 4096
 
 # Bounds on how many purchases everyone's mix of categories counts for in a customer's own.
 _LEAST_PRIOR, _GREATEST_PRIOR = 0.5, 1000.0
@@ -33,8 +33,8 @@ _LEAST_PRIOR, _GREATEST_PRIOR = 0.5, 1000.0
 def recommend(items: DataFrame, products: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
     """The `count` best products, by `rec_rank`, that others but not the customer bought before `cutoff`."""
     bought = items.where(is_live() & (F.col("created_at") < at(cutoff))).select("user_id", "product_id").dropna()
-    category_list = F.concat_ws(":", F.lit("category"), "category").alias("list")
-    purchases = checkpointed(lookup(bought.distinct(), products.select("product_id", category_list), "product_id", "inner"))
+    catalog = products.select("product_id", F.concat_ws(":", F.lit("category"), "category").alias("list"))
+    purchases = checkpointed(lookup(bought.distinct(), catalog, "product_id", "inner"))
     listed = purchases.withColumn("list", F.explode(F.array("list", F.lit(_OVERALL))))
 
     best_sellers = checkpointed(_best_sellers(listed))
@@ -42,10 +42,10 @@ def recommend(items: DataFrame, products: DataFrame, cutoff: datetime, count: in
     owned = checkpointed(owned.withColumn("all_owned", F.max("owned").over(Window.partitionBy("user_id"))))
     prior = _prior_purchases(owned, best_sellers)
 
-    places = owned.withColumn("place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("owned") + (count - 1))))
+    places = lookup(_with_top_places(owned, count), best_sellers, ["list", "place"], "inner")
     own_taste = F.when(F.col("list") != _OVERALL, F.col("owned") * F.col("list_share")).otherwise(0.0)
     score = (own_taste + prior * F.col("overall_share")) / (F.col("all_owned") + prior)
-    candidates = lookup(places, best_sellers, ["list", "place"], "inner").select("user_id", "product_id", score.alias("score"))
+    candidates = places.select("user_id", "product_id", score.alias("score"))
 
     unbought = (
         union_all([candidates, purchases.select("user_id", "product_id", F.lit(True).alias("is_bought"))])
@@ -57,11 +57,20 @@ def recommend(items: DataFrame, products: DataFrame, cutoff: datetime, count: in
     return unbought.select("user_id", rank.alias("rec_rank"), "product_id", "score").where(F.col("rec_rank") <= count)
 
 
+def _with_top_places(owned: DataFrame, count: int) -> DataFrame:
+    """One row per `place` that must be read for a customer. A reseller's many places are spread over tasks."""
+    last, first = F.col("owned") + (count - 1), F.col("first_place")
+    blocks = owned.withColumn("first_place", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_BLOCK))))
+    places = F.sequence(first, F.least(first + (_PLACES_PER_BLOCK - 1), last))
+    return blocks.repartition("user_id", "first_place").withColumn("place", F.explode(places))
+
+
 def _best_sellers(listed: DataFrame) -> DataFrame:
     """Each product's `place`, from 0, and its share of buyers on its two lists."""
     buyers = listed.groupBy("list", "product_id").agg(F.count("*").alias("buyers"))
     buyers = checkpointed(buyers.withColumns({"fewest": -F.col("buyers"), "one": F.lit(1)}))
-    placed = scan_groups(buyers, "list", ["fewest", "product_id"], {"place": SumBefore("one")}, hot_keys(buyers, "list"))
+    long_lists = hot_keys(buyers, "list")
+    placed = scan_groups(buyers, "list", ["fewest", "product_id"], {"place": SumBefore("one")}, long_lists)
     totals = buyers.groupBy("list").agg(F.sum("buyers").alias("list_buyers"))
     shares = lookup(placed, totals, "list").withColumn("list_share", F.col("buyers") / F.col("list_buyers"))
     # The overall list has the most buyers, so a product's share is least there.

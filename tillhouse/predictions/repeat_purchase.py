@@ -15,6 +15,7 @@ from tillhouse.session import checkpointed
 
 HORIZON = timedelta(days=90)
 TRAINING_VIEWS = 3
+FEATURES = ("days_since_last", "days_since_first", "prior_orders", "recent_orders", "spend")
 
 
 def repeat_purchase_chances(
@@ -26,7 +27,7 @@ def repeat_purchase_chances(
     each of which the outcome was known by then.
     """
     views = checkpointed(_customer_views(with_revenue(customer_orders(orders), items), cutoff, horizon))
-    features = [F.log1p(name) for name in ("days_since_last", "days_since_first", "prior_orders", "recent_orders", "spend")]
+    features = [F.log1p(name) for name in FEATURES]
     probability = learn_probability(views.where(F.col("horizons_back") > 0), features, "ordered_again")
     present = views.where(F.col("horizons_back") == 0)
     return present.select("user_id", "prior_orders", "ordered_again", probability.alias("probability"))

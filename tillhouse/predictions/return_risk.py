@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import flag, named, or_zero
+from tillhouse.functions.columns import flag, or_zero
 from tillhouse.functions.shop import status_is
 from tillhouse.functions.times import at
 from tillhouse.operators.joins import lookup
@@ -33,7 +33,8 @@ def return_chances(items: DataFrame, products: DataFrame, users: DataFrame, cuto
         {"was_returned": status_is("Returned"), "price_class": F.floor(F.log2("sale_price")), **age_groups}
     )
     is_history = F.col("created_at") < at(cutoff)
-    cells = checkpointed(sales.where(is_history).groupBy("category", "price_class", *age_groups, "was_returned").count())
+    alike = sales.where(is_history).groupBy("category", "price_class", *age_groups, "was_returned")
+    cells = checkpointed(alike.count())
 
     sold, returned = or_zero(F.sum("count")), or_zero(F.sum(F.when(F.col("was_returned"), F.col("count"))))
     overall = cells.agg((returned + 1) / (sold + 2)).first()[0]
@@ -42,6 +43,7 @@ def return_chances(items: DataFrame, products: DataFrame, users: DataFrame, cuto
     share = F.coalesce("share", F.lit(overall))
     price = [or_zero("price_class"), F.col("price_class").isNull().cast("int")]
     features = [F.log(share / (1 - share)), *price, *map(F.col, age_groups)]
-    probability = learn_probability(lookup(cells, shares, "category", nulls_match=True), features, "was_returned", "count")
+    examples = lookup(cells, shares, "category", nulls_match=True)
+    probability = learn_probability(examples, features, "was_returned", "count")
     scored = lookup(sales.where(~is_history), shares, "category", nulls_match=True)
     return scored.select("order_item_id", "was_returned", probability.alias("probability"))

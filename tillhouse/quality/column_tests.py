@@ -9,10 +9,10 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import any_of, named
 from tillhouse.functions.shop import EVENT_TRAFFIC_SOURCES, EVENT_TYPES, ORDER_STATUSES
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import having_keys, lacking_keys
@@ -22,12 +22,15 @@ from tillhouse.sources.registry import SOURCE_TABLES
 
 @dataclass(frozen=True)
 class ColumnTest(ABC):
+    """The declaration of a test of one `column` of a source `table`."""
+
     table: str
     column: str
     kind: ClassVar[str]
 
     @property
     def name(self) -> str:
+        """The test's name in reports, and that of its table of failures."""
         return f"{self.kind}_{self.table}_{self.column}"
 
     @abstractmethod
@@ -52,8 +55,12 @@ class NotNull(ColumnTest):
     where: str = "true"
     kind = "not_null"
 
+    def is_broken(self) -> Column:
+        """Whether a row fails the test."""
+        return F.col(self.column).isNull() & F.expr(self.where)
+
     def failures(self, source: Source) -> DataFrame:
-        return source.read(self.table).where(F.col(self.column).isNull()).where(self.where)
+        return source.read(self.table).where(self.is_broken())
 
 
 @dataclass(frozen=True)
@@ -119,14 +126,15 @@ def repeated_keys(source: Source) -> DataFrame:
 
 
 def missing_values(source: Source) -> DataFrame:
-    """Every record and column in which a required value is null."""
-    listings = (
-        test.failures(source).select(
-            *named(table_name=F.lit(test.table), column_name=F.lit(test.column), record_id=SOURCE_TABLES[test.table].key)
-        )
-        for test in _declared(NotNull)
-    )
-    return union_all(listings).groupBy("table_name", "column_name", "record_id").agg(F.count("*").alias("occurrences"))
+    """Every record and column in which a required value is null, from one scan per table."""
+    listings = []
+    for name, table in SOURCE_TABLES.items():
+        broken = {test.column: test.is_broken() for test in _declared(NotNull) if test.table == name}
+        lacking = F.explode(F.array(*(F.when(condition, column) for column, condition in broken.items())))
+        suspects = source.read(name).where(any_of(broken.values()))
+        listings.append(suspects.select(*named(table_name=F.lit(name), column_name=lacking, record_id=table.key)))
+    records = union_all(listings).dropna(subset=["column_name"]).groupBy("table_name", "column_name", "record_id")
+    return records.agg(F.count("*").alias("occurrences"))
 
 
 def unaccepted_values(source: Source) -> DataFrame:

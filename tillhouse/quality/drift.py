@@ -17,7 +17,8 @@ def outdated_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
     changed = having_keys(orders, changes.select("order_id").distinct())
     row = F.struct(*orders.columns)
     states = union_all([as_changes(changed), changes]).groupBy("order_id")
-    compared = states.agg(*named(raw=F.min_by(row, F.struct("change_id")), source=F.max_by(row, F.struct(*CHANGE_ORDER))))
+    first_seen, latest = F.min_by(row, F.struct("change_id")), F.max_by(row, F.struct(*CHANGE_ORDER))
+    compared = states.agg(*named(raw=first_seen, source=latest))
 
     raw, source = F.col("raw"), F.col("source")
     differing = (F.when(~raw[name].eqNullSafe(source[name]), name) for name in sorted(orders.columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from tillhouse.plans.build import Build
 from tillhouse.plans.snapshots import rebuild_history
 from tillhouse.quality import business_rules, column_tests
 from tillhouse.quality.drift import outdated_orders
-from tillhouse.quality.profile import null_counts
+from tillhouse.quality.profile import null_counts, row_counts
 from tillhouse.quality.suite import business_rule_checks, column_checks, run_checks
 from tillhouse.session import concurrently, report_frame
-from tillhouse.sources.readers import Frames, ParquetFolder
+from tillhouse.sources.readers import Frames, ParquetFolder, open_folder
 from tillhouse.sources.registry import SOURCE_TABLES
 from tillhouse.storage.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ def column_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_rule_test_suite(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build the histories and facts, run the six business rules on them, and list each rule's number of failures."""
     source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
-    histories = concurrently(spark, lambda snapshot: rebuild_history(warehouse, snapshot, source), ALL_SNAPSHOTS.values())
+    histories = concurrently(spark, partial(rebuild_history, warehouse, source=source), ALL_SNAPSHOTS.values())
     build = Build(source, warehouse, run_time, ready=dict(zip(ALL_SNAPSHOTS, histories, strict=True)))
     build.write("fact_orders", "fact_sales")
     report = run_checks(warehouse, business_rule_checks(build.rows, run_time))
@@ -51,19 +52,26 @@ def null_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("has_nulls", F.col("null_count") > 0)
 
 
+def table_row_counts(spark: SparkSession, data_dir: str, min_rows: int = 1) -> DataFrame:
+    """The rows of every source table and whether they are enough: the quick check after a load."""
+    counts = row_counts(spark, _source_tables(spark, data_dir))
+    report = report_frame(spark, counts.items(), "table_name string, row_count bigint")
+    return report.withColumn("has_enough_rows", F.col("row_count") >= min_rows)
+
+
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that lack a required value, including values that only some states require."""
-    return column_tests.missing_values(Frames(_source_tables(spark, data_dir)))
+    return column_tests.missing_values(open_folder(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order statuses, event types and traffic sources outside the accepted lists."""
-    return column_tests.unaccepted_values(ParquetFolder(spark, data_dir))
+    return column_tests.unaccepted_values(open_folder(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items that refer to an order or product that doesn't exist."""
-    return column_tests.broken_references(ParquetFolder(spark, data_dir))
+    return column_tests.broken_references(open_folder(spark, data_dir))
 
 
 def check_future_dates(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -96,4 +104,5 @@ def raw_copy_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: ParquetFolder(spark, data_dir).read(name) for name in SOURCE_TABLES}
+    source = open_folder(spark, data_dir)
+    return {name: source.read(name) for name in SOURCE_TABLES}

@@ -4,7 +4,8 @@ WITH counts(test_name, failures) AS (
     UNION ALL SELECT 'order_item_count_match', count(*) FROM shop_orders o
     WHERE num_of_item <> (SELECT count(*) FROM order_items i WHERE i.order_id = o.order_id)
     UNION ALL SELECT 'positive_prices', count(*)
-    FROM (SELECT sale_price AS price FROM order_items UNION ALL SELECT unnest([cost, retail_price]) FROM products) WHERE price < 0
+    FROM (SELECT sale_price AS price FROM order_items UNION ALL SELECT unnest([cost, retail_price]) FROM products)
+    WHERE price < 0
     UNION ALL SELECT 'revenue_consistency', 0
     UNION ALL SELECT 'one_current_record',
         (SELECT count(DISTINCT id) - count(*) FILTER (valid_to IS NULL) FROM $product_versions)

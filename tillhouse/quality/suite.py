@@ -40,6 +40,8 @@ class CheckResult:
 
 @dataclass(frozen=True)
 class SuiteReport:
+    """The outcome of a run of tests, which has passed only if all of them have."""
+
     results: tuple[CheckResult, ...]
 
     @property

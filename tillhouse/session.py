@@ -22,10 +22,16 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 8
 
 SETTINGS = {
+    # Joins leave it to adaptive execution to choose a broadcast by measured size, and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A side whose partitions are all measured as small is hashed, which saves sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A refresh runs hundreds of different stages, and a stream the same ones again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -47,7 +53,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
+        folder = f"{tempfile.gettempdir()}/tillhouse-{uuid.uuid4().hex}"
+        Files(spark, folder).make_temporary_folder(folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

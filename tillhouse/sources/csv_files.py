@@ -12,16 +12,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.casts import parse_field
-from tillhouse.functions.columns import flag, named
+from tillhouse.functions.columns import flag, named, sql_text
 from tillhouse.functions.times import at
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, empty_frame
 from tillhouse.sources.readers import ParquetFolder
-from tillhouse.sources.registry import CSV_RECORDS, SourceTable
+from tillhouse.sources.registry import CSV_RECORDS, SourceTable, schema_of
 from tillhouse.storage.files import Files
 
 # Header names that exports use for a column of another name.
@@ -38,6 +38,9 @@ REPEATED_KEY = "repeated_key"
 # Possessive quantifiers keep the matching linear in the length of the line, and off the stack.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
+# The end of a path, from the name of the export on.
+_EXPORT_NAME = r"([^/]+\.csv/)?[^/]+$"
+
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a data folder: its table of landed CSV records if it has one, else its CSV files."""
@@ -48,49 +51,38 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of files named `<table>.csv` or `<table>-<anything>.csv`, numbered by file name and line.
+    """The records of a folder's exports, numbered by file name and line. Blank lines are left out.
 
-    Large files are read in splits like any text; a small summary of the splits supplies headers and numbers.
+    An export is a file, or a folder of part files, named `<table>.csv` or `<table>-<anything>.csv`. Large files
+    are read in splits like any text; a small summary of the splits supplies their headers and numbers.
     """
-    text = spark.read.option("pathGlobFilter", "*.csv").text(folder)
-    place = named(file_name="_metadata.file_name", split="_metadata.file_block_start")
+    exports = [f"{folder}/{name}" for name in Files(spark, folder).names(folder) if name.endswith(".csv")]
+    if not exports:
+        return empty_frame(spark, schema_of(CSV_RECORDS))
+    place = named(path="_metadata.file_path", split="_metadata.file_block_start", row=F.monotonically_increasing_id())
     # Row ids depend on how splits are packed into tasks, so they are stored before being read twice.
-    lines = checkpointed(text.select(*place, *named(row=F.monotonically_increasing_id(), record_line="value")))
+    lines = checkpointed(spark.read.text(exports).select(*place, F.col("value").alias("record_line")))
 
-    splits = lines.groupBy("file_name", "split").agg(
+    splits = lines.groupBy("path", "split").agg(
         *named(first_row=F.min("row"), first_line=F.min_by("record_line", "row"), lines=F.count("*"))
     )
     stem = F.regexp_extract("file_name", r"^[^-.]*", 0)
     synonyms = F.create_map(*(F.lit(name) for pair in FILE_SYNONYMS.items() for name in pair))
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    summary = splits.select(
-        "file_name",
-        "split",
+    in_file = Window.partitionBy("path").orderBy("split")
+    summary = splits.withColumn("file_name", F.regexp_extract("path", _EXPORT_NAME, 0)).select(
+        *("path", "split", "file_name"),
         *named(
             table_name=F.coalesce(synonyms[stem], stem),
             header_line=F.first("first_line").over(in_file),
-            shift=F.sum("lines").over(Window.orderBy("file_name", "split")) - F.col("lines") - F.col("first_row"),
+            shift=F.sum("lines").over(Window.orderBy("path", "split")) - F.col("lines") - F.col("first_row"),
             header_row=F.first("first_row").over(in_file),
         ),
     )
-    data_lines = lookup(lines, summary, ["file_name", "split"]).where("row != header_row AND record_line != ''")
+    data_lines = lookup(lines, summary, ["path", "split"]).where("row != header_row AND record_line != ''")
     record_id = (F.col("row") + F.col("shift")).alias("record_id")
     return data_lines.select(record_id, "table_name", "file_name", "header_line", "record_line")
 
 
-def split_fields(line: str) -> Column:
-    """The unquoted fields of a line, or null if its quotes break the rules."""
-    text = F.col(line)
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    is_well_quoted = text.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-    return F.when(~text.contains('"'), F.split(text, ",")).when(is_well_quoted, F.transform(quoted_fields, unquoted))
-
-
 def parse_records(
     records: DataFrame, table: SourceTable, run_time: datetime, renames: Mapping[str, str] = HEADER_SYNONYMS
 ) -> DataFrame:
@@ -100,38 +92,56 @@ def parse_records(
     of `created_at`, or `run_time` in a table without one.
     """
     own = records.where(F.col("table_name") == table.name)
-    split = _with_computed_once(own, _names=split_fields("header_line"), _fields=split_fields("record_line"))
-
+    split = own.selectExpr("*", f"{_plain_header()} AS _names", f"{_split_fields('record_line')} AS _fields")
     places = {name: _place_in_header(name, renames) for name in table.columns}
-    texts = {f"_text_{name}": F.nullif(F.get("_fields", place - 1), F.lit("")) for name, place in places.items()}
-    values = {name: parse_field(f"_text_{name}", data_type) for name, data_type in table.types.items()}
+    in_order = f"transform(array({', '.join(places.values())}), place -> nullif(get(_fields, place - 1), ''))"
+    texts = {name: f"_texts[{number}]" for number, name in enumerate(table.columns)}
+
+    values = {name: parse_field(F.expr(texts[name]), data_type) for name, data_type in table.types.items()}
     if "updated_at" in values:
         backfill = values["created_at"] if "created_at" in values else at(run_time)
-        values["updated_at"] = F.when(places["updated_at"] == 0, backfill).otherwise(values["updated_at"])
-    typed = _with_computed_once(split.withColumns(texts), row=F.struct(*named(**values)))
+        values["updated_at"] = F.when(F.expr(places["updated_at"]) == 0, backfill).otherwise(values["updated_at"])
+    typed = split.withColumn("_texts", F.expr(in_order)).withColumn("row", F.struct(*named(**values)))
 
     unreadable = F.coalesce(
         *(
-            F.when(F.col(f"_text_{name}").isNotNull() & F.col(f"row.{name}").isNull(), name)
+            F.expr(f"if({texts[name]} IS NOT NULL AND row.{name} IS NULL, '{name}', NULL)")
             for name, data_type in table.types.items()
             if data_type != "string"
         )
     )
-    splits_right = flag(F.array_size("_fields") == F.array_size("_names"))
+    splits_right = flag(F.array_size("_fields") == F.array_size(F.split("_names", ",")))
     fault = (
         F.when(~splits_right, MALFORMED)
         .when(unreadable.isNotNull(), BAD_VALUE)
         .when(F.col(f"row.{table.key}").isNull(), NULL_KEY)
     )
-    return typed.select(*records.columns, "row", *named(fault=fault, faulty_column=F.when(splits_right, unreadable)))
-
-
-def _place_in_header(name: str, renames: Mapping[str, str]) -> Column:
-    """The column's place in the header, from 1, or 0 if it is absent. Its own name beats a synonym."""
-    places = [F.array_position("_names", name), *(F.array_position("_names", old) for old in renames if renames[old] == name)]
-    return places[0] if len(places) == 1 else F.coalesce(*map(F.nullifzero, places), F.lit(0))
-
-
-def _with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add costly columns through a one-row generator; a projection would be copied into each filter on them."""
-    return rows.select("*", F.inline(F.array(F.struct(*named(**values)))))
+    judged = typed.select(*records.columns, "row", *named(fault=fault, faulty_column=F.when(splits_right, unreadable)))
+    # A one-row generator keeps later filters from moving into the parsing, where each would repeat it.
+    return judged.select(*records.columns, F.inline(F.array(F.struct("row", "fault", "faulty_column"))))
+
+
+def _split_fields(line: str) -> str:
+    """SQL for the unquoted fields of a line, or null if its quotes break the rules."""
+    whole_line, each_field = map(sql_text, (rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z", f"({_FIELD}),"))
+    return f"""
+        CASE
+            WHEN NOT contains({line}, '"') THEN split({line}, ',')
+            WHEN {line} RLIKE {whole_line} THEN transform(
+                regexp_extract_all({line} || ',', {each_field}, 1),
+                field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)
+            )
+        END"""
+
+
+def _plain_header() -> str:
+    """SQL for the header's names without quotes, so that commas stand only between them."""
+    names = f"transform({_split_fields('header_line')}, name -> replace(name, ',', ' '))"
+    return f"""if(contains(header_line, '"'), array_join({names}, ','), header_line)"""
+
+
+def _place_in_header(name: str, renames: Mapping[str, str]) -> str:
+    """SQL for the column's place in the header, from 1, or 0 if it is absent. Its own name beats a synonym."""
+    spellings = [name, *(old for old, new in renames.items() if new == name)]
+    *preferred, last = (f"find_in_set({sql_text(spelling.replace(',', ' '))}, _names)" for spelling in spellings)
+    return f"coalesce({', '.join([*(f'nullifzero({place})' for place in preferred), last])})"

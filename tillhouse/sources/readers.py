@@ -80,3 +80,9 @@ class RawLayer(Source):
     def read_window(self, name: str, window: TimeWindow) -> DataFrame:
         table, time_column = self.table(name), source_table(name).window_column
         return table.read(table.partitions_in(window)).where(window.holds(time_column)) if time_column else table.read()
+
+
+def open_folder(spark: SparkSession, folder: str) -> Source:
+    """The tables in a folder: its raw layer if it is a warehouse, else its Parquet files."""
+    warehouse = Warehouse(spark, folder)
+    return RawLayer(warehouse) if warehouse.has_layer(RAW) else ParquetFolder(spark, folder)

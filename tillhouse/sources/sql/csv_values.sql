@@ -13,6 +13,7 @@ SELECT record_id, table_name, file_name, splits, column_name, place, in_header,
             WHEN data_type = 'INTEGER' AND regexp_full_match(field, '[+-]?\d+') THEN try_cast(field AS INT)::VARCHAR
             WHEN data_type = 'DOUBLE' AND regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                  AND isfinite(try_cast(field AS DOUBLE)) THEN field
-            WHEN data_type LIKE 'TIMESTAMP%' AND regexp_full_match(field, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?( UTC)?')
+            WHEN data_type LIKE 'TIMESTAMP%' AND regexp_full_match(field,
+                '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?( UTC)?')
                  THEN try_cast(replace(field, ' UTC', '') AS TIMESTAMP)::VARCHAR END AS readable
 FROM texts

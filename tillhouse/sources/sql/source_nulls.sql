@@ -4,7 +4,8 @@ WITH filled AS (
     UNION ALL BY NAME SELECT 'products' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM products
     UNION ALL BY NAME SELECT 'shop_users' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM shop_users
     UNION ALL BY NAME SELECT 'shop_orders' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM shop_orders
-    UNION ALL BY NAME SELECT 'inventory_items' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM inventory_items
+    UNION ALL BY NAME SELECT 'inventory_items' AS table_name, count(*) AS row_count, count(COLUMNS(*))
+        FROM inventory_items
     UNION ALL BY NAME SELECT 'order_items' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM order_items
     UNION ALL BY NAME SELECT 'web_events' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM web_events
 )

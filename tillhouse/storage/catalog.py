@@ -7,6 +7,7 @@ from os.path import commonprefix
 
 from pyspark.sql import SparkSession
 
+from tillhouse.functions.columns import sql_text
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -30,8 +31,8 @@ def table_relation(table: Table) -> str:
 
 def ensure_database(warehouse: Warehouse, layer: str, prefix: str = "") -> str:
     """Create the layer's database unless it exists, and give its name: the layer's own, after `prefix`."""
-    location = warehouse.layer_path(layer).replace("\\", "\\\\").replace("'", "\\'")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(prefix + layer)} LOCATION '{location}'")
+    location = sql_text(warehouse.layer_path(layer))
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(prefix + layer)} LOCATION {location}")
     return prefix + layer
 
 

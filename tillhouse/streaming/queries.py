@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.feeds import as_changes
 from tillhouse.sources.readers import ParquetFolder
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.events import AbandonedCarts, HourlyFunnel, UserVisits
@@ -29,7 +28,7 @@ def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue by item status, kept current from the item changes."""
-    return _caught_up(DailyRevenue, spark, data_dir, starts_from="order_items")
+    return _caught_up(DailyRevenue, spark, data_dir, seeded=True)
 
 
 def stream_order_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +38,11 @@ def stream_order_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's status periods, from changes that arrive out of order."""
-    return _caught_up(OrderStatusHistory, spark, data_dir, starts_from="shop_orders")
+    return _caught_up(OrderStatusHistory, spark, data_dir, seeded=True)
 
 
-def _caught_up(kind: type[StreamJob], spark: SparkSession, data_dir: str, starts_from: str | None = None) -> DataFrame:
+def _caught_up(kind: type[StreamJob], spark: SparkSession, data_dir: str, seeded: bool = False) -> DataFrame:
     folder, job = ParquetFolder(spark, data_dir), kind(Warehouse.scratch(spark, data_dir))
-    if starts_from:
-        job.seed(as_changes(folder.read(starts_from)))
+    if seeded:
+        job.seed_from(folder)
     return job.catch_up(*map(folder.path, job.inputs))

@@ -7,5 +7,6 @@ WITH states AS (
     WINDOW in_time AS (PARTITION BY order_id ORDER BY updated_at)
     QUALIFY row_number() OVER in_time = 1 OR status IS DISTINCT FROM lag(status) OVER in_time
 )
-SELECT order_id, status, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to
+SELECT order_id, status, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to
 FROM starts
