@@ -1,24 +1,44 @@
-"""Building small tables, and comparing results."""
+"""Building small tables, stopping jobs halfway, and comparing results."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.definitions import sql_definition
-from tillhouse.session import report_frame
+from tillhouse.definitions import expand, sql_definition
+from tillhouse.session import as_struct, empty_frame
+from tillhouse.sources.readers import Frames
 from tillhouse.sources.registry import INPUT_NAMES, schema_of
+from tillhouse.storage.files import Files
 
 START = datetime(2025, 1, 1)
 
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application in the middle of a job."""
+
 
 def data_folder(name: str) -> str:
+    """One of the folders of sample tables, such as sf0.001."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -27,12 +47,66 @@ def moment(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
-def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
-    """Rows of one of the shop's tables; columns that a row leaves out are null."""
-    columns = [declaration.split()[0] for declaration in schema_of(name).split(",")]
+def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
+    """Rows of one of the shop's inputs; columns that a row leaves out are null."""
+    declarations = (declaration.split() for declaration in schema_of(name).split(","))
+    schema = pa.schema((column, _ARROW_TYPES[data_type]) for column, data_type in declarations)
     rows = list(rows)
-    assert all(set(row) <= set(columns) for row in rows)
-    return report_frame(spark, [[row.get(column) for column in columns] for row in rows], schema_of(name))
+    assert all(set(row) <= set(schema.names) for row in rows)
+    return pa.Table.from_pylist(rows, schema)
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), as_struct(schema_of(name)))
+
+
+def shop(spark: SparkSession, **tables: Iterable[dict]) -> Frames:
+    """A source with the given rows, whose other inputs are empty."""
+    empty = {name: empty_frame(spark, schema_of(name)) for name in INPUT_NAMES if name not in tables}
+    return Frames(empty | {name: table(spark, name, rows) for name, rows in tables.items()})
+
+
+def write_folder(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
+    """A folder of Parquet tables with the given rows, whose other inputs are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in INPUT_NAMES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def stopping_before_commit(table_name: str) -> Iterator[None]:
+    """Let every write to a table produce its files and then stop before they take effect."""
+    create_text = Files.create_text
+
+    def stop_or_create(files: Files, path: str, text: str) -> None:
+        if f"/{table_name}/" in path:
+            raise Stopped(path)
+        create_text(files, path, text)
+
+    with patch.object(Files, "create_text", stop_or_create):
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after `collect`, as adaptive execution finally ran it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
 
 
 def values(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -61,6 +135,11 @@ def sql_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    """The rows of a statement that may use the library's statements as `$name`."""
+    return sql_result(expand(sql), folder)[1]
+
+
 def assert_matches_definition(result: DataFrame, query: Callable, folder: str, ordered: bool = False) -> None:
     columns, rows = sql_result(sql_definition(query), folder)
     assert result.columns == columns

@@ -30,6 +30,8 @@ def add_daily_activity(summaries: Table, events: DataFrame) -> None:
     """
     days = (
         events.dropna(subset=["created_at"])
+        # A sketch ignores empty text, which is a session id like any other.
+        .withColumn("session_id", F.concat(F.lit("#"), "session_id"))
         .groupBy(F.to_date("created_at").alias("event_date"), "traffic_source")
         .agg(*(F.hll_sketch_agg(counted, REGISTER_BITS).alias(name) for name, counted in _COUNTED.items()))
     )

@@ -17,7 +17,7 @@ from tillhouse.session import checkpointed
 
 MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 4096
-_SAMPLED_SHARE = 0.01
+SAMPLED_SHARE = 0.01
 _SLICE = "_slice"
 
 
@@ -80,8 +80,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = min(max(partitions, 16), MAX_HOT_KEYS)
-    sizes = rows.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).rollup(key).count()
-    large = sizes.where(F.col("count") >= MIN_HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count")).limit(most + 1)
+    sizes = rows.select(key).dropna().sample(SAMPLED_SHARE, seed=0).rollup(key).count()
+    large = sizes.where(F.col("count") >= MIN_HOT_ROWS * SAMPLED_SHARE).orderBy(F.desc("count")).limit(most + 1)
     counts = dict(large.collect())
     total = counts.pop(None, 0)
     return [value for value, count in counts.items() if count * most > total]

@@ -26,7 +26,8 @@ def repeat_purchase_chances(
     The model learns by viewing all customers as they stood one, two and three horizons before the cutoff, for
     each of which the outcome was known by then.
     """
-    views = checkpointed(_customer_views(with_revenue(customer_orders(orders), items), cutoff, horizon))
+    known_items = items.where(F.col("created_at") < at(cutoff))
+    views = checkpointed(_customer_views(with_revenue(customer_orders(orders), known_items), cutoff, horizon))
     features = [F.log1p(name) for name in FEATURES]
     probability = learn_probability(views.where(F.col("horizons_back") > 0), features, "ordered_again")
     present = views.where(F.col("horizons_back") == 0)
