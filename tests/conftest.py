@@ -1,5 +1,7 @@
 """One session for all tests, and the folders and warehouses that they work on."""
 
+import sys
+
 import pytest
 
 from tests.odd_shop import odd_tables
@@ -7,6 +9,14 @@ from tests.support import write_folder
 from tillhouse.session import build_session
 from tillhouse.storage.warehouse import Warehouse
 
+# On a few rows, the optimizing compiler costs more than it saves, and Hadoop's process per new file adds up.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +29,9 @@ def spark(tmp_path_factory):
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # On a few rows the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        # No checksum file beside each of the many tiny files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -76,6 +76,7 @@ def test_truncation_goes_back_in_time(spark, time):
     minute = time.replace(second=0, microsecond=0)
     day = minute.replace(hour=0, minute=0)
     starts = {"minute": minute, "hour": minute.replace(minute=0), "day": day, "month": day.replace(day=1)}
+    starts["week"] = day - timedelta(days=day.isoweekday() % 7)
     for unit, start in starts.items():
         assert evaluate(spark, times.truncate("time", unit), "time timestamp_ntz", [time]) == [start]
 

@@ -3,8 +3,10 @@
 import pytest
 
 from tests.support import Stopped, moment, shop, stopping_before_commit, values
+from tillhouse.functions.times import TimeWindow
 from tillhouse.plans.raw_loads import Outcome, WriteMode, backfill, incremental_load, load_tables, update_load
-from tillhouse.sources.readers import RawLayer
+from tillhouse.sources import readers
+from tillhouse.sources.readers import ParquetFolder, RawLayer
 from tillhouse.sources.registry import UnknownTableError
 
 
@@ -55,6 +57,14 @@ def test_window_load_is_safe_to_retry_and_picks_up_late_rows(spark, warehouse):
     assert (raw_ids(warehouse, "shop_users"), raw_ids(warehouse, "products")) == ([7], [9])
 
 
+@pytest.mark.parametrize("bounds", [("2025-01-15", "2025-01-16"), ("2001-01-01", "2001-01-02")])
+def test_window_of_a_large_table_is_the_same_when_read_by_key_range(spark, odd_folder, monkeypatch, bounds):
+    folder, window = ParquetFolder(spark, odd_folder), TimeWindow.parse(*bounds)
+    expected = values(folder.read_window("web_events", window))
+    monkeypatch.setattr(readers, "LARGE_TABLE_BYTES", 0)
+    assert values(folder.read_window("web_events", window)) == expected
+
+
 def test_updates_replace_their_rows_even_in_another_month(spark, warehouse):
     stored = events((1, 0), (2, 0), (3, 40), (4, 70))
     load_tables(shop(spark, order_items=stored), warehouse, "order_items", create_layer=True)

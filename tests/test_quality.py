@@ -18,8 +18,8 @@ def test_declared_tests_have_distinct_names():
 def test_stored_failures_are_replaced_by_the_next_run(spark, warehouse):
     tests = [NotNull("products", "cost")]
     stored = warehouse.table(TEST_RESULTS, "not_null_products_cost")
-    report = run_checks(warehouse, column_checks(shop(spark, products=[{"id": 1, "name": "coat"}]), tests))
-    assert values(stored.read(), "id", "name") == [(1, "coat")]
+    report = run_checks(warehouse, column_checks(shop(spark, products=[{"id": 1}, {"id": 2, "cost": 1.0}]), tests))
+    assert values(stored.read()) == [(1, None)]
     with pytest.raises(DataQualityError, match="not_null_products_cost"):
         report.raise_on_failure()
 

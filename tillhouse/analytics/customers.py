@@ -17,7 +17,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import having_keys, lookup
 from tillhouse.operators.ranks import value_distribution
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, written
 
 TOP_SCORE = 5
 
@@ -97,7 +97,7 @@ def account_groups(users: DataFrame, events: DataFrame) -> DataFrame:
     folded_email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
     emails = users.select("user_id", *named(is_email=F.lit(True), value=folded_email))
     visits = events.select("user_id", *named(is_email=F.lit(False), value="ip_address")).dropna().distinct()
-    uses = union_all([emails, having_keys(visits, accounts)]).where(F.col("value") != "")
+    uses = written(union_all([emails, having_keys(visits, accounts)]).where(F.col("value") != ""))
 
     # Each account is tied to the least one that shares the value: a star, where pairs would grow quadratically.
     shared = uses.groupBy("is_email", "value").agg(*named(hub=F.min("user_id"), accounts=F.count("*")))

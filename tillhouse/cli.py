@@ -117,8 +117,8 @@ def refresh(spark: SparkSession, given: Namespace) -> None:
 
 def build(spark: SparkSession, given: Namespace) -> None:
     """Build and test the whole warehouse from the source. Run it again with the same run time to resume."""
-    source, warehouse = _source(spark, given), _warehouse(spark, given)
-    if report := refreshes.full_build(source, warehouse, given.run_time, given.stop_after, given.min_rows):
+    options = {"stop_after": given.stop_after, "min_rows": given.min_rows, "prefix": given.prefix}
+    if report := refreshes.full_build(_source(spark, given), _warehouse(spark, given), given.run_time, **options):
         _print_counts(report.row_counts)
         print(f"Failed data tests: {', '.join(report.tests.failed_names) or 'none'}")
 
@@ -229,7 +229,7 @@ def _parser() -> ArgumentParser:
     add(daily, *target, "--run-time", "--full-refresh", "--min-rows")
     add(weekly, *target, "--run-time", "--full-refresh")
     add(refresh, *target, "--run-time", "--full-refresh").add_argument("models", nargs="+", choices=list(MODELS))
-    add(build, *target, "--source", "--run-time", "--stop-after", "--min-rows")
+    add(build, *target, "--source", "--run-time", "--stop-after", "--min-rows", "--prefix")
     add(check, *target, "--run-time")
     streaming = add(stream, *target, "--seed", "--every", "--files-per-delivery")
     streaming.add_argument("name", choices=list(STREAM_JOBS))

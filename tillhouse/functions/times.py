@@ -27,7 +27,7 @@ def parse_time(text: str) -> datetime:
 
 def at(moment: datetime) -> Column:
     """A literal time that depends on neither the machine's zone nor the session's."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def duration(length: timedelta) -> Column:
@@ -85,9 +85,11 @@ def calendar_days(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def truncate(time: ColumnOrName, unit: str) -> Column:
-    """The start of the time's year, quarter, month, day, hour or minute."""
+    """The start of the time's year, quarter, month, week (on Sunday), day, hour or minute."""
     if unit in ("year", "quarter", "month"):
         return F.trunc(time, unit).cast("timestamp_ntz")
+    if unit == "week":
+        return F.date_sub(time, F.dayofweek(time) - 1).cast("timestamp_ntz")
     if unit not in ("day", "hour", "minute"):
         raise ValueError(f"Can't truncate a time to '{unit}'.")
     return at(_ORIGIN) + (column(time) - at(_ORIGIN)).cast(f"interval {unit}")

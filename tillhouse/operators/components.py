@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpointed
+from tillhouse.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if graph.isEmpty():
             break
-        merges.append(checkpointed(_leaders(graph, seed)))
+        merges.append(_leaders(graph, seed))
         graph = _simple_graph(_renamed(_renamed(graph, "a", merges[-1]), "b", merges[-1]))
     if not merges:
         return graph.select(*named(node="a", component="b"))
@@ -34,12 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         later = labels.select(*named(component="node", _final="component"))
         labels = lookup(earlier, later, "component").select("node", *named(component=F.coalesce("_final", "component")))
-    return labels
+    return written(labels)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return checkpointed(proper.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct())
+    return written(proper.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct())
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:

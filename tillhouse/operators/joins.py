@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import all_of
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
@@ -20,8 +18,8 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else on
     partners = {key: f"_wanted_{key}" for key in keys}
-    pairs = [(_reshuffled(key), _reshuffled(partner)) for key, partner in partners.items()]
-    same = all_of(left.eqNullSafe(right) if nulls_match else left == right for left, right in pairs)
+    equals = "<=>" if nulls_match else "="
+    same = F.expr(" AND ".join(f"{_reshuffled(key)} {equals} {_reshuffled(other)}" for key, other in partners.items()))
     return rows.join(table.withColumnsRenamed(partners), same, how).drop(*partners.values())
 
 
@@ -35,10 +33,10 @@ def lacking_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) ->
     return lookup(rows, keys, keys.columns, "left_anti", nulls_match)
 
 
-def _reshuffled(key: str) -> Column:
-    """The key's own value, as an expression that no neighboring step is partitioned by.
+def _reshuffled(key: str) -> str:
+    """SQL for the key's own value, as an expression that no neighboring step is partitioned by.
 
     Spark only splits a skewed join whose two sides come straight from a shuffle and whose partitioning
     nothing reuses. An aggregate or window on the same key, before or after, would silently rule that out.
     """
-    return F.expr(f"greatest(`{key}`, `{key}`)")
+    return f"greatest(`{key}`, `{key}`)"

@@ -6,11 +6,12 @@ Each operation reads and rewrites only the partitions that its input touches, an
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import flag, named
 from tillhouse.functions.times import TimeWindow
 from tillhouse.operators.joins import having_keys, lacking_keys
 from tillhouse.storage.table import Marks, Table
@@ -101,8 +102,11 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def replace_window(table: Table, time_column: str, window: TimeWindow, rows: DataFrame) -> None:
     """Replace the rows of a time window, in a table partitioned by period, with `rows` of the same window."""
     partitions = table.partitions_in(window)
+    earlier = table.partitions_in(TimeWindow(None, window.start)) if window.start else set()
+    later = table.partitions_in(TimeWindow(window.end, datetime.max))
     inside = window.holds(time_column)
-    outside = table.read(partitions).where(~inside | F.col(time_column).isNull())
+    # Only a partition that reaches beyond the window has rows to keep; the others are never read.
+    outside = table.read(partitions & (earlier | later)).where(~flag(inside))
     table.replace_partitions(partitions, outside.unionByName(rows.where(inside)))
 
 

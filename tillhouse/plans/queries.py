@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,8 +192,9 @@ def weekly_heavy_refresh(spark: SparkSession, data_dir: str, run_time: datetime
 def warehouse_full_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build and test the whole warehouse with one stop on the way, and count the rows of every table and view."""
     source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
-    refreshes.full_build(source, warehouse, run_time, stop_after="intermediate")
-    counts = refreshes.full_build(source, warehouse, run_time).row_counts
+    build = partial(refreshes.full_build, source, warehouse, run_time, prefix="rehearsal_")
+    build(stop_after="intermediate")
+    counts = build().row_counts
     lines = [(layer, name, counts[name]) for layer, names in refreshes.LAYER_CONTENTS.items() for name in names]
     report = report_frame(spark, lines, "layer string, table_name string, row_count bigint")
     return report.withColumn("has_rows", F.col("row_count") > 0)

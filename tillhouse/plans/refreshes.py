@@ -83,11 +83,13 @@ def full_build(
     stop_after: str | None = None,
     min_rows: int = 1,
     resume: bool = True,
+    prefix: str = "",
 ) -> BuildReport | None:
     """Build every layer from the source, then run all data tests.
 
     A build for the same run time resumes behind the last finished table. One that is told to `stop_after` a
     layer gives no report. Failing tests are stored and reported, but only a mart without rows fails the build.
+    The staging views go into Spark's catalog, in the database named `prefix` followed by 'staging'.
     """
     if stop_after not in (None, *LAYER_CONTENTS):
         raise ValueError(f"Can't stop after '{stop_after}'; choose from {', '.join(LAYER_CONTENTS)}.")
@@ -95,6 +97,8 @@ def full_build(
     build = Build(raw, warehouse, run_time, full_refresh=True, resume=resume)
     for layer in LAYER_CONTENTS:
         warehouse.ensure_layer(layer)
+        if layer == STAGING:
+            publish_staging(warehouse, prefix=prefix)
         for wave in _WAVES.get(layer, []):
             build.write(*wave)
         if layer == stop_after:

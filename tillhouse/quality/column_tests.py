@@ -1,10 +1,12 @@
 """Generic tests of one column, and their declarations for the source tables.
 
-Text compares exactly, and a null fails no test but `NotNull`.
+Text compares exactly, and a null fails no test but `NotNull`. A failing row is given by its key and the columns
+that the test looks at, so that a table with many tests isn't read in full for each.
 """
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
@@ -60,7 +62,9 @@ class NotNull(ColumnTest):
         return F.col(self.column).isNull() & F.expr(self.where)
 
     def failures(self, source: Source) -> DataFrame:
-        return source.read(self.table).where(self.is_broken())
+        rows = source.read(self.table)
+        looked_at = {SOURCE_TABLES[self.table].key, self.column, *re.findall(r"\w+", self.where)}
+        return rows.where(self.is_broken()).select(*(name for name in rows.columns if name in looked_at))
 
 
 @dataclass(frozen=True)
@@ -83,7 +87,8 @@ class RefersTo(ColumnTest):
 
     def failures(self, source: Source) -> DataFrame:
         parents = source.read(self.parent).select(F.col(SOURCE_TABLES[self.parent].key).alias(self.column))
-        return lacking_keys(source.read(self.table).where(F.col(self.column).isNotNull()), parents)
+        references = source.read(self.table).select(SOURCE_TABLES[self.table].key, self.column)
+        return lacking_keys(references.where(F.col(self.column).isNotNull()), parents)
 
 
 COLUMN_TESTS = (

@@ -30,6 +30,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh runs hundreds of different stages, and a stream the same ones again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task that writes to a handful of partitions needn't sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -74,6 +76,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but through Parquet, so that the optimizer knows the true size of the result.
+
+    Loops need this. A checkpoint keeps its plan's estimate, which every join multiplies, until after a dozen passes
+    the number alone has millions of digits.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action per item at once, so that no table waits for another's last task.
 

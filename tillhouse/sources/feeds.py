@@ -29,8 +29,7 @@ def as_changes(base: DataFrame) -> DataFrame:
 
 def latest_rows(key: str, *changes: DataFrame) -> DataFrame:
     """Each key's latest row among several frames, with the columns of the first."""
-    columns = changes[0].columns
-    return last_per_key(union_all(frame.select(*columns) for frame in changes), [key], CHANGE_ORDER)
+    return last_per_key(union_all(changes).selectExpr(*changes[0].columns), [key], CHANGE_ORDER)
 
 
 @dataclass(frozen=True)

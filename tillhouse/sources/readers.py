@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import TimeWindow, at
 from tillhouse.sources.registry import UnknownTableError, schema_of, source_table
+from tillhouse.storage.files import Files
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import RAW, Warehouse
 
+LARGE_TABLE_BYTES = 2**25
+
 
 class Source(ABC):
     """Something that holds the shop's tables."""
@@ -47,6 +50,18 @@ class ParquetFolder(Source):
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
 
+    def read_window(self, name: str, window: TimeWindow) -> DataFrame:
+        """Spark skips Parquet row groups by integers, but not by times without zone.
+
+        So in a large table two columns are scanned for the window's range of keys, and only that range is read in full.
+        """
+        rows, table = super().read_window(name, window), source_table(name)
+        if table.window_column is None or Files(self.spark, self.folder).size(self.path(name)) < LARGE_TABLE_BYTES:
+            return rows
+        key = F.col(table.key)
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        return rows.where(key.between(lowest, highest) | key.isNull())
+
 
 @dataclass(frozen=True)
 class Frames(Source):
