@@ -65,9 +65,10 @@ def test_null_comes_first_in_the_order_of_rows(spark):
     assert values(last_per_key(rows, ["id"], ["write_no", "name"]), "id", "city") == [(1, "z"), (2, "w")]
 
 
-def test_unseen_rows_come_once(spark):
-    arrived = spark.range(3, 7).union(spark.range(6, 8))
-    assert values(unseen_rows(arrived, spark.range(5), "id")) == [(5,), (6,), (7,)]
+def test_unseen_rows_come_once(spark, accounts):
+    accounts.replace(spark.range(31))
+    unseen, partitions = unseen_rows(accounts, spark.range(29, 33).union(spark.range(32, 34)), "id")
+    assert (values(unseen), partitions) == ([(31,), (32,), (33,)], {"1", "2"})
 
 
 def test_compaction_gathers_only_scattered_partitions(spark, accounts):

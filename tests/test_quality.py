@@ -35,8 +35,9 @@ def test_broken_test_fails_without_stopping_the_others(spark, warehouse):
 
 
 def test_repeated_keys_tell_retries_from_conflicts(spark):
-    source = shop(spark, web_events=[{"id": 1}] * 3, products=[{"id": 1}, {"id": 1, "name": ""}, {"id": 2}])
-    assert values(repeated_keys(source)) == [("products", 1, 2, 2), ("web_events", 1, 3, 1)]
+    products = [{"id": 1}, {"id": 1, "name": ""}, {"id": 1, "brand": ""}, {"id": 2}]
+    source = shop(spark, web_events=[{"id": 1}] * 3, products=products)
+    assert values(repeated_keys(source)) == [("products", 1, 3, 3), ("web_events", 1, 3, 1)]
 
 
 def test_revenue_may_differ_by_exactly_one_cent(spark):

@@ -5,11 +5,11 @@ import pytest
 from tests.support import Stopped, assert_same_rows, moment, shop, sql_rows, stopping_before_commit, table, values
 from tillhouse.defaults import RUN_TIME
 from tillhouse.plans.build import Build, models_in
-from tillhouse.plans.incremental import LOADED_AT, lifecycle_table, refresh_lifecycle
+from tillhouse.plans.incremental import LOADED_AT, lifecycle_table, refresh_funnel, refresh_lifecycle
 from tillhouse.plans.refreshes import HEAVY_MARTS, daily_refresh, full_build, weekly_refresh
 from tillhouse.plans.staging_views import publish_staging
 from tillhouse.quality.profile import TooFewRowsError
-from tillhouse.sources.readers import ParquetFolder
+from tillhouse.sources.readers import ParquetFolder, RawLayer
 from tillhouse.sources.registry import SOURCE_TABLES
 from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, RAW, TEST_RESULTS
 
@@ -60,6 +60,20 @@ def test_withdrawn_stage_leaves_the_lifecycle(spark, warehouse):
     assert values(lifecycle_table(warehouse).read(), "order_id", "event_seq") == [(1, 1), (2, 1), (2, 2)]
 
 
+def test_funnel_recomputes_only_the_periods_that_were_written(spark, warehouse, odd_folder):
+    events = ParquetFolder(spark, odd_folder).read("web_events")
+    log, funnel = RawLayer(warehouse).table("web_events"), warehouse.table(MARTS, "fact_funnel")
+    is_late = "id % 2 = 0 AND (created_at IS NULL OR month(created_at) = 3)"
+    by_mistake = table(spark, "web_events", [{"id": -9, "event_type": "cart", "created_at": moment(days=160)}])
+    log.replace(events.where(f"NOT ({is_late})").union(by_mistake))
+    assert len(refresh_funnel(funnel, log)) > 10
+
+    log.replace_partitions(["2025-06"], events.where(is_late))
+    assert refresh_funnel(funnel, log) == {"2025-03", "2025-06", "none"}
+    assert refresh_funnel(funnel, log) == set()
+    assert_tables_match_their_sql(warehouse, odd_folder, MARTS, ["fact_funnel"])
+
+
 def test_full_build_resumes_without_redoing_finished_tables(spark, warehouse, odd_folder):
     source = ParquetFolder(spark, odd_folder)
     with stopping_before_commit("fact_orders"), pytest.raises(Stopped):

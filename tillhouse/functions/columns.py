@@ -37,6 +37,12 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def fingerprint(names: Iterable[str]) -> list[Column]:
+    """A 128-bit hash of a row's values, as two columns. Spark's hashes skip nulls, so their places are hashed too."""
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in names)
+    return [F.expr(f"xxhash64({seed}, {values})").alias(f"fingerprint_{seed}") for seed in (1, 2)]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(and_, conditions)

@@ -90,13 +90,19 @@ def upsert(
     return not touched.is_empty
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """One copy of each row whose key isn't among the unique keys of `stored`.
+def unseen_rows(table: Table, rows: DataFrame, key: str) -> tuple[DataFrame, set[str]]:
+    """One copy of each row whose key, a non-null integer, the table lacks, and the partitions that `rows` fall into.
 
-    The stored keys are first narrowed to those of `rows`, so a small batch never shuffles the table.
+    Equal keys must mean equal rows. Only the batch's partitions and range of keys are searched, which for keys from
+    a sequence skips nearly all files. What is left is narrowed to the batch's keys before anything is shuffled.
     """
-    seen = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return one_per_key(rows, key).join(seen, key, "left_anti")
+    ranges = rows.groupBy(table.partition_name()).agg(F.min(key), F.max(key)).collect()
+    if not ranges:
+        return rows, set()
+    partitions, lowest, highest = zip(*ranges, strict=True)
+    stored = table.read(partitions).select(key).where(F.col(key).between(min(lowest), max(highest)))
+    seen = stored.join(rows.select(key).distinct(), key, "left_semi")
+    return one_per_key(rows, key).join(seen, key, "left_anti"), set(partitions)
 
 
 def replace_window(table: Table, time_column: str, window: TimeWindow, rows: DataFrame) -> None:

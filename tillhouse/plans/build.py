@@ -16,8 +16,8 @@ from tillhouse.operators.history import first_versions
 from tillhouse.plans.incremental import FACTS, merge_fact, stamped
 from tillhouse.plans.snapshots import history_table, take_snapshot
 from tillhouse.session import concurrently
-from tillhouse.sources.readers import Source
-from tillhouse.sources.registry import SOURCE_TABLES
+from tillhouse.sources.readers import RawLayer, Source
+from tillhouse.sources.registry import EVENTS, SOURCE_TABLES
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, SNAPSHOTS, Warehouse
 
@@ -124,12 +124,13 @@ class Build:
         table, run = self._table(name), self.run_time.isoformat()
         if self.resume and table.mark(BUILT_FOR) == run:
             logger.info("%s is already built for %s", name, run)
-        elif name not in FACTS:
-            table.replace(self._computed(name), {BUILT_FOR: run})
-        elif self.full_refresh or not table.exists():
-            table.replace(stamped(self._computed(name), self.run_time), {BUILT_FOR: run})
-        else:
+        elif name in FACTS and table.exists() and not self.full_refresh:
             merge_fact(table, FACTS[name], self.raw, self.rows, self.run_time)
+        elif name == "fact_funnel" and isinstance(self.raw, RawLayer) and not self.full_refresh:
+            refresh_funnel(table, self.raw.table(EVENTS.name))
+        else:
+            rows = self._computed(name)
+            table.replace(stamped(rows, self.run_time) if name in FACTS else rows, {BUILT_FOR: run})
         return table.read()
 
     def _table(self, name: str) -> Table:

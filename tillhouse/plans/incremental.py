@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,16 +13,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import at
 from tillhouse.models.facts import fact_orders, fact_sales
 from tillhouse.models.intermediate import order_items_enriched, order_lifecycle
+from tillhouse.models.marts import fact_funnel
 from tillhouse.models.staging import stage
 from tillhouse.operators.joins import having_keys
 from tillhouse.operators.merge import Touched
 from tillhouse.session import checkpointed
 from tillhouse.sources.readers import Source
-from tillhouse.sources.registry import ORDER_ITEMS, ORDERS, SourceTable
+from tillhouse.sources.registry import EVENTS, ORDER_ITEMS, ORDERS, SourceTable
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import INTERMEDIATE, Warehouse
 
 LOADED_AT = "loaded_at"
+_BUILT_FROM = "built_from"
 
 # Gives the rows of a staging view or model by its name.
 Inputs = Callable[[str], DataFrame]
@@ -75,6 +78,21 @@ def merge_fact(table: Table, fact: IncrementalFact, raw: Source, inputs: Inputs,
         touched.replace(stamped(fact.rows_for(changed, inputs), run_time))
 
 
+def refresh_funnel(funnel: Table, raw_events: Table) -> set[str]:
+    """Recompute the funnel for just the periods of the raw event log that were written since, and give their names.
+
+    Each row of the funnel depends on one day's events, so this equals a rebuild without reading the whole log.
+    """
+    present, earlier = raw_events.last_writes(), json.loads(funnel.mark(_BUILT_FROM) or "{}")
+    changed = {period for period in present | earlier if present.get(period) != earlier.get(period)}
+    rows = fact_funnel(stage(EVENTS, raw_events.read(changed)))
+    if earlier:
+        stored = funnel.read().withColumn(EVENTS.window_column, F.col("event_creation_date"))
+        rows = rows.unionByName(stored.where(~raw_events.partition_name().isin(*changed)).drop(EVENTS.window_column))
+    funnel.replace(rows, {_BUILT_FROM: json.dumps(present)})
+    return changed
+
+
 def lifecycle_table(warehouse: Warehouse) -> Table:
     """The stored stages of all orders."""
     return warehouse.keyed_table(INTERMEDIATE, "order_lifecycle", "order_id")

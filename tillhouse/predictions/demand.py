@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import named, or_zero
 from tillhouse.functions.shop import is_live
 from tillhouse.functions.times import each_day
-from tillhouse.operators.joins import lookup
 from tillhouse.session import checkpointed
 
 # The weight of a week of history, relative to the week after it.
@@ -26,8 +25,9 @@ def forecast_demand(items: DataFrame, products: DataFrame, cutoff: date, days: i
     """
     last = cutoff + timedelta(days=days - 1)
     units = items.where(is_live()).withColumn("day", F.to_date("created_at")).where(F.col("day") <= last)
-    categorized = lookup(units, products.select("product_id", "category").dropna(), "product_id", "inner")
-    daily = checkpointed(categorized.groupBy("category", "day").agg(F.count("*").alias("units")))
+    product_days = units.groupBy("product_id", "day").count()
+    categorized = product_days.join(products.select("product_id", "category").dropna(), "product_id")
+    daily = checkpointed(categorized.groupBy("category", "day").agg(F.sum("count").alias("units")))
 
     days_ahead = F.datediff("day", F.lit(cutoff))
     weeks_ago = F.floor((-1 - days_ahead) / 7)

@@ -14,10 +14,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_of, named
+from tillhouse.functions.columns import any_of, fingerprint, named
 from tillhouse.functions.shop import EVENT_TRAFFIC_SOURCES, EVENT_TYPES, ORDER_STATUSES
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import having_keys, lacking_keys
+from tillhouse.operators.joins import lacking_keys
 from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import SOURCE_TABLES
 
@@ -116,18 +116,16 @@ COLUMN_TESTS = (
 def repeated_keys(source: Source) -> DataFrame:
     """Every repeated key, with its `occurrences` and `distinct_rows`, which tells retries from conflicts.
 
-    Repeats are found from the key column alone; only their rows are compared in full.
+    Rows are compared by their fingerprints, so only narrow rows are shuffled, and copies as one count per task.
     """
     listings = []
     for test in _declared(Unique):
-        rows = source.read(test.table)
-        variants = having_keys(rows, test.failures(source).select(test.column)).groupBy(*rows.columns).count()
-        listings.append(
-            variants.groupBy(*named(table_name=F.lit(test.table), key_value=test.column)).agg(
-                *named(occurrences=F.sum("count"), distinct_rows=F.count("*"))
-            )
-        )
-    return union_all(listings)
+        rows = source.read(test.table).dropna(subset=[test.column])
+        content = fingerprint(rows.columns)
+        listings.append(rows.select(*named(table_name=F.lit(test.table), key_value=test.column), *content))
+    everything = union_all(listings)
+    keys = everything.groupBy(*everything.columns).count().groupBy("table_name", "key_value")
+    return keys.agg(*named(occurrences=F.sum("count"), distinct_rows=F.count("*"))).where(F.col("occurrences") > 1)
 
 
 def missing_values(source: Source) -> DataFrame:

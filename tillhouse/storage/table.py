@@ -84,6 +84,10 @@ class Table:
         """The Parquet folders that hold the present rows."""
         return self._paths(self.version(), None)
 
+    def last_writes(self) -> dict[str, str]:
+        """For each partition, a token that changes whenever its rows do."""
+        return {partition: folders[-1] for partition, folders in self.version().folders.items()}
+
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or stopped writes, which a retention job may remove while no job runs."""
         used = set(self.folders())
@@ -97,12 +101,16 @@ class Table:
                 found.append(write)
         return [folder for folder in found if folder not in used]
 
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to. The layout bounds how many there are."""
+        return _partition_name(self.version().layout)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to. Only their names are collected, which the layout bounds."""
-        partition_by = self.version().layout.partition_by
-        if partition_by is None:
+        """The names of the partitions that `rows` belong to."""
+        layout = self.version().layout
+        if layout == UNPARTITIONED:
             return set() if rows.isEmpty() else {_NO_PARTITION}
-        return {row[0] for row in rows.select(_partition_name(partition_by)).distinct().collect()}
+        return {row[0] for row in rows.select(_partition_name(layout)).distinct().collect()}
 
     def partitions_in(self, window: TimeWindow) -> set[str]:
         """The stored partitions that can hold times of a window, in a table that is partitioned by period or not."""
@@ -123,8 +131,8 @@ class Table:
         self._publish(Version(self.version().number + 1, as_struct(schema).jsonValue(), self.layout))
 
     def replace(self, rows: DataFrame, marks: Marks = None) -> None:
-        """Make `rows` the whole table."""
-        self._commit(replace(self.version(), schema=None, layout=self.layout, folders={}), rows, marks)
+        """Make `rows` the whole table, and `marks` its only marks."""
+        self._commit(Version(self.version().number, layout=self.layout), rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks = None) -> None:
         """Add `rows`, creating the table if need be."""
@@ -153,10 +161,10 @@ class Table:
         """Write rows to a new folder, and give the relative folder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        if layout.partition_by is None:
+        if layout == UNPARTITIONED:
             rows.write.options(**_WRITE_OPTIONS).parquet(target)
             return {_NO_PARTITION: folder}
-        rows = rows.withColumn(_PARTITION, _partition_name(layout.partition_by))
+        rows = rows.withColumn(_PARTITION, _partition_name(layout))
         if layout.cluster_by:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, layout.cluster_by)
@@ -183,5 +191,5 @@ class Table:
         ]
 
 
-def _partition_name(partition_by: str) -> Column:
-    return F.expr(f"coalesce(cast({partition_by} as string), '{_NO_PARTITION}')")
+def _partition_name(layout: Layout) -> Column:
+    return F.expr(f"coalesce(cast({layout.partition_by or 'NULL'} as string), '{_NO_PARTITION}')")
