@@ -42,7 +42,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty warehouse with partitions so small that a few rows fill several."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), period="month", keys_per_range=16)
+    return Warehouse(spark, str(tmp_path / "warehouse"), period="month")
 
 
 @pytest.fixture(scope="session")

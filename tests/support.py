@@ -21,8 +21,10 @@ from tillhouse.session import as_struct, empty_frame
 from tillhouse.sources.readers import Frames
 from tillhouse.sources.registry import INPUT_NAMES, schema_of
 from tillhouse.storage.files import Files
+from tillhouse.storage.layouts import Layout
 
 START = datetime(2025, 1, 1)
+BY_SIXTEEN_IDS = Layout("id div 16", cluster_by="id")
 
 _ARROW_TYPES = {
     "int": pa.int32(),

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tests.support import Stopped, stopping_before_commit, values
+from tests.support import BY_SIXTEEN_IDS, Stopped, stopping_before_commit, values
 from tillhouse.operators.merge import compact, last_per_key, unseen_rows, upsert
 from tillhouse.session import report_frame
 from tillhouse.storage.warehouse import STAGING
@@ -14,7 +14,7 @@ SCHEMA = "id bigint, write_no int, name string, city string"
 
 @pytest.fixture
 def accounts(warehouse):
-    return warehouse.keyed_table(STAGING, "accounts", "id")
+    return warehouse.table(STAGING, "accounts", BY_SIXTEEN_IDS)
 
 
 @pytest.mark.parametrize("updated", [None, ["city"], []])
@@ -41,7 +41,7 @@ def test_upsert_takes_a_key_of_several_columns(spark, warehouse):
     assert values(stored.read()) == [(1, 0, "a", "x"), (1, 1, "b", "y")]
 
 
-def test_batch_rewrites_only_its_partitions_and_is_all_or_nothing(spark, accounts):
+def test_batch_rewrites_no_stored_file_and_is_all_or_nothing(spark, accounts):
     upsert(accounts, report_frame(spark, [(key, 0, "a", "x") for key in range(48)], SCHEMA), ["id"])
     before, batch = accounts.version(), report_frame(spark, [(1, 1, "b", "y"), (40, 1, "b", "y")], SCHEMA)
 
@@ -51,7 +51,7 @@ def test_batch_rewrites_only_its_partitions_and_is_all_or_nothing(spark, account
     assert accounts.version() == before
 
     upsert(accounts, batch, ["id"])
-    assert accounts.version().folders["1"] == before.folders["1"]
+    assert accounts.version().folders == before.folders
     assert values(accounts.read().where("name = 'b'"), "id") == [(1,), (40,)]
 
 
@@ -76,5 +76,5 @@ def test_compaction_gathers_only_scattered_partitions(spark, accounts):
     for key in range(2):
         accounts.append(spark.range(key, key + 1))
     assert compact(accounts, max_folders=2) == {"0"}
-    assert (len(accounts.folders()), accounts.mark("run")) == (2, "first")
+    assert (len(accounts.version().folders_of()), accounts.mark("run")) == (2, "first")
     assert values(accounts.read()) == [(0,), (1,), (15,), (16,)]

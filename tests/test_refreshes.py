@@ -33,12 +33,12 @@ def refreshed_orders(warehouse, day, orders, full_refresh=False):
 def test_fact_takes_only_rows_newer_than_its_newest_until_a_full_refresh(warehouse):
     fact = warehouse.table(MARTS, "fact_orders")
     refreshed_orders(warehouse, 10, [order(1, "old", 1), order(20, "old", 5)])
-    untouched = fact.version().folders["1"]
+    untouched = fact.version().folders
 
     orders = [order(1, "new", 6), order(20, "equal", 5), order(21, "undated", None), order(40, "new", 7)]
     assert refreshed_orders(warehouse, 11, orders) == [(1, "new", 11), (20, "old", 10), (40, "new", 11)]
     merged = fact.version()
-    assert merged.folders["1"] == untouched
+    assert merged.folders == untouched
 
     refreshed_orders(warehouse, 12, orders)
     assert fact.version() == merged

@@ -1,13 +1,14 @@
 """Stored tables change wholly or not at all, and only where they must."""
 
 from pathlib import Path
+from random import Random
 from unittest.mock import Mock
 
 import pytest
 
-from tests.support import Stopped, moment, stopping_before_commit, table, values
+from tests.support import BY_SIXTEEN_IDS, Stopped, moment, stopping_before_commit, table, values
 from tillhouse.functions.times import TimeWindow
-from tillhouse.session import concurrently, scratch_folder, shared_folder
+from tillhouse.session import concurrently, report_frame, scratch_folder, shared_folder
 from tillhouse.storage.catalog import publish_layer
 from tillhouse.storage.files import Files
 from tillhouse.storage.warehouse import MARTS, RAW, Warehouse
@@ -19,7 +20,7 @@ def ids(rows):
 
 @pytest.fixture
 def numbers(spark, warehouse):
-    stored = warehouse.keyed_table(MARTS, "numbers", "id")
+    stored = warehouse.table(MARTS, "numbers", BY_SIXTEEN_IDS)
     stored.replace(spark.range(40), {"run": "first"})
     return stored
 
@@ -53,6 +54,37 @@ def test_untouched_partitions_keep_their_files(spark, numbers):
     assert numbers.unused_folders() == [f"{numbers.path}/{before['1'][0]}"]
 
 
+@pytest.mark.parametrize(("share", "most", "left"), [(100, 64, 5), (100, 2, 2), (0, 64, 1)])
+def test_amendments_give_the_same_rows_whenever_they_are_folded(spark, warehouse, monkeypatch, share, most, left):
+    monkeypatch.setattr("tillhouse.storage.table.MAX_AMENDED_SHARE", share)
+    monkeypatch.setattr("tillhouse.storage.table.MAX_AMENDMENTS", most)
+    stored, random, expected = warehouse.table(MARTS, "lists", BY_SIXTEEN_IDS), Random(11), []
+    for run in range(6):
+        rows = [(random.randrange(32), random.randrange(12)) for _ in range(8)]
+        replaced = {run, run + 1, *(owner for _, owner in rows)}
+        expected = [row for row in expected if row[1] not in replaced] + rows
+        removed = spark.range(run, run + 2).toDF("owner")
+        stored.amend(report_frame(spark, rows, "id bigint, owner bigint"), ["owner"], removed, {f"run {run}": "done"})
+    assert values(stored.read()) == sorted(expected)
+    owners = spark.range(9).toDF("owner")
+    assert values(stored.read(["1"], owners)) == sorted(row for row in expected if row[0] >= 16 and row[1] < 9)
+    assert (len(stored.version().amendments), len(stored.version().marks)) == (left, 6)
+
+
+def test_amendment_without_a_key_is_kept(spark, numbers):
+    numbers.amend(report_frame(spark, [[None]], "id bigint"), ["id"])
+    assert ids(numbers.read()) == [*range(40), None]
+
+
+def test_amended_table_refuses_what_would_bypass_its_key(spark, numbers):
+    numbers.amend(spark.range(1), ["id"])
+    assert not numbers.unused_folders()
+    with pytest.raises(ValueError, match="kept by"):
+        numbers.append(spark.range(1))
+    with pytest.raises(ValueError, match="kept by"):
+        numbers.read(keys=spark.range(1).toDF("owner"))
+
+
 def test_writer_follows_the_stored_layout(spark, warehouse, numbers):
     warehouse.table(MARTS, "numbers").append(spark.range(100, 101))
     assert ids(numbers.read(["6"])) == [100]
@@ -85,11 +117,7 @@ def test_window_finds_just_its_partitions(spark, tmp_path, period, expected):
 
 def test_partitions_get_finer_as_the_data_grows(spark):
     sized = [Warehouse.sized_for(spark, "root", size) for size in (10**8, 10**11, 10**14)]
-    assert [(each.period, bool(each.keys_per_range)) for each in sized] == [
-        ("year", False),
-        ("month", True),
-        ("day", True),
-    ]
+    assert [each.period for each in sized] == ["year", "month", "day"]
 
 
 def test_second_writer_of_a_version_loses(spark, tmp_path):
@@ -103,6 +131,8 @@ def test_second_writer_of_a_version_loses(spark, tmp_path):
 
 def test_published_views_show_the_present_rows(spark, warehouse, numbers):
     numbers.replace_partitions(["0"], spark.range(2))
+    numbers.amend(spark.range(38, 42), ["id"], removed_keys=spark.range(20, 22))
+    numbers.amend(spark.range(21, 22), ["id"], removed_keys=spark.range(41, 42))
     warehouse.table(MARTS, "nothing").create("id bigint")
     publish_layer(warehouse, MARTS, prefix="storage_")
     assert values(spark.table("storage_marts.numbers")) == values(numbers.read())

@@ -1,6 +1,6 @@
 """Changing part of a stored table: by key, by time window, or by adding what it lacks.
 
-Each operation reads and rewrites only the partitions that its input touches, and commits once.
+Each operation writes only the changed rows or their partitions, and commits once.
 """
 
 from __future__ import annotations
@@ -13,42 +13,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import flag, named
 from tillhouse.functions.times import TimeWindow
-from tillhouse.operators.joins import having_keys, lacking_keys
+from tillhouse.operators.joins import lacking_keys, lookup
 from tillhouse.storage.table import Marks, Table
 
-MAX_FOLDERS_PER_PARTITION = 32
-
-
-class Touched:
-    """The part of a stored table that a batch of `keys` concerns.
-
-    `stored` is all rows of its `partitions`, which the keys themselves tell if the table is partitioned by them.
-    A batch without keys is never written.
-    """
-
-    def __init__(self, table: Table, keys: DataFrame, partitions: Collection[str] | None = None) -> None:
-        self._table = table
-        self._keys = keys
-        self.partitions = table.partitions_of(keys) if partitions is None else partitions
-        self.is_empty = partitions is None and not self.partitions
-        self.stored = table.read(self.partitions)
+Names = Sequence[str]
 
-    @property
-    def rows(self) -> DataFrame:
-        """The stored rows that have one of the keys."""
-        return having_keys(self.stored, self._keys.distinct())
-
-    def replace(self, rows: DataFrame, marks: Marks = None) -> None:
-        """Put `rows`, any number per key, in the place of the stored rows that have one of the keys."""
-        self.rewrite(lacking_keys(self.stored, self._keys.distinct()).unionByName(rows), marks)
-
-    def rewrite(self, rows: DataFrame, marks: Marks = None) -> None:
-        """Put `rows` in the place of all that is `stored`."""
-        if not self.is_empty:
-            self._table.replace_partitions(self.partitions, rows, marks)
+MAX_FOLDERS_PER_PARTITION = 32
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     """Each key's last row by `order`, nulls first.
 
     Spark applies the limit on the rank before the shuffle too, so even a hot key leaves each task as one row.
@@ -65,9 +38,9 @@ def one_per_key(rows: DataFrame, key: str) -> DataFrame:
 def upsert(
     table: Table,
     batch: DataFrame,
-    conflict_keys: Sequence[str],
-    update_columns: Sequence[str] | None = None,
-    order: Sequence[str] | None = None,
+    conflict_keys: Names,
+    update_columns: Names | None = None,
+    order: Names | None = None,
 ) -> bool:
     """Insert the batch's new keys and overwrite `update_columns`, by default all, of the existing ones.
 
@@ -81,13 +54,15 @@ def upsert(
     retained = [name for name in others if name not in updated]
     order = order or batch.columns
 
-    table.create(batch.schema)
-    touched = Touched(table, batch.select(*conflict_keys))
+    if batch.isEmpty():
+        return False
     if retained:
-        touched.rewrite(_partly_overwritten(touched.stored, batch, list(conflict_keys), retained, updated, order))
+        table.create(batch.schema)
+        stored = table.read(keys=batch.select(*conflict_keys).distinct())
+        table.amend(_partly_overwritten(stored, batch, conflict_keys, retained, updated, order), conflict_keys)
     else:
-        touched.replace(last_per_key(batch, conflict_keys, order))
-    return not touched.is_empty
+        table.amend(last_per_key(batch, conflict_keys, order), conflict_keys)
+    return True
 
 
 def unseen_rows(table: Table, rows: DataFrame, key: str) -> tuple[DataFrame, set[str]]:
@@ -105,6 +80,13 @@ def unseen_rows(table: Table, rows: DataFrame, key: str) -> tuple[DataFrame, set
     return one_per_key(rows, key).join(seen, key, "left_anti"), set(partitions)
 
 
+def replace_keys(
+    table: Table, partitions: Collection[str], keys: DataFrame, rows: DataFrame, marks: Marks = None
+) -> None:
+    """Within some partitions, put `rows` in the place of those that have one of the distinct `keys`."""
+    table.replace_partitions(partitions, lacking_keys(table.read(partitions), keys).unionByName(rows), marks)
+
+
 def replace_window(table: Table, time_column: str, window: TimeWindow, rows: DataFrame) -> None:
     """Replace the rows of a time window, in a table partitioned by period, with `rows` of the same window."""
     partitions = table.partitions_in(window)
@@ -127,11 +109,11 @@ def compact(table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> set[s
 
 
 def _partly_overwritten(
-    stored: DataFrame, batch: DataFrame, keys: list[str], retained: list[str], updated: list[str], order: Sequence[str]
+    stored: DataFrame, batch: DataFrame, keys: Names, retained: Names, updated: Names, order: Names
 ) -> DataFrame:
-    """A key's `retained` columns come from its first write ever, and its `updated` ones from its last."""
+    """The rows that a batch changes. `retained` columns come from a key's first write ever, the rest from its last."""
     kept, overwritten, position = F.struct(*retained), F.struct(*updated), F.struct(*order)
     writes = batch.groupBy(*keys).agg(*named(_first=F.min_by(kept, position), _last=F.max_by(overwritten, position)))
-    both = stored.select(*keys, *named(_kept=kept, _old=overwritten)).join(writes, keys, "full")
-    merged = both.select(*keys, *named(_kept=F.coalesce("_kept", "_first"), _new=F.coalesce("_last", "_old")))
-    return merged.select(*keys, "_kept.*", "_new.*")
+    both = lookup(writes, stored.select(*keys, *named(_kept=kept, _old=overwritten)), keys)
+    changed = both.where("_last IS DISTINCT FROM _old").withColumn("_kept", F.coalesce("_kept", "_first"))
+    return changed.select(*keys, "_kept.*", "_last.*")

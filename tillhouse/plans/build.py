@@ -28,12 +28,12 @@ BUILT_FOR = "built_for"
 
 @dataclass(frozen=True)
 class Model:
-    """A table computed from named inputs. One that is also maintained by merges is partitioned by their `key`."""
+    """A table computed from named inputs. A large one is stored in the order of `dated_by`, for those who read it."""
 
     layer: str
     compute: Callable[..., DataFrame]
     inputs: tuple[str, ...]
-    key: str | None = None
+    dated_by: str | None = None
 
 
 STAGING_VIEWS = {table.staging_name: table for table in SOURCE_TABLES.values()}
@@ -42,7 +42,7 @@ MODELS = {
     model.compute.__name__: model
     for model in (
         Model(INTERMEDIATE, intermediate.order_items_enriched, ("stg_order_items", "stg_inventory_items")),
-        Model(INTERMEDIATE, intermediate.order_lifecycle, ("stg_orders",), key="order_id"),
+        Model(INTERMEDIATE, intermediate.order_lifecycle, ("stg_orders",)),
         Model(INTERMEDIATE, intermediate.user_closest_center, ("stg_users", "stg_distribution_centers")),
         Model(INTERMEDIATE, intermediate.inventory_availability, ("stg_inventory_items",)),
         Model(INTERMEDIATE, intermediate.user_order_stats, ("stg_orders",)),
@@ -52,12 +52,12 @@ MODELS = {
             MARTS, dimensions.dim_products, ("snapshot_products", "inventory_availability", "stg_distribution_centers")
         ),
         Model(MARTS, dimensions.dim_users, ("snapshot_users", "user_order_stats", "user_closest_center")),
-        Model(MARTS, facts.fact_orders, ("stg_orders", "order_items_enriched"), key="order_id"),
+        Model(MARTS, facts.fact_orders, ("stg_orders", "order_items_enriched"), dated_by="order_date"),
         Model(
             MARTS,
             facts.fact_sales,
             ("order_items_enriched", "stg_products", "stg_distribution_centers", "stg_users", "user_order_stats"),
-            key="order_item_id",
+            dated_by="sale_date",
         ),
         Model(MARTS, marts.daily_kpis, ("fact_orders", "stg_order_items")),
         Model(MARTS, marts.fact_funnel, ("stg_events",)),
@@ -134,5 +134,8 @@ class Build:
         return table.read()
 
     def _table(self, name: str) -> Table:
-        layer, key = MODELS[name].layer, MODELS[name].key
-        return self.warehouse.keyed_table(layer, name, key) if key else self.warehouse.table(layer, name)
+        layer, dated_by = MODELS[name].layer, MODELS[name].dated_by
+        # A warehouse that is small enough for yearly partitions reads its facts whole in no time.
+        if dated_by and self.warehouse.period != "year":
+            return self.warehouse.dated_table(layer, name, dated_by)
+        return self.warehouse.table(layer, name)

@@ -16,7 +16,6 @@ from tillhouse.models.intermediate import order_items_enriched, order_lifecycle
 from tillhouse.models.marts import fact_funnel
 from tillhouse.models.staging import stage
 from tillhouse.operators.joins import having_keys
-from tillhouse.operators.merge import Touched
 from tillhouse.session import checkpointed
 from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import EVENTS, ORDER_ITEMS, ORDERS, SourceTable
@@ -24,6 +23,7 @@ from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import INTERMEDIATE, Warehouse
 
 LOADED_AT = "loaded_at"
+_NEWEST_UPDATE = "newest_update"
 _BUILT_FROM = "built_from"
 
 # Gives the rows of a staging view or model by its name.
@@ -69,13 +69,14 @@ def merge_fact(table: Table, fact: IncrementalFact, raw: Source, inputs: Inputs,
     A fact without update times takes all rows. Changes that come late, undated or only through another table
     are missed until a full refresh.
     """
-    name = fact.source.name
-    newest = table.read().agg(F.max(fact.updated_at)).first()[0]
-    # Stored, so that the keys taken out are exactly those put in, even if the source moves on meanwhile.
+    name, marked = fact.source.name, table.mark(_NEWEST_UPDATE)
+    newest = datetime.fromisoformat(marked) if marked else table.read().agg(F.max(fact.updated_at)).first()[0]
+    # Stored, so that the mark belongs to exactly the merged rows even if the source moves on meanwhile.
     changed = checkpointed(stage(fact.source, raw.read(name) if newest is None else raw.read_updated(name, newest)))
-    touched = Touched(table, changed.select(fact.source.staging_key))
-    if not touched.is_empty:
-        touched.replace(stamped(fact.rows_for(changed, inputs), run_time))
+    count, newest = changed.agg(F.count("*"), F.max("updated_at")).first()
+    if count:
+        marks = {_NEWEST_UPDATE: newest.isoformat()} if newest else None
+        table.amend(stamped(fact.rows_for(changed, inputs), run_time), [fact.source.staging_key], marks=marks)
 
 
 def refresh_funnel(funnel: Table, raw_events: Table) -> set[str]:
@@ -95,7 +96,7 @@ def refresh_funnel(funnel: Table, raw_events: Table) -> set[str]:
 
 def lifecycle_table(warehouse: Warehouse) -> Table:
     """The stored stages of all orders."""
-    return warehouse.keyed_table(INTERMEDIATE, "order_lifecycle", "order_id")
+    return warehouse.table(INTERMEDIATE, "order_lifecycle")
 
 
 def refresh_lifecycle(warehouse: Warehouse, orders: DataFrame, batch: DataFrame | None = None) -> None:
@@ -107,6 +108,6 @@ def refresh_lifecycle(warehouse: Warehouse, orders: DataFrame, batch: DataFrame
     table = lifecycle_table(warehouse)
     if batch is None or not table.exists():
         table.replace(order_lifecycle(orders))
-    else:
-        keys = batch.select("order_id")
-        Touched(table, keys).replace(order_lifecycle(having_keys(orders, keys.distinct())))
+    elif not batch.isEmpty():
+        keys = batch.select("order_id").distinct()
+        table.amend(order_lifecycle(having_keys(orders, keys)), ["order_id"], removed_keys=keys)

@@ -232,7 +232,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the batches of order writes in their order of arrival, and tell kept, updated and inserted orders apart."""
     source = ParquetFolder(spark, data_dir)
     original = source.read(ORDERS.name)
-    table = Warehouse.scratch(spark, data_dir).keyed_table(STAGING, ORDERS.name, ORDERS.key)
+    table = Warehouse.scratch(spark, data_dir).table(STAGING, ORDERS.name)
     table.replace(as_changes(original))
     for batch in each_batch(source.read("order_changes")):
         upsert(table, batch.drop("batch_no"), [ORDERS.key], order=["change_id"])
@@ -244,7 +244,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_address_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each extract of the accounts, overwriting nothing but the address of those already known."""
-    table = Warehouse.scratch(spark, data_dir).keyed_table(STAGING, USERS.name, USERS.key)
+    table = Warehouse.scratch(spark, data_dir).table(STAGING, USERS.name)
     table.create(USERS.schema)
     for _, extract in each_extract(ParquetFolder(spark, data_dir).read("user_extracts")):
         upsert(table, extract, [USERS.key], ADDRESS_COLUMNS)

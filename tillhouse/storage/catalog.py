@@ -8,6 +8,7 @@ from os.path import commonprefix
 from pyspark.sql import SparkSession
 
 from tillhouse.functions.columns import sql_text
+from tillhouse.storage.amendments import amended_sql
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -23,10 +24,15 @@ def parquet_relation(paths: Sequence[str]) -> str:
 
 def table_relation(table: Table) -> str:
     """SQL for the present rows of a stored table."""
-    if folders := table.folders():
-        return parquet_relation(folders)
-    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {_quoted(name)}" for name, data_type in table.read().dtypes)
-    return f"(SELECT {nulls} WHERE false)"
+    version = table.version()
+    if version.folders:
+        rows = parquet_relation([f"{table.path}/{folder}" for folder in version.folders_of()])
+    else:
+        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {_quoted(name)}" for name, data_type in table.read().dtypes)
+        rows = f"(SELECT {nulls} WHERE false)"
+    if not version.amendments:
+        return rows
+    return amended_sql(rows, parquet_relation([f"{table.path}/{folder}" for folder in version.amendments]), version.key)
 
 
 def ensure_database(warehouse: Warehouse, layer: str, prefix: str = "") -> str:

@@ -4,11 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-KEYS_PER_RANGE = 2**24
-MAX_KEY_RANGES = 4096
-
 _PERIOD_LABELS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
-PERIODS = tuple(_PERIOD_LABELS)
 
 
 class Layout(NamedTuple):
@@ -26,16 +22,6 @@ UNPARTITIONED = Layout()
 
 
 def by_period(time_column: str, period: str) -> Layout:
-    """One partition per year, month or day, for tables that are loaded and repaired by time window."""
+    """One partition per year, month or day, for tables that are loaded, repaired or read by time."""
     label = f"date_format(cast({time_column} as date), '{_PERIOD_LABELS[period]}')"
     return Layout(label, cluster_by=None if period == "year" else time_column)
-
-
-def by_key_range(key: str, keys_per_range: int = KEYS_PER_RANGE) -> Layout:
-    """One partition per range of an integer key, for tables that are merged by that key.
-
-    A row never changes its partition, so a batch alone tells which partitions it touches. Keys from a
-    sequence put new and recently changed rows into the last few ranges. Sparse keys wrap around and
-    so behave like hash buckets.
-    """
-    return Layout(f"pmod({key} div {keys_per_range}, {MAX_KEY_RANGES})", cluster_by=key)

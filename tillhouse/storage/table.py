@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder deletes it first: a job can't read what it replaces, and a stop loses the
 table. So Spark writes each change to a new folder, and one small file then names the folders that make
-up the table. Partitions that a change doesn't touch are named again, not copied. A table has one writer
+up the table. Folders that a change doesn't touch are named again, not copied. A table has one writer
 at a time, and nothing is ever deleted.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
@@ -19,12 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import TimeWindow
+from tillhouse.operators.joins import having_keys
 from tillhouse.session import as_struct, empty_frame
+from tillhouse.storage.amendments import amended, amendment_schema, as_amendment, not_superseded
 from tillhouse.storage.files import Files
 from tillhouse.storage.layouts import UNPARTITIONED, Layout
 
 Marks = Mapping[str, str] | None
 
+# Amendments are folded into the table once they outgrow this share of it, and into one once they are this many.
+MAX_AMENDED_SHARE = 0.5
+MAX_AMENDMENTS = 64
+
 _PARTITION = "part"
 _NO_PARTITION = "none"
 
@@ -34,17 +40,28 @@ _WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksucc
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders by partition, and the marks by which jobs remember their progress."""
+    """One state of a table.
+
+    It lists the folders by partition, those of the amendments by `key`, and the marks by which jobs remember
+    their progress.
+    """
 
     number: int = 0
     schema: dict | None = None
     layout: Layout = UNPARTITIONED
     folders: dict[str, list[str]] = field(default_factory=dict)
+    amendments: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
     marks: dict[str, str] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of all partitions or the given ones."""
+        wanted = (folders for name, folders in self.folders.items() if partitions is None or name in partitions)
+        return [folder for folders in wanted for folder in folders]
+
 
 class Table:
-    """The table at `path`.
+    """The table at `path`. Between replacements it changes either by partition or by amendment.
 
     `layout` takes effect when the table is created or replaced. All other writes follow the layout that is stored.
     """
@@ -71,35 +88,32 @@ class Table:
         """The value that a write last stored under this name."""
         return self.version().marks.get(name)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The present rows, of all partitions or the given ones. Later writes don't affect the result."""
+    def read(self, partitions: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The present rows, or those in some partitions or with distinct `keys`. Later writes don't affect them."""
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        paths = self._paths(version, partitions)
-        schema = StructType.fromJson(version.schema)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
-
-    def folders(self) -> list[str]:
-        """The Parquet folders that hold the present rows."""
-        return self._paths(self.version(), None)
+        if version.amendments and keys is not None and not set(keys.columns) <= set(version.key):
+            raise ValueError(f"{self.path} is kept by {version.key}, not by {keys.columns}.")
+        rows = self._scan(version.folders_of(partitions), StructType.fromJson(version.schema), keys)
+        if not version.amendments:
+            return rows
+        rows = amended(rows, self._amendments(version, keys), version.key)
+        return rows if partitions is None else rows.where(_partition_name(version.layout).isin(*partitions))
 
     def last_writes(self) -> dict[str, str]:
-        """For each partition, a token that changes whenever its rows do."""
+        """For each partition, a token that changes whenever it is written to."""
         return {partition: folders[-1] for partition, folders in self.version().folders.items()}
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or stopped writes, which a retention job may remove while no job runs."""
-        used = set(self.folders())
+        version = self.version()
+        used = {*version.folders_of(), *version.amendments}
         partly_used = {folder.rpartition("/")[0] for folder in used}
         found = []
-        for name in self._files.names(f"{self.path}/data"):
-            write = f"{self.path}/data/{name}"
-            if write in partly_used:
-                found += [f"{write}/{folder}" for folder in self._partition_folders(write).values()]
-            else:
-                found.append(write)
-        return [folder for folder in found if folder not in used]
+        for write in (f"data/{name}" for name in self._files.names(f"{self.path}/data")):
+            found += self._partition_folders(write).values() if write in partly_used else [write]
+        return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs to. The layout bounds how many there are."""
@@ -107,10 +121,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that `rows` belong to."""
-        layout = self.version().layout
-        if layout == UNPARTITIONED:
-            return set() if rows.isEmpty() else {_NO_PARTITION}
-        return {row[0] for row in rows.select(_partition_name(layout)).distinct().collect()}
+        return {row[0] for row in rows.select(self.partition_name()).distinct().collect()}
 
     def partitions_in(self, window: TimeWindow) -> set[str]:
         """The stored partitions that can hold times of a window, in a table that is partitioned by period or not."""
@@ -128,67 +139,100 @@ class Table:
 
     def clear(self, schema: StructType | str) -> None:
         """Make this an empty table with the given columns, whatever it was before."""
-        self._publish(Version(self.version().number + 1, as_struct(schema).jsonValue(), self.layout))
+        self._publish(Version(self.version().number, as_struct(schema).jsonValue(), self.layout))
 
     def replace(self, rows: DataFrame, marks: Marks = None) -> None:
         """Make `rows` the whole table, and `marks` its only marks."""
-        self._commit(Version(self.version().number, layout=self.layout), rows, marks)
+        self._add(Version(self.version().number, layout=self.layout), rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks = None) -> None:
         """Add `rows`, creating the table if need be."""
-        self._commit(self.version(), rows, marks)
+        self.replace_partitions((), rows, marks)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, marks: Marks = None) -> None:
         """Drop the given partitions and add `rows` in one step."""
         before = self.version()
+        if before.amendments:
+            raise ValueError(f"{self.path} is kept by key; amend or replace it.")
         kept = {partition: folders for partition, folders in before.folders.items() if partition not in partitions}
-        self._commit(replace(before, folders=kept), rows, marks)
-
-    def _commit(self, kept: Version, rows: DataFrame, marks: Marks) -> None:
-        """Publish the next version: what is `kept` of the present one, and `rows`."""
-        if kept.schema:
-            rows = self._like_stored(rows, StructType.fromJson(kept.schema))
+        self._add(replace(before, folders=kept), rows, marks)
+
+    def amend(
+        self, rows: DataFrame, key: Sequence[str], removed_keys: DataFrame | None = None, marks: Marks = None
+    ) -> None:
+        """Let `rows`, any number per key, replace all rows that have their keys or one of `removed_keys`."""
+        before = self._tidied()
+        if before.amendments and before.key != list(key):
+            raise ValueError(f"{self.path} is kept by {before.key}; replace it to change its key.")
+        if not before.folders and not before.amendments:
+            self._add(before, rows, marks)
+            return
+        written = self._write(as_amendment(before.number, self._like_stored(rows, before), removed_keys))
+        self._publish(replace(before, amendments=[*before.amendments, *written.values()], key=list(key)), marks)
+
+    def _tidied(self) -> Version:
+        """The present version, once its amendments are within bounds."""
+        version = self.version()
+        if not version.amendments:
+            return version
+        if self._bytes(version.amendments) > MAX_AMENDED_SHARE * self._bytes(version.folders_of()):
+            return self._add(replace(version, folders={}, amendments=[]), self.read())
+        if len(version.amendments) < MAX_AMENDMENTS:
+            return version
+        entries = self._amendments(version)
+        written = self._write(not_superseded(entries, entries, version.key).hint("rebalance"))
+        return self._publish(replace(version, amendments=list(written.values())))
+
+    def _add(self, kept: Version, rows: DataFrame, marks: Marks = None) -> Version:
+        """Publish what is `kept` of the present version, and `rows`."""
+        rows = self._like_stored(rows, kept)
         folders = dict(kept.folders)
         for partition, folder in self._write(rows, kept.layout).items():
             folders[partition] = [*folders.get(partition, []), folder]
-        all_marks = {**kept.marks, **(marks or {})}
-        self._publish(Version(kept.number + 1, rows.schema.jsonValue(), kept.layout, folders, all_marks))
+        return self._publish(replace(kept, schema=rows.schema.jsonValue(), folders=folders), marks)
 
-    def _publish(self, version: Version) -> None:
+    def _publish(self, changed: Version, marks: Marks = None) -> Version:
+        version = replace(changed, number=changed.number + 1, marks={**changed.marks, **(marks or {})})
         self._files.create_text(f"{self.path}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        return version
 
-    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
+    def _write(self, rows: DataFrame, layout: Layout = UNPARTITIONED) -> dict[str, str]:
         """Write rows to a new folder, and give the relative folder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
         if layout == UNPARTITIONED:
-            rows.write.options(**_WRITE_OPTIONS).parquet(target)
+            rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{folder}")
             return {_NO_PARTITION: folder}
         rows = rows.withColumn(_PARTITION, _partition_name(layout))
         if layout.cluster_by:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, layout.cluster_by)
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(_PARTITION).parquet(target)
-        return {partition: f"{folder}/{name}" for partition, name in self._partition_folders(target).items()}
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        return self._partition_folders(folder)
 
-    def _like_stored(self, rows: DataFrame, stored: StructType) -> DataFrame:
+    def _like_stored(self, rows: DataFrame, version: Version) -> DataFrame:
         """Put the columns of new rows in the stored order; refuse rows that wouldn't fit beside the old ones."""
-        types = {column.name: column.dataType.simpleString() for column in stored}
+        if version.schema is None:
+            return rows
+        types = {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
         if differences := sorted(set(rows.dtypes) ^ set(types.items())):
             raise ValueError(f"The rows don't fit {self.path}: {differences}. Replace it to change its columns.")
         return rows if rows.columns == list(types) else rows.select(*types)
 
+    def _scan(self, folders: Iterable[str], schema: StructType, keys: DataFrame | None) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+        return rows if keys is None else having_keys(rows, keys)
+
+    def _amendments(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+        return self._scan(version.amendments, amendment_schema(StructType.fromJson(version.schema)), keys)
+
+    def _bytes(self, folders: Iterable[str]) -> int:
+        writes = {folder.partition(f"/{_PARTITION}=")[0] for folder in folders}
+        return sum(self._files.size(f"{self.path}/{write}") for write in writes)
+
     def _partition_folders(self, write: str) -> dict[str, str]:
-        prefix = f"{_PARTITION}="
-        return {name.removeprefix(prefix): name for name in self._files.names(write) if name.startswith(prefix)}
-
-    def _paths(self, version: Version, partitions: Collection[str] | None) -> list[str]:
-        return [
-            f"{self.path}/{folder}"
-            for partition, folders in version.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
+        prefix, names = f"{_PARTITION}=", self._files.names(f"{self.path}/{write}")
+        return {name.removeprefix(prefix): f"{write}/{name}" for name in names if name.startswith(prefix)}
 
 
 def _partition_name(layout: Layout) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.session import scratch_folder
 from tillhouse.storage.files import Files
-from tillhouse.storage.layouts import KEYS_PER_RANGE, UNPARTITIONED, Layout, by_key_range, by_period
+from tillhouse.storage.layouts import UNPARTITIONED, Layout, by_period
 from tillhouse.storage.table import Table
 
 RAW = "raw"
@@ -21,28 +21,20 @@ TEST_RESULTS = "test_results"
 STREAM_STATE = "stream_state"
 LAYERS = (RAW, QUARANTINE, STAGING, SNAPSHOTS, INTERMEDIATE, MARTS, TEST_RESULTS, STREAM_STATE)
 
-_GIGABYTE = 2**30
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The warehouse under `root`.
-
-    `period` and `keys_per_range` size the partitions of new tables. Without `keys_per_range`, tables that are
-    merged by key stay in one piece.
-    """
+    """The warehouse under `root`, whose new tables have one partition per `period`: 'year', 'month' or 'day'."""
 
     spark: SparkSession
     root: str
     period: str = "month"
-    keys_per_range: int | None = KEYS_PER_RANGE
 
     @classmethod
     def sized_for(cls, spark: SparkSession, root: str, source_bytes: int) -> Warehouse:
         """The warehouse with the finest partitions in which a few years of that much data make files of useful size."""
-        if source_bytes < 4 * _GIGABYTE:
-            return cls(spark, root, "year", keys_per_range=None)
-        return cls(spark, root, "month" if source_bytes < 256 * _GIGABYTE else "day")
+        gigabytes = source_bytes / 2**30
+        return cls(spark, root, "day" if gigabytes >= 256 else "month" if gigabytes >= 4 else "year")
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -74,12 +66,8 @@ class Warehouse:
         """A table of a layer. Readers needn't know its layout."""
         return Table(self.spark, f"{self.layer_path(layer)}/{name}", layout)
 
-    def keyed_table(self, layer: str, name: str, key: str) -> Table:
-        """A table that is merged by an integer key."""
-        return self.table(layer, name, by_key_range(key, self.keys_per_range) if self.keys_per_range else UNPARTITIONED)
-
     def dated_table(self, layer: str, name: str, time_column: str) -> Table:
-        """A table that grows, and is repaired, by time."""
+        """A table that is partitioned by a date or time."""
         return self.table(layer, name, by_period(time_column, self.period))
 
     def stream_checkpoint(self, stream_name: str) -> str:

@@ -2,5 +2,5 @@
 
 The shop's feeds repeat rows and deliver them arbitrarily late, and no late row may be dropped. A watermark would
 drop them, and a state store without one would grow on the executors for ever. So each job keeps its state in
-partitioned tables and reads only the part that a delivery touches.
+tables, looks up only the keys of a delivery, and writes only the rows or days that it changes.
 """

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import BALANCE_TYPE, balance
-from tillhouse.functions.columns import flag, named, or_zero
+from tillhouse.functions.columns import named, or_zero
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.merge import Touched, compact, last_per_key
+from tillhouse.operators.merge import compact, last_per_key
 from tillhouse.operators.ordered import Following, Previous, hot_keys, scan_groups
+from tillhouse.session import checkpointed
 from tillhouse.sources.feeds import CHANGE_ORDER, latest_rows
 from tillhouse.sources.registry import ORDERS
 from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, STAGING, STREAM_STATE, Warehouse
-from tillhouse.streaming.jobs import Delivery, StreamJob
+from tillhouse.streaming.jobs import RECEIPT, Delivery, StreamJob
 
 # A struct that leads with these fields is greater than those of the same key's earlier rows.
 _VERSION_COLUMNS = "updated_at timestamp_ntz, change_id bigint"
@@ -27,29 +28,28 @@ class LatestItems:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, group: dict[str, str]) -> None:
-        self.table = warehouse.keyed_table(STREAM_STATE, name, "id")
+        self.table = warehouse.table(STREAM_STATE, name)
         self._group = list(group)
         fields = ", ".join(f"{column} {data_type}" for column, data_type in group.items())
         state = f"struct<{_VERSION_COLUMNS}, sale_price double, {fields}>"
-        self.table.create(f"id bigint, latest {state}, replaced {state}, has_changed boolean")
+        self.table.create(f"id bigint, latest {state}, replaced {state}, {RECEIPT} string")
 
     def take(self, changes: DataFrame, delivery: Delivery) -> DataFrame:
         """Store a delivery's changes, and give the `units` and `revenue` that they add to or take from each group."""
-        touched = Touched(self.table, changes.select("id"))
+        ids = changes.select("id").distinct()
         if not delivery.is_in(self.table):
-            touched.rewrite(self._merged(touched.stored, changes), delivery.marks)
-        changed = self.table.read(touched.partitions).where("has_changed")
+            winners = self._winners(self.table.read(keys=ids), changes)
+            self.table.amend(winners.withColumn(RECEIPT, F.lit(delivery.receipt)), ["id"], marks=delivery.marks)
+        changed = self.table.read(keys=ids).where(F.col(RECEIPT) == delivery.receipt)
         entries = changed.selectExpr("stack(2, latest, 1L, replaced, -1L) AS (state, units)").dropna()
         revenue = balance(F.col("state.sale_price") * F.col("units")).alias("revenue")
         return entries.select(*(f"state.{column}" for column in self._group), "units", revenue)
 
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _winners(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         state = F.struct(*CHANGE_ORDER, "sale_price", *self._group)
-        both = stored.join(latest_rows("id", changes).select("id", state.alias("offered")), "id", "full")
-        wins = F.col("latest").isNull() | flag(F.col("offered") > F.col("latest"))
-        return both.select(
-            "id", *named(latest=F.greatest("latest", "offered"), replaced=F.when(wins, both.latest), has_changed=wins)
-        )
+        offered = latest_rows("id", changes).select("id", state.alias("latest"))
+        both = offered.join(stored.select("id", *named(replaced="latest")), "id", "left")
+        return both.where("replaced IS NULL OR latest > replaced")
 
 
 class CurrentOrders(StreamJob):
@@ -60,15 +60,15 @@ class CurrentOrders(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.orders = warehouse.keyed_table(STAGING, self.name, "order_id")
+        self.orders = warehouse.table(STAGING, self.name)
         self.orders.create(f"{ORDERS.schema}, change_id bigint")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return changes.select(*ORDERS.columns, "change_id")
 
     def apply(self, delivery: Delivery) -> None:
-        touched = Touched(self.orders, delivery.rows.select("order_id"))
-        touched.rewrite(latest_rows("order_id", touched.stored, delivery.rows))
+        stored = self.orders.read(keys=delivery.rows.select("order_id").distinct())
+        self.orders.amend(latest_rows("order_id", stored, delivery.rows), ["order_id"])
 
     def result(self) -> DataFrame:
         return self.orders.read().withColumnRenamed("change_id", "last_change_id")
@@ -109,7 +109,7 @@ class OrderCompleteness(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.items = LatestItems(warehouse, "order_completeness_items", {"order_id": "bigint"})
-        self.matches = warehouse.keyed_table(INTERMEDIATE, self.name, "order_id")
+        self.matches = warehouse.table(INTERMEDIATE, self.name)
         header = f"struct<{_VERSION_COLUMNS}, num_of_item int>"
         self.matches.create(f"order_id bigint, header {header}, units bigint, revenue {BALANCE_TYPE}")
 
@@ -123,10 +123,10 @@ class OrderCompleteness(StreamJob):
         is_header = F.col("header").isNotNull()
         corrections = self.items.take(delivery.rows.where(~is_header), delivery).dropna(subset=["order_id"])
         news = union_all([delivery.rows.where(is_header).select("order_id", "header"), corrections])
-        touched = Touched(self.matches, news.select("order_id"))
-        orders = union_all([touched.stored, news]).groupBy("order_id")
+        keys = news.select("order_id").distinct()
+        orders = union_all([self.matches.read(keys=keys), news]).groupBy("order_id")
         merged = orders.agg(F.max("header").alias("header"), *_running_totals())
-        touched.rewrite(merged.where(is_header | (F.col("units") > 0)), delivery.marks)
+        self.matches.amend(merged.where(is_header | (F.col("units") > 0)), ["order_id"], keys, delivery.marks)
 
     def result(self) -> DataFrame:
         declared, seen = F.col("header.num_of_item").cast("bigint"), F.col("units")
@@ -152,20 +152,20 @@ class OrderStatusHistory(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.states = warehouse.keyed_table(STREAM_STATE, "order_states", "order_id")
+        self.states = warehouse.dated_table(STREAM_STATE, "order_states", "updated_at")
         self.states.create(f"order_id bigint, status string, {_VERSION_COLUMNS}")
-        self.history = warehouse.keyed_table(INTERMEDIATE, self.name, "order_id")
+        self.history = warehouse.table(INTERMEDIATE, self.name)
         self.history.create("order_id bigint, status string, valid_from timestamp_ntz, valid_to timestamp_ntz")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return changes.dropna(subset=["updated_at"]).select("order_id", "status", *CHANGE_ORDER)
 
     def apply(self, delivery: Delivery) -> None:
-        orders = delivery.rows.select("order_id")
-        known = Touched(self.states, orders)
-        if known.is_empty or delivery.is_in(self.states):
+        if delivery.is_in(self.states):
             return
-        Touched(self.history, orders).replace(status_periods(union_all([known.rows, delivery.rows])))
+        orders = delivery.rows.select("order_id").distinct()
+        states = checkpointed(union_all([self.states.read(keys=orders), delivery.rows]))
+        self.history.amend(status_periods(states), ["order_id"])
         self.states.append(delivery.rows, delivery.marks)
         compact(self.states)
 
