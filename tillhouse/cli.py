@@ -26,6 +26,7 @@ from tillhouse.sources.csv_files import HEADER_SYNONYMS, read_records
 from tillhouse.sources.database import Database
 from tillhouse.sources.readers import ParquetFolder, RawLayer, Source
 from tillhouse.sources.registry import SOURCE_TABLES
+from tillhouse.storage.files import Files
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.catalog import STREAM_JOBS
 from tillhouse.streaming.jobs import FILES_PER_DELIVERY
@@ -242,7 +243,8 @@ def _parser() -> ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
-    return Warehouse.sized_for(spark, given.warehouse, int(given.size_gb * 2**30))
+    root = Files(spark, given.warehouse).absolute(given.warehouse)
+    return Warehouse.sized_for(spark, root, int(given.size_gb * 2**30))
 
 
 def _source(spark: SparkSession, given: Namespace) -> Source:

@@ -13,7 +13,7 @@ from tillhouse.models import dimensions, facts, intermediate, marts
 from tillhouse.models.histories import ALL_SNAPSHOTS
 from tillhouse.models.staging import stage
 from tillhouse.operators.history import first_versions
-from tillhouse.plans.incremental import FACTS, merge_fact, stamped
+from tillhouse.plans.incremental import FACTS, merge_fact, refresh_funnel, stamped
 from tillhouse.plans.snapshots import history_table, take_snapshot
 from tillhouse.session import concurrently
 from tillhouse.sources.readers import RawLayer, Source

@@ -16,10 +16,16 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """The path with its file system, so that it means the same to every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder."""
         return self._system.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
+        """Whether there is a file, rather than a folder or nothing."""
         return self._system.isFile(self._path(path))
 
     def size(self, path: str) -> int:
@@ -27,6 +33,7 @@ class Files:
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
     def make_temporary_folder(self, path: str) -> None:
@@ -47,6 +54,7 @@ class Files:
         return sorted(f",{listing[1:-1]}".split(f",{location.toString()}/")[1:])
 
     def read_text(self, path: str) -> str:
+        """The whole text of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
