@@ -20,8 +20,7 @@ LAST_HALF_YEAR = datetime(2025, 7, 1)
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_QUARTER) -> DataFrame:
     """Predict which existing customers will order again within 90 days."""
-    shop = Staging.of_folder(spark, data_dir)
-    return repeat_purchase_chances(shop.orders, shop.items, cutoff)
+    return repeat_purchase_chances(Staging.of_folder(spark, data_dir).orders, cutoff)
 
 
 def return_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_HALF_YEAR) -> DataFrame:

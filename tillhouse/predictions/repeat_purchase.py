@@ -7,47 +7,45 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named, or_zero
+from tillhouse.functions.columns import named
 from tillhouse.functions.times import at, duration, whole_seconds
-from tillhouse.models.intermediate import customer_orders, with_revenue
+from tillhouse.models.intermediate import customer_orders
 from tillhouse.predictions.logistic import learn_probability
 from tillhouse.session import checkpointed
 
 HORIZON = timedelta(days=90)
 TRAINING_VIEWS = 3
-FEATURES = ("days_since_last", "days_since_first", "prior_orders", "recent_orders", "spend")
 
 
-def repeat_purchase_chances(
-    orders: DataFrame, items: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON
-) -> DataFrame:
+def repeat_purchase_chances(orders: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) -> DataFrame:
     """For each customer known at `cutoff`, the `probability` of an order within the horizon and whether one came.
 
-    The model learns by viewing all customers as they stood one, two and three horizons before the cutoff, for
-    each of which the outcome was known by then.
+    The features are how long a customer has been silent, how often they order, and how many orders the silence has
+    cost at their earlier pace. The model learns by viewing all customers as they stood one, two and three horizons
+    before the cutoff, for each of which the outcome was known by then.
     """
-    known_items = items.where(F.col("created_at") < at(cutoff))
-    views = checkpointed(_customer_views(with_revenue(customer_orders(orders), known_items), cutoff, horizon))
-    features = [F.log1p(name) for name in FEATURES]
+    views = checkpointed(_customer_views(customer_orders(orders), cutoff, horizon))
+    count, silence, age = F.col("prior_orders"), F.col("since_last"), F.col("since_first")
+    # One horizon is added to each span, so that a single order doesn't make an infinite pace.
+    features = [silence, F.log(count / (age + 1)), F.log1p(silence * count / (age - silence + 1))]
     probability = learn_probability(views.where(F.col("horizons_back") > 0), features, "ordered_again")
     present = views.where(F.col("horizons_back") == 0)
     return present.select("user_id", "prior_orders", "ordered_again", probability.alias("probability"))
 
 
 def _customer_views(orders: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
+    """One row per customer and moment of viewing, with the times since their orders counted in horizons."""
     viewed = orders.withColumn("horizons_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_VIEWS))))
     placed, span = F.col("created_at"), duration(horizon)
     moment = at(cutoff) - span * F.col("horizons_back")
     is_prior = placed < moment
-    days_ago = F.when(is_prior, whole_seconds(placed, moment) / timedelta(days=1).total_seconds())
+    since = F.when(is_prior, whole_seconds(placed, moment) / horizon.total_seconds())
     views = viewed.where(placed < moment + span).groupBy("user_id", "horizons_back")
     return views.agg(
         *named(
             prior_orders=F.count_if(is_prior),
-            recent_orders=F.count_if(is_prior & (placed >= moment - span)),
-            days_since_last=F.min(days_ago),
-            days_since_first=F.max(days_ago),
-            spend=or_zero(F.avg(F.when(is_prior, F.abs("revenue")))),
+            since_last=F.min(since),
+            since_first=F.max(since),
             ordered_again=F.bool_or(~is_prior),
         )
     ).where(F.col("prior_orders") > 0)

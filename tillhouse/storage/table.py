@@ -71,14 +71,14 @@ class Table:
         self.path = path
         self.layout = layout
         self._files = Files(spark, path)
+        self._known: Version | None = None
 
     def version(self) -> Version:
         """The present state; its number is 0 if the table was never written."""
-        names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
-        if not names:
-            return Version(layout=self.layout)
-        stored = json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}"))
-        return Version(**stored | {"layout": Layout(*stored["layout"])})
+        # A stream leaves a version per delivery, so they are listed only if another writer has added one.
+        if self._known is None or self._files.exists(self._version_path(self._known.number + 1)):
+            self._known = self._last_version()
+        return self._known
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
@@ -193,9 +193,20 @@ class Table:
 
     def _publish(self, changed: Version, marks: Marks = None) -> Version:
         version = replace(changed, number=changed.number + 1, marks={**changed.marks, **(marks or {})})
-        self._files.create_text(f"{self.path}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._files.create_text(self._version_path(version.number), json.dumps(asdict(version)))
+        self._known = version
         return version
 
+    def _last_version(self) -> Version:
+        names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
+        if not names:
+            return Version(layout=self.layout)
+        stored = json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}"))
+        return Version(**stored | {"layout": Layout(*stored["layout"])})
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
+
     def _write(self, rows: DataFrame, layout: Layout = UNPARTITIONED) -> dict[str, str]:
         """Write rows to a new folder, and give the relative folder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
