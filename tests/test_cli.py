@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_matches_definition, assert_same_rows, sql_rows
 from tillhouse.analytics.queries import monthly_sales_growth
 from tillhouse.cli import main
+from tillhouse.plans.queries import ADDRESS_COLUMNS, user_address_upsert
 from tillhouse.storage.warehouse import MARTS, SNAPSHOTS, STAGING
 
 
@@ -52,6 +53,13 @@ def test_partial_build_histories_and_a_stream(run, warehouse, odd_folder, capsys
     assert "`partial_staging`.`current_orders`" in capsys.readouterr().out
 
 
+def test_upsert_of_chosen_columns(run, warehouse, odd_folder):
+    options = f"--key id --order extracted_at --overwrite {' '.join(ADDRESS_COLUMNS)}"
+    assert run(f"upsert accounts --batch {odd_folder}/user_extracts.parquet {options}") == 0
+    accounts = warehouse.table(STAGING, "accounts").read().drop("extracted_at")
+    assert_matches_definition(accounts, user_address_upsert, odd_folder)
+
+
 def test_csv_commands(run, tmp_path, capsys):
     # A made-up export, with one record corrupted on purpose.
     (tmp_path / "users.csv").write_text("id,years\n1,30\nnone,31\n")

@@ -1,6 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT id AS user_id, 'email ' || translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-           'abcdefghijklmnopqrstuvwxyz') AS link
+    SELECT id AS user_id,
+           'email ' || translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS link
     FROM shop_users WHERE trim(email, ' ') <> ''
     UNION ALL
     SELECT * FROM (

@@ -2,7 +2,7 @@ WITH journeys AS (
     SELECT first(created_at::DATE ORDER BY place) AS session_date,
            first(traffic_source ORDER BY place) AS traffic_source,
            string_agg(CASE event_type WHEN 'product' THEN 'v' WHEN 'cart' THEN 'c' WHEN 'purchase' THEN 'p'
-               ELSE '' END, ''
+                                      ELSE '' END, ''
                       ORDER BY place) AS journey
     FROM $session_events
     GROUP BY session_id

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import parse_time
 from tillhouse.models.histories import ALL_SNAPSHOTS
+from tillhouse.operators import merge
 from tillhouse.plans import csv_loads, raw_loads, refreshes
 from tillhouse.plans.build import MODELS, Build
 from tillhouse.plans.snapshots import rebuild_history, take_snapshot
@@ -27,7 +28,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.readers import ParquetFolder, RawLayer, Source
 from tillhouse.sources.registry import SOURCE_TABLES
 from tillhouse.storage.files import Files
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import STAGING, Warehouse
 from tillhouse.streaming.catalog import STREAM_JOBS
 from tillhouse.streaming.jobs import FILES_PER_DELIVERY
 
@@ -48,7 +49,7 @@ def bootstrap(spark: SparkSession, given: Namespace) -> None:
 
 def stage_csv(spark: SparkSession, given: Namespace) -> None:
     """Append one table's CSV exports to the staging layer, turning unreadable values into null."""
-    records, renames = read_records(spark, given.exports), HEADER_SYNONYMS | dict(given.rename)
+    records, renames = read_records(spark, given.exports, [given.table]), HEADER_SYNONYMS | dict(given.rename)
     added = csv_loads.stage_csv(records, _warehouse(spark, given), given.table, given.run_time, renames)
     print(f"{given.table}: {added} rows staged")
 
@@ -84,6 +85,12 @@ def backfill(spark: SparkSession, given: Namespace) -> None:
     raw_loads.backfill(_source(spark, given), _warehouse(spark, given), given.table, given.start, given.end)
 
 
+def upsert(spark: SparkSession, given: Namespace) -> None:
+    """Insert a Parquet batch's new keys into a table of the staging layer, and overwrite its existing ones."""
+    table = _warehouse(spark, given).table(STAGING, given.name)
+    merge.upsert(table, spark.read.parquet(given.batch), given.key, given.overwrite, given.order)
+
+
 def snapshot(spark: SparkSession, given: Namespace) -> None:
     """Merge the source's present products or accounts into their history."""
     chosen = ALL_SNAPSHOTS[given.name]
@@ -181,6 +188,10 @@ _ARGUMENTS = {
     "--mode": {"choices": [mode.value for mode in raw_loads.WriteMode], "default": raw_loads.WriteMode.TRUNCATE},
     "--create-layer": {"action": "store_true", "help": "create the raw layer if it is missing"},
     "--rename": {"nargs": 2, "action": "append", "default": [], "metavar": ("HEADER", "COLUMN")},
+    "--batch": {"required": True, "metavar": "PATH", "help": "the Parquet rows to write"},
+    "--key": {"required": True, "nargs": "+", "metavar": "COLUMN", "help": "the columns that identify a row"},
+    "--overwrite": {"nargs": "+", "metavar": "COLUMN", "help": "overwrite only these columns of existing rows"},
+    "--order": {"nargs": "+", "metavar": "COLUMN", "help": "the order in which rows with one key are written"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the facts instead of merging changes into them"},
     "--min-rows": {"type": int, "default": 1, "help": "fail if a mart has fewer rows"},
     "--stop-after": {"choices": list(refreshes.LAYER_CONTENTS), "help": "the last layer to build"},
@@ -225,6 +236,7 @@ def _parser() -> ArgumentParser:
     add(load_window, *target, "--source", "--start", "--end")
     add(load_updates, *target, "--source", "--table", "--after")
     add(backfill, *target, "--source", "--table", "--start", "--end")
+    add(upsert, *target, "--batch", "--key", "--overwrite", "--order").add_argument("name", help="the table's name")
     add(snapshot, *target, "--source", "--run-time").add_argument("name", choices=list(ALL_SNAPSHOTS))
     add(replay, *target, "--data").add_argument("name", choices=list(ALL_SNAPSHOTS))
     add(daily, *target, "--run-time", "--full-refresh", "--min-rows")

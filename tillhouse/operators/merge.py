@@ -36,11 +36,7 @@ def one_per_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def upsert(
-    table: Table,
-    batch: DataFrame,
-    conflict_keys: Names,
-    update_columns: Names | None = None,
-    order: Names | None = None,
+    table: Table, batch: DataFrame, conflict_keys: Names, update_columns: Names | None = None, order: Names = ()
 ) -> bool:
     """Insert the batch's new keys and overwrite `update_columns`, by default all, of the existing ones.
 

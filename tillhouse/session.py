@@ -77,10 +77,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but through Parquet, so that the optimizer knows the true size of the result.
+    """Like `checkpointed`, but through Parquet, so that readers can skip parts and the optimizer knows the true size.
 
-    Loops need this. A checkpoint keeps its plan's estimate, which every join multiplies, until after a dozen passes
-    the number alone has millions of digits.
+    Loops need the latter. A checkpoint keeps its plan's estimate, which every join multiplies, until after a dozen
+    passes the number alone has millions of digits.
     """
     folder = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(folder)

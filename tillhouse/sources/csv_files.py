@@ -9,7 +9,9 @@ Records have the columns record_id, table_name, file_name, header_line and recor
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.casts import parse_field
 from tillhouse.functions.columns import flag, named, sql_text
 from tillhouse.functions.times import at
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpointed, empty_frame
+from tillhouse.session import empty_frame, written
 from tillhouse.sources.readers import ParquetFolder
-from tillhouse.sources.registry import CSV_RECORDS, SourceTable, schema_of
+from tillhouse.sources.registry import CSV_RECORDS, SOURCE_TABLES, SourceTable, schema_of
 from tillhouse.storage.files import Files
 
 # Header names that exports use for a column of another name.
@@ -42,45 +45,36 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _EXPORT_NAME = r"([^/]+\.csv/)?[^/]+$"
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a data folder: its table of landed CSV records if it has one, else its CSV files."""
-    tables = ParquetFolder(spark, folder)
-    if Files(spark, folder).exists(tables.path(CSV_RECORDS)):
-        return tables.read(CSV_RECORDS)
-    return read_csv_files(spark, folder)
+def read_records(spark: SparkSession, folder: str, tables: Collection[str] = tuple(SOURCE_TABLES)) -> DataFrame:
+    """The records of some `tables` in a data folder: from its landed CSV records if it has them, else its files."""
+    landed = ParquetFolder(spark, folder)
+    if Files(spark, folder).exists(landed.path(CSV_RECORDS)):
+        return landed.read(CSV_RECORDS).where(F.col("table_name").isin(*tables))
+    return read_csv_files(spark, folder, tables)
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_files(spark: SparkSession, folder: str, tables: Collection[str] = tuple(SOURCE_TABLES)) -> DataFrame:
     """The records of a folder's exports, numbered by file name and line. Blank lines are left out.
 
     An export is a file, or a folder of part files, named `<table>.csv` or `<table>-<anything>.csv`. Large files
     are read in splits like any text; a small summary of the splits supplies their headers and numbers.
     """
-    exports = [f"{folder}/{name}" for name in Files(spark, folder).names(folder) if name.endswith(".csv")]
+    exports = defaultdict(list)
+    for name in Files(spark, folder).names(folder):
+        stem = re.split(r"[-.]", name)[0]
+        if name.endswith(".csv") and (table_name := FILE_SYNONYMS.get(stem, stem)) in tables:
+            exports[table_name].append(f"{folder}/{name}")
     if not exports:
         return empty_frame(spark, schema_of(CSV_RECORDS))
-    place = named(path="_metadata.file_path", split="_metadata.file_block_start", row=F.monotonically_increasing_id())
-    # Row ids depend on how splits are packed into tasks, so they are stored before being read twice.
-    lines = checkpointed(spark.read.text(exports).select(*place, F.col("value").alias("record_line")))
 
-    splits = lines.groupBy("path", "split").agg(
-        *named(first_row=F.min("row"), first_line=F.min_by("record_line", "row"), lines=F.count("*"))
-    )
-    stem = F.regexp_extract("file_name", r"^[^-.]*", 0)
-    synonyms = F.create_map(*(F.lit(name) for pair in FILE_SYNONYMS.items() for name in pair))
-    in_file = Window.partitionBy("path").orderBy("split")
-    summary = splits.withColumn("file_name", F.regexp_extract("path", _EXPORT_NAME, 0)).select(
-        *("path", "split", "file_name"),
-        *named(
-            table_name=F.coalesce(synonyms[stem], stem),
-            header_line=F.first("first_line").over(in_file),
-            shift=F.sum("lines").over(Window.orderBy("path", "split")) - F.col("lines") - F.col("first_row"),
-            header_row=F.first("first_row").over(in_file),
-        ),
+    line = named(path="_metadata.file_path", split="_metadata.file_block_start", record_line="value")
+    texts = (spark.read.text(paths).select(*line, F.lit(name).alias("table_name")) for name, paths in exports.items())
+    # Row ids depend on how splits are packed into tasks, so they are stored before being read twice.
+    lines = written(union_all(texts).withColumn("row", F.monotonically_increasing_id()))
+    placed = lookup(lines, written(_split_summary(lines)), ["path", "split"])
+    return placed.where("row != header_row AND record_line != ''").select(
+        (F.col("row") + F.col("shift")).alias("record_id"), "table_name", "file_name", "header_line", "record_line"
     )
-    data_lines = lookup(lines, summary, ["path", "split"]).where("row != header_row AND record_line != ''")
-    record_id = (F.col("row") + F.col("shift")).alias("record_id")
-    return data_lines.select(record_id, "table_name", "file_name", "header_line", "record_line")
 
 
 def parse_records(
@@ -121,6 +115,24 @@ def parse_records(
     return judged.select(*records.columns, F.inline(F.array(F.struct("row", "fault", "faulty_column"))))
 
 
+def _split_summary(lines: DataFrame) -> DataFrame:
+    """One row per split with its file's header, and the `shift` that turns its row ids into line numbers."""
+    splits = lines.groupBy("path", "split").agg(
+        *named(first_row=F.min("row"), first_line=F.min_by("record_line", "row"), lines=F.count("*"))
+    )
+    in_file = Window.partitionBy("path").orderBy("split")
+    return splits.select(
+        "path",
+        "split",
+        *named(
+            file_name=F.regexp_extract("path", _EXPORT_NAME, 0),
+            header_line=F.first("first_line").over(in_file),
+            header_row=F.first("first_row").over(in_file),
+            shift=F.sum("lines").over(Window.orderBy("path", "split")) - F.col("lines") - F.col("first_row"),
+        ),
+    )
+
+
 def _split_fields(line: str) -> str:
     """SQL for the unquoted fields of a line, or null if its quotes break the rules."""
     whole_line, each_field = map(sql_text, (rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z", f"({_FIELD}),"))
