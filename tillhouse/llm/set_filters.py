@@ -1,0 +1,128 @@
+"""Exact tests of whether shingle sets are similar: bounds that never lose a similar pair, and the full comparison."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.columns import named
+from tillhouse.llm.words import Lists, by_slices, shingles
+from tillhouse.operators.joins import lookup
+from tillhouse.session import written
+
+# A task tests blocks of up to about this many documents against each other.
+BLOCK_DOCUMENTS = 1024
+_PARITY_WORDS = 16
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Two texts are similar if their sets of word shingles have at least `percent` of their union in common."""
+
+    shingle_words: int = 5
+    percent: int = 80
+
+    def shingle_set(self, text: str) -> Column:
+        """The 64-bit hashes of a text's distinct shingles."""
+
+        @F.arrow_udf("array<long>")
+        def shingle_set(texts: pa.Array) -> pa.Array:
+            return by_slices(lambda some: self._sets(some).to_arrow(), texts)
+
+        return shingle_set(text)
+
+    def outline(self, text: str) -> Column:
+        """The `size` of a text's set and a `parity` bitmap, in which each shingle flips one bit."""
+
+        def of_slice(texts: pa.Array) -> pa.Array:
+            sets = self._sets(texts)
+            words = sets.owners() * _PARITY_WORDS + (sets.values.view(np.int64) >> 40) % _PARITY_WORDS
+            parity = Lists(np.zeros(len(texts) * _PARITY_WORDS, np.uint64), np.arange(len(texts) + 1) * _PARITY_WORDS)
+            np.bitwise_xor.at(parity.values, words, np.uint64(1) << (sets.values >> np.uint64(58)))
+            return pa.StructArray.from_arrays([pa.array(sets.sizes()), parity.to_arrow()], ["size", "parity"])
+
+        @F.arrow_udf("size long, parity array<long>")
+        def set_outline(texts: pa.Array) -> pa.Array:
+            return by_slices(of_slice, texts)
+
+        return set_outline(text)
+
+    def least_difference(self, left: str, right: str) -> Column:
+        """From two outlines, a lower bound of the number of shingles that only one of the sets has."""
+        flipped = " + ".join(f"bit_count({left}.parity[{i}] ^ {right}.parity[{i}])" for i in range(_PARITY_WORDS))
+        return F.expr(f"greatest({flipped}, abs({left}.size - {right}.size))")
+
+    def may_hold(self, left: str, right: str) -> Column:
+        """False only for two outlines whose sets can't be similar."""
+        sizes = F.col(f"{left}.size") + F.col(f"{right}.size")
+        return self.least_difference(left, right) * (100 + self.percent) <= sizes * (100 - self.percent)
+
+    def holds(self, left: str, right: str) -> Column:
+        """Whether two texts are similar, by their full sets."""
+
+        def of_slice(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            ones, others = self._sets(lefts), self._sets(rights)
+            pairs = zip(ones.each(), others.each(), strict=True)
+            common = np.array([len(np.intersect1d(one, other, assume_unique=True)) for one, other in pairs])
+            return pa.array((common > 0) & (100 * common >= self.percent * (ones.sizes() + others.sizes() - common)))
+
+        @F.arrow_udf("boolean")
+        def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            return by_slices(of_slice, lefts, rights)
+
+        return are_similar(left, right)
+
+    def _sets(self, texts: pa.Array) -> Lists:
+        return shingles(texts, self.shingle_words).as_sets()
+
+
+def pairs_across_groups(docs: DataFrame, similarity: Similarity, block: int = BLOCK_DOCUMENTS) -> DataFrame:
+    """Candidates (`a`, `b`) that include every similar pair from different groups.
+
+    `docs` has `doc_id`, `text`, `outline` and `group`. With all shingles ordered from rare to frequent, similar sets
+    share one of their first few (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection",
+    2008), so a passage that many documents share brings none of them together. Under a shingle, only the documents
+    outside its largest group look for partners, so a huge group of near copies forms no pairs within itself.
+    """
+    postings = docs.select("doc_id", "outline.size", F.explode_outer(similarity.shingle_set("text")).alias("shingle"))
+    repeated = postings.groupBy("shingle").count().where("count > 1")
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    ranked = lookup(postings, repeated, "shingle", "inner").withColumn("reach", F.row_number().over(frequent_first))
+    # If this is the rarest shingle that two sets share, they share at most `reach`.
+    prefixes = ranked.where(F.col("reach").cast("long") * 100 >= F.col("size") * similarity.percent)
+    prefixes = written(lookup(prefixes.select("doc_id", "shingle", "reach"), docs.select("doc_id", "group"), "doc_id"))
+
+    contested = (
+        prefixes.groupBy("shingle", "group")
+        .count()
+        .groupBy("shingle")
+        .agg(
+            *named(
+                largest=F.max(F.struct("count", "group"))["group"],
+                a_blocks=F.ceil((F.sum("count") - F.max("count")) / block),
+                b_blocks=F.ceil(F.sum("count") / block),
+            )
+        )
+        .where("a_blocks > 0")
+    )
+    entries = lookup(lookup(prefixes, contested, "shingle", "inner"), docs.select("doc_id", "outline"), "doc_id")
+    seeking, sought = _in_blocks(entries.where("group != largest"), "a", "b"), _in_blocks(entries, "b", "a")
+    sizes = F.col("a.outline.size") + F.col("b.outline.size")
+    within_reach = F.least("a.reach", "b.reach").cast("long") * (100 + similarity.percent) >= sizes * similarity.percent
+    possible = (F.col("a.group") != F.col("b.group")) & within_reach & similarity.may_hold("a.outline", "b.outline")
+    met = seeking.join(sought.hint("shuffle_hash"), ["shingle", "a_block", "b_block"]).where(possible)
+    return met.select(*named(a=F.least("a.doc_id", "b.doc_id"), b=F.greatest("a.doc_id", "b.doc_id"))).distinct()
+
+
+def _in_blocks(entries: DataFrame, side: str, other_side: str) -> DataFrame:
+    """Each entry in one block of its own side, once for every block of the other side."""
+    return entries.select(
+        "shingle",
+        F.struct("doc_id", "group", "reach", "outline").alias(side),
+        F.pmod(F.xxhash64("doc_id"), F.col(f"{side}_blocks")).alias(f"{side}_block"),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)).alias(f"{other_side}_block"),
+    )
