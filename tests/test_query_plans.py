@@ -44,6 +44,13 @@ def test_rows_of_a_key_are_reduced_before_the_shuffle(spark, odd_folder):
         assert "WindowGroupLimit" in before_shuffle
 
 
+@pytest.mark.parametrize(("how", "scans"), [("inner", 2), ("left_semi", 2), ("left", 1), ("left_anti", 1)])
+def test_lookup_filters_useless_null_keys_at_the_scan(spark, odd_folder, how, scans):
+    items, orders = map(ParquetFolder(spark, odd_folder).read, ("order_items", "shop_orders"))
+    plan = plan_of(lookup(items, orders.select("order_id"), "order_id", how))
+    assert plan.count("PushedFilters: [IsNotNull(order_id)]") == scans
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_hot_key_of_a_lookup_is_split_even_between_aggregates(spark, hot_key):
     settings = NO_BROADCASTS | {

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The keys of a batch are sent to all executors up to this many rows, which is some tens of megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
@@ -14,15 +17,30 @@ def lookup(
     """Join `rows` to a `table` that has few rows per key; the result has the keys of `rows` only.
 
     Nothing is hinted. Spark broadcasts `table` if it measures it as small; otherwise adaptive execution
-    splits the partition of a hot key, the null key included, over many tasks.
+    splits the partition of a hot key, the null key included, over many tasks. That costs the reuse of neighboring
+    shuffles, so a join in which no key can be hot should be a plain one.
     """
     keys = [on] if isinstance(on, str) else on
+    if not nulls_match:
+        # Spark can't see through the key's disguise that nulls never match, so the scans are told.
+        has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+        rows, table = rows.where(has_key) if how in ("inner", "left_semi") else rows, table.where(has_key)
     partners = {key: f"_wanted_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     same = F.expr(" AND ".join(f"{_reshuffled(key)} {equals} {_reshuffled(other)}" for key, other in partners.items()))
     return rows.join(table.withColumnsRenamed(partners), same, how).drop(*partners.values())
 
 
+def batch_keys(batch: DataFrame, *names: str, rows: int | None = None) -> DataFrame:
+    """The distinct values of some columns of a batch, for narrowing a much larger table without shuffling it.
+
+    They are broadcast if the batch's `rows`, which are counted unless given, are few enough. A larger batch is joined
+    like any table.
+    """
+    keys = batch.select(*names).distinct()
+    return F.broadcast(keys) if (batch.count() if rows is None else rows) <= MAX_BROADCAST_KEYS else keys
+
+
 def having_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
     """The rows that agree with a row of `keys` in all of its columns."""
     return lookup(rows, keys, keys.columns, "left_semi", nulls_match)

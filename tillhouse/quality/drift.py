@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import named
 from tillhouse.functions.times import whole_seconds
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import having_keys
 from tillhouse.sources.feeds import CHANGE_ORDER, as_changes
 
 
 def outdated_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Orders whose first seen row, which such a copy keeps, differs from their latest, and in which columns."""
-    changed = having_keys(orders, changes.select("order_id").distinct())
+    changed = orders.join(changes.select("order_id").distinct(), "order_id", "left_semi")
     row = F.struct(*orders.columns)
     states = union_all([as_changes(changed), changes]).groupBy("order_id")
     first_seen, latest = F.min_by(row, F.struct("change_id")), F.max_by(row, F.struct(*CHANGE_ORDER))
