@@ -28,6 +28,12 @@ def test_rounding_agrees_with_decimal_arithmetic(spark):
     assert evaluate(spark, amounts.two_decimals("x"), "x double", *zip(numbers)) == expected
 
 
+def test_huge_amounts_are_neither_clamped_nor_fatal(spark):
+    numbers = [1e17, -1e20, 1e300, float("inf")]
+    assert evaluate(spark, amounts.two_decimals("x"), "x double", *zip(numbers)) == numbers
+    assert evaluate(spark, amounts.balance("x"), "x double", *zip(numbers)) == [10**17, -(10**20), None, None]
+
+
 def test_percentage_of_nothing_is_null(spark):
     rows = (1.0, 0.0), (1.0, None), (None, 2.0), (1.0, 0.1 + 0.2 - 0.3), (1.0, -3.0)
     found = evaluate(spark, amounts.rounded_percentage("part", "whole"), "part double, whole double", *rows)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,14 +12,13 @@ from tillhouse.functions.columns import flag, named, or_zero
 from tillhouse.functions.geo import great_circle_km, is_located
 from tillhouse.functions.times import each_day, fractional_hours, month_of
 from tillhouse.models.intermediate import center_sites
-from tillhouse.operators.frames import few_rows, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import having_keys, lookup
-from tillhouse.operators.nearest import AXES, Site, nearest_place, with_nearest_site, with_unit_vector
+from tillhouse.operators.nearest import AXES, Site, with_nearest_site, with_unit_vector
 from tillhouse.operators.ranks import exact_percentiles
-from tillhouse.session import checkpointed, report_frame
+from tillhouse.session import checkpointed, written
 
 AGED_AFTER_DAYS = 90
-MAX_MOVED_SITES = 5000
 
 # A mean of unit vectors that is shorter than this has no direction but that of its binary noise.
 _NO_PULL = 1e-12
@@ -111,27 +109,23 @@ def daily_stock(inventory: DataFrame, centers: DataFrame, first: date, last: dat
 def suggested_sites(users: DataFrame, centers: DataFrame, moves: int = 10) -> DataFrame:
     """Move each warehouse to the middle of the customers nearest to it, `moves` times (k-means on the sphere).
 
-    Customers at the same coordinates are counted once beforehand. Each move is then one scan of these places,
-    which shuffles a single partial sum per task and warehouse.
+    Customers at the same coordinates are counted once beforehand. A move then shuffles a single partial sum per task
+    and warehouse.
     """
-    counted = users.where(is_located()).groupBy("latitude", "longitude").agg(F.count("*").alias("users"))
-    places = checkpointed(with_unit_vector(counted))
-    located = center_sites(centers).where(is_located()).select(*Site._fields)
-    sites = [Site(*row) for row in few_rows(located.orderBy("site_id"), "located centers", MAX_MOVED_SITES)]
-
-    pulls = [F.sum(F.col(axis) * F.col("users")) / F.sum("users") for axis in AXES]
-    for _ in range(moves if sites else 0):
-        middles = {place: middle for place, *middle in places.groupBy(nearest_place(sites)).agg(*pulls).collect()}
-        moved = [_moved(site, *middles[place]) if place in middles else site for place, site in enumerate(sites)]
-        if moved == sites:
-            break
-        sites = moved
-
-    final = report_frame(users.sparkSession, sites, "site_id bigint, name string, latitude double, longitude double")
-    travel = F.sum(F.col("users") * F.col("nearest.distance_km"))
-    by_site = with_nearest_site(places, final).groupBy(F.col("nearest.site_id").alias("site_id"))
-    longitude = F.col("longitude")
-    return final.join(by_site.agg(*named(users=F.sum("users"), travel=travel)), "site_id", "left").select(
+    places = checkpointed(users.where(is_located()).groupBy("latitude", "longitude").agg(F.count("*").alias("users")))
+
+    def with_totals(sites: DataFrame, **totals: Column) -> DataFrame:
+        assigned = with_unit_vector(with_nearest_site(places, sites))
+        by_site = assigned.groupBy(F.col("nearest.site_id").alias("site_id")).agg(*named(**totals))
+        return sites.join(by_site, "site_id", "left")
+
+    sites = center_sites(centers).where(is_located()).select(*Site._fields)
+    pulls = {axis: F.sum(F.col(axis) * F.col("users")) / F.sum("users") for axis in AXES}
+    for _ in range(moves):
+        sites = written(_moved(with_totals(sites, **pulls)))
+
+    travel, longitude = F.sum(F.col("users") * F.col("nearest.distance_km")), F.col("longitude")
+    return with_totals(sites, users=F.sum("users"), travel=travel).select(
         *named(
             distribution_center_id="site_id",
             latitude="latitude",
@@ -142,9 +136,10 @@ def suggested_sites(users: DataFrame, centers: DataFrame, moves: int = 10) -> Da
     )
 
 
-def _moved(site: Site, x: float, y: float, z: float) -> Site:
-    """The site in the direction of its users' mean unit vector, if that has one."""
-    if math.hypot(x, y, z) <= _NO_PULL:
-        return site
-    north, east = math.atan2(z, math.hypot(x, y)), math.atan2(y, x)
-    return site._replace(latitude=math.degrees(north), longitude=math.degrees(east))
+def _moved(sites: DataFrame) -> DataFrame:
+    """Each site in the direction of its users' mean unit vector, if it has users and that has a direction."""
+    x, y, z = AXES
+    is_pulled = F.hypot(F.hypot(x, y), z) > _NO_PULL
+    angles = {"latitude": F.atan2(z, F.hypot(x, y)), "longitude": F.atan2(y, x)}
+    moved = {name: F.when(is_pulled, F.degrees(angle)).otherwise(F.col(name)) for name, angle in angles.items()}
+    return sites.withColumns(moved).select(*Site._fields)

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.casts import safe_decimal
 from tillhouse.functions.columns import ColumnOrName, column
 
-BALANCE_TYPE = "decimal(28,9)"
+BALANCE_TYPE = "decimal(38,9)"
+# A single amount may have so many digits, which leaves a balance room for ten thousand of the largest.
+_AMOUNT_DIGITS = 34
+
+# From here on a double has no fraction left to round.
+_WHOLE_NUMBERS = 2.0**52
 
 # Half a unit of the ninth decimal. Anything smaller is an artifact of adding doubles.
 _NOISE = 5e-10
@@ -31,7 +37,8 @@ def two_decimals(value: ColumnOrName) -> Column:
     """
     value = column(value)
     hundredths = F.floor(F.abs(value) * 100 + (0.5 + 100 * _NOISE))
-    return F.when(value < 0, -hundredths).otherwise(hundredths) / 100
+    rounded = F.when(value < 0, -hundredths).otherwise(hundredths) / 100
+    return F.when(F.abs(value) < _WHOLE_NUMBERS, rounded).otherwise(value)
 
 
 def rounded_percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -40,5 +47,8 @@ def rounded_percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def balance(amount: ColumnOrName) -> Column:
-    """An amount as an exact decimal, for running totals in which what is taken back must leave no trace."""
-    return column(amount).cast(BALANCE_TYPE)
+    """An amount as an exact decimal, for running totals in which what is taken back must leave no trace.
+
+    What can't be an amount, such as NaN or 1e25 and more, counts as unreadable and is null.
+    """
+    return safe_decimal(amount, _AMOUNT_DIGITS).cast(BALANCE_TYPE)

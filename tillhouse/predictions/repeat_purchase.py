@@ -17,14 +17,17 @@ HORIZON = timedelta(days=90)
 TRAINING_VIEWS = 3
 
 
-def repeat_purchase_chances(orders: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) -> DataFrame:
+def repeat_purchase_chances(
+    orders: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON, training_views: int = TRAINING_VIEWS
+) -> DataFrame:
     """For each customer known at `cutoff`, the `probability` of an order within the horizon and whether one came.
 
     The features are how long a customer has been silent, how often they order, and how many orders the silence has
-    cost at their earlier pace. The model learns by viewing all customers as they stood one, two and three horizons
-    before the cutoff, for each of which the outcome was known by then.
+    cost at their earlier pace. The model learns by viewing all customers as they stood one horizon before the cutoff,
+    two horizons and so on, for each of which the outcome was known by then. `training_views` bounds how many such
+    labelled rows a customer gives.
     """
-    views = checkpointed(_customer_views(customer_orders(orders), cutoff, horizon))
+    views = checkpointed(_customer_views(customer_orders(orders), cutoff, horizon, training_views))
     count, silence, age = F.col("prior_orders"), F.col("since_last"), F.col("since_first")
     # One horizon is added to each span, so that a single order doesn't make an infinite pace.
     features = [silence, F.log(count / (age + 1)), F.log1p(silence * count / (age - silence + 1))]
@@ -33,9 +36,9 @@ def repeat_purchase_chances(orders: DataFrame, cutoff: datetime, horizon: timede
     return present.select("user_id", "prior_orders", "ordered_again", probability.alias("probability"))
 
 
-def _customer_views(orders: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
+def _customer_views(orders: DataFrame, cutoff: datetime, horizon: timedelta, earlier_views: int) -> DataFrame:
     """One row per customer and moment of viewing, with the times since their orders counted in horizons."""
-    viewed = orders.withColumn("horizons_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_VIEWS))))
+    viewed = orders.withColumn("horizons_back", F.explode(F.sequence(F.lit(0), F.lit(earlier_views))))
     placed, span = F.col("created_at"), duration(horizon)
     moment = at(cutoff) - span * F.col("horizons_back")
     is_prior = placed < moment

@@ -185,4 +185,4 @@ def status_periods(changes: DataFrame) -> DataFrame:
 
 
 def _running_totals() -> list[Column]:
-    return named(units=or_zero(F.sum("units")), revenue=balance(or_zero(F.sum("revenue"))))
+    return named(units=or_zero(F.sum("units")), revenue=or_zero(F.sum("revenue")))
