@@ -13,7 +13,7 @@ from tillhouse.storage.warehouse import MARTS, SNAPSHOTS, STAGING
 
 @pytest.fixture
 def run(warehouse):
-    return lambda command: main([*shlex.split(command), "--warehouse", warehouse.root, "--size-gb", "1"])
+    return lambda command: main([*shlex.split(command), "--warehouse", warehouse.root])
 
 
 def test_from_the_first_load_to_a_report(spark, run, warehouse, odd_folder, tmp_path, capsys):

@@ -1,13 +1,14 @@
 """CSV exports read from real files. All records, the corrupted ones included, are made up for the tests."""
 
 import csv
+import gzip
 from random import Random
 
 import pytest
 
 from tests.support import moment, session_settings, stopping_before_commit, values
 from tillhouse.plans.csv_loads import BootstrapError, bootstrap, quarantine_rejects, stage_csv, staged_csv_table
-from tillhouse.sources.csv_files import parse_records, read_csv_files, read_records
+from tillhouse.sources.csv_files import CsvExports, numbered, parse_records
 from tillhouse.sources.readers import RawLayer
 from tillhouse.sources.registry import USERS
 
@@ -33,14 +34,17 @@ def test_any_text_survives_a_round_trip_through_files_of_any_layout(spark, expor
                 writer.writerow(dict(zip(columns, rows[-1], strict=True)))
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        parsed = parse_records(read_csv_files(spark, str(exports)), USERS, RUN_TIME).orderBy("record_id").collect()
+        records = numbered(CsvExports(spark, str(exports)).records())
+        parsed = parse_records(records, USERS, RUN_TIME).orderBy("record_id").collect()
     assert [tuple(record.row[column] for column in columns) for record in parsed] == rows
     assert all(record.fault is None and record.row.updated_at == record.row.created_at for record in parsed)
 
 
-def test_very_long_quoted_field_is_read_whole(spark, exports):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_very_long_quoted_field_is_read_whole(spark, exports, multi_line):
     (exports / "users.csv").write_text('id,city\n1,"' + 'a"",' * 100_000 + '"\n')
-    assert parse_records(read_csv_files(spark, str(exports)), USERS, RUN_TIME).first().row.city == 'a",' * 100_000
+    records = CsvExports(spark, str(exports), multi_line=multi_line).records()
+    assert parse_records(records, USERS, RUN_TIME).first().row.city == 'a",' * 100_000
 
 
 def test_bootstrap_goes_on_past_missing_and_failing_tables(warehouse, exports):
@@ -52,7 +56,7 @@ def test_bootstrap_goes_on_past_missing_and_failing_tables(warehouse, exports):
     for part in range(2):
         (exports / "events.csv" / f"part-{part}.csv").write_text(f"id\n{part}\n")
 
-    report = bootstrap(str(exports), warehouse, RUN_TIME)
+    report = bootstrap(CsvExports(warehouse.spark, str(exports)), warehouse, RUN_TIME)
     assert [(line.status, line.records_read, line.bad_records, line.rows_loaded) for line in report.tables] == [
         ("skipped", 0, 0, 0),
         ("loaded", 2, 0, 2),
@@ -72,18 +76,18 @@ def test_bootstrap_records_a_failing_write(warehouse, exports):
     for name in ("products", "users"):
         (exports / f"{name}.csv").write_text("id\n1\n")
     with stopping_before_commit("products"):
-        report = bootstrap(str(exports), warehouse, RUN_TIME)
+        report = bootstrap(CsvExports(warehouse.spark, str(exports)), warehouse, RUN_TIME)
     assert list(report.errors) == ["products"]
     assert RawLayer(warehouse).read("shop_users").count() == 1
 
 
 def test_folder_without_exports_has_no_records(spark, exports):
-    assert read_records(spark, str(exports)).isEmpty()
+    assert CsvExports(spark, str(exports)).records().isEmpty()
 
 
 def test_staging_appends_with_the_given_renames(spark, warehouse, exports):
     (exports / "orders.csv").write_text("Order's no,num_of_item\n1,2\n2,many\n,3\n4,5,6\n")
-    records, renames = read_records(spark, str(exports)), {"Order's no": "order_id"}
+    records, renames = CsvExports(spark, str(exports)).records(), {"Order's no": "order_id"}
     assert [stage_csv(records, warehouse, "shop_orders", RUN_TIME, renames) for _ in range(2)] == [2, 2]
     staged = staged_csv_table(warehouse, "shop_orders").read()
     assert values(staged, "order_id", "num_of_item") == [(1, 2), (1, 2), (2, None), (2, None)]
@@ -91,7 +95,7 @@ def test_staging_appends_with_the_given_renames(spark, warehouse, exports):
 
 def test_quarantine_keeps_the_text_and_the_first_reason(spark, warehouse, exports):
     (exports / "users.csv").write_text('latitude,age,id\nx,y,1\n,,1\n,,+1\n,,\n,,2,\n,"3"0,3\n')
-    rejects = quarantine_rejects(read_records(spark, str(exports)), warehouse, RUN_TIME).read()
+    rejects = quarantine_rejects(numbered(CsvExports(spark, str(exports)).records()), warehouse, RUN_TIME).read()
     assert values(rejects, "record_id", "record_line", "reason", "column_name") == [
         (1, "x,y,1", "bad_value", "age"),
         (3, ",,+1", "repeated_key", None),
@@ -99,3 +103,35 @@ def test_quarantine_keeps_the_text_and_the_first_reason(spark, warehouse, export
         (5, ",,2,", "malformed", None),
         (6, ',"3"0,3', "malformed", None),
     ]
+
+
+def test_exports_are_found_by_prefixed_names_patterns_and_through_gzip(spark, exports, caplog):
+    (exports / "myshop.distribution_centers.csv").write_text("id\n1\n")
+    (exports / "users.csv.gz").write_bytes(gzip.compress(b"id\n2\n"))
+    (exports / "catalog_1.txt").write_text("id\n3\n")
+    (exports / "notes.csv").write_text("id\n4\n")
+    records = CsvExports(spark, str(exports), {"products": "catalog_*"}).records()
+    expected = [("distribution_centers", "1"), ("products", "3"), ("shop_users", "2")]
+    assert values(records, "table_name", "record_line") == expected
+    assert "notes.csv" in caplog.text
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_are_read_on_request_and_never_lost_silently(spark, warehouse, exports, caplog, line_end):
+    lines = ["id,city", '1,"Upper\n""Town"", East"', "", "2,Lower", ""]
+    (exports / "users.csv").write_text(line_end.join(lines), encoding="utf-8-sig", newline="")
+    assert bootstrap(CsvExports(spark, str(exports), multi_line=True), warehouse, RUN_TIME).passed
+    assert values(RawLayer(warehouse).read("shop_users"), "id", "city") == [(1, 'Upper\n"Town", East'), (2, "Lower")]
+    assert stage_csv(CsvExports(spark, str(exports)).records(), warehouse, "shop_users", RUN_TIME) == 1
+    assert "Left out 2 records" in caplog.text
+
+
+def test_mistyped_or_empty_folder_leaves_the_raw_layer_alone(spark, warehouse, exports):
+    (exports / "orders.csv").write_text("order_id\n1\n")
+    bootstrap(CsvExports(spark, str(exports)), warehouse, RUN_TIME)
+    with pytest.raises(FileNotFoundError):
+        bootstrap(CsvExports(spark, f"{exports}-mistyped"), warehouse, RUN_TIME)
+    (exports / "nothing").mkdir()
+    with pytest.raises(BootstrapError, match="no records"):
+        bootstrap(CsvExports(spark, str(exports / "nothing")), warehouse, RUN_TIME)
+    assert RawLayer(warehouse).read("shop_orders").count() == 1

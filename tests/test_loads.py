@@ -5,7 +5,6 @@ import pytest
 from tests.support import Stopped, moment, shop, stopping_before_commit, values
 from tillhouse.functions.times import TimeWindow
 from tillhouse.plans.raw_loads import Outcome, WriteMode, backfill, incremental_load, load_tables, update_load
-from tillhouse.sources import readers
 from tillhouse.sources.readers import ParquetFolder, RawLayer
 from tillhouse.sources.registry import UnknownTableError
 
@@ -58,10 +57,9 @@ def test_window_load_is_safe_to_retry_and_picks_up_late_rows(spark, warehouse):
 
 
 @pytest.mark.parametrize("bounds", [("2025-01-15", "2025-01-16"), ("2001-01-01", "2001-01-02")])
-def test_window_of_a_large_table_is_the_same_when_read_by_key_range(spark, odd_folder, monkeypatch, bounds):
+def test_window_is_whole_when_read_by_its_range_of_keys(spark, odd_folder, bounds):
     folder, window = ParquetFolder(spark, odd_folder), TimeWindow.parse(*bounds)
-    expected = values(folder.read_window("web_events", window))
-    monkeypatch.setattr(readers, "LARGE_TABLE_BYTES", 0)
+    expected = values(folder.read("web_events").where(window.holds("created_at")))
     assert values(folder.read_window("web_events", window)) == expected
 
 

@@ -11,6 +11,7 @@ from tillhouse.functions.times import TimeWindow
 from tillhouse.session import concurrently, report_frame, scratch_folder, shared_folder
 from tillhouse.storage.catalog import publish_layer
 from tillhouse.storage.files import Files
+from tillhouse.storage.layouts import PERIOD_LABELS, by_period
 from tillhouse.storage.warehouse import MARTS, RAW, Warehouse
 
 
@@ -115,9 +116,8 @@ def test_window_finds_just_its_partitions(spark, tmp_path, period, expected):
     assert log.partitions_in(TimeWindow.parse("2025-01-31", "2025-03-01")) == expected
 
 
-def test_partitions_get_finer_as_the_data_grows(spark):
-    sized = [Warehouse.sized_for(spark, "root", size) for size in (10**8, 10**11, 10**14)]
-    assert [each.period for each in sized] == ["year", "month", "day"]
+def test_every_period_is_written_the_same_way():
+    assert {by_period("created_at", period).cluster_by for period in PERIOD_LABELS} == {"created_at"}
 
 
 def test_second_writer_of_a_version_loses(spark, tmp_path):

@@ -23,11 +23,12 @@ from tillhouse.quality.profile import TooFewRowsError, null_counts
 from tillhouse.quality.suite import DataQualityError
 from tillhouse.queries import QUERIES
 from tillhouse.session import build_session
-from tillhouse.sources.csv_files import HEADER_SYNONYMS, read_records
+from tillhouse.sources.csv_files import HEADER_SYNONYMS, CsvExports, numbered
 from tillhouse.sources.database import Database
 from tillhouse.sources.readers import ParquetFolder, RawLayer, Source
 from tillhouse.sources.registry import SOURCE_TABLES
 from tillhouse.storage.files import Files
+from tillhouse.storage.layouts import DEFAULT_PERIOD, PERIOD_LABELS
 from tillhouse.storage.warehouse import STAGING, Warehouse
 from tillhouse.streaming.catalog import STREAM_JOBS
 from tillhouse.streaming.jobs import FILES_PER_DELIVERY
@@ -41,7 +42,7 @@ _DATA_FAULTS = (csv_loads.BootstrapError, raw_loads.TargetNotEmptyError, DataQua
 
 def bootstrap(spark: SparkSession, given: Namespace) -> None:
     """Recreate the raw tables from a folder of CSV exports."""
-    report = csv_loads.bootstrap(given.exports, _warehouse(spark, given), given.run_time)
+    report = csv_loads.bootstrap(_exports(spark, given), _warehouse(spark, given), given.run_time)
     for table in report.tables:
         print(f"{table.table_name}: {table.status}, {table.rows_loaded} of {table.records_read} records loaded")
     report.raise_on_failure()
@@ -49,14 +50,15 @@ def bootstrap(spark: SparkSession, given: Namespace) -> None:
 
 def stage_csv(spark: SparkSession, given: Namespace) -> None:
     """Append one table's CSV exports to the staging layer, turning unreadable values into null."""
-    records, renames = read_records(spark, given.exports, [given.table]), HEADER_SYNONYMS | dict(given.rename)
+    records, renames = _exports(spark, given).records([given.table]), HEADER_SYNONYMS | dict(given.rename)
     added = csv_loads.stage_csv(records, _warehouse(spark, given), given.table, given.run_time, renames)
     print(f"{given.table}: {added} rows staged")
 
 
 def quarantine(spark: SparkSession, given: Namespace) -> None:
     """Store the CSV records that would break a bootstrap, with the reason."""
-    rejects = csv_loads.quarantine_rejects(read_records(spark, given.exports), _warehouse(spark, given), given.run_time)
+    records = numbered(_exports(spark, given).records())
+    rejects = csv_loads.quarantine_rejects(records, _warehouse(spark, given), given.run_time)
     print(f"{rejects.read().count()} records quarantined")
 
 
@@ -176,9 +178,11 @@ def unused(spark: SparkSession, given: Namespace) -> None:
 # The options from which each command takes its own.
 _ARGUMENTS = {
     "--warehouse": {"required": True, "metavar": "FOLDER", "help": "the warehouse's root"},
-    "--size-gb": {"type": float, "default": 100, "help": "expected size of the source data; sizes new partitions"},
+    "--period": {"choices": list(PERIOD_LABELS), "default": DEFAULT_PERIOD, "help": "the partitions of new tables"},
     "--source": {"required": True, "help": "a folder of Parquet tables, or a .json file that describes a database"},
     "--exports": {"required": True, "metavar": "FOLDER", "help": "where the CSV exports lie"},
+    "--files": {"nargs": 2, "action": "append", "default": [], "metavar": ("TABLE", "PATTERN")},
+    "--multi-line": {"action": "store_true", "help": "let quoted fields hold line breaks; files are then not split"},
     "--data": {"required": True, "metavar": "FOLDER", "help": "a folder of Parquet tables"},
     "--run-time": {"required": True, "type": parse_time, "help": "the ISO time that this run stands for"},
     "--table": {"required": True, "choices": list(SOURCE_TABLES)},
@@ -227,10 +231,11 @@ def _parser() -> ArgumentParser:
             own.add_argument(option, **_ARGUMENTS[option])
         return own
 
-    target = ("--warehouse", "--size-gb")
-    add(bootstrap, *target, "--exports", "--run-time")
-    add(stage_csv, *target, "--exports", "--run-time", "--table", "--rename")
-    add(quarantine, *target, "--exports", "--run-time")
+    target = ("--warehouse", "--period")
+    exports = ("--exports", "--files", "--multi-line")
+    add(bootstrap, *target, *exports, "--run-time")
+    add(stage_csv, *target, *exports, "--run-time", "--table", "--rename")
+    add(quarantine, *target, *exports, "--run-time")
     loading = add(load, *target, "--source", "--mode", "--create-layer")
     loading.add_argument("--table", choices=[*SOURCE_TABLES, raw_loads.ALL_TABLES], default=raw_loads.ALL_TABLES)
     add(load_window, *target, "--source", "--start", "--end")
@@ -255,8 +260,11 @@ def _parser() -> ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
-    root = Files(spark, given.warehouse).absolute(given.warehouse)
-    return Warehouse.sized_for(spark, root, int(given.size_gb * 2**30))
+    return Warehouse(spark, Files(spark, given.warehouse).absolute(given.warehouse), given.period)
+
+
+def _exports(spark: SparkSession, given: Namespace) -> CsvExports:
+    return CsvExports(spark, given.exports, dict(given.files), given.multi_line)
 
 
 def _source(spark: SparkSession, given: Namespace) -> Source:

@@ -130,7 +130,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, data_dir: str) -> Build:
-    return Build(open_folder(spark, data_dir), Warehouse.scratch(spark, data_dir), RUN_TIME)
+    return Build(open_folder(spark, data_dir), Warehouse.scratch(spark), RUN_TIME)
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, replayed: Snapshot | None = None) -> DataFrame:

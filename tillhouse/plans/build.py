@@ -135,7 +135,4 @@ class Build:
 
     def _table(self, name: str) -> Table:
         layer, dated_by = MODELS[name].layer, MODELS[name].dated_by
-        # A warehouse that is small enough for yearly partitions reads its facts whole in no time.
-        if dated_by and self.warehouse.period != "year":
-            return self.warehouse.dated_table(layer, name, dated_by)
-        return self.warehouse.table(layer, name)
+        return self.warehouse.dated_table(layer, name, dated_by) if dated_by else self.warehouse.table(layer, name)

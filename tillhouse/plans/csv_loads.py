@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
@@ -16,7 +16,7 @@ from tillhouse.models.staging import stage
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.session import checkpointed, concurrently
-from tillhouse.sources.csv_files import HEADER_SYNONYMS, MALFORMED, REPEATED_KEY, parse_records, read_records
+from tillhouse.sources.csv_files import HEADER_SYNONYMS, MALFORMED, REPEATED_KEY, CsvExports, parse_records
 from tillhouse.sources.readers import RawLayer
 from tillhouse.sources.registry import SOURCE_TABLES, SourceTable, source_table
 from tillhouse.storage.table import Table
@@ -68,13 +68,16 @@ class BootstrapReport:
             raise BootstrapError(f"Tables not loaded: {self.errors}")
 
 
-def bootstrap(data_dir: str, warehouse: Warehouse, run_time: datetime) -> BootstrapReport:
+def bootstrap(exports: CsvExports, warehouse: Warehouse, run_time: datetime) -> BootstrapReport:
     """Recreate the seven raw tables and fill them from a folder of CSV exports.
 
     A table is loaded whole or left empty, as a database with typed columns and a primary key would have it.
-    Missing and failing tables don't stop the others.
+    Missing and failing tables don't stop the others. A missing folder fails before anything is written, and so does a
+    folder without any record if there are raw tables that it would empty.
     """
-    records = read_records(warehouse.spark, data_dir)
+    records = exports.records()
+    if warehouse.table_names(RAW) and records.isEmpty():
+        raise BootstrapError(f"{exports.folder} has no records of any table; the raw layer is left as it is.")
     warehouse.ensure_layer(RAW)
 
     def load(table: SourceTable) -> TableReport:
@@ -99,14 +102,17 @@ def stage_csv(
 ) -> int:
     """Append a table's records to `staged_csv_table` and give their number.
 
-    Unreadable values become null. Only records that don't split or have no key are left out.
+    Unreadable values become null. Only records that don't split or have no key are left out, with a warning.
     """
     table, target = source_table(table_name), staged_csv_table(warehouse, table_name)
-    parsed = parse_records(records, table, run_time, renames)
+    seen = Observation()
+    parsed = parse_records(records, table, run_time, renames).observe(seen, F.count("*").alias("records"))
     before = target.read().count() if target.exists() else 0
     target.append(stage(table, parsed.where(~F.col("fault").eqNullSafe(MALFORMED)).select("row.*")))
     added = target.read().count() - before
     logger.info("Staged %d rows of %s from CSV", added, table_name)
+    if left_out := seen.get.get("records", 0) - added:
+        logger.warning("Left out %d records of %s that don't split or have no key", left_out, table_name)
     return added
 
 
@@ -118,7 +124,7 @@ def staged_csv_table(warehouse: Warehouse, table_name: str) -> Table:
 def quarantine_rejects(records: DataFrame, warehouse: Warehouse, run_time: datetime) -> Table:
     """Store every record that would break a bootstrap, with its text, its `reason` and the column at fault.
 
-    Of the otherwise sound records with one key, all but the first are rejected.
+    The records need a `record_id`. Of the otherwise sound records with one key, all but the first are rejected.
     """
     judged = checkpointed(
         union_all(
@@ -138,23 +144,31 @@ def quarantine_rejects(records: DataFrame, warehouse: Warehouse, run_time: datet
     return quarantine
 
 
+class _Refusal(Exception):
+    """Keeps a written table from being published."""
+
+    def __init__(self, report: TableReport) -> None:
+        self.report = report
+
+
 def _bootstrap_table(parsed: DataFrame, table: SourceTable, raw: RawLayer) -> TableReport:
-    judged = checkpointed(parsed.select("row.*", "fault"))
-    rows, target = judged.drop("fault"), raw.table(table.name)
-    sound_keys = F.count_distinct(F.when(F.col("fault").isNull(), F.col(table.key)))
-    records, bad, keys = judged.agg(F.count("*"), F.count("fault"), sound_keys).first()
-
-    if not records:
-        logger.warning("There are no CSV records for %s; skipping it", table.name)
-        target.clear(rows.schema)
-        return TableReport(table.name, Status.SKIPPED)
-    if keys < records:
-        target.clear(rows.schema)
-        error = f"{bad} bad records and {records - bad - keys} repeated keys"
-        return TableReport(table.name, Status.FAILED, records, bad, error=error)
-
-    target.replace(rows)
+    """Parse and write once. A bad record is written without its key, so the files tell all there is to check."""
+    rows = parsed.select("row.*", "fault").withColumn(table.key, F.when(F.col("fault").isNull(), F.col(table.key)))
+
+    def check(written: DataFrame) -> None:
+        records, sound, keys = written.agg(F.count("*"), F.count(table.key), F.count_distinct(table.key)).first()
+        if not records:
+            logger.warning("There are no CSV records for %s; skipping it", table.name)
+            raise _Refusal(TableReport(table.name, Status.SKIPPED))
+        if keys < records:
+            error = f"{records - sound} bad records and {sound - keys} repeated keys"
+            raise _Refusal(TableReport(table.name, Status.FAILED, records, records - sound, error=error))
+
+    target = raw.table(table.name)
+    try:
+        target.replace(rows.drop("fault"), check=check)
+    except _Refusal as refusal:
+        target.clear(table.schema)
+        return refusal.report
     loaded = target.read().count()
-    if loaded != records:
-        raise BootstrapError(f"{records} records were read, but the table has {loaded} rows")
-    return TableReport(table.name, Status.LOADED, records, bad, loaded)
+    return TableReport(table.name, Status.LOADED, records_read=loaded, rows_loaded=loaded)

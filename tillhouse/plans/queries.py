@@ -26,11 +26,11 @@ from tillhouse.plans.snapshots import history_table, take_snapshot
 from tillhouse.plans.staging_views import publish_staging
 from tillhouse.quality.profile import source_profile
 from tillhouse.session import concurrently, report_frame
-from tillhouse.sources.csv_files import read_records
 from tillhouse.sources.feeds import WithChanges, as_changes, batch_numbers, each_batch, each_extract
 from tillhouse.sources.readers import Frames, ParquetFolder, RawLayer
 from tillhouse.sources.registry import (
     CHANGE_FEEDS,
+    CSV_RECORDS,
     EVENTS,
     EXTRACTS,
     ORDER_ITEMS,
@@ -59,43 +59,16 @@ _LIVE_REVENUE = {
 }
 
 
-def csv_bootstrap_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Load the CSV exports into seven typed tables, and list what became of each."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-
-    def line(table: csv_loads.TableReport) -> tuple:
-        written = RawLayer(warehouse).read(table.table_name)
-        newest = written.agg(_extreme(F.max, written, "updated_at")).first()[0]
-        return table.table_name, table.status.value, table.records_read, table.bad_records, table.rows_loaded, newest
-
-    return report_frame(
-        spark,
-        concurrently(spark, line, csv_loads.bootstrap(data_dir, warehouse, run_time).tables),
-        """table_name string, status string, records_read bigint, bad_records bigint, rows_loaded bigint,
-        max_updated_at timestamp_ntz""",
-    )
-
-
-def csv_orders_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read order CSV files of differing layouts into typed staging rows."""
-    return _staged_csv(spark, data_dir, ORDERS.name)
-
-
-def csv_users_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read account CSV files into typed staging rows, with their text intact."""
-    return _staged_csv(spark, data_dir, USERS.name)
-
-
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every CSV record that would break a typed, keyed load, and list them with the reason."""
-    records, warehouse = read_records(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    records, warehouse = ParquetFolder(spark, data_dir).read(CSV_RECORDS), Warehouse.scratch(spark)
     quarantine = csv_loads.quarantine_rejects(records, warehouse, RUN_TIME)
     return quarantine.read().select("record_id", "table_name", "file_name", "reason", "column_name")
 
 
 def full_load_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the raw layer twice, and profile the rows, keys and nulls of each copy."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     for _ in range(2):
         raw_loads.full_load(ParquetFolder(spark, data_dir), warehouse)
     return source_profile(spark, RawLayer(warehouse))
@@ -103,7 +76,7 @@ def full_load_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_incremental_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the history, then the last three days one by one with one retry; count the raw rows per table and day."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
     first, second, third, end = ((run_time - timedelta(days=days)).isoformat() for days in (3, 2, 1, 0))
     for bounds in ((None, first), (first, second), (second, third), (third, end), (second, third)):
         raw_loads.incremental_load(source, warehouse, *bounds)
@@ -119,7 +92,7 @@ def daily_incremental_load(spark: SparkSession, data_dir: str, run_time: datetim
 
 def order_updates_load(spark: SparkSession, data_dir: str, after: datetime = RUN_TIME) -> DataFrame:
     """Copy the orders, then bring over those that the change feed updates after a time; give the raw orders."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
     raw_loads.load_tables(source, warehouse, ORDERS.name, create_layer=True)
     raw_loads.update_load(WithChanges(source), warehouse, ORDERS.name, after)
     return RawLayer(warehouse).read(ORDERS.name)
@@ -129,7 +102,7 @@ def events_window_backfill(
     spark: SparkSession, data_dir: str, start: str = "2025-01-15", end: str = "2025-12-01"
 ) -> DataFrame:
     """Store the event log, repair one window of it twice, and count its rows and events per day."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
     log = RawLayer(warehouse).table(EVENTS.name)
     log.replace(source.read(EVENTS.name))
     for _ in range(2):
@@ -141,7 +114,7 @@ def events_window_backfill(
 
 def staging_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the folder's tables as the views of the catalog's `staging` database, and profile each view."""
-    views = publish_staging(Warehouse.scratch(spark, data_dir), ParquetFolder(spark, data_dir))
+    views = publish_staging(Warehouse.scratch(spark), ParquetFolder(spark, data_dir))
 
     def line(table: SourceTable) -> tuple:
         view = spark.table(views[table.name])
@@ -169,7 +142,7 @@ def snapshot_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_marts_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the daily job twice, and give each light mart's rows and control total."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     for _ in range(2):
         refreshes.daily_refresh(ParquetFolder(spark, data_dir), warehouse, run_time)
     lines = _mart_totals(warehouse, _CONTROL_TOTALS)
@@ -178,7 +151,7 @@ def daily_marts_refresh(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def weekly_heavy_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the weekly job before the change feeds, after them, and as a full refresh, to show what merging misses."""
-    before, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    before, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
     for name in CHANGE_FEEDS:
         raw_loads.load_tables(WithChanges(before), warehouse, name, create_layer=True)
     after = Frames({name: RawLayer(warehouse).read(name) for name in CHANGE_FEEDS}, fallback=before)
@@ -191,7 +164,7 @@ def weekly_heavy_refresh(spark: SparkSession, data_dir: str, run_time: datetime
 
 def warehouse_full_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build and test the whole warehouse with one stop on the way, and count the rows of every table and view."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
     build = partial(refreshes.full_build, source, warehouse, run_time, prefix="rehearsal_")
     build(stop_after="intermediate")
     counts = build().row_counts
@@ -218,7 +191,7 @@ def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lifecycle_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of order stages current through every batch of changes, retrying the last."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
     changes = source.read("order_changes")
     numbers = batch_numbers(changes)
     refresh_lifecycle(warehouse, source.read(ORDERS.name))
@@ -232,7 +205,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the batches of order writes in their order of arrival, and tell kept, updated and inserted orders apart."""
     source = ParquetFolder(spark, data_dir)
     original = source.read(ORDERS.name)
-    table = Warehouse.scratch(spark, data_dir).table(STAGING, ORDERS.name)
+    table = Warehouse.scratch(spark).table(STAGING, ORDERS.name)
     table.replace(as_changes(original))
     for batch in each_batch(source.read("order_changes")):
         upsert(table, batch.drop("batch_no"), [ORDERS.key], order=["change_id"])
@@ -244,21 +217,15 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_address_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each extract of the accounts, overwriting nothing but the address of those already known."""
-    table = Warehouse.scratch(spark, data_dir).table(STAGING, USERS.name)
+    table = Warehouse.scratch(spark).table(STAGING, USERS.name)
     table.create(USERS.schema)
     for _, extract in each_extract(ParquetFolder(spark, data_dir).read("user_extracts")):
         upsert(table, extract, [USERS.key], ADDRESS_COLUMNS)
     return table.read().select(*USERS.columns)
 
 
-def _staged_csv(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark, data_dir)
-    csv_loads.stage_csv(read_records(spark, data_dir), warehouse, table_name, RUN_TIME)
-    return csv_loads.staged_csv_table(warehouse, table_name).read()
-
-
 def _snapshot_runs(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> DataFrame:
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
     for taken_at, extract in each_extract(source.read(EXTRACTS[snapshot.table.name])):
         take_snapshot(warehouse, snapshot, extract, taken_at)
     table = history_table(warehouse, snapshot)
@@ -267,7 +234,7 @@ def _snapshot_runs(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> Da
 
 def _fact_runs(spark: SparkSession, data_dir: str, fact_name: str, changing: list[str]) -> DataFrame:
     """The fact after run 0 on the base tables and one run, a day later each, per batch of the `changing` tables."""
-    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
     numbers = batch_numbers(*(source.read(CHANGE_FEEDS[name]) for name in changing))
     for day, state in enumerate([source, *(WithChanges(source, number, changing) for number in numbers)]):
         Build(state, warehouse, RUN_TIME + timedelta(days=day)).write(fact_name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from tillhouse.models.staging import staged_columns, staged_condition
 from tillhouse.session import concurrently
 from tillhouse.sources.readers import ParquetFolder, RawLayer
-from tillhouse.sources.registry import SOURCE_TABLES, SourceTable
+from tillhouse.sources.registry import SOURCE_TABLES, SourceTable, declared_columns
 from tillhouse.storage.catalog import ensure_database, parquet_relation, publish_view, table_relation
 from tillhouse.storage.warehouse import STAGING, Warehouse
 
@@ -23,8 +23,7 @@ def publish_staging(warehouse: Warehouse, raw_folder: ParquetFolder | None = Non
             relation = table_relation(RawLayer(warehouse).table(table.name))
         else:
             relation = parquet_relation([raw_folder.path(table.name)])
-        declared = ", ".join(f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in table.types.items())
-        typed = f"(SELECT {declared} FROM {relation})"
+        typed = f"(SELECT {', '.join(declared_columns(table.name))} FROM {relation})"
         query = f"SELECT {', '.join(staged_columns(table))} FROM {typed} WHERE {staged_condition(table)}"
         return publish_view(warehouse.spark, database, table.staging_name, query)
 

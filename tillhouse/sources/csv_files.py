@@ -1,18 +1,21 @@
-"""Reading CSV exports (RFC 4180, one record per line) into the declared schemas.
+"""Reading CSV exports (RFC 4180) into the declared schemas.
 
 Exports differ from file to file in column order and in which columns they have, and a load must be able to say
 what is wrong with each record. Spark's CSV reader matches columns by position and folds all faults into one, so
 each line is kept with its file's header, as a *record*, and is split and typed by column expressions.
 
-Records have the columns record_id, table_name, file_name, header_line and record_line.
+Records have the columns table_name, file_name, header_line and record_line.
 """
 
 from __future__ import annotations
 
+import logging
 import re
-from collections import defaultdict
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
+from fnmatch import fnmatchcase
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +26,11 @@ from tillhouse.functions.times import at
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.session import empty_frame, written
-from tillhouse.sources.readers import ParquetFolder
-from tillhouse.sources.registry import CSV_RECORDS, SOURCE_TABLES, SourceTable, schema_of
+from tillhouse.sources.registry import SOURCE_TABLES, SourceTable, source_table
 from tillhouse.storage.files import Files
 
+logger = logging.getLogger(__name__)
+
 # Header names that exports use for a column of another name.
 HEADER_SYNONYMS = {"num_of_items": "num_of_item"}
 
@@ -41,40 +45,88 @@ REPEATED_KEY = "repeated_key"
 # Possessive quantifiers keep the matching linear in the length of the line, and off the stack.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
-# The end of a path, from the name of the export on.
-_EXPORT_NAME = r"([^/]+\.csv/)?[^/]+$"
-
+# Control characters that no text has in this order, so that a whole line is one field.
+_NO_SEPARATOR = "\x1c\x1d\x1e\x1f"
+_CSV_NAME = re.compile(r"(.*)\.csv(\.(bz2|deflate|gz|lz4|snappy|zst))?", re.IGNORECASE)
+_RECORD_SCHEMA = "table_name string, file_name string, header_line string, record_line string, split long, place long"
 
-def read_records(spark: SparkSession, folder: str, tables: Collection[str] = tuple(SOURCE_TABLES)) -> DataFrame:
-    """The records of some `tables` in a data folder: from its landed CSV records if it has them, else its files."""
-    landed = ParquetFolder(spark, folder)
-    if Files(spark, folder).exists(landed.path(CSV_RECORDS)):
-        return landed.read(CSV_RECORDS).where(F.col("table_name").isin(*tables))
-    return read_csv_files(spark, folder, tables)
+# The headers of up to this many files are sent to all executors, so that no record is shuffled to meet its own.
+_MAX_BROADCAST_FILES = 100_000
 
 
-def read_csv_files(spark: SparkSession, folder: str, tables: Collection[str] = tuple(SOURCE_TABLES)) -> DataFrame:
-    """The records of a folder's exports, numbered by file name and line. Blank lines are left out.
+@dataclass(frozen=True)
+class CsvExports:
+    """A folder of exports, each a file or a folder of part files, compressed or not.
 
-    An export is a file, or a folder of part files, named `<table>.csv` or `<table>-<anything>.csv`. Large files
-    are read in splits like any text; a small summary of the splits supplies their headers and numbers.
+    An export belongs to the table whose shell pattern in `patterns` its name matches. A table without a pattern takes
+    the CSV files that have its name between dots or dashes, such as `users-2.csv` or `shop.users.csv.gz`.
+    Large files are read in splits. With `multi_line`, quoted fields may hold line breaks, but files aren't split.
     """
-    exports = defaultdict(list)
-    for name in Files(spark, folder).names(folder):
-        stem = re.split(r"[-.]", name)[0]
-        if name.endswith(".csv") and (table_name := FILE_SYNONYMS.get(stem, stem)) in tables:
-            exports[table_name].append(f"{folder}/{name}")
-    if not exports:
-        return empty_frame(spark, schema_of(CSV_RECORDS))
-
-    line = named(path="_metadata.file_path", split="_metadata.file_block_start", record_line="value")
-    texts = (spark.read.text(paths).select(*line, F.lit(name).alias("table_name")) for name, paths in exports.items())
-    # Row ids depend on how splits are packed into tasks, so they are stored before being read twice.
-    lines = written(union_all(texts).withColumn("row", F.monotonically_increasing_id()))
-    placed = lookup(lines, written(_split_summary(lines)), ["path", "split"])
-    return placed.where("row != header_row AND record_line != ''").select(
-        (F.col("row") + F.col("shift")).alias("record_id"), "table_name", "file_name", "header_line", "record_line"
-    )
+
+    spark: SparkSession
+    folder: str
+    patterns: Mapping[str, str] = field(default_factory=dict)
+    multi_line: bool = False
+
+    def paths(self) -> dict[str, list[str]]:
+        """The exports by table. Fails if the folder is missing, and warns of what belongs to no table."""
+        files, found = Files(self.spark, self.folder), {}
+        if not files.exists(self.folder) or files.is_file(self.folder):
+            raise FileNotFoundError(f"There is no folder of exports at {self.folder}.")
+        for name in (name for name in files.names(self.folder) if not name.startswith(("_", "."))):
+            if table_name := self._table_of(name):
+                found.setdefault(table_name, []).append(f"{self.folder}/{name}")
+            else:
+                logger.warning("%s in %s belongs to no table and is left out", name, self.folder)
+        return found
+
+    def records(self, tables: Collection[str] = tuple(SOURCE_TABLES)) -> DataFrame:
+        """The records of some tables, without blank lines. Only the files' headers are stored on the way."""
+        exports = {name: paths for name, paths in self.paths().items() if name in tables}
+        if not exports:
+            return empty_frame(self.spark, _RECORD_SCHEMA)
+        beginnings = self._lines(list(chain.from_iterable(exports.values())), header=False).where("split = 0")
+        header = F.ltrim(F.min_by("record_line", "place"), F.lit("\N{BYTE ORDER MARK}")).alias("header_line")
+        headers = written(beginnings.groupBy("file_name").agg(header))
+        if headers.count() <= _MAX_BROADCAST_FILES:
+            headers = F.broadcast(headers)
+        lines = (self._lines(exports[name], header=True).withColumn("table_name", F.lit(name)) for name in exports)
+        return lookup(union_all(lines), headers, "file_name")
+
+    def _table_of(self, name: str) -> str | None:
+        for table_name, pattern in self.patterns.items():
+            if fnmatchcase(name, pattern):
+                return source_table(table_name).name
+        words = re.split(r"[-.]", match[1]) if (match := _CSV_NAME.fullmatch(name)) else []
+        named_in_it = (FILE_SYNONYMS.get(word, word) for word in reversed(words))
+        return next((word for word in named_in_it if word in SOURCE_TABLES and word not in self.patterns), None)
+
+    def _lines(self, paths: list[str], header: bool) -> DataFrame:
+        """The text of each record as Spark's CSV reader cuts them, behind the `header` or with it.
+
+        The reader is asked for a single field, and so hands over every record of several fields unparsed.
+        """
+        reader = self.spark.read.schema("only_field string, unparsed string").option("recursiveFileLookup", True)
+        if self.multi_line:
+            rows = reader.csv(paths, header=header, columnNameOfCorruptRecord="unparsed", multiLine=True, escape='"')
+            text = F.expr("""coalesce(unparsed, '"' || replace(only_field, '"', '""') || '"', '""')""")
+        else:
+            rows = reader.csv(paths, header=header, columnNameOfCorruptRecord="unparsed", sep=_NO_SEPARATOR, quote="")
+            text = F.coalesce("unparsed", "only_field")
+        origin = named(file_name="_metadata.file_path", split="_metadata.file_block_start")
+        return rows.select(*origin, *named(record_line=text, place=F.monotonically_increasing_id()))
+
+
+def numbered(records: DataFrame) -> DataFrame:
+    """Give the records of `CsvExports` a `record_id`, from 1, by file name and line."""
+    # Places depend on how splits are packed into tasks, so they are stored before being read twice.
+    records = written(records)
+    splits = records.groupBy("file_name", "split").agg(*named(first_place=F.min("place"), records=F.count("*")))
+    earlier = F.sum("records").over(Window.orderBy("file_name", "split")) - F.col("records")
+    shifts = written(splits.select("file_name", "split", (earlier + 1 - F.col("first_place")).alias("shift")))
+    record_id = (F.col("place") + F.col("shift")).alias("record_id")
+    placed = lookup(records, shifts, ["file_name", "split"])
+    return placed.select(record_id, "table_name", "file_name", "header_line", "record_line")
 
 
 def parse_records(
@@ -115,24 +167,6 @@ def parse_records(
     return judged.select(*records.columns, F.inline(F.array(F.struct("row", "fault", "faulty_column"))))
 
 
-def _split_summary(lines: DataFrame) -> DataFrame:
-    """One row per split with its file's header, and the `shift` that turns its row ids into line numbers."""
-    splits = lines.groupBy("path", "split").agg(
-        *named(first_row=F.min("row"), first_line=F.min_by("record_line", "row"), lines=F.count("*"))
-    )
-    in_file = Window.partitionBy("path").orderBy("split")
-    return splits.select(
-        "path",
-        "split",
-        *named(
-            file_name=F.regexp_extract("path", _EXPORT_NAME, 0),
-            header_line=F.first("first_line").over(in_file),
-            header_row=F.first("first_row").over(in_file),
-            shift=F.sum("lines").over(Window.orderBy("path", "split")) - F.col("lines") - F.col("first_row"),
-        ),
-    )
-
-
 def _split_fields(line: str) -> str:
     """SQL for the unquoted fields of a line, or null if its quotes break the rules."""
     whole_line, each_field = map(sql_text, (rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z", f"({_FIELD}),"))

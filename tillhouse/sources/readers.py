@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import TimeWindow, at
-from tillhouse.sources.registry import UnknownTableError, schema_of, source_table
-from tillhouse.storage.files import Files
+from tillhouse.sources.registry import UnknownTableError, declared_columns, source_table
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import RAW, Warehouse
 
-LARGE_TABLE_BYTES = 2**25
-
 
 class Source(ABC):
     """Something that holds the shop's tables."""
@@ -38,29 +36,32 @@ class Source(ABC):
 
 @dataclass(frozen=True)
 class ParquetFolder(Source):
-    """A folder with one Parquet file or dataset, `<name>.parquet`, per table, read with the declared schemas."""
+    """A folder with one Parquet file or dataset, `<name>.parquet`, per table.
+
+    Columns are read as they are stored and then cast to their declared types. So a time that arrives as text is
+    accepted, and an unreadable one becomes null and keeps its row.
+    """
 
     spark: SparkSession
     folder: str
+    _stored_schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         """Where a table's file or files lie."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+        if name not in self._stored_schemas:
+            self._stored_schemas[name] = self.spark.read.parquet(self.path(name)).schema
+        stored = self._stored_schemas[name]
+        return self.spark.read.schema(stored).parquet(self.path(name)).selectExpr(*declared_columns(name, stored.names))
 
     def read_window(self, name: str, window: TimeWindow) -> DataFrame:
-        """Spark skips Parquet row groups by integers, but not by times without zone.
+        rows = super().read_window(name, window)
+        return _by_key_range(rows, name) if source_table(name).window_column else rows
 
-        So in a large table two columns are scanned for the window's range of keys, and only that range is read in full.
-        """
-        rows, table = super().read_window(name, window), source_table(name)
-        if table.window_column is None or Files(self.spark, self.folder).size(self.path(name)) < LARGE_TABLE_BYTES:
-            return rows
-        key = F.col(table.key)
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        return rows.where(key.between(lowest, highest) | key.isNull())
+    def read_updated(self, name: str, after: datetime) -> DataFrame:
+        return _by_key_range(super().read_updated(name, after), name)
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,21 @@ class RawLayer(Source):
         table, time_column = self.table(name), source_table(name).window_column
         return table.read(table.partitions_in(window)).where(window.holds(time_column)) if time_column else table.read()
 
+    def read_updated(self, name: str, after: datetime) -> DataFrame:
+        return _by_key_range(super().read_updated(name, after), name)
+
 
 def open_folder(spark: SparkSession, folder: str) -> Source:
     """The tables in a folder: its raw layer if it is a warehouse, else its Parquet files."""
     warehouse = Warehouse(spark, folder)
     return RawLayer(warehouse) if warehouse.has_layer(RAW) else ParquetFolder(spark, folder)
+
+
+def _by_key_range(rows: DataFrame, name: str) -> DataFrame:
+    """Spark skips Parquet row groups by integers, but not by times without zone.
+
+    So two columns are scanned for the range of the wanted keys, and only that range is read in full.
+    """
+    key = F.col(source_table(name).key)
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return rows.where(key.between(lowest, highest) | key.isNull())

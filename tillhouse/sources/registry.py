@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,7 +27,7 @@ class SourceTable:
     @cached_property
     def types(self) -> dict[str, str]:
         """The type of each column, in the table's order."""
-        return dict(declaration.split() for declaration in self.schema.split(","))
+        return _types_of(self.schema)
 
     @property
     def columns(self) -> list[str]:
@@ -126,3 +127,17 @@ def schema_of(name: str) -> str:
     if name not in _SCHEMAS:
         raise UnknownTableError(f"Unknown input '{name}'; choose from {', '.join(_SCHEMAS)}.")
     return _SCHEMAS[name]
+
+
+def declared_columns(name: str, stored: Collection[str] | None = None) -> list[str]:
+    """A select list that casts an input's columns to their types; unreadable values and absent columns are null."""
+    types = _types_of(schema_of(name))
+    present = types if stored is None else {column.lower() for column in stored}
+    return [
+        f"try_cast({column if column in present else 'NULL'} AS {data_type}) AS {column}"
+        for column, data_type in types.items()
+    ]
+
+
+def _types_of(schema: str) -> dict[str, str]:
+    return dict(declaration.split() for declaration in schema.split(","))

@@ -2,7 +2,8 @@
 
 Each batch of the shop's changes touches a few old rows all over a table, so rewriting the touched partitions would
 mean rewriting everything. A batch is therefore only added, as a numbered amendment, and readers leave out what a
-later amendment supersedes. A key that has lost all its rows is written as a removal.
+later amendment supersedes. A key that has lost all its rows is written as a removal. The scheduled jobs fold the
+amendments into the table, so that the writer pays once and not every reader.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ def as_amendment(number: int, rows: DataFrame, removed_keys: DataFrame | None) -
     return union_all(entries).withColumn("_amendment", F.lit(number).cast("bigint"))
 
 
+def plain_rows(entries: DataFrame) -> DataFrame:
+    """The rows among some entries of amendments, with the table's own columns."""
+    return entries.where("NOT _is_removal").drop("_amendment", "_is_removal")
+
+
 def not_superseded(entries: DataFrame, amendments: DataFrame, key: Sequence[str]) -> DataFrame:
     """The entries whose key no later amendment names. As in SQL, a null key equals no other."""
     latest = amendments.groupBy(*key).agg(F.max("_amendment").alias("_latest"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-_PERIOD_LABELS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
+PERIOD_LABELS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
+DEFAULT_PERIOD = "month"
 
 
 class Layout(NamedTuple):
@@ -23,5 +24,5 @@ UNPARTITIONED = Layout()
 
 def by_period(time_column: str, period: str) -> Layout:
     """One partition per year, month or day, for tables that are loaded, repaired or read by time."""
-    label = f"date_format(cast({time_column} as date), '{_PERIOD_LABELS[period]}')"
-    return Layout(label, cluster_by=None if period == "year" else time_column)
+    label = f"date_format(cast({time_column} as date), '{PERIOD_LABELS[period]}')"
+    return Layout(label, cluster_by=time_column)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import TimeWindow
-from tillhouse.operators.joins import having_keys
+from tillhouse.operators.joins import batch_keys, having_keys, lacking_keys
 from tillhouse.session import as_struct, empty_frame
-from tillhouse.storage.amendments import amended, amendment_schema, as_amendment, not_superseded
+from tillhouse.storage.amendments import amended, amendment_schema, as_amendment, not_superseded, plain_rows
 from tillhouse.storage.files import Files
 from tillhouse.storage.layouts import UNPARTITIONED, Layout
 
 Marks = Mapping[str, str] | None
+Check = Callable[[DataFrame], None] | None
 
 # Amendments are folded into the table once they outgrow this share of it, and into one once they are this many.
 MAX_AMENDED_SHARE = 0.5
@@ -141,9 +142,12 @@ class Table:
         """Make this an empty table with the given columns, whatever it was before."""
         self._publish(Version(self.version().number, as_struct(schema).jsonValue(), self.layout))
 
-    def replace(self, rows: DataFrame, marks: Marks = None) -> None:
-        """Make `rows` the whole table, and `marks` its only marks."""
-        self._add(Version(self.version().number, layout=self.layout), rows, marks)
+    def replace(self, rows: DataFrame, marks: Marks = None, check: Check = None) -> None:
+        """Make `rows` the whole table, and `marks` its only marks.
+
+        `check` is given the rows as written, before anyone else sees them. If it raises, the table stays as it was.
+        """
+        self._add(Version(self.version().number, layout=self.layout), rows, marks, check)
 
     def append(self, rows: DataFrame, marks: Marks = None) -> None:
         """Add `rows`, creating the table if need be."""
@@ -170,32 +174,52 @@ class Table:
         written = self._write(as_amendment(before.number, self._like_stored(rows, before), removed_keys))
         self._publish(replace(before, amendments=[*before.amendments, *written.values()], key=list(key)), marks)
 
+    def last_amended(self) -> DataFrame:
+        """The rows of the last write, which must have been `amend`, without reading any others."""
+        version = self.version()
+        if not version.amendments:
+            return self.read()
+        return plain_rows(self._amendments(replace(version, amendments=version.amendments[-1:])))
+
+    def fold(self) -> None:
+        """Apply the amendments to the partitions that they touch, so that reading the table is a plain scan again."""
+        version = self.version()
+        if not version.amendments:
+            return
+        schema, entries = StructType.fromJson(version.schema), self._amendments(version)
+        keys, news = batch_keys(entries, *version.key), plain_rows(not_superseded(entries, entries, version.key))
+        touched = self.partitions_of(self._scan(version.folders_of(), schema, keys).unionByName(news))
+        staying = lacking_keys(self._scan(version.folders_of(touched), schema), keys)
+        untouched = {partition: folders for partition, folders in version.folders.items() if partition not in touched}
+        self._add(replace(version, folders=untouched, amendments=[]), staying.unionByName(news))
+
     def _tidied(self) -> Version:
         """The present version, once its amendments are within bounds."""
         version = self.version()
         if not version.amendments:
             return version
         if self._bytes(version.amendments) > MAX_AMENDED_SHARE * self._bytes(version.folders_of()):
-            return self._add(replace(version, folders={}, amendments=[]), self.read())
-        if len(version.amendments) < MAX_AMENDMENTS:
-            return version
-        entries = self._amendments(version)
-        written = self._write(not_superseded(entries, entries, version.key).hint("rebalance"))
-        return self._publish(replace(version, amendments=list(written.values())))
-
-    def _add(self, kept: Version, rows: DataFrame, marks: Marks = None) -> Version:
+            self.fold()
+        elif len(version.amendments) >= MAX_AMENDMENTS:
+            entries = self._amendments(version)
+            written = self._write(not_superseded(entries, entries, version.key).hint("rebalance"))
+            self._publish(replace(version, amendments=list(written.values())))
+        return self.version()
+
+    def _add(self, kept: Version, rows: DataFrame, marks: Marks = None, check: Check = None) -> None:
         """Publish what is `kept` of the present version, and `rows`."""
         rows = self._like_stored(rows, kept)
-        folders = dict(kept.folders)
-        for partition, folder in self._write(rows, kept.layout).items():
+        folders, written = dict(kept.folders), self._write(rows, kept.layout)
+        if check:
+            check(self._scan(written.values(), rows.schema))
+        for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, []), folder]
-        return self._publish(replace(kept, schema=rows.schema.jsonValue(), folders=folders), marks)
+        self._publish(replace(kept, schema=rows.schema.jsonValue(), folders=folders), marks)
 
-    def _publish(self, changed: Version, marks: Marks = None) -> Version:
+    def _publish(self, changed: Version, marks: Marks = None) -> None:
         version = replace(changed, number=changed.number + 1, marks={**changed.marks, **(marks or {})})
         self._files.create_text(self._version_path(version.number), json.dumps(asdict(version)))
         self._known = version
-        return version
 
     def _last_version(self) -> Version:
         names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
@@ -229,7 +253,7 @@ class Table:
             raise ValueError(f"The rows don't fit {self.path}: {differences}. Replace it to change its columns.")
         return rows if rows.columns == list(types) else rows.select(*types)
 
-    def _scan(self, folders: Iterable[str], schema: StructType, keys: DataFrame | None) -> DataFrame:
+    def _scan(self, folders: Iterable[str], schema: StructType, keys: DataFrame | None = None) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         rows = self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
         return rows if keys is None else having_keys(rows, keys)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.session import scratch_folder
 from tillhouse.storage.files import Files
-from tillhouse.storage.layouts import UNPARTITIONED, Layout, by_period
+from tillhouse.storage.layouts import DEFAULT_PERIOD, UNPARTITIONED, Layout, by_period
 from tillhouse.storage.table import Table
 
 RAW = "raw"
@@ -28,18 +28,13 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    period: str = "month"
+    period: str = DEFAULT_PERIOD
+    is_scratch: bool = False
 
     @classmethod
-    def sized_for(cls, spark: SparkSession, root: str, source_bytes: int) -> Warehouse:
-        """The warehouse with the finest partitions in which a few years of that much data make files of useful size."""
-        gigabytes = source_bytes / 2**30
-        return cls(spark, root, "day" if gigabytes >= 256 else "month" if gigabytes >= 4 else "year")
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str) -> Warehouse:
-        """An empty warehouse sized for a folder's data. It lies in the shared folder until this application ends."""
-        return cls.sized_for(spark, scratch_folder(spark, "warehouse"), Files(spark, data_dir).size(data_dir))
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse that lies in the shared folder until this application ends."""
+        return cls(spark, scratch_folder(spark, "warehouse"), is_scratch=True)
 
     def ensure_layer(self, layer: str) -> None:
         """Create a layer unless it exists."""
