@@ -5,7 +5,7 @@ import pytest
 from tests.support import Stopped, moment, stopping_before_commit, table, values
 from tillhouse.models.histories import ALL_SNAPSHOTS, PRODUCT_SNAPSHOT, USER_SNAPSHOT
 from tillhouse.operators.history import current_versions, join_version_at
-from tillhouse.plans.snapshots import history_table, rebuild_history, take_snapshot
+from tillhouse.plans.snapshots import OutdatedRunError, history_table, rebuild_history, take_snapshot
 from tillhouse.session import report_frame
 from tillhouse.sources.feeds import each_extract
 from tillhouse.sources.readers import ParquetFolder
@@ -65,6 +65,23 @@ def test_stopped_and_repeated_runs_change_nothing(warehouse):
     assert history.version().folders["closed"][0] == before.folders["closed"][0]
 
 
+@pytest.mark.parametrize("snapshot", ALL_SNAPSHOTS.values(), ids=ALL_SNAPSHOTS)
+def test_corrected_extract_takes_the_place_of_the_latest_run(spark, warehouse, odd_folder, snapshot):
+    source = ParquetFolder(spark, odd_folder)
+    extracts = dict(each_extract(source.read("product_extracts" if snapshot is PRODUCT_SNAPSHOT else "user_extracts")))
+    for (taken_at, extract), mistaken in zip(extracts.items(), reversed(extracts.values()), strict=True):
+        take_snapshot(warehouse, snapshot, mistaken, taken_at)
+        assert take_snapshot(warehouse, snapshot, extract, taken_at)
+    assert values(history_table(warehouse, snapshot).read()) == values(snapshot.replayed(source))
+
+
+def test_earlier_run_with_changes_fails(warehouse):
+    run(warehouse, PRODUCT_SNAPSHOT, 2, {"id": 1})
+    assert not run(warehouse, PRODUCT_SNAPSHOT, 1, {"id": 1})
+    with pytest.raises(OutdatedRunError):
+        run(warehouse, PRODUCT_SNAPSHOT, 1, {"id": 1, "brand": "Ash"})
+
+
 @pytest.mark.parametrize("snapshot", ALL_SNAPSHOTS.values(), ids=ALL_SNAPSHOTS)
 def test_replay_equals_one_run_per_extract(spark, warehouse, odd_folder, snapshot):
     source = ParquetFolder(spark, odd_folder)

@@ -97,6 +97,16 @@ def next_versions(
     return _identified(versions, key, extract.columns)
 
 
+def before_run(history: DataFrame, key: str, run_time: datetime) -> DataFrame:
+    """The history as it stood before its latest run, which was at `run_time`."""
+    now, by_key = at(run_time), Window.partitionBy(key)
+    is_earlier = F.col("recorded_at") < now
+    was_last = F.col("recorded_at") == F.max(F.when(is_earlier, F.col("recorded_at"))).over(by_key)
+    successor_start = F.max(F.when(~is_earlier, F.col("valid_from"))).over(by_key)
+    closed_by_run = was_last & flag(F.col("valid_to").isin(now, successor_start))
+    return history.withColumn("valid_to", F.when(~closed_by_run, F.col("valid_to"))).where(is_earlier)
+
+
 def replay_extracts(extracts: DataFrame, key: str, rule: ChangeRule, taken_at: str = "extracted_at") -> DataFrame:
     """The history that a whole series of runs would leave, in one shuffle instead of one merge per run."""
     columns = [name for name in extracts.columns if name != taken_at]

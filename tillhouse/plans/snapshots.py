@@ -8,20 +8,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import fingerprint
+from tillhouse.functions.times import at
 from tillhouse.models.histories import Snapshot
-from tillhouse.operators.history import first_versions, next_versions
+from tillhouse.operators.history import before_run, current_versions, first_versions, next_versions
 from tillhouse.sources.readers import Source
-from tillhouse.sources.registry import EXTRACTS
+from tillhouse.sources.registry import EXTRACTS, declared_columns
 from tillhouse.storage.layouts import Layout
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import SNAPSHOTS, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_LAST_RUN = "last_run"
+_LAST_RUN, _LAST_EXTRACT = "last_run", "last_extract"
 _OPEN, _CLOSED = "open", "closed"
 
 
+class OutdatedRunError(RuntimeError):
+    """A run has changes for a history that already stands at a later time."""
+
+
 def history_table(warehouse: Warehouse, snapshot: Snapshot) -> Table:
     """The stored history. Closed versions have a partition of their own, which runs only add to."""
     return warehouse.table(SNAPSHOTS, snapshot.name, Layout(f"if(valid_to IS NULL, '{_OPEN}', '{_CLOSED}')"))
@@ -30,28 +36,47 @@ def history_table(warehouse: Warehouse, snapshot: Snapshot) -> Table:
 def take_snapshot(warehouse: Warehouse, snapshot: Snapshot, extract: DataFrame, run_time: datetime) -> bool:
     """Merge a complete extract into the history as of `run_time`.
 
-    History only moves forward: a run that isn't later than the last one changes nothing and gives False.
+    The latest run is redone if it comes again with a corrected extract. With the extract that the history last took,
+    that run and earlier ones change nothing and give False. An earlier run with another extract fails.
     """
     table, key, rule = history_table(warehouse, snapshot), snapshot.table.key, snapshot.rule
-    last_run = table.mark(_LAST_RUN)
-    if last_run and run_time <= datetime.fromisoformat(last_run):
-        logger.info("%s already stands at %s; leaving out the run of %s", snapshot.name, last_run, run_time)
-        return False
-
-    typed = (f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in snapshot.table.types.items())
-    rows = extract.selectExpr(*typed).where(F.col(key).isNotNull())
-    if last_run:
+    rows = _typed(snapshot, extract)
+    marks = {_LAST_RUN: run_time.isoformat(), _LAST_EXTRACT: _digest(rows)}
+    last_run = datetime.fromisoformat(marked) if (marked := table.mark(_LAST_RUN)) else None
+    if last_run is None:
+        table.replace(first_versions(rows, key, rule, run_time), marks)
+    elif run_time > last_run:
         versions = next_versions(table.read([_OPEN]), table.read([_CLOSED]), rows, key, rule, run_time)
+        table.replace_partitions([_OPEN], versions, marks)
+    elif marks[_LAST_EXTRACT] == table.mark(_LAST_EXTRACT):
+        logger.info("%s has taken this extract at %s; leaving out the run of %s", snapshot.name, last_run, run_time)
+        return False
+    elif run_time == last_run:
+        earlier = before_run(table.read(), key, run_time)
+        closed = earlier.where(F.col("valid_to").isNotNull())
+        versions = next_versions(current_versions(earlier), closed, rows, key, rule, run_time)
+        table.replace(closed.unionByName(versions), marks)
     else:
-        versions = first_versions(rows, key, rule, run_time)
-    table.replace_partitions([_OPEN], versions, {_LAST_RUN: run_time.isoformat()})
+        raise OutdatedRunError(f"{snapshot.name} stands at {last_run} and can't take changes as of {run_time}.")
     return True
 
 
 def rebuild_history(warehouse: Warehouse, snapshot: Snapshot, source: Source) -> DataFrame:
     """Replace the history with that of the source's archived extracts, and give it. Later snapshots continue it."""
-    last_run = source.read(EXTRACTS[snapshot.table.name]).agg(F.max("extracted_at")).first()[0]
-    marks = {_LAST_RUN: last_run.isoformat() if last_run else ""}
+    extracts, marks = source.read(EXTRACTS[snapshot.table.name]), {}
+    if last_run := extracts.agg(F.max("extracted_at")).first()[0]:
+        last_extract = _typed(snapshot, extracts.where(F.col("extracted_at") == at(last_run)))
+        marks = {_LAST_RUN: last_run.isoformat(), _LAST_EXTRACT: _digest(last_extract)}
     table = history_table(warehouse, snapshot)
     table.replace(snapshot.replayed(source), marks)
     return table.read()
+
+
+def _typed(snapshot: Snapshot, extract: DataFrame) -> DataFrame:
+    return extract.selectExpr(*declared_columns(snapshot.table.name)).where(F.col(snapshot.table.key).isNotNull())
+
+
+def _digest(rows: DataFrame) -> str:
+    """Tells extracts apart, whatever the order of their rows."""
+    hashes = rows.select(*fingerprint(rows.columns))
+    return "/".join(map(str, hashes.agg(F.count("*"), *map(F.bit_xor, hashes.columns)).first()))
