@@ -1,50 +1,56 @@
-"""The reports, over a folder of the shop's Parquet tables."""
+"""The reports, over a folder of the shop's Parquet tables or a warehouse.
+
+On a warehouse, the sales reports read the marts as its last job left them, and compute only those that it lacks.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import attribution, customers, logistics, point_in_time, products, sales, sessions, sketches
 from tillhouse.defaults import FIRST_REPORTED_DAY, LAST_REPORTED_DAY, RUN_TIME
+from tillhouse.functions.casts import safe_date
+from tillhouse.functions.columns import named
 from tillhouse.models.dimensions import dim_date
 from tillhouse.models.facts import fact_orders
 from tillhouse.models.histories import PRODUCT_SNAPSHOT, USER_SNAPSHOT
-from tillhouse.models.intermediate import order_items_enriched
+from tillhouse.models.intermediate import order_items_enriched, with_revenue
 from tillhouse.models.marts import daily_kpis
 from tillhouse.models.staging import Staging
-from tillhouse.storage.warehouse import INTERMEDIATE, Warehouse
+from tillhouse.storage.warehouse import MARTS, Warehouse
 
 
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month growth of revenue and orders, newest month first."""
-    shop = Staging.of_folder(spark, data_dir)
-    return sales.monthly_growth(shop.orders, shop.items)
+    return sales.monthly_growth(_mart(spark, data_dir, "fact_orders", otherwise=_order_revenue))
 
 
 def top_performing_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten brands with the highest revenue from completed sales, with profit and margin."""
-    shop = Staging.of_folder(spark, data_dir)
-    return sales.top_brands(_enriched(shop), shop.products)
+    shop, fact = Staging.of_folder(spark, data_dir), Warehouse(spark, data_dir).table(MARTS, "fact_sales")
+    if fact.exists():
+        return sales.top_brands(sales.brand_sales_of_fact(fact.read()))
+    return sales.top_brands(sales.brand_sales_of_items(_enriched(shop), shop.products))
 
 
 def monthly_revenue_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order revenue and profit by month of the calendar dimension."""
-    shop = Staging.of_folder(spark, data_dir)
-    return sales.revenue_by_calendar_month(fact_orders(shop.orders, _enriched(shop)), dim_date(spark))
+    return sales.revenue_by_calendar_month(_mart(spark, data_dir, "fact_orders", _order_fact), dim_date(spark))
 
 
 def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of the calendar dimension, with all its labels, beside its orders, customers, revenue and profit."""
-    shop = Staging.of_folder(spark, data_dir)
-    return sales.calendar_with_sales(dim_date(spark), daily_kpis(fact_orders(shop.orders, _enriched(shop)), shop.items))
+    days = _mart(spark, data_dir, "daily_kpis", lambda shop: daily_kpis(_order_fact(shop), shop.items))
+    return sales.calendar_with_sales(dim_date(spark), days)
 
 
 def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat order extract for dashboards, with calendar labels, amounts and customer context."""
-    shop = Staging.of_folder(spark, data_dir)
-    return sales.flat_orders(fact_orders(shop.orders, _enriched(shop)), dim_date(spark), shop.users)
+    users = Staging.of_folder(spark, data_dir).users
+    return sales.flat_orders(_mart(spark, data_dir, "fact_orders", _order_fact), dim_date(spark), users)
 
 
 def rolling_kpis(
@@ -162,7 +168,7 @@ def center_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and sessions by month and traffic source, from stored daily sketches."""
-    summaries = Warehouse.scratch(spark).table(INTERMEDIATE, "daily_activity")
+    summaries = sketches.activity_table(Warehouse.scratch(spark))
     sketches.add_daily_activity(summaries, Staging.of_folder(spark, data_dir).events)
     return sketches.monthly_activity(summaries.read())
 
@@ -178,5 +184,20 @@ def approx_popular_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.popular_pages(Staging.of_folder(spark, data_dir).events)
 
 
+def _mart(spark: SparkSession, data_dir: str, name: str, otherwise: Callable[[Staging], DataFrame]) -> DataFrame:
+    table = Warehouse(spark, data_dir).table(MARTS, name)
+    return table.read() if table.exists() else otherwise(Staging.of_folder(spark, data_dir))
+
+
+def _order_fact(shop: Staging) -> DataFrame:
+    return fact_orders(shop.orders, _enriched(shop))
+
+
+def _order_revenue(shop: Staging) -> DataFrame:
+    """The two columns of the order fact that need no stock units."""
+    columns = named(order_date=safe_date("created_at"), total_sale_amount="revenue")
+    return with_revenue(shop.orders, shop.items).select(*columns)
+
+
 def _enriched(shop: Staging) -> DataFrame:
     return order_items_enriched(shop.items, shop.inventory)

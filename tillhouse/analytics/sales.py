@@ -18,13 +18,10 @@ from tillhouse.operators.cube import cube_with_distinct_counts
 from tillhouse.operators.joins import lookup
 
 
-def monthly_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
+def monthly_growth(order_fact: DataFrame) -> DataFrame:
     """Revenue and orders per month, newest first, with their growth over the previous month that had orders."""
-    months = (
-        with_revenue(orders, items)
-        .groupBy(month_of("created_at").alias("sale_month"))
-        .agg(*named(revenue=F.sum("revenue"), orders=F.count("*")))
-    )
+    by_month = order_fact.groupBy(month_of("order_date").alias("sale_month"))
+    months = by_month.agg(*named(revenue=F.sum("total_sale_amount"), orders=F.count("*")))
     # One row per month by now. Undated orders form a series of their own, so they never count as a month before.
     series = Window.partitionBy(F.col("sale_month").isNull()).orderBy("sale_month")
     columns = ["sale_month"]
@@ -34,16 +31,26 @@ def monthly_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
     return months.select(*columns).orderBy(F.desc_nulls_last("sale_month"))
 
 
-def top_brands(enriched_items: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
-    """The brands with the highest revenue from completed sales. Items are summed per product before the join."""
+def brand_sales_of_fact(sales_fact: DataFrame) -> DataFrame:
+    """The completed sales for `top_brands`, without any join."""
+    figures = named(revenue="sale_price", profit="gross_profit", units=F.lit(1))
+    return sales_fact.where("is_completed").select("product_brand", *figures)
+
+
+def brand_sales_of_items(enriched_items: DataFrame, products: DataFrame) -> DataFrame:
+    """The completed sales for `top_brands` where no fact is stored. Items are summed per product before the join."""
     by_product = (
         enriched_items.where(status_is("Complete", "order_item_status"))
         .groupBy("product_id")
         .agg(*named(revenue=F.sum("sale_price"), profit=F.sum(item_profit()), units=F.count("*")))
     )
+    return by_product.join(products.select("product_id", *named(product_brand="brand")), "product_id", "left")
+
+
+def top_brands(brand_sales: DataFrame, count: int = 10) -> DataFrame:
+    """The brands with the highest revenue, from rows of `product_brand`, `revenue`, `profit` and `units`."""
     brands = (
-        by_product.join(products, "product_id", "left")
-        .groupBy(F.col("brand").alias("product_brand"))
+        brand_sales.groupBy("product_brand")
         .agg(*named(total_revenue=F.sum("revenue"), total_profit=F.sum("profit"), units_sold=F.sum("units")))
         .withColumn("profit_margin_pct", rounded_percentage("total_profit", "total_revenue"))
     )

@@ -12,6 +12,7 @@ from tillhouse.functions.shop import event_is, page_of
 from tillhouse.functions.times import fractional_hours, month_of
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import INTERMEDIATE, Warehouse
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -23,6 +24,11 @@ DELIVERY_PERCENTS = (50, 90, 99)
 _COUNTED = {"active_users": "user_id", "sessions": "session_id"}
 
 
+def activity_table(warehouse: Warehouse) -> Table:
+    """Where the daily sketches of users and sessions are kept."""
+    return warehouse.table(INTERMEDIATE, "daily_activity")
+
+
 def add_daily_activity(summaries: Table, events: DataFrame) -> None:
     """Merge events into the stored sketches of users and sessions, one row per day and traffic source.
 

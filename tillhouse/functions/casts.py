@@ -41,7 +41,7 @@ def parse_field(text: ColumnOrName, data_type: str) -> Column:
     text = column(text)
     if data_type == "string":
         return text
-    value = text.try_cast(data_type)
+    value = safe_timestamp(text) if data_type == "timestamp_ntz" else text.try_cast(data_type)
     readable = text.rlike(rf"\A{_TEXT_FORMS[data_type]}\z")
     if data_type == "double":
         readable &= F.abs(value) < float("inf")
