@@ -25,6 +25,7 @@ from tillhouse.storage.layouts import Layout
 
 START = datetime(2025, 1, 1)
 BY_SIXTEEN_IDS = Layout("id div 16", cluster_by="id")
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -111,6 +112,20 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_scans(frame: DataFrame) -> list[str]:
+    """The file scans of a plan whose rows reach a shuffle before a broadcast join has narrowed them."""
+    found, above = [], {}
+    for line in plan_of(frame).splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        above = {level: earlier for level, earlier in above.items() if level < depth}
+        if step.startswith(("Exchange", "BroadcastHashJoin")):
+            above[depth] = step
+        elif step.startswith("FileScan") and above and above[max(above)].startswith("Exchange"):
+            found.append(step)
+    return found
+
+
 def values(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or the given columns of them, as sorted tuples."""
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)

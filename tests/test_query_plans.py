@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import assert_matches_definition, moment, plan_of, session_settings
+from tests.support import NO_BROADCASTS, assert_matches_definition, moment, plan_of, session_settings
 from tillhouse.operators import ordered
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import last_per_key, one_per_key
@@ -12,7 +12,6 @@ from tillhouse.queries import QUERIES
 from tillhouse.sources.feeds import WithChanges
 from tillhouse.sources.readers import ParquetFolder
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == "tillhouse.analytics.queries"]
 
 

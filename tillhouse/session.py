@@ -21,6 +21,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     # Joins leave it to adaptive execution to choose a broadcast by measured size, and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -32,6 +34,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A task that writes to a handful of partitions needn't sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A few years of monthly folders are listed sooner directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Keeps the state of streams on disk instead of in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current from arriving files.
 
-The shop's feeds repeat rows and deliver them arbitrarily late, and no late row may be dropped. A watermark would
-drop them, and a state store without one would grow on the executors for ever. So each job keeps its state in
-tables, looks up only the keys of a delivery, and writes only the rows or days that it changes.
+The shop's feeds repeat rows and deliver them arbitrarily late, and no late row may be dropped, so no job has a
+watermark. A job that needs only each key's latest row keeps that in Spark's state store. The others need what a row
+replaces, or all rows of a key or period, and keep their state in tables. They narrow it to a delivery's keys at the
+scan, without shuffling it. All jobs write only the rows that a delivery changes.
 """

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import BALANCE_TYPE, balance
 from tillhouse.functions.columns import named, or_zero
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import batch_keys
 from tillhouse.operators.merge import compact, last_per_key
 from tillhouse.operators.ordered import Following, Previous, hot_keys, scan_groups
 from tillhouse.session import checkpointed
 from tillhouse.sources.feeds import CHANGE_ORDER, latest_rows
 from tillhouse.sources.registry import ORDERS
 from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, STAGING, STREAM_STATE, Warehouse
-from tillhouse.streaming.jobs import RECEIPT, Delivery, StreamJob
+from tillhouse.streaming.jobs import Delivery, StreamJob
 
 # A struct that leads with these fields is greater than those of the same key's earlier rows.
 _VERSION_COLUMNS = "updated_at timestamp_ntz, change_id bigint"
@@ -32,15 +33,14 @@ class LatestItems:
         self._group = list(group)
         fields = ", ".join(f"{column} {data_type}" for column, data_type in group.items())
         state = f"struct<{_VERSION_COLUMNS}, sale_price double, {fields}>"
-        self.table.create(f"id bigint, latest {state}, replaced {state}, {RECEIPT} string")
+        self.table.create(f"id bigint, latest {state}, replaced {state}")
 
     def take(self, changes: DataFrame, delivery: Delivery) -> DataFrame:
         """Store a delivery's changes, and give the `units` and `revenue` that they add to or take from each group."""
-        ids = changes.select("id").distinct()
         if not delivery.is_in(self.table):
-            winners = self._winners(self.table.read(keys=ids), changes)
-            self.table.amend(winners.withColumn(RECEIPT, F.lit(delivery.receipt)), ["id"], marks=delivery.marks)
-        changed = self.table.read(keys=ids).where(F.col(RECEIPT) == delivery.receipt)
+            winners = self._winners(self.table.read(keys=delivery.keys("id")), changes)
+            self.table.amend(winners, ["id"], marks=delivery.marks)
+        changed = self.table.last_amended()
         entries = changed.selectExpr("stack(2, latest, 1L, replaced, -1L) AS (state, units)").dropna()
         revenue = balance(F.col("state.sale_price") * F.col("units")).alias("revenue")
         return entries.select(*(f"state.{column}" for column in self._group), "units", revenue)
@@ -53,22 +53,36 @@ class LatestItems:
 
 
 class CurrentOrders(StreamJob):
-    """The orders table with each order's latest row; an older state that arrives late changes nothing."""
+    """The orders table with each order's latest row; an older state that arrives late changes nothing.
+
+    Spark's state store holds the latest row per order and hands over those of a delivery's orders, so a delivery reads
+    nothing of the table. That state lies in the stream's checkpoint, which must be kept with the table.
+    """
 
     name = "current_orders"
     inputs = ("order_changes",)
 
+    _SCHEMA = f"{ORDERS.schema}, change_id bigint"
+
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
+        self.first_rows = warehouse.table(STREAM_STATE, "current_orders_seed")
         self.orders = warehouse.table(STAGING, self.name)
-        self.orders.create(f"{ORDERS.schema}, change_id bigint")
+        self.orders.create(self._SCHEMA)
+
+    def seed(self, orders: DataFrame) -> None:
+        """The state store is only filled through the stream, so the rows are stored to join its first delivery."""
+        self.first_rows.replace(orders)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        return changes.select(*ORDERS.columns, "change_id")
+        reader = self.warehouse.spark.readStream.schema(self._SCHEMA)
+        seeds = (reader.parquet(f"{self.first_rows.path}/{part}") for part in self.first_rows.version().folders_of())
+        state = F.struct(*dict.fromkeys([*CHANGE_ORDER, *ORDERS.columns[1:]]))
+        latest = union_all([changes, *seeds]).groupBy("order_id").agg(F.max(state).alias("latest"))
+        return latest.select("order_id", "latest.*")
 
     def apply(self, delivery: Delivery) -> None:
-        stored = self.orders.read(keys=delivery.rows.select("order_id").distinct())
-        self.orders.amend(latest_rows("order_id", stored, delivery.rows), ["order_id"])
+        self.orders.amend(delivery.rows, ["order_id"])
 
     def result(self) -> DataFrame:
         return self.orders.read().withColumnRenamed("change_id", "last_change_id")
@@ -123,8 +137,9 @@ class OrderCompleteness(StreamJob):
         is_header = F.col("header").isNotNull()
         corrections = self.items.take(delivery.rows.where(~is_header), delivery).dropna(subset=["order_id"])
         news = union_all([delivery.rows.where(is_header).select("order_id", "header"), corrections])
-        keys = news.select("order_id").distinct()
-        orders = union_all([self.matches.read(keys=keys), news]).groupBy("order_id")
+        # A change names an order, and may take its item from another.
+        stored = self.matches.read(keys=batch_keys(news, "order_id", rows=2 * delivery.size))
+        orders, keys = union_all([stored, news]).groupBy("order_id"), corrections.select("order_id").distinct()
         merged = orders.agg(F.max("header").alias("header"), *_running_totals())
         self.matches.amend(merged.where(is_header | (F.col("units") > 0)), ["order_id"], keys, delivery.marks)
 
@@ -163,8 +178,7 @@ class OrderStatusHistory(StreamJob):
     def apply(self, delivery: Delivery) -> None:
         if delivery.is_in(self.states):
             return
-        orders = delivery.rows.select("order_id").distinct()
-        states = checkpointed(union_all([self.states.read(keys=orders), delivery.rows]))
+        states = checkpointed(union_all([self.states.read(keys=delivery.keys("order_id")), delivery.rows]))
         self.history.amend(status_periods(states), ["order_id"])
         self.states.append(delivery.rows, delivery.marks)
         compact(self.states)
