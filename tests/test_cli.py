@@ -4,11 +4,11 @@ import shlex
 
 import pytest
 
-from tests.support import assert_matches_definition, assert_same_rows, sql_rows
-from tillhouse.analytics.queries import monthly_sales_growth
+from tests.support import assert_matches_definition, assert_same_rows, sql_rows, values
+from tillhouse.analytics.queries import approx_active_users, monthly_sales_growth
 from tillhouse.cli import main
-from tillhouse.plans.queries import ADDRESS_COLUMNS, user_address_upsert
-from tillhouse.storage.warehouse import MARTS, SNAPSHOTS, STAGING
+from tillhouse.plans.queries import ADDRESS_COLUMNS, order_lifecycle_incremental, user_address_upsert
+from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, RAW, SNAPSHOTS, STAGING
 
 
 @pytest.fixture
@@ -53,6 +53,24 @@ def test_partial_build_histories_and_a_stream(run, warehouse, odd_folder, capsys
     assert "`partial_staging`.`current_orders`" in capsys.readouterr().out
 
 
+def test_build_fails_with_its_data_tests_and_can_be_redone(run, warehouse, odd_folder):
+    build = f"build --source {odd_folder} --run-time 2026-01-01 --prefix redone_"
+    assert run(f"{build} --stop-after raw") == 0
+    assert run(f"{build} --no-resume") == 1
+    assert warehouse.table(RAW, "products").version().number == 2
+
+
+def test_lifecycle_and_activity_commands(spark, run, warehouse, odd_folder, tmp_path):
+    assert run(f"load --source {odd_folder} --create-layer") == 0
+    assert run(f"lifecycle --batch {odd_folder}/order_changes.parquet") == 0
+    stages = warehouse.table(INTERMEDIATE, "order_lifecycle").read()
+    assert_matches_definition(stages, order_lifecycle_incremental, odd_folder)
+
+    assert run("activity --start 1900-01-01 --end 2025-06-01") == 0
+    assert run(f"activity --start 2025-03-01 --end 2100-01-01 --output {tmp_path}/months") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/months")) == values(approx_active_users(spark, odd_folder))
+
+
 def test_upsert_of_chosen_columns(run, warehouse, odd_folder):
     options = f"--key id --order extracted_at --overwrite {' '.join(ADDRESS_COLUMNS)}"
     assert run(f"upsert accounts --batch {odd_folder}/user_extracts.parquet {options}") == 0

@@ -67,15 +67,18 @@ def test_updates_replace_their_rows_even_in_another_month(spark, warehouse):
     stored = events((1, 0), (2, 0), (3, 40), (4, 70))
     load_tables(shop(spark, order_items=stored), warehouse, "order_items", create_layer=True)
     target = RawLayer(warehouse).table("order_items")
-    february = target.version().folders["2025-02"]
+    loaded = target.version().folders
 
     updates = [row | {"updated_at": moment(days=91)} for row in events((1, 71), (5, None))]
     source = shop(spark, order_items=[*updates, {"id": 2, "updated_at": moment(days=90)}])
-    for _ in range(2):
-        assert update_load(source, warehouse, "order_items", moment(days=90)) == Outcome.WRITTEN
+    assert update_load(source, warehouse, "order_items", moment(days=90)) == Outcome.WRITTEN
+    assert target.version().folders == loaded
+    assert update_load(source, warehouse, "order_items", moment(days=90)) == Outcome.WRITTEN
     expected = events((1, 71), (2, 0), (3, 40), (4, 70), (5, None))
     assert values(target.read(), "id", "created_at") == [tuple(row.values()) for row in expected]
-    assert target.version().folders["2025-02"] == february
+    target.fold()
+    assert values(target.read(), "id", "created_at") == [tuple(row.values()) for row in expected]
+    assert target.version().folders["2025-02"] == loaded["2025-02"]
     assert update_load(source, warehouse, "order_items", moment(days=91)) == Outcome.SKIPPED
 
 

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from tests.support import BY_SIXTEEN_IDS, Stopped, stopping_before_commit, values
-from tillhouse.operators.merge import compact, last_per_key, unseen_rows, upsert
+from tillhouse.operators.merge import NullKeyError, compact, last_per_key, unseen_rows, upsert
 from tillhouse.session import report_frame
 from tillhouse.storage.warehouse import STAGING
 
@@ -55,6 +55,13 @@ def test_batch_rewrites_no_stored_file_and_is_all_or_nothing(spark, accounts):
     assert values(accounts.read().where("name = 'b'"), "id") == [(1,), (40,)]
 
 
+def test_batch_with_a_null_key_is_refused_whole(spark, accounts):
+    batch = report_frame(spark, [(1, 0, "a", "x"), (None, 1, "b", "x"), (None, 2, "c", "x")], SCHEMA)
+    with pytest.raises(NullKeyError, match="2 of the batch's 3 rows"):
+        upsert(accounts, batch, ["id"])
+    assert not accounts.exists()
+
+
 def test_key_cannot_be_overwritten(spark, accounts):
     with pytest.raises(ValueError, match="Can't overwrite"):
         upsert(accounts, report_frame(spark, [], SCHEMA), ["id"], ["id"])

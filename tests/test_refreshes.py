@@ -1,17 +1,48 @@
 """The scheduled jobs on a partitioned warehouse: merging, resuming and retrying."""
 
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, assert_same_rows, moment, shop, sql_rows, stopping_before_commit, table, values
+from tests.odd_shop import odd_tables
+from tests.support import (
+    NO_BROADCASTS,
+    Stopped,
+    assert_matches_definition,
+    assert_same_rows,
+    data_folder,
+    moment,
+    plan_of,
+    session_settings,
+    shop,
+    shuffled_scans,
+    sql_rows,
+    stopping_before_commit,
+    table,
+    values,
+    write_folder,
+)
 from tillhouse.defaults import RUN_TIME
 from tillhouse.plans.build import Build, models_in
-from tillhouse.plans.incremental import LOADED_AT, lifecycle_table, refresh_funnel, refresh_lifecycle
+from tillhouse.plans.incremental import FACTS, LOADED_AT, lifecycle_table, refresh_funnel, refresh_lifecycle
 from tillhouse.plans.refreshes import HEAVY_MARTS, daily_refresh, full_build, weekly_refresh
 from tillhouse.plans.staging_views import publish_staging
 from tillhouse.quality.profile import TooFewRowsError
-from tillhouse.sources.readers import ParquetFolder, RawLayer
+from tillhouse.queries import QUERIES
+from tillhouse.sources.readers import Frames, ParquetFolder, RawLayer
 from tillhouse.sources.registry import SOURCE_TABLES
-from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, RAW, TEST_RESULTS
+from tillhouse.storage.catalog import LiveDatabaseError
+from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, RAW, TEST_RESULTS, Warehouse
+
+SALES_REPORTS = (
+    "monthly_sales_growth",
+    "top_performing_brands",
+    "monthly_revenue_by_calendar",
+    "order_report",
+    "sales_calendar",
+)
 
 
 def assert_tables_match_their_sql(warehouse, folder, layer, names):
@@ -33,12 +64,11 @@ def refreshed_orders(warehouse, day, orders, full_refresh=False):
 def test_fact_takes_only_rows_newer_than_its_newest_until_a_full_refresh(warehouse):
     fact = warehouse.table(MARTS, "fact_orders")
     refreshed_orders(warehouse, 10, [order(1, "old", 1), order(20, "old", 5)])
-    untouched = fact.version().folders
 
     orders = [order(1, "new", 6), order(20, "equal", 5), order(21, "undated", None), order(40, "new", 7)]
     assert refreshed_orders(warehouse, 11, orders) == [(1, "new", 11), (20, "old", 10), (40, "new", 11)]
     merged = fact.version()
-    assert merged.folders == untouched
+    assert "Join" not in plan_of(fact.read())
 
     refreshed_orders(warehouse, 12, orders)
     assert fact.version() == merged
@@ -54,9 +84,9 @@ def test_fact_without_update_times_takes_all_rows(warehouse, first):
 def test_withdrawn_stage_leaves_the_lifecycle(spark, warehouse):
     shipped = [{"order_id": key, "created_at": moment(), "shipped_at": moment(days=1)} for key in (1, 2, 20)]
     refresh_lifecycle(warehouse, table(spark, "shop_orders", shipped))
-    batch = table(spark, "shop_orders", [{"order_id": 1, "created_at": moment()}, {"order_id": 20}])
-    for _ in range(2):
-        refresh_lifecycle(warehouse, batch, batch)
+    changes = [{"change_id": 5, "order_id": 1, "created_at": moment()}, {"change_id": 6, "order_id": 20}]
+    for batch in (changes, changes, [shipped[0] | {"change_id": 4}]):
+        refresh_lifecycle(warehouse, table(spark, "shop_orders", []), table(spark, "order_changes", batch))
     assert values(lifecycle_table(warehouse).read(), "order_id", "event_seq") == [(1, 1), (2, 1), (2, 2)]
 
 
@@ -77,16 +107,20 @@ def test_funnel_recomputes_only_the_periods_that_were_written(spark, warehouse,
 def test_full_build_resumes_without_redoing_finished_tables(spark, warehouse, odd_folder):
     source = ParquetFolder(spark, odd_folder)
     with stopping_before_commit("fact_orders"), pytest.raises(Stopped):
-        full_build(source, warehouse, RUN_TIME)
+        full_build(source, warehouse, RUN_TIME, prefix="resumed_")
     assert "daily_kpis" not in warehouse.table_names(MARTS)
 
-    report = full_build(source, warehouse, RUN_TIME)
+    report = full_build(source, warehouse, RUN_TIME, prefix="resumed_")
     assert {stored.version().number for stored in warehouse.all_tables().values()} == {1}
     assert (len(report.row_counts), len(report.tests.results), len(warehouse.table_names(TEST_RESULTS))) == (31, 37, 37)
     assert [result.error for result in report.tests.results] == [None] * 37
     assert_tables_match_their_sql(warehouse, odd_folder, INTERMEDIATE, models_in(INTERMEDIATE))
     assert_tables_match_their_sql(warehouse, odd_folder, MARTS, set(models_in(MARTS)) - {"dim_products", "dim_users"})
 
+    for report in map(QUERIES.get, SALES_REPORTS):
+        assert not re.findall("raw/(order_items|inventory_items|shop_orders)", plan_of(report(spark, warehouse.root)))
+        assert_matches_definition(report(spark, warehouse.root), report, odd_folder)
+
 
 def test_stopped_daily_and_weekly_jobs_are_simply_run_again(spark, warehouse, odd_folder):
     source = ParquetFolder(spark, odd_folder)
@@ -114,3 +148,44 @@ def test_staging_views_drop_null_keys_and_null_unreadable_times(spark, warehouse
     warehouse.table(RAW, "shop_users").replace(users.withColumn("created_at", users.city))
     staged = spark.table(publish_staging(warehouse, prefix="refreshes_")["shop_users"])
     assert values(staged, "user_id", "created_at") == [(1, moment()), (2, None)]
+
+    with pytest.raises(LiveDatabaseError):
+        QUERIES["staging_layer_build"](spark, data_folder("sf0.001"), prefix="refreshes_")
+    assert spark.table("refreshes_staging.stg_users").count() == 2
+
+
+def test_unreadable_time_in_a_source_keeps_its_row_through_a_build(spark, warehouse, tmp_path):
+    folder = write_folder(tmp_path / "shop", odd_tables())
+    users = pq.read_table(f"{folder}/shop_users.parquet").drop_columns("created_at")
+    # Made-up times, as text, of which the first is unreadable on purpose.
+    times = pa.array(["soon", *["2025-01-01 00:00:00"] * (len(users) - 1)])
+    pq.write_table(users.append_column("created_at", times), f"{folder}/shop_users.parquet")
+    assert values(QUERIES["stg_users"](spark, folder), "created_at") == [(moment(),)] * (len(users) - 1) + [(None,)]
+    report = full_build(ParquetFolder(spark, folder), warehouse, RUN_TIME, prefix="untyped_")
+    assert report.row_counts["dim_users"] == len(users)
+
+
+def test_daily_job_takes_a_corrected_extract_for_the_same_run_time(spark, warehouse, odd_folder):
+    source = ParquetFolder(spark, odd_folder)
+    for catalog in ([{"id": 1, "retail_price": 5.0}], [{"id": 1, "retail_price": 6.0}, {"id": 2}]):
+        daily_refresh(Frames({"products": table(spark, "products", catalog)}, source), warehouse, RUN_TIME)
+    performance = warehouse.table(MARTS, "product_performance").read()
+    assert values(performance, "product_id", "retail_price") == [(1, 6.0), (2, None)]
+
+
+def test_small_and_large_folders_get_the_same_layout(spark):
+    layouts = set()
+    for folder in ("sf0.001", "sf0.1"):
+        warehouse = Warehouse.scratch(spark)
+        Build(ParquetFolder(spark, data_folder(folder)), warehouse, RUN_TIME).write("fact_orders")
+        layouts.add(warehouse.table(MARTS, "fact_orders").version().layout)
+    assert [layout.cluster_by for layout in layouts] == ["order_date"]
+
+
+@pytest.mark.parametrize("name", FACTS)
+def test_merge_narrows_its_inputs_to_the_batch_before_any_shuffle(spark, warehouse, odd_folder, name):
+    fact, build = FACTS[name], Build(ParquetFolder(spark, odd_folder), warehouse, RUN_TIME)
+    batch = Build(shop(spark, **odd_tables()), warehouse, RUN_TIME).rows(fact.source.staging_name)
+    with session_settings(spark, NO_BROADCASTS):
+        shuffled = shuffled_scans(fact.rows_for(batch, batch.count(), build.rows))
+    assert not [scan for scan in shuffled if odd_folder in scan and "distribution_centers" not in scan]

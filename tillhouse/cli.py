@@ -13,12 +13,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.times import parse_time
+from tillhouse.analytics.sketches import activity_table, add_daily_activity, monthly_activity
+from tillhouse.functions.times import TimeWindow, parse_time
 from tillhouse.models.histories import ALL_SNAPSHOTS
+from tillhouse.models.staging import Staging, stage
 from tillhouse.operators import merge
 from tillhouse.plans import csv_loads, raw_loads, refreshes
 from tillhouse.plans.build import MODELS, Build
-from tillhouse.plans.snapshots import rebuild_history, take_snapshot
+from tillhouse.plans.incremental import refresh_lifecycle
+from tillhouse.plans.snapshots import OutdatedRunError, rebuild_history, take_snapshot
 from tillhouse.quality.profile import TooFewRowsError, null_counts
 from tillhouse.quality.suite import DataQualityError
 from tillhouse.queries import QUERIES
@@ -26,7 +29,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.csv_files import HEADER_SYNONYMS, CsvExports, numbered
 from tillhouse.sources.database import Database
 from tillhouse.sources.readers import ParquetFolder, RawLayer, Source
-from tillhouse.sources.registry import SOURCE_TABLES
+from tillhouse.sources.registry import CHANGE_FEEDS, EVENTS, ORDERS, SOURCE_TABLES, declared_columns
 from tillhouse.storage.files import Files
 from tillhouse.storage.layouts import DEFAULT_PERIOD, PERIOD_LABELS
 from tillhouse.storage.warehouse import STAGING, Warehouse
@@ -37,7 +40,14 @@ logger = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], None]
 
-_DATA_FAULTS = (csv_loads.BootstrapError, raw_loads.TargetNotEmptyError, DataQualityError, TooFewRowsError)
+_DATA_FAULTS = (
+    csv_loads.BootstrapError,
+    raw_loads.TargetNotEmptyError,
+    merge.NullKeyError,
+    OutdatedRunError,
+    DataQualityError,
+    TooFewRowsError,
+)
 
 
 def bootstrap(spark: SparkSession, given: Namespace) -> None:
@@ -120,17 +130,34 @@ def weekly(spark: SparkSession, given: Namespace) -> None:
 def refresh(spark: SparkSession, given: Namespace) -> None:
     """Refresh just the named models from the raw layer and the stored histories."""
     warehouse = _warehouse(spark, given)
-    build = Build(RawLayer(warehouse), warehouse, given.run_time, given.full_refresh)
+    build = Build(RawLayer(warehouse), warehouse, given.run_time, given.full_refresh, fold=given.fold)
     build.use_stored(*ALL_SNAPSHOTS)
     build.write(*dict.fromkeys(given.models))
 
 
+def lifecycle(spark: SparkSession, given: Namespace) -> None:
+    """Apply a Parquet batch of order changes to the table of order stages, which the raw orders fill at first."""
+    warehouse = _warehouse(spark, given)
+    batch = spark.read.parquet(given.batch)
+    changes = batch.selectExpr(*declared_columns(CHANGE_FEEDS[ORDERS.name], batch.columns))
+    refresh_lifecycle(warehouse, Staging(RawLayer(warehouse)).orders, changes)
+
+
+def activity(spark: SparkSession, given: Namespace) -> None:
+    """Add a time window of raw events to the daily sketches, and show the estimated users and sessions by month."""
+    warehouse = _warehouse(spark, given)
+    events = RawLayer(warehouse).read_window(EVENTS.name, TimeWindow.parse(given.start, given.end))
+    add_daily_activity(activity_table(warehouse), stage(EVENTS, events))
+    _deliver(monthly_activity(activity_table(warehouse).read()), given)
+
+
 def build(spark: SparkSession, given: Namespace) -> None:
     """Build and test the whole warehouse from the source. Run it again with the same run time to resume."""
-    options = {"stop_after": given.stop_after, "min_rows": given.min_rows, "prefix": given.prefix}
+    options = {name: getattr(given, name) for name in ("stop_after", "min_rows", "resume", "prefix")}
     if report := refreshes.full_build(_source(spark, given), _warehouse(spark, given), given.run_time, **options):
         _print_counts(report.row_counts)
         print(f"Failed data tests: {', '.join(report.tests.failed_names) or 'none'}")
+        report.tests.raise_on_failure()
 
 
 def check(spark: SparkSession, given: Namespace) -> None:
@@ -197,6 +224,8 @@ _ARGUMENTS = {
     "--overwrite": {"nargs": "+", "metavar": "COLUMN", "help": "overwrite only these columns of existing rows"},
     "--order": {"nargs": "+", "metavar": "COLUMN", "help": "the order in which rows with one key are written"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the facts instead of merging changes into them"},
+    "--no-fold": {"dest": "fold", "action": "store_false", "help": "leave folding the merged rows to a later run"},
+    "--no-resume": {"dest": "resume", "action": "store_false", "help": "redo the tables built for this run time"},
     "--min-rows": {"type": int, "default": 1, "help": "fail if a mart has fewer rows"},
     "--stop-after": {"choices": list(refreshes.LAYER_CONTENTS), "help": "the last layer to build"},
     "--seed": {"action": "store_true", "help": "on the first start, begin with the rows of the raw layer"},
@@ -246,8 +275,11 @@ def _parser() -> ArgumentParser:
     add(replay, *target, "--data").add_argument("name", choices=list(ALL_SNAPSHOTS))
     add(daily, *target, "--run-time", "--full-refresh", "--min-rows")
     add(weekly, *target, "--run-time", "--full-refresh")
-    add(refresh, *target, "--run-time", "--full-refresh").add_argument("models", nargs="+", choices=list(MODELS))
-    add(build, *target, "--source", "--run-time", "--stop-after", "--min-rows", "--prefix")
+    refreshing = add(refresh, *target, "--run-time", "--full-refresh", "--no-fold")
+    refreshing.add_argument("models", nargs="+", choices=list(MODELS))
+    add(lifecycle, *target, "--batch")
+    add(activity, *target, "--start", "--end", "--output")
+    add(build, *target, "--source", "--run-time", "--stop-after", "--min-rows", "--no-resume", "--prefix")
     add(check, *target, "--run-time")
     streaming = add(stream, *target, "--seed", "--every", "--files-per-delivery")
     streaming.add_argument("name", choices=list(STREAM_JOBS))

@@ -5,22 +5,26 @@ Each operation writes only the changed rows or their partitions, and commits onc
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import flag, named
+from tillhouse.functions.columns import any_of, flag, named
 from tillhouse.functions.times import TimeWindow
-from tillhouse.operators.joins import lacking_keys, lookup
-from tillhouse.storage.table import Marks, Table
+from tillhouse.operators.joins import batch_keys
+from tillhouse.storage.table import Table
 
 Names = Sequence[str]
 
 MAX_FOLDERS_PER_PARTITION = 32
 
 
+class NullKeyError(ValueError):
+    """A batch has rows that a primary key would refuse."""
+
+
 def last_per_key(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     """Each key's last row by `order`, nulls first.
 
@@ -41,7 +45,7 @@ def upsert(
     """Insert the batch's new keys and overwrite `update_columns`, by default all, of the existing ones.
 
     Rows with the same key act as if written one by one in `order`, which defaults to their content so that
-    retries agree. An empty batch writes nothing and gives False.
+    retries agree. An empty batch writes nothing and gives False. A batch with a null in a key is refused whole.
     """
     others = [name for name in batch.columns if name not in conflict_keys]
     updated = others if update_columns is None else list(update_columns)
@@ -50,11 +54,14 @@ def upsert(
     retained = [name for name in others if name not in updated]
     order = order or batch.columns
 
-    if batch.isEmpty():
+    rows, keyless = batch.agg(F.count("*"), F.count_if(any_of(map(F.isnull, conflict_keys)))).first()
+    if keyless:
+        raise NullKeyError(f"{keyless} of the batch's {rows} rows have a null in {list(conflict_keys)}.")
+    if not rows:
         return False
     if retained:
         table.create(batch.schema)
-        stored = table.read(keys=batch.select(*conflict_keys).distinct())
+        stored = table.read(keys=batch_keys(batch, *conflict_keys, rows=rows))
         table.amend(_partly_overwritten(stored, batch, conflict_keys, retained, updated, order), conflict_keys)
     else:
         table.amend(last_per_key(batch, conflict_keys, order), conflict_keys)
@@ -67,22 +74,15 @@ def unseen_rows(table: Table, rows: DataFrame, key: str) -> tuple[DataFrame, set
     Equal keys must mean equal rows. Only the batch's partitions and range of keys are searched, which for keys from
     a sequence skips nearly all files. What is left is narrowed to the batch's keys before anything is shuffled.
     """
-    ranges = rows.groupBy(table.partition_name()).agg(F.min(key), F.max(key)).collect()
+    ranges = rows.groupBy(table.partition_name()).agg(F.min(key), F.max(key), F.count("*")).collect()
     if not ranges:
         return rows, set()
-    partitions, lowest, highest = zip(*ranges, strict=True)
+    partitions, lowest, highest, counts = zip(*ranges, strict=True)
     stored = table.read(partitions).select(key).where(F.col(key).between(min(lowest), max(highest)))
-    seen = stored.join(rows.select(key).distinct(), key, "left_semi")
+    seen = stored.join(batch_keys(rows, key, rows=sum(counts)), key, "left_semi")
     return one_per_key(rows, key).join(seen, key, "left_anti"), set(partitions)
 
 
-def replace_keys(
-    table: Table, partitions: Collection[str], keys: DataFrame, rows: DataFrame, marks: Marks = None
-) -> None:
-    """Within some partitions, put `rows` in the place of those that have one of the distinct `keys`."""
-    table.replace_partitions(partitions, lacking_keys(table.read(partitions), keys).unionByName(rows), marks)
-
-
 def replace_window(table: Table, time_column: str, window: TimeWindow, rows: DataFrame) -> None:
     """Replace the rows of a time window, in a table partitioned by period, with `rows` of the same window."""
     partitions = table.partitions_in(window)
@@ -110,6 +110,6 @@ def _partly_overwritten(
     """The rows that a batch changes. `retained` columns come from a key's first write ever, the rest from its last."""
     kept, overwritten, position = F.struct(*retained), F.struct(*updated), F.struct(*order)
     writes = batch.groupBy(*keys).agg(*named(_first=F.min_by(kept, position), _last=F.max_by(overwritten, position)))
-    both = lookup(writes, stored.select(*keys, *named(_kept=kept, _old=overwritten)), keys)
+    both = writes.join(stored.select(*keys, *named(_kept=kept, _old=overwritten)), list(keys), "left")
     changed = both.where("_last IS DISTINCT FROM _old").withColumn("_kept", F.coalesce("_kept", "_first"))
     return changed.select(*keys, "_kept.*", "_last.*")

@@ -80,6 +80,9 @@ class Build:
     A model reads an input's stored table only if this run has brought it up to date, and otherwise computes the
     input as a view. So no model is ever built from stale rows. `ready` holds the inputs that are up to date, and
     can be given beforehand. With `resume`, tables already written for this run time are not built again.
+
+    A merged fact is folded at once, so that its readers get a plain scan. Frequent small merges can leave that to a
+    later run by turning `fold` off.
     """
 
     raw: Source
@@ -87,6 +90,7 @@ class Build:
     run_time: datetime
     full_refresh: bool = False
     resume: bool = False
+    fold: bool = True
     ready: dict[str, DataFrame] = field(default_factory=dict)
 
     def rows(self, name: str) -> DataFrame:
@@ -102,6 +106,10 @@ class Build:
             if table.exists():
                 self.ready[name] = table.read()
 
+    def merges(self, name: str) -> bool:
+        """Whether this run merges changes into a model instead of computing all of it."""
+        return name in FACTS and not self.full_refresh and self._table(name).exists()
+
     def write(self, *names: str) -> None:
         """Store snapshots and models side by side. Write an input in an earlier call than its readers."""
         self.ready.update(zip(names, concurrently(self.warehouse.spark, self._stored, names), strict=True))
@@ -124,8 +132,10 @@ class Build:
         table, run = self._table(name), self.run_time.isoformat()
         if self.resume and table.mark(BUILT_FOR) == run:
             logger.info("%s is already built for %s", name, run)
-        elif name in FACTS and table.exists() and not self.full_refresh:
+        elif self.merges(name):
             merge_fact(table, FACTS[name], self.raw, self.rows, self.run_time)
+            if self.fold:
+                table.fold()
         elif name == "fact_funnel" and isinstance(self.raw, RawLayer) and not self.full_refresh:
             refresh_funnel(table, self.raw.table(EVENTS.name))
         else:

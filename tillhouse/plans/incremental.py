@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import at
 from tillhouse.models.facts import fact_orders, fact_sales
-from tillhouse.models.intermediate import order_items_enriched, order_lifecycle
+from tillhouse.models.intermediate import order_items_enriched, order_lifecycle, user_order_stats
 from tillhouse.models.marts import fact_funnel
 from tillhouse.models.staging import stage
-from tillhouse.operators.joins import having_keys
-from tillhouse.session import checkpointed
+from tillhouse.operators.joins import batch_keys, having_keys
+from tillhouse.session import checkpointed, written
+from tillhouse.sources.feeds import CHANGE_ORDER, as_changes, latest_rows
 from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import EVENTS, ORDER_ITEMS, ORDERS, SourceTable
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import INTERMEDIATE, Warehouse
+from tillhouse.storage.warehouse import INTERMEDIATE, STREAM_STATE, Warehouse
 
 LOADED_AT = "loaded_at"
 _NEWEST_UPDATE = "newest_update"
 _BUILT_FROM = "built_from"
+_HAS_VERSIONS = "has_versions"
 
 # Gives the rows of a staging view or model by its name.
 Inputs = Callable[[str], DataFrame]
@@ -34,22 +36,32 @@ Inputs = Callable[[str], DataFrame]
 class IncrementalFact:
     """A fact with one row per row of `source`, whose update time it keeps as `updated_at`.
 
-    `rows_for` computes the fact's rows for some staged rows of the source.
+    `rows_for` computes the fact's rows for a batch of staged rows of the source, given their number. It narrows every
+    large input to the batch's keys first, so that none of them is shuffled or aggregated whole.
     """
 
     source: SourceTable
     updated_at: str
-    rows_for: Callable[[DataFrame, Inputs], DataFrame]
+    rows_for: Callable[[DataFrame, int, Inputs], DataFrame]
 
 
-def _order_rows(orders: DataFrame, inputs: Inputs) -> DataFrame:
-    items = having_keys(inputs("stg_order_items"), orders.select("order_id"))
-    return fact_orders(orders, order_items_enriched(items, inputs("stg_inventory_items")))
+def _order_rows(orders: DataFrame, count: int, inputs: Inputs) -> DataFrame:
+    items = written(having_keys(inputs("stg_order_items"), batch_keys(orders, "order_id", rows=count)))
+    units = having_keys(inputs("stg_inventory_items"), batch_keys(items, "inventory_item_id"))
+    return fact_orders(orders, order_items_enriched(items, units))
 
 
-def _sales_rows(items: DataFrame, inputs: Inputs) -> DataFrame:
-    context = map(inputs, ("stg_products", "stg_distribution_centers", "stg_users", "user_order_stats"))
-    return fact_sales(order_items_enriched(items, inputs("stg_inventory_items")), *context)
+def _sales_rows(items: DataFrame, count: int, inputs: Inputs) -> DataFrame:
+    def narrowed(name: str, key: str) -> DataFrame:
+        return having_keys(inputs(name), batch_keys(items, key, rows=count))
+
+    return fact_sales(
+        order_items_enriched(items, narrowed("stg_inventory_items", "inventory_item_id")),
+        narrowed("stg_products", "product_id"),
+        inputs("stg_distribution_centers"),
+        narrowed("stg_users", "user_id"),
+        user_order_stats(narrowed("stg_orders", "user_id")),
+    )
 
 
 FACTS = {
@@ -76,7 +88,7 @@ def merge_fact(table: Table, fact: IncrementalFact, raw: Source, inputs: Inputs,
     count, newest = changed.agg(F.count("*"), F.max("updated_at")).first()
     if count:
         marks = {_NEWEST_UPDATE: newest.isoformat()} if newest else None
-        table.amend(stamped(fact.rows_for(changed, inputs), run_time), [fact.source.staging_key], marks=marks)
+        table.amend(stamped(fact.rows_for(changed, count, inputs), run_time), [fact.source.staging_key], marks=marks)
 
 
 def refresh_funnel(funnel: Table, raw_events: Table) -> set[str]:
@@ -100,14 +112,21 @@ def lifecycle_table(warehouse: Warehouse) -> Table:
 
 
 def refresh_lifecycle(warehouse: Warehouse, orders: DataFrame, batch: DataFrame | None = None) -> None:
-    """Rewrite the stages of the orders that a batch of changes names, from their present state in `orders`.
+    """Rewrite the stages of the orders for which a batch of changes has a newer row than the stored version.
 
-    An order's stages are replaced together, so none repeats and a withdrawn one disappears. Without a batch,
-    or on the first run, the table is filled from all orders.
+    An order's stages are replaced together, so none repeats and a withdrawn one disappears. `orders` is only read
+    to fill the table: without a batch, on the first run, or after another job has rebuilt it.
     """
-    table = lifecycle_table(warehouse)
-    if batch is None or not table.exists():
-        table.replace(order_lifecycle(orders))
-    elif not batch.isEmpty():
-        keys = batch.select("order_id").distinct()
-        table.amend(order_lifecycle(having_keys(orders, keys)), ["order_id"], removed_keys=keys)
+    table, versions = lifecycle_table(warehouse), warehouse.table(STREAM_STATE, "order_lifecycle_versions")
+    version = F.struct(*CHANGE_ORDER)
+    if batch is None or not table.mark(_HAS_VERSIONS):
+        versions.replace(as_changes(orders).select("order_id", version.alias("version")))
+        table.replace(order_lifecycle(orders), {_HAS_VERSIONS: "yes"})
+    if batch is None:
+        return
+    offered = latest_rows("order_id", batch).join(versions.read(keys=batch_keys(batch, "order_id")), "order_id", "left")
+    newer = written(offered.where(F.col("version").isNull() | (version > F.col("version"))))
+    if not newer.isEmpty():
+        # The versions come last, so that a run which stops in between finds the same orders again.
+        table.amend(order_lifecycle(newer), ["order_id"], removed_keys=newer.select("order_id"))
+        versions.amend(newer.select("order_id", version.alias("version")), ["order_id"])

@@ -112,9 +112,12 @@ def events_window_backfill(
     return counts.withColumn("in_window", flag(TimeWindow.parse(start, end).holds("event_date")))
 
 
-def staging_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the folder's tables as the views of the catalog's `staging` database, and profile each view."""
-    views = publish_staging(Warehouse.scratch(spark), ParquetFolder(spark, data_dir))
+def staging_layer_build(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """Publish the folder's tables as the views of the catalog's `staging` database, and profile each view.
+
+    Where a lasting warehouse uses that database, this fails unless it is given a `prefix` for the name.
+    """
+    views = publish_staging(Warehouse.scratch(spark), ParquetFolder(spark, data_dir), prefix)
 
     def line(table: SourceTable) -> tuple:
         view = spark.table(views[table.name])
@@ -192,12 +195,9 @@ def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lifecycle_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of order stages current through every batch of changes, retrying the last."""
     source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
-    changes = source.read("order_changes")
-    numbers = batch_numbers(changes)
-    refresh_lifecycle(warehouse, source.read(ORDERS.name))
-    for number in numbers + numbers[-1:]:
-        orders = WithChanges(source, number).read(ORDERS.name)
-        refresh_lifecycle(warehouse, orders, changes.where(F.col("batch_no") == number))
+    batches = list(each_batch(source.read("order_changes")))
+    for batch in [None, *batches, *batches[-1:]]:
+        refresh_lifecycle(warehouse, source.read(ORDERS.name), batch)
     return lifecycle_table(warehouse).read()
 
 
@@ -233,11 +233,14 @@ def _snapshot_runs(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> Da
 
 
 def _fact_runs(spark: SparkSession, data_dir: str, fact_name: str, changing: list[str]) -> DataFrame:
-    """The fact after run 0 on the base tables and one run, a day later each, per batch of the `changing` tables."""
+    """The fact after run 0 on the base tables and one run, a day later each, per batch of the `changing` tables.
+
+    Nothing reads the fact in between, so only the last run folds it.
+    """
     source, warehouse = ParquetFolder(spark, data_dir), Warehouse.scratch(spark)
     numbers = batch_numbers(*(source.read(CHANGE_FEEDS[name]) for name in changing))
     for day, state in enumerate([source, *(WithChanges(source, number, changing) for number in numbers)]):
-        Build(state, warehouse, RUN_TIME + timedelta(days=day)).write(fact_name)
+        Build(state, warehouse, RUN_TIME + timedelta(days=day), fold=day == len(numbers)).write(fact_name)
     run = F.get(F.lit([0, *numbers]), F.datediff(LOADED_AT, at(RUN_TIME)))
     return warehouse.table(MARTS, fact_name).read().withColumn("written_by_run", run)
 

@@ -61,7 +61,7 @@ def daily_refresh(
     raw: Source, warehouse: Warehouse, run_time: datetime, full_refresh: bool = False, min_rows: int = 1
 ) -> dict[str, int]:
     """Take the snapshots, merge the order fact and rebuild the other light marts. Gives their row counts."""
-    build = Build(raw, warehouse, run_time, full_refresh)
+    build = Build(_folded(raw), warehouse, run_time, full_refresh)
     build.write("fact_orders", *ALL_SNAPSHOTS, *_DIMENSION_INPUTS, "fact_funnel", "dim_date")
     build.write("dim_products", "dim_users", "daily_kpis")
     build.write("product_performance")
@@ -70,9 +70,11 @@ def daily_refresh(
 
 def weekly_refresh(raw: Source, warehouse: Warehouse, run_time: datetime, full_refresh: bool = False) -> None:
     """Merge the sales fact and rebuild cohort retention, after the dimensions and the order fact they are used with."""
-    build = Build(raw, warehouse, run_time, full_refresh)
-    build.write("fact_orders", *ALL_SNAPSHOTS, *_DIMENSION_INPUTS, "cohort_users")
-    build.write("dim_products", "dim_users")
+    build = Build(_folded(raw), warehouse, run_time, full_refresh)
+    # Where both facts are built whole, they share one join of the items with their stock units.
+    shared = [] if any(map(build.merges, FACTS)) else ["order_items_enriched"]
+    build.write(*shared, *ALL_SNAPSHOTS, *_DIMENSION_INPUTS, "cohort_users")
+    build.write("fact_orders", "dim_products", "dim_users")
     build.write(*HEAVY_MARTS)
 
 
@@ -125,6 +127,13 @@ def publish_warehouse(warehouse: Warehouse, prefix: str = "") -> list[str]:
     return views
 
 
+def _folded(raw: Source) -> Source:
+    """Fold the updates that have been loaded into a raw layer once, before several models read it."""
+    if isinstance(raw, RawLayer):
+        concurrently(raw.warehouse.spark, lambda name: raw.table(name).fold(), SOURCE_TABLES)
+    return raw
+
+
 def _loaded_raw_layer(source: Source, warehouse: Warehouse, run_time: datetime, resume: bool) -> Frames:
     """Copy the source tables, and list each copy's files once for the whole build."""
     run = run_time.isoformat()

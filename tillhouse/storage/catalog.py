@@ -12,6 +12,12 @@ from tillhouse.storage.amendments import amended_sql
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
+_SIGNATURE = "It holds views of the warehouse at "
+
+
+class LiveDatabaseError(RuntimeError):
+    """A scratch warehouse was about to replace the views of a lasting one."""
+
 
 def parquet_relation(paths: Sequence[str]) -> str:
     """SQL for the rows of one or more Parquet files or folders."""
@@ -36,10 +42,17 @@ def table_relation(table: Table) -> str:
 
 
 def ensure_database(warehouse: Warehouse, layer: str, prefix: str = "") -> str:
-    """Create the layer's database unless it exists, and give its name: the layer's own, after `prefix`."""
-    location = sql_text(warehouse.layer_path(layer))
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(prefix + layer)} LOCATION {location}")
-    return prefix + layer
+    """Create the layer's database unless it exists, and give its name: the layer's own, after `prefix`.
+
+    A lasting warehouse signs its databases, and a scratch one is refused those.
+    """
+    spark, name = warehouse.spark, prefix + layer
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION {sql_text(warehouse.layer_path(layer))}")
+    if not warehouse.is_scratch:
+        spark.sql(f"COMMENT ON DATABASE {_quoted(name)} IS {sql_text(_SIGNATURE + warehouse.root)}")
+    elif (signature := spark.catalog.getDatabase(_quoted(name)).description or "").startswith(_SIGNATURE):
+        raise LiveDatabaseError(f"A rehearsal can't use the database '{name}'; give it a prefix. {signature}")
+    return name
 
 
 def publish_view(spark: SparkSession, database: str, name: str, query: str) -> str:
