@@ -1,4 +1,4 @@
-"""A second-order factorization machine (Rendle, "Factorization machines", 2010) on sets of features.
+"""A second-order factorization machine (Rendle, "Factorization machines", 2010) on multisets of features.
 
 The log-odds of a set are a bias, a weight per feature and, for every pair of its features, the dot product of their
 factors. That takes time linear in the set, and lets a pair mean what neither of its features means alone.
@@ -18,9 +18,9 @@ class Training:
     """Settings of the fit: Adam on batches that are half positive, with a falling rate."""
 
     factors: int = 4
-    steps: int = 600
-    batch: int = 256
-    rate: float = 0.2
+    steps: int = 500
+    batch: int = 192
+    rate: float = 0.25
     factor_rate: float = 0.02
     weight_penalty: float = 0.02
     factor_penalty: float = 1.0

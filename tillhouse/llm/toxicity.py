@@ -1,9 +1,10 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
 A text's terms are the 64-bit hashes of its lower-cased words and of their beginnings, which carry what is learned
-over to other inflections. Spark counts the terms of the labelled examples and keeps those that tell the labels apart,
-and the most frequent ones as partners for interactions. The machine learns a weight per term and one per pair of
-terms, such as an insult with the name of a group. Scoring reads every whole text once and shuffles nothing.
+over to related words; each counts up to a few times. Spark counts the terms of the labelled examples and keeps those
+that tell the labels apart, and the most frequent ones as partners for interactions. The machine learns a weight per
+term and one per pair of terms, such as an insult with the name of a group. Scoring reads every whole text once and
+shuffles nothing.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, named
 from tillhouse.llm.factorization_machine import FactorizationMachine, Training, fit_machine
 from tillhouse.llm.frames import broadcast_if_few, sampled_ids
-from tillhouse.llm.words import Lists, Utf8, by_slices, byte_table
+from tillhouse.llm.words import Lists, Utf8, by_slices, byte_table, mixed
 from tillhouse.session import written
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
 TELLING_TERMS = 8192
-FREQUENT_TERMS = 256
-STEM_BYTES = (4, 5, 7)
+FREQUENT_TERMS = 128
+STEM_BYTES = (4, 5, 6, 7)
+MAX_USES = 3
 DEFAULT_TRAINING = Training()
 
 # A term is telling from this G statistic on, and is given half of the full leeway at the second.
@@ -93,23 +95,25 @@ def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The terms to learn, and the leeway of each: the more and the clearer its evidence, the larger."""
 
     @F.arrow_udf("array<long>")
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        return by_slices(lambda some: _terms(some).as_sets().to_arrow(), texts)
-
-    rate = examples.agg(F.avg("toxic")).first()[0]
+    def all_terms(texts: pa.Array) -> pa.Array:
+        return by_slices(lambda some: _terms(some).as_sets(MAX_USES).to_arrow(), texts)
+
+    occurrences = examples.select("toxic", F.explode_outer(all_terms("text")).alias("term")).dropna()
+    counts = occurrences.groupBy("term").agg(*named(uses=F.count("*"), toxic=F.sum("toxic")))
+    uses, toxic = F.col("uses"), F.col("toxic")
+    # More uses than one text can make.
+    counts = written(counts.where(uses > MAX_USES))
+    rate = counts.agg(F.sum(toxic) / F.sum(uses)).first()[0]
     if rate in (None, 0, 1):
         return np.zeros(0, np.int64), np.zeros(0)
-    occurrences = examples.select("toxic", F.explode_outer(distinct_terms("text")).alias("term")).dropna()
-    counts = occurrences.groupBy("term").agg(*named(texts=F.count("*"), toxic=F.sum("toxic"))).where("texts > 1")
-    texts, toxic = F.col("texts"), F.col("toxic")
-    outcomes = ((toxic, rate), (texts - toxic, 1 - rate))
-    evidence = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / (texts * share)) for seen, share in outcomes)
-    clarity = F.abs(toxic / texts - rate) / max(rate, 1 - rate)
-    leeway = F.greatest(clarity * evidence**2 / (evidence**2 + _FAIR_EVIDENCE**2), F.lit(_LEAST_LEEWAY))
-    rated = written(counts.select("term", "texts", *named(evidence=evidence, leeway=leeway)))
-
-    telling = rated.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(TELLING_TERMS)
-    frequent = rated.orderBy(F.desc("texts"), "term").limit(FREQUENT_TERMS)
+    outcomes = ((toxic, rate), (uses - toxic, 1 - rate))
+    evidence = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / (uses * share)) for seen, share in outcomes)
+    clarity = (toxic / uses - rate) / max(rate, 1 - rate)
+    leeway = F.greatest(clarity**2 * evidence**2 / (evidence**2 + _FAIR_EVIDENCE**2), F.lit(_LEAST_LEEWAY))
+    rated = counts.withColumn("leeway", leeway)
+
+    telling = rated.where(evidence >= _LEAST_EVIDENCE).orderBy(F.desc("leeway"), "term").limit(TELLING_TERMS)
+    frequent = rated.orderBy(F.desc("uses"), "term").limit(FREQUENT_TERMS)
     chosen = dict(sorted(telling.unionByName(frequent).select("term", "leeway").collect()))
     return np.array(list(chosen), np.int64), np.array(list(chosen.values()), float)
 
@@ -118,9 +122,10 @@ def _terms(texts: pa.Array) -> Lists:
     """Per text, the hashes of its words and of their beginnings."""
     utf8 = Utf8(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "))
     starts, ends = utf8.runs(_LETTERS)
-    stems = [utf8.hashes(starts, np.minimum(starts + size, ends)) + np.uint64(size) for size in STEM_BYTES]
+    beginnings = utf8.eights()[starts]
+    stems = [mixed(beginnings << np.uint64(64 - 8 * size)) for size in STEM_BYTES]
     terms = np.stack([utf8.hashes(starts, ends), *stems], axis=1)
-    long_enough = (ends - starts)[:, None] >= (1, *STEM_BYTES)
+    long_enough = (ends - starts)[:, None] > (0, *STEM_BYTES)
     per_text = Lists(terms.ravel().view(np.int64), np.searchsorted(starts, utf8.bounds) * terms.shape[1])
     return per_text.where(long_enough.ravel())
 
@@ -128,4 +133,4 @@ def _terms(texts: pa.Array) -> Lists:
 def _features(texts: pa.Array, known: np.ndarray) -> Lists:
     terms = _terms(texts)
     places = pc.index_in(terms.values, pa.array(known)).fill_null(-1).to_numpy().astype(np.int16)
-    return Lists(places, terms.bounds).where(places >= 0).as_sets()
+    return Lists(places, terms.bounds).where(places >= 0).as_sets(MAX_USES)

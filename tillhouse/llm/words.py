@@ -52,15 +52,15 @@ class Lists(NamedTuple):
         totals[filled] = np.add.reduceat(addends, self.bounds[:-1][filled])
         return totals
 
-    def as_sets(self) -> Lists:
-        """Each list sorted and without repeats."""
+    def as_sets(self, most: int = 1) -> Lists:
+        """Each list sorted, with every value at `most` so many times."""
         ordered = Lists(self.values.copy(), self.bounds)
         for values in ordered.each():
             values.sort()
-        is_new = np.ones(len(self.values) + 1, bool)
-        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
-        is_new[self.bounds] = True
-        return ordered.where(is_new[:-1])
+        keep = np.ones(len(self.values) + most, bool)
+        keep[most:-most] = ordered.values[most:] != ordered.values[:-most]
+        keep[self.bounds[:, None] + np.arange(most)] = True
+        return ordered.where(keep[:-most])
 
     def to_arrow(self) -> pa.Array:
         """The lists as an array column of signed numbers with the same bits."""
@@ -84,14 +84,17 @@ class Utf8:
         """Each byte's entry in a table of 256."""
         return np.frombuffer(self.data.translate(table), np.uint8)
 
+    def eights(self) -> np.ndarray:
+        """For each place, the eight bytes from there on as a little-endian number, with A to Z as a to z."""
+        return np.ndarray(len(self.data), "<u8", self.data.lower() + bytes(8), strides=(1,))
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each non-empty range of bytes, with A to Z as a to z. It reads eight bytes at a time."""
-        eights = np.ndarray(len(self.data), "<u8", self.data.lower() + bytes(8), strides=(1,))
         reads = (ends - starts + 7) >> 3
         firsts = bounds_of(reads)
         places = np.repeat(starts - 8 * firsts[:-1], reads) + np.arange(0, 8 * firsts[-1], 8)
         left = np.repeat(ends, reads) - places
-        parts = mixed((eights[places] & _FIRST_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * _ODD)
+        parts = mixed((self.eights()[places] & _FIRST_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * _ODD)
         return np.diff(np.cumsum(parts)[firsts[1:] - 1], prepend=np.uint64(0))
 
     def runs(self, letters: bytes) -> tuple[np.ndarray, np.ndarray]:
