@@ -27,6 +27,9 @@ from tillhouse.llm.weak_supervision import estimate_accuracies, fit_classifier,
 from tillhouse.operators.joins import lookup
 from tillhouse.session import written
 
+# Above an even chance, so that a span on which the labelers are tied isn't added.
+MIN_CHANCE = 0.6
+
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -44,7 +47,9 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, classifier: SpanClassifier | None = None, min_chance: float = MIN_CHANCE
+) -> DataFrame:
     """Per row, `doc_id` and its sorted `spans` of `start`, `end`, `kind`, `is_base` and the classifier's `chance`.
 
     Places are in code points, and ends exclusive. Without a `classifier`, one is learned from `docs`.
@@ -57,7 +62,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     base_end = F.max(F.when(F.col("is_base"), F.col("end"))).over(in_order)
     next_base_start = F.expr("lead(if(is_base, start, NULL)) IGNORE NULLS").over(in_order)
     on_base = flag((base_end > F.col("start")) | (next_base_start < F.col("end")))
-    accepted = scored.where("is_base OR chance > 0.5").withColumn("on_base", on_base).where("is_base OR NOT on_base")
+    likely = scored.where(F.col("is_base") | (F.col("chance") >= min_chance))
+    accepted = likely.withColumn("on_base", on_base).where("is_base OR NOT on_base")
     span = F.struct("start", "end", "kind", "is_base", "chance")
     found = accepted.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias("spans"))
     rows = lookup(matches.select(*_DOCUMENT), found, _DOCUMENT, nulls_match=True)
