@@ -9,16 +9,13 @@ Tasks open archives with PyArrow, so their folder must be on a file system that
 
 from __future__ import annotations
 
-import base64
 import gzip
-import hashlib
 import io
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from itertools import chain, count
-from typing import BinaryIO
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,38 +27,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.functions.columns import named
 from tillhouse.llm.frames import broadcast_if_few
+from tillhouse.llm.warc_format import CHUNK_BYTES, CHUNK_SCHEMA, archive_chunks, record_bytes
 from tillhouse.operators.joins import lookup
 from tillhouse.session import report_frame, written
 from tillhouse.storage.files import Files
 
 MIN_REVISIT_BYTES = 1000
-CHUNK_BYTES = 64 << 10
 FILE_BYTES = 256 << 20
 MANIFEST = "manifest.parquet"
 
-CHUNK_SCHEMA = pa.schema(
-    {
-        "record_id": pa.string(),
-        "record_type": pa.string(),
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "refers_to_record": pa.string(),
-        "chunk_number": pa.int64(),
-        "bytes_so_far": pa.int64(),
-        "digest_so_far": pa.string(),
-        "is_last": pa.bool_(),
-        "data": pa.binary(),
-    }
-)
-
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
-_MAX_HEADER_BYTES = 1 << 20
-_URL_SIGNS = "%/:=&?~#+!$,;'@()*[]"
-
-
-class DamagedArchiveError(ValueError):
-    """An archive breaks off, isn't WARC, or holds a payload that doesn't match its declared digest."""
 
 
 def write_archives(
@@ -87,7 +63,7 @@ def write_archives(
     location, date = files.absolute(folder), f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (_record(page, payload, date) for batch in batches for page, payload in _pages_of(batch))
+        records = (record_bytes(page, payload, date) for batch in batches for page, payload in _pages_of(batch))
         prefix = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         yield pa.record_batch({"name": pa.array(_write_files(records, location, prefix, file_bytes), pa.string())})
 
@@ -115,7 +91,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
         for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
             with system.open_input_stream(f"{path}/{name}", compression=None) as stored:
                 stream = gzip.GzipFile(fileobj=stored, mode="rb") if name.endswith(".gz") else stored
-                yield from _batched(_chunks(io.BufferedReader(stream, CHUNK_BYTES), chunk_bytes))
+                yield from _batched(archive_chunks(io.BufferedReader(stream, CHUNK_BYTES), chunk_bytes))
 
     return names.repartition(max(1, names.count())).mapInArrow(read, from_arrow_schema(CHUNK_SCHEMA))
 
@@ -155,42 +131,6 @@ def _pages_of(batch: pa.RecordBatch) -> Iterable[tuple[dict, memoryview]]:
     return zip(batch.drop_columns("payload").to_pylist(), payloads, strict=True)
 
 
-def _record(page: dict, payload: memoryview, date: str) -> Iterator[bytes | memoryview]:
-    """The bytes of a page's record, chunk by chunk."""
-    is_revisit = page["original"] is not None
-    body = payload[:0] if is_revisit else payload
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
-    fields = {
-        "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["content"]),
-        "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or "about:blank", _URL_SIGNS),
-        "WARC-Payload-Digest": _labelled(hashlib.sha1(payload).digest()),
-        "Page-ID": page["page_id"],
-        "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(http) + len(body),
-    }
-    if is_revisit:
-        fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        fields["WARC-Refers-To"] = _record_id(page["original"], page["content"])
-    yield _header("WARC/1.1", fields) + http
-    yield from (body[start : start + CHUNK_BYTES] for start in range(0, len(body), CHUNK_BYTES))
-    yield b"\r\n\r\n"
-
-
-def _record_id(page_id: int | None, content: bytes) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{content.hex()}').urn}>"
-
-
-def _labelled(sha1: bytes) -> str:
-    return f"sha1:{base64.b32encode(sha1).decode()}"
-
-
-def _header(first_line: str, fields: dict) -> bytes:
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None), "", ""]
-    return "\r\n".join(lines).encode()
-
-
 def _file_system(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(location, "/:@"))
 
@@ -211,58 +151,6 @@ def _write_files(records: Iterator[Iterable], location: str, prefix: str, file_b
     return names
 
 
-def _chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
-    """The rows of one archive."""
-    while line := stream.readline(_MAX_HEADER_BYTES):
-        if line.isspace():
-            continue
-        fields, _ = _read_fields(stream, _MAX_HEADER_BYTES)
-        if not line.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
-            raise DamagedArchiveError(f"Expected a record with a length at {line[:40]!r}.")
-        length = int(fields["content-length"])
-        if fields.get("content-type", "").startswith("application/http"):
-            length -= _read_fields(stream, min(length, _MAX_HEADER_BYTES))[1]
-        yield from _payload_chunks(stream, fields, length, chunk_bytes)
-
-
-def _read_fields(stream: BinaryIO, most_bytes: int) -> tuple[dict[str, str], int]:
-    """The fields up to an empty line, by lower-case name, and the bytes that they took."""
-    fields, name, taken = {}, "", 0
-    while line := stream.readline(most_bytes - taken):
-        taken += len(line)
-        text = line.decode(errors="replace")
-        if line in (b"\r\n", b"\n"):
-            break
-        if text[0] in " \t":
-            fields[name] = f"{fields.get(name, '')} {text.strip()}".strip()
-        else:
-            label, _, value = text.partition(":")
-            name = label.lower()
-            fields[name] = value.strip()
-    return fields, taken
-
-
-def _payload_chunks(stream: BinaryIO, fields: dict[str, str], length: int, chunk_bytes: int) -> Iterator[tuple]:
-    record_id, record_type = fields.get("warc-record-id"), fields.get("warc-type")
-    page_id = int(fields["page-id"]) if "page-id" in fields else None
-    record = (record_id, record_type, page_id, fields.get("warc-target-uri"), fields.get("warc-refers-to"))
-    digest, so_far = hashlib.sha1(), 0
-    for number in count():
-        data = stream.read(min(chunk_bytes, length - so_far))
-        if not data and length:
-            raise DamagedArchiveError(f"Record {record_id} breaks off after {so_far} of {length} bytes.")
-        digest.update(data)
-        so_far += len(data)
-        yield *record, number, so_far, digest.hexdigest(), so_far == length, data
-        if so_far == length:
-            break
-    declared = fields.get("warc-payload-digest", "").lower()
-    is_whole = record_type == "response" and not {"warc-truncated", "warc-segment-number"} & fields.keys()
-    spellings = (_labelled(digest.digest()).lower(), f"sha1:{digest.hexdigest()}")
-    if is_whole and declared.startswith("sha1:") and declared not in spellings:
-        raise DamagedArchiveError(f"The payload of record {record_id} doesn't match its digest.")
-
-
 def _batched(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     for first in rows:
         batch, size = [], 0
