@@ -5,7 +5,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import shingle_set
-from tillhouse.llm.words import shingles, slices
+from tillhouse.llm.batches import slices
+from tillhouse.llm.words import shingles
 
 TEXTS = st.lists(st.none() | st.text("aAbÉé\x00 \t\n\x0b\x1c\xa0", max_size=40), min_size=1, max_size=6)
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, named
-from tillhouse.llm.words import Lists, by_slices, shingles
+from tillhouse.llm.batches import text_function
+from tillhouse.llm.words import Lists, shingles
 from tillhouse.operators.joins import lookup
 
 SHINGLE_WORDS = 5
@@ -30,15 +31,12 @@ def sketch(text: ColumnOrName, scale: int = SCALE, shingle_words: int = SHINGLE_
     """
     highest = np.uint64((2**63 - 1) // scale)
 
-    def of_slice(texts: pa.Array) -> pa.Array:
+    @text_function("array<long>")
+    def scaled_sketch(texts: pa.Array) -> pa.Array:
         found = shingles(texts, shingle_words)
         hashes = found.values >> np.uint64(1)
         return Lists(hashes, found.bounds).where(hashes <= highest).as_sets().to_arrow()
 
-    @F.arrow_udf("array<long>")
-    def scaled_sketch(texts: pa.Array) -> pa.Array:
-        return by_slices(of_slice, texts)
-
     return scaled_sketch(text)
 
 

@@ -10,16 +10,18 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.words import Lists, mixed, shingles, slices
+from tillhouse.llm.batches import map_texts
+from tillhouse.llm.words import Lists, mixed, shingles
 
 _LABEL = np.dtype(">u2")
-_SCANNED_AT_ONCE = 500_000
+_SCANNED_AT_ONCE = 250_000
 
 
 @dataclass(frozen=True)
@@ -41,17 +43,14 @@ class Forest:
 def signatures(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, a 128-bit `set_key` of its shingle set, and its paths as `signature`."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                sets = shingles(batch["text"][part], shingle_words).as_sets()
-                keys = [hashlib.blake2b(values, digest_size=16).digest() for values in sets.each()]
-                paths = [labels.tobytes() for labels in _labels(sets, forest.trees * forest.depth)]
-                columns = [batch["doc_id"][part], pa.array(sets.sizes()), pa.array(keys), pa.array(paths)]
-                yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "signature"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary")
+    def signed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingles(batch["text"], shingle_words).as_sets()
+        keys = [hashlib.blake2b(values, digest_size=16).digest() for values in sets.each()]
+        paths = [labels.tobytes() for labels in _labels(sets, forest.trees * forest.depth)]
+        columns = {"doc_id": batch["doc_id"], "n_shingles": sets.sizes(), "set_key": keys, "signature": paths}
+        return pa.record_batch(columns)
+
+    return map_texts(docs, partial(map, signed), "doc_id long, n_shingles long, set_key binary, signature binary")
 
 
 def forest_neighbors(signed: DataFrame, forest: Forest) -> DataFrame:

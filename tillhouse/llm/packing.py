@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
+from tillhouse.llm.batches import BATCH_BYTES, map_texts
 from tillhouse.llm.bin_completion import pack
 from tillhouse.llm.frames import with_sum_before
 from tillhouse.llm.tokens import Encoder
-from tillhouse.llm.words import Lists, bounds_of, slices
+from tillhouse.llm.words import Lists, bounds_of
 from tillhouse.operators.joins import lookup
 from tillhouse.session import written
 
@@ -32,7 +33,6 @@ POOL_PIECES = 16_384
 _PIECE = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids_crc32": "long"}
 _PIECE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _PIECE.items())
 _PIECE_KEY = ["doc_id", "piece", "length", "ids_crc32"]
-_SLICE_BYTES = 6 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -48,11 +48,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition.value)
         for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
-                yield _pieces(batch["doc_id"][part], encoder.encode(batch["text"][part]), end_id, capacity)
+            yield _pieces(batch["doc_id"], encoder.encode(batch["text"]), end_id, capacity)
+            pa.default_memory_pool().release_unused()
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, f"{_PIECE_SCHEMA}, ids array<int>")
+    return map_texts(docs, cut, f"{_PIECE_SCHEMA}, ids array<int>", BATCH_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES) -> DataFrame:

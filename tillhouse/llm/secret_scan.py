@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import text_function
 from tillhouse.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
 from tillhouse.llm.frames import sampled_ids, select_documents, whole_text
 from tillhouse.llm.secret_examples import BASE_PATTERNS, base_matches, with_random_credential
 from tillhouse.llm.secret_tokens import Tokens
-from tillhouse.llm.words import by_slices
 
 EXAMPLES = 2000
 EXCERPT_CHARS = 160
@@ -67,9 +67,9 @@ def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     The tagger adds each of its spans that isn't one of those already. A null or empty text has none.
     """
 
-    @F.arrow_udf("array<struct<start: long, end: long, kind: string, is_base: boolean>>")
+    @text_function("array<struct<start: long, end: long, kind: string, is_base: boolean>>")
     def secret_spans(texts: pa.Array) -> pa.Array:
-        return by_slices(lambda some: _spans(some, tagger), texts)
+        return _spans(texts, tagger)
 
     return docs.select("doc_id", secret_spans("text").alias("spans"))
 

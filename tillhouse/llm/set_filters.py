@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
-from tillhouse.llm.words import Lists, by_slices, shingles
+from tillhouse.llm.batches import text_function
+from tillhouse.llm.words import Lists, shingles
 from tillhouse.operators.joins import lookup
 from tillhouse.session import written
 
@@ -29,26 +30,23 @@ class Similarity:
     def shingle_set(self, text: str) -> Column:
         """The 64-bit hashes of a text's distinct shingles."""
 
-        @F.arrow_udf("array<long>")
+        @text_function("array<long>")
         def shingle_set(texts: pa.Array) -> pa.Array:
-            return by_slices(lambda some: self._sets(some).to_arrow(), texts)
+            return self._sets(texts).to_arrow()
 
         return shingle_set(text)
 
     def outline(self, text: str) -> Column:
         """The `size` of a text's set and a `parity` bitmap, in which each shingle flips one bit."""
 
-        def of_slice(texts: pa.Array) -> pa.Array:
+        @text_function("size long, parity array<long>")
+        def set_outline(texts: pa.Array) -> pa.Array:
             sets = self._sets(texts)
             words = sets.owners() * _PARITY_WORDS + (sets.values.view(np.int64) >> 40) % _PARITY_WORDS
             parity = Lists(np.zeros(len(texts) * _PARITY_WORDS, np.uint64), np.arange(len(texts) + 1) * _PARITY_WORDS)
             np.bitwise_xor.at(parity.values, words, np.uint64(1) << (sets.values >> np.uint64(58)))
             return pa.StructArray.from_arrays([pa.array(sets.sizes()), parity.to_arrow()], ["size", "parity"])
 
-        @F.arrow_udf("size long, parity array<long>")
-        def set_outline(texts: pa.Array) -> pa.Array:
-            return by_slices(of_slice, texts)
-
         return set_outline(text)
 
     def least_difference(self, left: str, right: str) -> Column:
@@ -64,16 +62,13 @@ class Similarity:
     def holds(self, left: str, right: str) -> Column:
         """Whether two texts are similar, by their full sets."""
 
-        def of_slice(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        @text_function("boolean")
+        def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
             ones, others = self._sets(lefts), self._sets(rights)
             pairs = zip(ones.each(), others.each(), strict=True)
             common = np.array([len(np.intersect1d(one, other, assume_unique=True)) for one, other in pairs])
             return pa.array((common > 0) & (100 * common >= self.percent * (ones.sizes() + others.sizes() - common)))
 
-        @F.arrow_udf("boolean")
-        def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            return by_slices(of_slice, lefts, rights)
-
         return are_similar(left, right)
 
     def _sets(self, texts: pa.Array) -> Lists:

@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillhouse.llm.words import Lists, bounds_of
 
 # An encoder forgets the words that it has seen once they take this much memory.
-MAX_REMEMBERED_BYTES = 32 << 20
+MAX_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -60,13 +60,21 @@ class Encoder:
         """Each word's place among the known words, to which the new ones are added."""
         if self._known.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        known = len(self._known)
-        numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
-        new = self._encode_words(numbered.dictionary[known:])
-        old, self._known = self._known_ids, numbered.dictionary
+        words = words.dictionary_encode()
+        # The known words are looked up among the batch's, so that the hash table stays as small as the batch.
+        in_batch = pc.index_in(self._known, words.dictionary)
+        numbers = np.full(len(words.dictionary), -1, np.int32)
+        numbers[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+        unknown = np.flatnonzero(numbers < 0)
+        numbers[unknown] = len(self._known) + np.arange(len(unknown))
+        self._remember(words.dictionary.take(unknown))
+        return numbers[words.indices.to_numpy()]
+
+    def _remember(self, words: pa.Array) -> None:
+        old, new = self._known_ids, self._encode_words(words)
         bounds = np.append(old.bounds, new.bounds[1:] + old.bounds[-1])
+        self._known = pa.concat_arrays([self._known, words])
         self._known_ids = Lists(np.append(old.values, new.values), bounds)
-        return numbered.indices[known:].to_numpy()
 
     def _encode_words(self, words: pa.Array) -> Lists:
         data, bounds = _bytes_of(words)

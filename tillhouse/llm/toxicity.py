@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, named
+from tillhouse.llm.batches import text_function
 from tillhouse.llm.factorization_machine import FactorizationMachine, Training, fit_machine
 from tillhouse.llm.frames import broadcast_if_few, sampled_ids
-from tillhouse.llm.words import Lists, Utf8, by_slices, byte_table, mixed
+from tillhouse.llm.words import Lists, Utf8, byte_table, mixed
 from tillhouse.session import written
 
 THRESHOLD = 0.3
@@ -49,9 +50,9 @@ class ToxicityModel:
     def score(self, text: ColumnOrName) -> Column:
         """The probability that a whole text is toxic. A null or empty text gets that of a text without known terms."""
 
-        @F.arrow_udf("double")
+        @text_function("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return by_slices(lambda some: pa.array(self.machine.chances(_features(some, self.terms))), texts)
+            return pa.array(self.machine.chances(_features(texts, self.terms)))
 
         return toxicity(text)
 
@@ -70,9 +71,9 @@ def fit_toxicity(
     examples = written(labelled.select("text", "toxic").distinct())
     terms, leeway = _vocabulary(examples)
 
-    @F.arrow_udf("array<short>")
+    @text_function("array<short>")
     def known_terms(texts: pa.Array) -> pa.Array:
-        return by_slices(lambda some: _features(some, terms).to_arrow(), texts)
+        return _features(texts, terms).to_arrow()
 
     fetched = examples.select("toxic", *named(features=known_terms("text"), order=F.xxhash64("text", "toxic")))
     fetched = fetched.toArrow().sort_by("order")
@@ -94,9 +95,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The terms to learn, and the leeway of each: the more and the clearer its evidence, the larger."""
 
-    @F.arrow_udf("array<long>")
+    @text_function("array<long>")
     def all_terms(texts: pa.Array) -> pa.Array:
-        return by_slices(lambda some: _terms(some).as_sets(MAX_USES).to_arrow(), texts)
+        return _terms(texts).as_sets(MAX_USES).to_arrow()
 
     occurrences = examples.select("toxic", F.explode_outer(all_terms("text")).alias("term")).dropna()
     counts = occurrences.groupBy("term").agg(*named(uses=F.count("*"), toxic=F.sum("toxic")))

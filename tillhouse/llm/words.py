@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -11,9 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are worked on in slices of about this size, which keeps the working arrays small and in the processor's cache.
-SLICE_BYTES = 1 << 19
-
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -142,15 +138,3 @@ def shingles(texts: pa.Array, width: int) -> Lists:
     for step in range(1, width):
         runs = runs * _ODD + padded[step : step + len(places)] * (words_left > step)
     return Lists(mixed(runs), words.bounds).where(words_left >= np.repeat(np.minimum(counts, width), counts))
-
-
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch between its texts into slices of about `size` bytes."""
-    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(cuts))
-
-
-def by_slices(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
-    """Apply a function with one result per row to a batch's columns, slice by slice."""
-    return pa.concat_arrays([function(texts[part], *(other[part] for other in others)) for part in slices(texts)])
