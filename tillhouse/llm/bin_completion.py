@@ -14,7 +14,10 @@ from collections.abc import Iterator, Sequence
 # Backtracking only pays in shallow trees, so the loose bins of a pool are searched in groups of about this many.
 GROUP_BINS = 192
 # A search that has used this many steps per bin settles for its incumbent.
-STEPS_PER_BIN = 24
+STEPS_PER_BIN = 12
+# Trying the fullest bins first uses up the small items early. So later searches try a bin of just two items first if it
+# wastes at most this share of its room.
+TOLERANCES = (0, 0.002, 0.008, 0.03, 0.1, 0.2)
 
 Bin = list[int]
 
@@ -63,21 +66,23 @@ def least_bins(stock: Counter[int], capacity: int) -> int:
 
 def _improved(incumbent: list[Bin], capacity: int, steps_per_bin: int) -> list[Bin]:
     stock = Counter(length for items in incumbent for length in items)
-    bound, steps = least_bins(stock, capacity), steps_per_bin * max(len(incumbent), GROUP_BINS)
-    while len(incumbent) > bound:
-        search = _Search(stock, capacity, steps)
-        better = search.packing(len(incumbent) - 1)
-        if better is None:
-            break
-        incumbent, steps = better, search.steps
+    bound = least_bins(stock, capacity)
+    for tolerance in TOLERANCES:
+        steps = steps_per_bin * max(len(incumbent), GROUP_BINS)
+        while len(incumbent) > bound:
+            search = _Search(stock, capacity, int(tolerance * capacity), steps)
+            better = search.packing(len(incumbent) - 1)
+            if better is None:
+                break
+            incumbent, steps = better, search.steps
     return incumbent
 
 
 class _Search:
     """One depth-first search, over the items that are not yet in a bin of the present branch."""
 
-    def __init__(self, stock: Counter[int], capacity: int, steps: int) -> None:
-        self.stock, self.capacity, self.steps = dict(stock), capacity, steps
+    def __init__(self, stock: Counter[int], capacity: int, tolerated: int, steps: int) -> None:
+        self.stock, self.capacity, self.tolerated, self.steps = dict(stock), capacity, tolerated, steps
         self.lengths = sorted(stock)
 
     def packing(self, most_bins: int) -> list[Bin] | None:
@@ -100,7 +105,7 @@ class _Search:
         return None
 
     def _completions(self, spare: int) -> Iterator[Bin]:
-        """The undominated bins around the largest item that waste at most `spare`, the fullest first.
+        """The undominated bins around the largest item that waste at most `spare`, mainly the fullest first.
 
         The items of a bin are out of stock while it is the one last yielded.
         """
@@ -108,12 +113,18 @@ class _Search:
         room = self.capacity - largest
         self._take(largest)
         fitting = self.lengths[: bisect_right(self.lengths, room)]
+        partner = fitting[-1] if fitting and room - fitting[-1] <= min(spare, self.tolerated) else None
+        if partner:
+            self._take(partner)
+            if not self._is_dominated([partner], room - partner):
+                yield [largest, partner]
+            self._put_back(partner)
         reachable = self._reachable_sums(fitting, room)
         totals = reachable[-1]
         while totals and room - (total := totals.bit_length() - 1) <= spare:
             totals ^= 1 << total
             for filling in self._fillings(total, fitting, len(fitting), reachable):
-                if not self._is_dominated(filling, room - total):
+                if filling != [partner] and not self._is_dominated(filling, room - total):
                     yield [largest, *filling]
         self._put_back(largest)
 
