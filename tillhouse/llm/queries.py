@@ -15,6 +15,7 @@ from tillhouse.defaults import RUN_TIME
 from tillhouse.functions.columns import named
 from tillhouse.llm import pii_labelers, recipe, secret_scan
 from tillhouse.llm.exact_dedup import exact_copies
+from tillhouse.llm.fingerprints import as_text, fingerprint_documents
 from tillhouse.llm.frames import whole_text
 from tillhouse.llm.mixing import with_copies
 from tillhouse.llm.near_dedup import near_duplicates
@@ -80,6 +81,12 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies(read_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's scaled sketch as text, for comparing it with documents of other collections."""
+    sketched = fingerprint_documents(read_table(spark, folder, "documents"))
+    return sketched.select("doc_id", as_text("sketch").alias("fingerprint"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share 85% of their three-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), CLOSE_COPIES)
