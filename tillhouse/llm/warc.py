@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.functions.columns import named
+from tillhouse.llm.batches import BATCH_BYTES, limit_batches
 from tillhouse.llm.frames import broadcast_if_few
 from tillhouse.llm.warc_format import CHUNK_BYTES, CHUNK_SCHEMA, archive_chunks, record_bytes
 from tillhouse.operators.joins import lookup
@@ -36,7 +37,6 @@ MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 256 << 20
 MANIFEST = "manifest.parquet"
 
-_BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
 
 
@@ -67,6 +67,7 @@ def write_archives(
         prefix = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         yield pa.record_batch({"name": pa.array(_write_files(records, location, prefix, file_bytes), pa.string())})
 
+    limit_batches(pages.sparkSession)
     _planned(pages, min_revisit_bytes).mapInArrow(write, "name string").write.parquet(f"{folder}/{MANIFEST}")
 
 
@@ -141,7 +142,7 @@ def _write_files(records: Iterator[Iterable], location: str, prefix: str, file_b
     names = []
     for first in records:
         names.append(f"{prefix}-{len(names):04d}.warc.gz")
-        with system.open_output_stream(f"{path}/{names[-1]}", compression=None, buffer_size=_BATCH_BYTES) as file:
+        with system.open_output_stream(f"{path}/{names[-1]}", compression=None, buffer_size=BATCH_BYTES) as file:
             for record in chain([first], records):
                 member = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=16 + zlib.MAX_WBITS)
                 file.writelines(filter(None, map(member.compress, record)))
@@ -157,6 +158,6 @@ def _batched(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         for row in chain([first], rows):
             batch.append(row)
             size += len(row[-1])
-            if size >= _BATCH_BYTES or len(batch) >= _BATCH_ROWS:
+            if size >= BATCH_BYTES or len(batch) >= _BATCH_ROWS:
                 break
         yield pa.record_batch([list(column) for column in zip(*batch, strict=True)], schema=CHUNK_SCHEMA)

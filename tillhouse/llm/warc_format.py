@@ -12,7 +12,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 
-CHUNK_BYTES = 64 << 10
+CHUNK_BYTES = 16 << 10
 CHUNK_SCHEMA = pa.schema(
     {
         "record_id": pa.string(),
