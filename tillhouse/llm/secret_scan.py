@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import text_function
 from tillhouse.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
-from tillhouse.llm.frames import sampled_ids, select_documents, whole_text
+from tillhouse.llm.frames import sampled_ids, whole_text
 from tillhouse.llm.secret_examples import BASE_PATTERNS, base_matches, with_random_credential
 from tillhouse.llm.secret_tokens import Tokens
 
@@ -38,7 +38,9 @@ Example = tuple[str, Sequence[tuple[int, int]]]
 
 def fit_secret_tagger(docs: DataFrame, examples: int = EXAMPLES, seed: int = 0) -> Crf:
     """Learn from one excerpt each of a seeded sample of at most `examples` documents, around a secret if it has one."""
-    sample = select_documents(docs.select("doc_id", "text"), sampled_ids(docs.select("doc_id"), examples, seed))
+    # As a list, the few ids reach the scan, which then skips the row groups without any.
+    ids = [doc_id for (doc_id,) in sampled_ids(docs.select("doc_id").dropna(), examples, seed).collect()]
+    sample = docs.where(f"doc_id IN ({', '.join(str(int(doc_id)) for doc_id in ids) or 'NULL'})")
     start = F.greatest(F.regexp_instr(whole_text(), F.lit(_ANY_BASE)) - EXCERPT_CHARS // 3, F.lit(1))
     excerpts = sample.groupBy("doc_id").agg(F.max(F.substring(whole_text(), start, EXCERPT_CHARS)))
     texts = sorted(excerpt for _, excerpt in excerpts.collect()) or [""]
