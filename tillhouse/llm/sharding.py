@@ -49,7 +49,7 @@ def assign_shards(
     A null or negative size is 0. Links to itself, to null or to an unknown id don't count, nor does a repeated link.
     Repeated rows each get a slot, and move together if they are linked.
     """
-    size, draw = F.greatest("size", F.lit(0)).cast("long"), F.xxhash64(F.lit(seed), "doc_id")
+    size, draw = F.greatest("size", F.lit(0)).cast("long"), F.xxhash64(F.lit(seed), "doc_id", "size")
     rows = docs.select("doc_id", *named(size=size, draw=draw, row=F.struct("*")))
     edges = _edges(links, rows.select("doc_id"))
     linked_ids = edges.select("doc_id").distinct()
@@ -58,7 +58,7 @@ def assign_shards(
     free_size = _total(free)
     mean = (_total(linked) + free_size) / shards
     limits = (mean * (1 - tolerance) - free_size, mean * (1 + tolerance))
-    nodes = linked.groupBy("doc_id", "draw").agg(F.sum("size").alias("size"))
+    nodes = linked.groupBy("doc_id").agg(*named(size=F.sum("size"), draw=F.min("draw")))
     placed = written(_poured(nodes, [0] * shards))
     for number in range(max_passes):
         moves = written(_admitted(_wishes(placed, edges, number), _loads(placed, shards), *limits))
