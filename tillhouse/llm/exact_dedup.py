@@ -46,12 +46,12 @@ def exact_copies(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
     # The merges have shown which digests stand for one text. Only rows of the others need their text to find a group.
     ambiguous = groups.groupBy("digest").count().where("count > 1").select("digest")
     if ambiguous.isEmpty():
-        placed = lookup(members, groups, "digest")
+        placed = _with_groups(members, groups, hot)
     else:
         doubtful = having_keys(rows, ambiguous)
         by_text = _winners(doubtful, hot, F.max("doc_id").alias("doc_id")).withColumnRenamed("doc_id", "keep_id")
         resolved = lookup(doubtful, by_text, ["digest", "text"]).drop("text")
-        placed = lookup(lacking_keys(members, ambiguous), groups, "digest").unionByName(resolved)
+        placed = _with_groups(lacking_keys(members, ambiguous), groups, hot).unionByName(resolved)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return placed.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
@@ -69,7 +69,13 @@ def drop_exact_copies(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
 
 def _hot_digests(members: DataFrame) -> DataFrame:
     most_copies = max(1, members.count() // MAX_HOT_DIGESTS)
-    return F.broadcast(members.groupBy("digest").count().where(F.col("count") > most_copies).select("digest"))
+    return F.broadcast(written(members.groupBy("digest").count().where(F.col("count") > most_copies).select("digest")))
+
+
+def _with_groups(members: DataFrame, groups: DataFrame, hot: DataFrame) -> DataFrame:
+    """Join by digest. The groups of hot digests come to their members, which thus never meet in one task."""
+    crowds = members.join(F.broadcast(groups.join(hot, "digest", "left_semi")), "digest")
+    return members.join(hot, "digest", "left_anti").join(groups, "digest").unionByName(crowds)
 
 
 def _winners(rows: DataFrame, hot: DataFrame, choice: Column) -> DataFrame:
