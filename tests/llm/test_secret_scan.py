@@ -83,6 +83,11 @@ def test_tagger_finds_unseen_forms_and_leaves_look_alikes(tagger):
     assert tagged(tagger, harmless) == []
 
 
+def test_secret_is_placed_right_at_the_end_of_a_very_long_text(tagger):
+    secret = "q7Lm2Xv9Rt4Bn8Kc1Zp6Wd3Hs5"
+    assert tagged(tagger, "short", f"{'é😀 word ' * 200_000}{secret}", secret) == [secret, secret]
+
+
 def test_neighboring_words_decide_between_equal_shapes():
     random = Random(4)
     examples = [(f"my {cue} {random.randrange(1000, 9999)} ok", cue) for cue in ["pin", "row"] * 100]

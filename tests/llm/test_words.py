@@ -4,8 +4,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.brute_force import shingle_set
-from tillhouse.llm.batches import slices
+from tests.llm.brute_force import shingle_set, words
+from tillhouse.llm.batches import in_parts, slices
 from tillhouse.llm.words import shingles
 
 TEXTS = st.lists(st.none() | st.text("aAbÉé\x00 \t\n\x0b\x1c\xa0", max_size=40), min_size=1, max_size=6)
@@ -23,3 +23,11 @@ def test_result_does_not_depend_on_the_slices(texts, size):
     column = pa.array(texts, pa.string())
     sliced = [values.tolist() for part in slices(column, size) for values in shingles(column[part], 3).each()]
     assert sliced == [values.tolist() for values in shingles(column, 3).each()]
+
+
+@given(TEXTS, st.integers(1, 20))
+def test_parts_make_up_their_texts_and_split_no_word(texts, size):
+    parts, bounds = in_parts(pa.array(["skipped", *texts], pa.string())[1:], size)
+    for text, first, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        own = parts[first:end].to_pylist()
+        assert "".join(own) == (text or "") and [word for part in own for word in words(part)] == words(text)

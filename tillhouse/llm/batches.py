@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.words import bounds_of
+from tillhouse.llm.words import bounds_of, bytes_of, cut_at
 
 # Spark cuts Arrow batches by rows, which for documents makes them so large that they dominate an executor's memory.
 BATCH_BYTES = 3 << 20
@@ -19,6 +20,7 @@ BATCH_BYTES = 3 << 20
 SLICE_BYTES = 1 << 19
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BLANK = re.compile(rb"\s")
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -34,6 +36,21 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def in_parts(texts: pa.Array, size: int = SLICE_BYTES) -> tuple[pa.Array, np.ndarray]:
+    """Cut long texts, at white space, into parts of about `size` bytes; also gives the bounds of each text's parts.
+
+    Working on slices of the parts bounds the working memory however long a text is.
+    """
+    data, bounds = bytes_of(texts)
+    cuts = []
+    for row in np.flatnonzero(np.diff(bounds) > size):
+        place = bounds[row]
+        while blank := _BLANK.search(data, place + size, bounds[row + 1]):
+            cuts.append(place := blank.start())
+    parts = cut_at(data, np.sort(np.append(bounds, np.array(cuts, np.int64))))
+    return parts, np.arange(len(bounds)) + np.searchsorted(cuts, bounds)
+
+
 def text_function(result_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
     """Make a Spark function of one that takes slices of a text column, and of any others, and gives a value per row."""
 

@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import text_function
+from tillhouse.llm.batches import in_parts, slices, text_function
 from tillhouse.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
 from tillhouse.llm.frames import sampled_ids, whole_text
 from tillhouse.llm.secret_examples import BASE_PATTERNS, base_matches, with_random_credential
 from tillhouse.llm.secret_tokens import Tokens
+from tillhouse.llm.words import Lists, bounds_of
 
 EXAMPLES = 2000
 EXCERPT_CHARS = 160
@@ -77,7 +78,17 @@ def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
 
 
 def tagged_ranges(texts: pa.Array, tagger: Crf) -> Iterable[tuple[int, int, int]]:
-    """The row, start and end of each secret that the tagger sees in some texts."""
+    """The row, start and end of each secret that the tagger sees. It takes each part of a very long text as a file."""
+    parts, bounds = in_parts(texts)
+    by_text = Lists(bounds_of(pc.utf8_length(parts).to_numpy()), bounds)
+    rows = by_text.owners()
+    shifts = by_text.values[:-1] - by_text.values[bounds[rows]]
+    for some in slices(parts):
+        for part, start, end in _decoded_ranges(parts[some], tagger):
+            yield int(rows[some][part]), int(shifts[some][part] + start), int(shifts[some][part] + end)
+
+
+def _decoded_ranges(texts: pa.Array, tagger: Crf) -> Iterable[tuple[int, int, int]]:
     tokens = Tokens(texts)
     tags = tagger.decode(tokens.chains())
     firsts = np.flatnonzero(tags == BEGIN)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.words import Lists, bounds_of
+from tillhouse.llm.words import Lists, bounds_of, bytes_of, cut_at
 
 # An encoder forgets the words that it has seen once they take this much memory.
 MAX_REMEMBERED_BYTES = 16 << 20
@@ -48,11 +48,11 @@ class Encoder:
         if not self._splits_at_words:
             ids = [self._ids(text) for text in texts.to_pylist()]
             return Lists(np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of([len(own) for own in ids]))
-        data, bounds = _bytes_of(texts)
+        data, bounds = bytes_of(texts)
         is_cut = _word_ends(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        numbers = self._numbers(_cut(data, cuts))
+        numbers = self._numbers(cut_at(data, cuts))
         by_word = self._known_ids.take(numbers)
         return Lists(by_word.values, by_word.bounds[np.searchsorted(cuts, bounds)])
 
@@ -77,11 +77,11 @@ class Encoder:
         self._known_ids = Lists(np.append(old.values, new.values), bounds)
 
     def _encode_words(self, words: pa.Array) -> Lists:
-        data, bounds = _bytes_of(words)
+        data, bounds = bytes_of(words)
         # Words stay joined wherever the tokenizer parts them by itself, because long inputs cost it less.
         is_cut = ~_word_ends(data)[bounds]
         is_cut[::_WORDS_PER_CALL] = True
-        ids = np.fromiter(chain.from_iterable(map(self._ids, _cut(data, bounds[is_cut]).to_pylist())), "<u4")
+        ids = np.fromiter(chain.from_iterable(map(self._ids, cut_at(data, bounds[is_cut]).to_pylist())), "<u4")
         return Lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _ids(self, text: str) -> list[int]:
@@ -92,18 +92,9 @@ class Encoder:
         self._known_ids = Lists(np.zeros(0, "<u4"), bounds_of([]))
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    bounds = bounds_of(pc.binary_length(texts).to_numpy())
-    return np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, bounds[-1]), bounds
-
-
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Marks each space behind a sign that surely isn't white space: printable ASCII, or U+00C0 to U+07FF."""
     is_end = np.zeros(len(data) + 1, bool)
     is_end[2:-1] = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     is_end[:-1] &= data == 0x20
     return is_end
-
-
-def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))

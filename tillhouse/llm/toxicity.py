@@ -9,6 +9,7 @@ shuffles nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, named
-from tillhouse.llm.batches import text_function
+from tillhouse.llm.batches import in_parts, slices, text_function
 from tillhouse.llm.factorization_machine import FactorizationMachine, Training, fit_machine
 from tillhouse.llm.frames import broadcast_if_few, sampled_ids
 from tillhouse.llm.words import Lists, Utf8, byte_table, mixed
@@ -97,7 +98,7 @@ def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     @text_function("array<long>")
     def all_terms(texts: pa.Array) -> pa.Array:
-        return _terms(texts).as_sets(MAX_USES).to_arrow()
+        return _uses(texts, _terms).to_arrow()
 
     occurrences = examples.select("toxic", F.explode_outer(all_terms("text")).alias("term")).dropna()
     counts = occurrences.groupBy("term").agg(*named(uses=F.count("*"), toxic=F.sum("toxic")))
@@ -132,6 +133,18 @@ def _terms(texts: pa.Array) -> Lists:
 
 
 def _features(texts: pa.Array, known: np.ndarray) -> Lists:
-    terms = _terms(texts)
-    places = pc.index_in(terms.values, pa.array(known)).fill_null(-1).to_numpy().astype(np.int16)
-    return Lists(places, terms.bounds).where(places >= 0).as_sets(MAX_USES)
+    """Per text, the places of its terms among the known ones."""
+
+    def known_places(parts: pa.Array) -> Lists:
+        terms = _terms(parts)
+        places = pc.index_in(terms.values, pa.array(known)).fill_null(-1).to_numpy().astype(np.int16)
+        return Lists(places, terms.bounds).where(places >= 0)
+
+    return _uses(texts, known_places)
+
+
+def _uses(texts: pa.Array, find: Callable[[pa.Array], Lists]) -> Lists:
+    """Per text, what is found in its parts, each up to `MAX_USES` times."""
+    parts, bounds = in_parts(texts)
+    found = Lists.from_arrow(pa.chunked_array(find(parts[some]).as_sets(MAX_USES).to_arrow() for some in slices(parts)))
+    return Lists(found.values, found.bounds[bounds]).as_sets(MAX_USES)

@@ -115,6 +115,18 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of some texts end to end, and their bounds in it; a null text is an empty one."""
+    texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
+    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    return np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1]), bounds
+
+
+def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The texts between these bounds, without copying them."""
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the constants of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
