@@ -25,6 +25,7 @@ from tillhouse.session import checkpointed
 
 _OVERALL = "overall"
 _PLACES_PER_BLOCK = 4096
+_SALTED_PLACES = 64
 
 # Bounds on how many purchases everyone's mix of categories counts for in a customer's own.
 _LEAST_PRIOR, _GREATEST_PRIOR = 0.5, 1000.0
@@ -42,7 +43,7 @@ def recommend(items: DataFrame, products: DataFrame, cutoff: datetime, count: in
     owned = checkpointed(owned.withColumn("all_owned", F.max("owned").over(Window.partitionBy("user_id"))))
     prior = _prior_purchases(owned, best_sellers)
 
-    places = lookup(_with_top_places(owned, count), best_sellers, ["list", "place"], "inner")
+    places = _with_products(_with_top_places(owned, count), best_sellers)
     own_taste = F.when(F.col("list") != _OVERALL, F.col("owned") * F.col("list_share")).otherwise(0.0)
     score = (own_taste + prior * F.col("overall_share")) / (F.col("all_owned") + prior)
     candidates = places.select("user_id", "product_id", score.alias("score"))
@@ -65,6 +66,14 @@ def _with_top_places(owned: DataFrame, count: int) -> DataFrame:
     return blocks.repartition("user_id", "first_place").withColumn("place", F.explode(places))
 
 
+def _with_products(places: DataFrame, best_sellers: DataFrame) -> DataFrame:
+    """Join places to their products. Every customer reads the first places, so these have a copy per partition."""
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col("place") < _SALTED_PLACES, partitions).otherwise(1)
+    copies = best_sellers.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return places.withColumn("salt", F.pmod(F.hash("user_id"), salts)).join(copies, ["list", "place", "salt"])
+
+
 def _best_sellers(listed: DataFrame) -> DataFrame:
     """Each product's `place`, from 0, and its share of buyers on its two lists."""
     buyers = listed.groupBy("list", "product_id").agg(F.count("*").alias("buyers"))
