@@ -83,6 +83,11 @@ def test_tagger_finds_unseen_forms_and_leaves_look_alikes(tagger):
     assert tagged(tagger, harmless) == []
 
 
+def test_short_value_is_a_secret_only_behind_a_cue(tagger):
+    assert tagged(tagger, "see container 3fa9c01b77de and the password is 4be1d02c88af then") == ["4be1d02c88af"]
+    assert tagged(tagger, "the password is required", "my password expired yesterday") == []
+
+
 def test_secret_is_placed_right_at_the_end_of_a_very_long_text(tagger):
     secret = "q7Lm2Xv9Rt4Bn8Kc1Zp6Wd3Hs5"
     assert tagged(tagger, "short", f"{'é😀 word ' * 200_000}{secret}", secret) == [secret, secret]

@@ -74,7 +74,7 @@ class Crf:
         return sum(self.weights.take(template, axis=0) for template in chains.features)
 
 
-def fit_crf(chains: Chains, tags: np.ndarray, passes: int = 40, rate: float = 0.5, penalty: float = 1.0) -> Crf:
+def fit_crf(chains: Chains, tags: np.ndarray, passes: int = 50, rate: float = 0.7, penalty: float = 1.0) -> Crf:
     """Maximize the penalized likelihood of the tags by AdaGrad. Without tokens, everything is tagged as outside."""
     used, numbers = np.unique(chains.features, return_inverse=True)
     dense = Chains(numbers.reshape(chains.features.shape), chains.continues)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -16,13 +17,14 @@ MIN_VALUE_CHARS = 8
 
 # Publicly documented forms of credentials: a prefix, an alphabet, and the lengths of the dot-separated random parts.
 _ALPHANUMERIC = ascii_letters + digits
+_HEX = "0123456789abcdef"
 _SECRET_FORMS = (
     ("", _ALPHANUMERIC, (20,)),
     ("", _ALPHANUMERIC, (32,)),
     ("", _ALPHANUMERIC + "+/", (40,)),
     ("", ascii_lowercase + digits, (28,)),
-    ("", "0123456789abcdef", (32,)),
-    ("", "0123456789ABCDEF", (40,)),
+    ("", _HEX, (32,)),
+    ("", _HEX.upper(), (40,)),
     ("AIza", _ALPHANUMERIC + "_-", (35,)),
     ("ASIA", ascii_uppercase + digits, (16,)),
     ("eyJ", _ALPHANUMERIC + "_-", (33, 48, 43)),
@@ -43,6 +45,19 @@ _SECRET_SETTINGS = (
     "passphrase: {}",
     "login('{}')",
 )
+# Passwords are as short as harmless identifiers, so only the words before them give them away.
+_PASSWORD_FORMS = tuple(
+    ("", alphabet, (length,)) for alphabet in (_ALPHANUMERIC, ascii_lowercase + digits, _HEX) for length in (10, 14, 16)
+)
+_PASSWORD_SETTINGS = (
+    "password={}",
+    "the password is {}",
+    "--password {}",
+    "pwd: {}",
+    'passwd = "{}"',
+    "DB_PASS={}",
+    "client secret {}",
+)
 # Look-alikes that are no secrets; each # becomes a random digit and each ? a random hex digit.
 _HARMLESS = (
     "################",
@@ -52,6 +67,8 @@ _HARMLESS = (
     "version = #.##.#",
     "timeout: ###",
     "commit ???????",
+    "JavaScript and PostgreSQL",
+    "McCartney",
     "id = ????????-????-????-????-????????????",
     'handler = "AbstractConnectionPoolFactory"',
     "MAX_RETRY_COUNT=##",
@@ -69,14 +86,19 @@ def base_matches(text: str) -> list[tuple[str, re.Match]]:
 
 
 def with_random_credential(text: str, random: Random) -> tuple[str, list[tuple[int, int]]]:
-    """Put a look-alike and a random credential between a text's words; gives the ranges of all values in it."""
-    alphabets = {"#": digits, "?": "0123456789abcdef"}
+    """Put a random credential and look-alikes between a text's words; gives the ranges of all secret values in it."""
+    alphabets = {"#": digits, "?": _HEX}
     harmless = "".join(random.choice(alphabets.get(sign, sign)) for sign in random.choice(_HARMLESS))
-    prefix, alphabet, lengths = random.choice(_SECRET_FORMS)
-    secret = prefix + ".".join("".join(random.choices(alphabet, k=length)) for length in lengths)
-    words = text.split(" ")
-    for addition in (harmless, random.choice(_SECRET_SETTINGS).format(secret)):
+    identifier = _random_value(_PASSWORD_FORMS, random)
+    forms, settings = random.choice([(_PASSWORD_FORMS, _PASSWORD_SETTINGS), *[(_SECRET_FORMS, _SECRET_SETTINGS)] * 2])
+    secret, words = _random_value(forms, random), text.split(" ")
+    for addition in (harmless, identifier, random.choice(settings).format(secret)):
         words.insert(random.randint(0, len(words)), addition)
     text = " ".join(words)
     start = text.index(secret)
     return text, [(start, start + len(secret)), *(match.span(1) for _, match in base_matches(text))]
+
+
+def _random_value(forms: Sequence[tuple[str, str, tuple[int, ...]]], random: Random) -> str:
+    prefix, alphabet, lengths = random.choice(forms)
+    return prefix + ".".join("".join(random.choices(alphabet, k=length)) for length in lengths)

@@ -39,6 +39,8 @@ class Tokens:
         words = self.utf8.hashes(self.starts, self.ends)
         shapes = np.where(is_sign, words >> np.uint64(40), _shape(mix, self.ends - self.starts))
         shapes = shapes * np.uint64(2) + touches
+        has_digit_and_letter = ((mix & np.uint64(_DIGIT)) > 0) & (mix != _DIGIT)
+        looks_random = (has_digit_and_letter | (mix >= _INNER_CAPITAL)).astype(np.uint64)
 
         chain_bounds = np.append(np.flatnonzero(~touches), len(touches))
         chain_mix = np.bitwise_or.reduceat(mix, chain_bounds[:-1])
@@ -57,8 +59,9 @@ class Tokens:
             _pair(shapes, last_shape),
             _pair(shapes, next_shape),
             _pair(shapes, self._file_kinds(mix)[owners]),
-            last_word,
-            word_before_last,
+            _shape(looks_random, self.ends - self.starts),
+            _pair(looks_random, last_word),
+            _pair(looks_random, word_before_last),
             _neighbor(words, owners, 1),
         )
         factors = mixed(np.arange(1, len(templates) + 1, dtype=np.uint64)) | np.uint64(1)
