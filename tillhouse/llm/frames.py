@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import written
 
 # A table of a few longs per row is sent to all executors up to this many rows, which is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
-LOT_BITS = 12
 
 
 def whole_text() -> Column:
@@ -44,8 +43,9 @@ def sampled_ids(rows: DataFrame, most: int, seed: int) -> DataFrame:
 
 
 def lot_of(draw: str) -> Column:
-    """The leading bits of a 64-bit hash: lots that are even in size and in the order of the hash."""
-    return F.shiftright(draw, 64 - LOT_BITS)
+    """The leading bits of a 64-bit hash: even lots in the order of the hash, about one per shuffle partition."""
+    partitions = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
+    return F.shiftright(draw, 64 - partitions.bit_length())
 
 
 def with_sum_before(
