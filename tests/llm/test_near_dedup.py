@@ -1,5 +1,6 @@
 """Groups of near duplicates against comparing every two documents."""
 
+from functools import partial
 from random import Random
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.llm.brute_force import components, shingle_set
 from tests.llm.corpus import documents, edited, prose
 from tests.support import values
+from tillhouse.llm import near_dedup
 from tillhouse.llm.lsh_forest import Forest, forest_neighbors, signatures
 from tillhouse.llm.near_dedup import near_duplicates
-from tillhouse.llm.set_filters import Similarity, pairs_across_groups
+from tillhouse.llm.prefix_join import pairs_across_groups, prefix_entries
+from tillhouse.llm.similarity import Similarity
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +36,15 @@ def test_groups_equal_those_of_all_pairs(spark, texts, similarity):
     assert dict(values(near_duplicates(documents(spark, texts), similarity), "doc_id", "component_id")) == expected
 
 
+def test_widening_ends_with_all_links_even_if_the_forest_offers_few(spark, monkeypatch):
+    random = Random(5)
+    template = prose(random, 150)
+    crowd = [edited(random, template, random.randint(1, 5)) for _ in range(400)] + [template[:-90]]
+    monkeypatch.setattr(near_dedup, "pairs_across_groups", partial(pairs_across_groups, block=8))
+    found = near_duplicates(documents(spark, crowd), Similarity(3, 85), Forest(trees=1, min_depth=0))
+    assert dict(values(found, "doc_id", "component_id")) == components(dict(enumerate(crowd)), 3, 85)
+
+
 def test_link_at_exactly_the_threshold_counts(spark):
     words = [[f"{letter}{number}" for number in range(102)] for letter in "ab"]
     texts = [" ".join(own[:length]) for own, lengths in zip(words, [(102, 87), (102, 86)]) for length in lengths]
@@ -61,8 +73,11 @@ def test_forest_alone_finds_the_pairs_at_the_threshold(spark):
 def test_prefix_join_loses_no_pair_across_groups_and_forms_none_within(spark, texts, block):
     similarity, sets = Similarity(3, 85), [shingle_set(text, 3) for text in texts]
     docs = documents(spark, texts).withColumns({"outline": similarity.outline("text"), "group": F.col("doc_id") % 3})
-    found = set(values(pairs_across_groups(docs, similarity, block)))
+    entries = prefix_entries(docs, similarity)
+    assert pairs_across_groups(entries, docs, similarity, 1, block)[1] == (block > len(texts))
+    pairs, is_complete = pairs_across_groups(entries, docs, similarity, len(texts), block)
+    found = set(values(pairs))
     across = {(a, b) for b in range(len(sets)) for a in range(b) if (b - a) % 3}
     similar = {(a, b) for a, b in across if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
-    assert similar <= found <= across
+    assert is_complete and similar <= found <= across
     assert len(found) < 2 * len(similar)

@@ -42,10 +42,14 @@ def sampled_ids(rows: DataFrame, most: int, seed: int) -> DataFrame:
     return written(rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(most))
 
 
+def shuffle_partitions() -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
+
+
 def lot_of(draw: str) -> Column:
     """The leading bits of a 64-bit hash: even lots in the order of the hash, about one per shuffle partition."""
-    partitions = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
-    return F.shiftright(draw, 64 - partitions.bit_length())
+    return F.shiftright(draw, 64 - shuffle_partitions().bit_length())
 
 
 def with_sum_before(

@@ -6,10 +6,11 @@ comparisons per member:
 
 1. each document's most promising neighbors,
 2. all other neighbors,
-3. for the documents of crowded regions, where the forest had to go deeper, whatever an exact prefix join finds.
+3. for the documents of crowded regions, where the forest had to go deeper, whatever an exact prefix join finds. It
+   starts with a few partners per document and widens, for those still unconnected, until it has tried them all.
 
-No link is false. The only links that can be missed are those whose sets meet in no tree at all, which by default has a
-chance of 1e-5 at the very threshold and falls steeply above it.
+Sets are compared by 64-bit hashes of their shingles. The only links that can be missed are those whose sets meet in no
+tree at all, which by default has a chance of 1e-5 at the very threshold and falls steeply above it.
 
 A text that is null or has no words is linked with nothing, and so is a row with a null id. Rows with one id are taken
 for repeats of one document, and each gets its result.
@@ -17,18 +18,22 @@ for repeats of one document, and each gets its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
 from tillhouse.llm.frames import select_documents
 from tillhouse.llm.lsh_forest import Forest, forest_neighbors, signatures
-from tillhouse.llm.set_filters import Similarity, pairs_across_groups
+from tillhouse.llm.prefix_join import pairs_across_groups, prefix_entries
+from tillhouse.llm.similarity import Similarity, least_difference, outline_columns
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import having_keys, lookup
 from tillhouse.session import empty_frame, written
 
 FIRST_TRIES = 2
+WIDENING = 16
 DEFAULT_SIMILARITY = Similarity()
 
 
@@ -69,15 +74,18 @@ def _linked_groups(docs: DataFrame, found: DataFrame, similarity: Similarity) ->
     for step in ("is_promising", "NOT is_promising"):
         groups = _joined(groups, neighbors.where(step), suspects, similarity)
     crowded = having_keys(suspects, found.where("b IS NULL").select(F.col("a").alias("doc_id")))
-    remaining = pairs_across_groups(written(_with_group(crowded, groups, "doc_id", "group")), similarity)
-    return _joined(groups, remaining, suspects, similarity)
+    entries, blocks, is_complete = prefix_entries(crowded, similarity), 1, False
+    while not is_complete:
+        members = _with_group(suspects, groups, "doc_id", "group")
+        pairs, is_complete = pairs_across_groups(entries, members, similarity, blocks)
+        groups, blocks = _joined(groups, pairs, suspects, similarity), blocks * WIDENING
+    return groups
 
 
 def _ranked(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that may be similar; one `is_promising` if it is among the closest few of either document."""
-    possible = _with_both(pairs, suspects, "outline").where(similarity.may_hold("a_outline", "b_outline"))
-    distance = similarity.least_difference("a_outline", "b_outline")
-    ends = possible.select("a", "b", *named(distance=distance, end=F.explode(F.array("a", "b"))))
+    possible = _with_both(pairs, suspects, outline_columns).where(similarity.may_hold())
+    ends = possible.select("a", "b", *named(distance=least_difference(), end=F.explode(F.array("a", "b"))))
     place = F.row_number().over(Window.partitionBy("end").orderBy("distance", "a", "b"))
     return ends.withColumn("place", place).groupBy("a", "b").agg(*named(is_promising=F.min("place") <= FIRST_TRIES))
 
@@ -85,7 +93,7 @@ def _ranked(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> Da
 def _joined(groups: DataFrame, pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The groups after confirming those pairs whose ends are still apart."""
     labelled = _with_group(_with_group(pairs.select("a", "b"), groups, "a", "a_group"), groups, "b", "b_group")
-    compared = _with_both(labelled.where("a_group != b_group"), suspects, "text")
+    compared = _with_both(labelled.where("a_group != b_group"), suspects, _text_column)
     links = compared.where(similarity.holds("a_text", "b_text")).select(*named(a="a_group", b="b_group"))
     merges = connected_components(links).select(*named(doc_id="node", group="component"))
     if merges.isEmpty():
@@ -100,8 +108,11 @@ def _with_group(rows: DataFrame, groups: DataFrame, key: str, name: str) -> Data
     return lookup(rows, labels, key).withColumn(name, F.coalesce(name, key))
 
 
-def _with_both(pairs: DataFrame, suspects: DataFrame, column: str) -> DataFrame:
-    for end in ("a", "b"):
-        values = suspects.select(F.col("doc_id").alias(end), F.col(column).alias(f"{end}_{column}"))
-        pairs = lookup(pairs, values, end, "inner")
+def _with_both(pairs: DataFrame, suspects: DataFrame, columns_of: Callable[[str], list[Column]]) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = lookup(pairs, suspects.select(F.col("doc_id").alias(side), *columns_of(side)), side, "inner")
     return pairs
+
+
+def _text_column(side: str) -> list[Column]:
+    return [F.col("text").alias(f"{side}_text")]

@@ -21,8 +21,8 @@ from tillhouse.llm.mixing import with_copies
 from tillhouse.llm.near_dedup import near_duplicates
 from tillhouse.llm.pii import find_personal_data
 from tillhouse.llm.recipe import read_table
-from tillhouse.llm.set_filters import Similarity
 from tillhouse.llm.sharding import assign_shards, star_links
+from tillhouse.llm.similarity import Similarity
 from tillhouse.llm.toxicity import score_toxicity
 from tillhouse.llm.warc import archived_pages, read_chunks, write_archives
 from tillhouse.session import report_frame, scratch_folder, written
