@@ -102,3 +102,15 @@ def test_tables_without_the_needed_time_are_refused(spark, warehouse):
         backfill(shop(spark), warehouse, "products", "2025-01-01", "2025-01-02")
     with pytest.raises(ValueError, match="update times"):
         update_load(shop(spark), warehouse, "web_events", moment())
+
+
+def test_updates_need_a_loaded_table(spark, warehouse):
+    with pytest.raises(FileNotFoundError, match="load it first"):
+        update_load(shop(spark), warehouse, "shop_orders", moment())
+
+
+def test_stored_instants_are_read_in_utc_and_absent_columns_as_null(spark, tmp_path):
+    stored = spark.sql("SELECT 1 AS ID, timestamp '2025-01-01 00:00:00Z' AS created_at")
+    stored.write.parquet(f"{tmp_path}/shop_users.parquet")
+    users = ParquetFolder(spark, str(tmp_path)).read("shop_users")
+    assert values(users, "id", "created_at", "city") == [(1, moment(), None)]

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tillhouse.functions.times import TimeWindow, at
 from tillhouse.sources.registry import UnknownTableError, declared_columns, source_table
@@ -52,7 +52,7 @@ class ParquetFolder(Source):
 
     def read(self, name: str) -> DataFrame:
         if name not in self._stored_schemas:
-            self._stored_schemas[name] = self.spark.read.parquet(self.path(name)).schema
+            self._stored_schemas[name] = _without_zones(self.spark.read.parquet(self.path(name)).schema)
         stored = self._stored_schemas[name]
         return self.spark.read.schema(stored).parquet(self.path(name)).selectExpr(*declared_columns(name, stored.names))
 
@@ -107,6 +107,12 @@ def open_folder(spark: SparkSession, folder: str) -> Source:
     return RawLayer(warehouse) if warehouse.has_layer(RAW) else ParquetFolder(spark, folder)
 
 
+def _without_zones(schema: StructType) -> StructType:
+    """Have stored instants read as their time in UTC; a cast would use the session's zone."""
+    plain = {TimestampType(): TimestampNTZType()}
+    return StructType([StructField(column.name, plain.get(column.dataType, column.dataType)) for column in schema])
+
+
 def _by_key_range(rows: DataFrame, name: str) -> DataFrame:
     """Spark skips Parquet row groups by integers, but not by times without zone.
 
