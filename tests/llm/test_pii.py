@@ -1,6 +1,7 @@
 """Personal data against plain patterns and hand-made cases. All names, numbers and addresses are made up."""
 
 import hashlib
+import re
 from collections import Counter
 from random import Random
 
@@ -23,6 +24,7 @@ CASES = {
     "Call 030 1234567 or (555) 010-0199.": [("phone", "030 1234567"), ("phone", "(555) 010-0199")],
     "write to jo.doe [at] example [dot] org": [("email", "jo.doe [at] example [dot] org")],
     "SSN: 123-45-6789, born 1980-02-29": [("ssn", "123-45-6789"), ("birthdate", "1980-02-29")],
+    "+1 (555) 010-0199 4111111111111111": [("phone", "+1 (555) 010-0199"), ("card", "4111111111111111")],
     "phone +1 (555) 010-0199": [],
     "Licensed under the Apache License, published 2004-01-15.": [],
     "order 123-45-6789, card 4111 1111 1111 1112, at Thomas Smith College": [],
@@ -33,12 +35,20 @@ def spans_of(spark, texts):
     return [row.spans for row in find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()]
 
 
+def touching_numbers(text):
+    """Phone and card numbers that are valid on their own, even if a base pattern runs on into the next number."""
+    found = re.finditer(r"\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}\b", text or "")
+    return [(kind, *match.span()) for match in found for kind, *_ in personal_spans(match[0])]
+
+
 def test_report_has_the_base_spans_of_every_row(spark, corpus):
     expected = []
     for row in stored_rows(corpus):
+        # The plain patterns take quadratic time on the very long texts, which hold no personal data.
         spans = personal_spans(row["text"] if len(row["text"] or "") < 50_000 else "")
         counts, digest = Counter(span[0] for span in spans), hashlib.sha256(listed(spans).encode()).hexdigest()
-        expected.append((row["doc_id"], *(counts[kind] for kind in BASE_KINDS), digest, listed(spans)))
+        everything = sorted({*spans, *touching_numbers(row["text"])}, key=lambda s: (BASE_KINDS.index(s[0]), s[1]))
+        expected.append((row["doc_id"], *(counts[kind] for kind in BASE_KINDS), digest, listed(everything)))
     assert_same_rows(personal_data_spans(spark, corpus).collect(), expected)
 
 

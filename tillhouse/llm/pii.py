@@ -5,7 +5,8 @@ patterns of votes over the whole corpus. From their agreement, expectation-maxim
 labeler is, which gives every candidate a soft label. A classifier of spans is fitted to those labels and decides.
 
 Well-formed emails, IPv4 addresses, card numbers and international phone numbers are base spans, which always stay.
-The classifier adds what overlaps none of them, such as names, street addresses or spelled-out emails.
+The classifier adds what overlaps none of them, such as names, street addresses or spelled-out emails, but
+never a value that is provably malformed.
 
 A null or empty text has no spans. Repeated rows each get their result, but count once for the model.
 """
@@ -62,7 +63,7 @@ def find_personal_data(
     base_end = F.max(F.when(F.col("is_base"), F.col("end"))).over(in_order)
     next_base_start = F.expr("lead(if(is_base, start, NULL)) IGNORE NULLS").over(in_order)
     on_base = flag((base_end > F.col("start")) | (next_base_start < F.col("end")))
-    likely = scored.where(F.col("is_base") | (F.col("chance") >= min_chance))
+    likely = scored.where(F.col("is_base") | (F.col("chance") >= min_chance) & (_format_vote() >= 0))
     accepted = likely.withColumn("on_base", on_base).where("is_base OR NOT on_base")
     span = F.struct("start", "end", "kind", "is_base", "chance")
     found = accepted.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias("spans"))
@@ -115,7 +116,7 @@ def _candidates(matches: DataFrame) -> DataFrame:
             "votes": per_proposer(lambda proposer: votes(proposer, value, before, after)),
         }
     )
-    is_base = per_proposer(lambda proposer: F.lit(proposer.is_base)) & (F.col("votes")[LABELERS.index("format")] == 1)
+    is_base = per_proposer(lambda proposer: F.lit(proposer.is_base)) & (_format_vote() == 1)
     traits = {
         "any": F.lit(True),
         "length": F.least(F.floor(F.length(value) / 8), F.lit(3)),
@@ -129,8 +130,12 @@ def _candidates(matches: DataFrame) -> DataFrame:
     return rows.select(*_DOCUMENT, "proposer", "kind", "end", "votes", *derived)
 
 
+def _format_vote() -> Column:
+    return F.col("votes")[LABELERS.index("format")]
+
+
 def _fitted(candidates: DataFrame) -> SpanClassifier:
-    # At most 10 proposers x 3^5 votes x 8 traits, however many candidates there are.
+    # Per proposer at most 3^5 patterns of votes times 8 of traits, however many candidates there are.
     patterns = sorted(candidates.groupBy("features", "votes").count().collect())
     ballots = np.array([pattern["votes"] for pattern in patterns], int).reshape(-1, len(LABELERS))
     counts = np.array([pattern["count"] for pattern in patterns], float)

@@ -93,6 +93,9 @@ _DIGIT = "[0-9]"
 _GAP = r"[^\p{L}\p{N}]"
 _CAPITALIZED = r"\p{Lu}\p{Ll}{1,30}+"
 _MAIL = {"listed": MAIL_PROVIDERS, "unlisted": ROLE_ACCOUNTS, "cues": "contact correo courriel email mail write"}
+_CARD = {"cues": "amex card carte karte kreditkarte mastercard tarjeta visa", "cues_after": "cvc cvv exp expires"}
+_TEN_DIGIT_PHONE = r"(?:\+[0-9]{1,3} )?(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}"
+_GROUPED_DIGITS = r"\(?[0-9]{2,5}\)?[ ./-][0-9]{2,8}(?:[ .-][0-9]{2,5}){0,3}+"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
 PROPOSERS = (
@@ -112,15 +115,7 @@ PROPOSERS = (
         is_base=True,
         cues="address client host ip login server",
     ),
-    Proposer(
-        "card",
-        r"[0-9](?:[ -]?[0-9]){12,}+",
-        needs=_DIGIT,
-        is_valid=passes_luhn,
-        is_base=True,
-        cues="amex card carte karte kreditkarte mastercard tarjeta visa",
-        cues_after="cvc cvv exp expires",
-    ),
+    Proposer("card", r"[0-9](?:[ -]?[0-9]){12,}+", needs=_DIGIT, is_valid=passes_luhn, is_base=True, **_CARD),
     Proposer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -136,11 +131,19 @@ PROPOSERS = (
         is_valid=lambda value: F.lit(True),
         **_MAIL,
     ),
+    # The base patterns run on into a number that follows, and then fail. These two stop at the usual forms.
+    Proposer(
+        "card",
+        r"(?<![\w.])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?!\w)",
+        needs=_DIGIT,
+        is_valid=passes_luhn,
+        **_CARD,
+    ),
     Proposer(
         "phone",
-        r"(?<![\w+.(-])\(?[0-9]{2,5}\)?[ ./-][0-9]{2,8}(?:[ .-][0-9]{2,5}){0,3}+(?![\w-])",
+        rf"(?<![\w+.(-])(?:{_TEN_DIGIT_PHONE}|{_GROUPED_DIGITS})(?![\w-])",
         needs=_DIGIT,
-        is_valid=_if_like(r"\([2-9][0-9]{2}\) [0-9]{3}-[0-9]{4}|[2-9][0-9]{2}-[0-9]{3}-[0-9]{4}"),
+        is_valid=_if_like(_TEN_DIGIT_PHONE),
         cues=_PHONE_CUES,
         cues_after="ext extension",
     ),
