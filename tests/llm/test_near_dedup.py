@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.brute_force import components, shingle_set
 from tests.llm.corpus import documents, edited, prose
-from tests.support import values
-from tillhouse.llm import near_dedup
+from tests.support import NO_BROADCASTS, plan_of, session_settings, values
+from tillhouse.llm import frames, near_dedup
 from tillhouse.llm.lsh_forest import Forest, forest_neighbors, signatures
 from tillhouse.llm.near_dedup import near_duplicates
 from tillhouse.llm.prefix_join import pairs_across_groups, prefix_entries
@@ -45,6 +45,14 @@ def test_widening_ends_with_all_links_even_if_the_forest_offers_few(spark, monke
     assert dict(values(found, "doc_id", "component_id")) == components(dict(enumerate(crowd)), 3, 85)
 
 
+def test_same_rows_stay_when_ids_are_too_many_to_broadcast(spark, texts, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, NO_BROADCASTS):
+        kept = near_dedup.drop_near_duplicates(documents(spark, texts))
+        assert "Broadcast" not in plan_of(kept)
+        assert {row.doc_id for row in kept.collect()} == set(components(dict(enumerate(texts)), 5, 80).values())
+
+
 def test_link_at_exactly_the_threshold_counts(spark):
     words = [[f"{letter}{number}" for number in range(102)] for letter in "ab"]
     texts = [" ".join(own[:length]) for own, lengths in zip(words, [(102, 87), (102, 86)]) for length in lengths]

@@ -24,12 +24,12 @@ def column_named(name: str) -> Column:
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Count a stored table of ids, and mark it for a broadcast if it is small enough, so that texts needn't move."""
+    """Count ids that are cheap to read again, and broadcast them if they are few, so that texts needn't move."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
 
 
 def select_documents(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose `doc_id` is in the one column of a stored table or, with `left_anti`, isn't."""
+    """The documents whose `doc_id` is in the one column of `ids` or, with `left_anti`, isn't."""
     wanted = broadcast_if_few(ids.toDF("wanted"))
     return docs.join(wanted, docs["doc_id"] == wanted["wanted"], how)
 

@@ -29,7 +29,7 @@ from tillhouse.llm.lsh_forest import Forest, forest_neighbors, signatures
 from tillhouse.llm.prefix_join import pairs_across_groups, prefix_entries
 from tillhouse.llm.similarity import Similarity, least_difference, outline_columns
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import having_keys, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.session import empty_frame, written
 
 FIRST_TRIES = 2
@@ -65,18 +65,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 def _linked_groups(docs: DataFrame, found: DataFrame, similarity: Similarity) -> DataFrame:
     """The `group` of each `doc_id` that a confirmed link joins to another."""
-    involved = written(found.select(F.explode(F.array("a", "b"))).dropna().distinct())
-    texts = select_documents(docs.select("doc_id", "text"), involved).groupBy("doc_id").agg(F.max("text").alias("text"))
+    texts = _named_in(found, docs.select("doc_id", "text")).groupBy("doc_id").agg(F.max("text").alias("text"))
     suspects = written(texts.withColumn("outline", similarity.outline("text")))
     neighbors = written(_ranked(found.dropna(), suspects, similarity))
 
     groups = empty_frame(docs.sparkSession, "doc_id long, group long")
     for step in ("is_promising", "NOT is_promising"):
         groups = _joined(groups, neighbors.where(step), suspects, similarity)
-    crowded = having_keys(suspects, found.where("b IS NULL").select(F.col("a").alias("doc_id")))
+    crowded = written(select_documents(suspects, found.where("b IS NULL").select("a")))
     entries, blocks, is_complete = prefix_entries(crowded, similarity), 1, False
     while not is_complete:
-        members = _with_group(suspects, groups, "doc_id", "group")
+        members = _with_group(crowded, groups, "doc_id", "group")
         pairs, is_complete = pairs_across_groups(entries, members, similarity, blocks)
         groups, blocks = _joined(groups, pairs, suspects, similarity), blocks * WIDENING
     return groups
@@ -93,15 +92,21 @@ def _ranked(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> Da
 def _joined(groups: DataFrame, pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The groups after confirming those pairs whose ends are still apart."""
     labelled = _with_group(_with_group(pairs.select("a", "b"), groups, "a", "a_group"), groups, "b", "b_group")
-    compared = _with_both(labelled.where("a_group != b_group"), suspects, _text_column)
+    apart = written(labelled.where("a_group != b_group"))
+    if apart.isEmpty():
+        return groups
+    compared = _with_both(apart, _named_in(apart, suspects), _text_column)
     links = compared.where(similarity.holds("a_text", "b_text")).select(*named(a="a_group", b="b_group"))
     merges = connected_components(links).select(*named(doc_id="node", group="component"))
-    if merges.isEmpty():
-        return groups
     followers = _with_group(groups, merges, "group", "merged").select("doc_id", F.col("merged").alias("group"))
     return written(followers.unionByName(merges).distinct())
 
 
+def _named_in(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents at either end of some stored pairs."""
+    return select_documents(docs, pairs.select(F.explode(F.array("a", "b"))).distinct())
+
+
 def _with_group(rows: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
     """Add the group of an id, which is the id itself until it is linked."""
     labels = groups.select(F.col("doc_id").alias(key), F.col("group").alias(name))

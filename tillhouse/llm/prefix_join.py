@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named, or_zero
+from tillhouse.functions.columns import named
 from tillhouse.llm.frames import shuffle_partitions
 from tillhouse.llm.similarity import Similarity, outline_columns
 from tillhouse.operators.joins import having_keys, lookup
-from tillhouse.session import written
+from tillhouse.session import empty_frame, written
 
 # A task tests blocks of about this many sets against each other.
 BLOCK_SETS = 256
@@ -52,11 +52,14 @@ def pairs_across_groups(
     Under each key, sets meet at most `most_blocks` blocks of anchors. If no key has more, the candidates include every
     similar pair. Otherwise there are a few per two groups: a cheap way to merge most before asking for more blocks.
     """
-    entries = lookup(entries, members.select("doc_id", "group", "outline"), "doc_id", "inner")
+    entries = lookup(entries, members.select("doc_id", "group"), "doc_id", "inner")
     meetings = written(_meetings(entries, block))
-    is_complete = meetings.agg(or_zero(F.max("b_blocks"))).first()[0] <= most_blocks
+    blocks = meetings.agg(F.max("b_blocks")).first()[0]
+    if blocks is None:
+        return empty_frame(entries.sparkSession, "a long, b long"), True
+    is_complete = blocks <= most_blocks
 
-    invited = lookup(entries, meetings, _KEY, "inner")
+    invited = lookup(lookup(entries, meetings, _KEY, "inner"), members.select("doc_id", "outline"), "doc_id", "inner")
     guests = invited.where("if(for_insiders, group = largest AND NOT is_anchor, group != largest)")
     anchors = invited.where("is_anchor AND NOT (for_insiders AND group = largest)")
     percent = similarity.percent
