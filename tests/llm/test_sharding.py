@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import stored_rows
-from tests.support import assert_same_rows, values
+from tests.support import NO_BROADCASTS, assert_same_rows, session_settings, stages_of, values
 from tillhouse.llm.queries import document_shards
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.session import report_frame
@@ -59,5 +59,22 @@ def test_passes_cut_ever_fewer_links_of_communities_in_a_full_graph(spark):
     assert cuts[0] > cuts[1] > cuts[2] < 0.4 * cuts[0]
 
 
+def test_pass_needs_few_stages_with_a_task_per_shuffle_partition(spark):
+    links = [(leaf, 0 if leaf < 100 else leaf - leaf % 4) for leaf in range(200)]
+    fixed = {"spark.sql.shuffle.partitions": "37", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, NO_BROADCASTS | fixed):
+        without_pass = stages_of(spark, lambda: sharded(spark, [10] * 300, links, 4, max_passes=0))
+        with_pass = stages_of(spark, lambda: sharded(spark, [10] * 300, links, 4, max_passes=1))
+    assert 0 < with_pass.count(37) - without_pass.count(37) <= 8
+
+
+def test_places_are_the_same_with_too_many_wishes_and_routes_to_gather(spark, monkeypatch):
+    sizes, links = [1 + node % 17 for node in range(300)], [(n, 0 if n < 100 else n - n % 4) for n in range(200)]
+    gathered = values(sharded(spark, sizes, links, 4, max_passes=2))
+    monkeypatch.setattr("tillhouse.llm.sharding.MAX_BROADCAST_WISHES", 0)
+    monkeypatch.setattr("tillhouse.llm.sharding.MAX_GATHERED_ROUTES", 0)
+    assert values(sharded(spark, sizes, links, 4, max_passes=2)) == gathered
+
+
 def test_one_shard_takes_everything(spark):
     assert values(sharded(spark, [0, 5, 5], [(0, 1)], 1), "shard", "slot") == [(0, 0), (0, 1), (0, 2)]

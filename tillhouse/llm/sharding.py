@@ -8,7 +8,7 @@ without links are placed last and level the shards. Only a total per shard reach
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,10 @@ from tillhouse.session import written
 
 TOLERANCE = 0.01
 MAX_PASSES = 10
+# Up to this many wishes, some tens of megabytes, are sent to all executors, so that the links needn't move for them.
+MAX_BROADCAST_WISHES = 250_000
+# Up to this many pairs of shards, one task works out all quotas from the pairs' totals.
+MAX_GATHERED_ROUTES = 10_000
 # Documents are poured in by size, down to these multiples of the mean, so that small ones even out the large ones.
 _SIZE_TIERS = (2.0, 0.5)
 
@@ -61,11 +65,15 @@ def assign_shards(
     nodes = linked.groupBy("doc_id").agg(*named(size=F.sum("size"), draw=F.min("draw")))
     placed = written(_poured(nodes, [0] * shards))
     for number in range(max_passes):
-        moves = written(_admitted(_wishes(placed, edges, number), _loads(placed, shards), *limits))
-        if moves.isEmpty():
+        wishes = written(_wishes(placed, edges, number))
+        if not (count := wishes.count()):
             break
-        moved = placed.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
-        placed = written(moved.drop("target"))
+        sent = F.broadcast if count <= MAX_BROADCAST_WISHES else lambda rows: rows
+        moves = _admitted(written(_not_waiting(wishes, edges, sent)), _loads(placed, shards), *limits)
+        moved = written(placed.join(sent(moves), "doc_id", "left").withColumn("shard", F.coalesce("target", "shard")))
+        if moved.where("target IS NOT NULL").isEmpty():
+            break
+        placed = moved.drop("target")
 
     settled = lookup(linked, placed.select("doc_id", "shard"), "doc_id")
     sharded = settled.unionByName(_poured(free, _loads(placed, shards)))
@@ -86,8 +94,13 @@ def _total(rows: DataFrame) -> int:
     return rows.agg(or_zero(F.sum("size"))).first()[0]
 
 
+def _totals(rows: DataFrame, by: str) -> dict[int, int]:
+    """The size of each shard or tier. Every task sums its own rows, so one is enough to add up their few sums."""
+    return dict(rows.groupBy(by).agg(F.sum("size")).coalesce(1).collect())
+
+
 def _loads(placed: DataFrame, shards: int) -> list[int]:
-    sizes = dict(placed.groupBy("shard").agg(F.sum("size")).collect())
+    sizes = _totals(placed, "shard")
     return [sizes.get(shard, 0) for shard in range(shards)]
 
 
@@ -98,7 +111,7 @@ def _poured(rows: DataFrame, loads: Sequence[int]) -> DataFrame:
     queue = with_sum_before(rows.withColumn("tier", tier), "before", F.col("size"), ["tier"], lot_of("draw"), ["draw"])
     queue = written(queue)
     parts = [queue.limit(0).withColumn("shard", F.lit(0))]
-    for number, amount in sorted(queue.groupBy("tier").agg(F.sum("size")).collect()):
+    for number, amount in sorted(_totals(queue, "tier").items()):
         level = min((amount + below) / count for count, below in enumerate(accumulate(sorted(loads)), 1))
         ends = F.lit([*accumulate(max(level - load, 0.0) for load in loads)][:-1]).cast("array<double>")
         shard = F.size(F.filter(ends, lambda end: end <= F.col("before") + F.col("size") / 2))
@@ -108,7 +121,7 @@ def _poured(rows: DataFrame, loads: Sequence[int]) -> DataFrame:
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
-    """The documents that would `gain` links in a `target` shard, and needn't wait for a neighbor there to decide."""
+    """The documents that would `gain` links in a `target` shard, with the `rank` of what they have at stake."""
     homes = placed.select(*named(neighbor="doc_id", target="shard"))
     pulls = lookup(edges, homes, "neighbor", "inner").groupBy("doc_id", "target").count()
     luck = F.xxhash64("draw", "target", F.lit(number)).alias("luck")
@@ -124,15 +137,20 @@ def _wishes(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
     gain = F.col("best.count") - F.col("at_home")
     rank = F.struct(*named(share=gain / F.col("degree"), gain=gain, luck="best.luck"))
     wish = named(target="best.target", gain=gain, rank=rank)
-    wishes = written(weighed.where(gain > 0).select(*placed.columns, *wish))
+    return weighed.where(gain > 0).select(*placed.columns, *wish)
 
-    # If a document followed a neighbor that leaves in the same pass, two could swap for ever. The one with less at
-    # stake waits, so the leaves of a star come to its hub.
-    leaving = wishes.select(*named(neighbor="doc_id", target="shard", other_rank="rank"))
-    following = lookup(edges, wishes.select("doc_id", "target", "rank"), "doc_id", "inner")
+
+def _not_waiting(wishes: DataFrame, edges: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The wishes that needn't wait for a neighbor in their target. `sent` prepares a row per wish for a join.
+
+    If a document followed a neighbor that leaves in the same pass, two could swap for ever. The one with less at
+    stake waits, so the leaves of a star come to its hub.
+    """
+    leaving = sent(wishes.select(*named(neighbor="doc_id", target="shard", other_rank="rank")))
+    following = lookup(edges, sent(wishes.select("doc_id", "target", "rank")), "doc_id", "inner")
     weaker = F.when(F.col("rank") < F.col("other_rank"), F.col("doc_id")).otherwise(F.col("neighbor"))
     waiting = lookup(following, leaving, ["neighbor", "target"], "inner").select(weaker.alias("doc_id")).distinct()
-    return written(wishes.drop("rank").join(waiting, "doc_id", "left_anti"))
+    return wishes.drop("rank").join(sent(waiting), "doc_id", "left_anti")
 
 
 def _admitted(wishes: DataFrame, loads: Sequence[int], least: float, most: float) -> DataFrame:
@@ -152,6 +170,8 @@ def _admitted(wishes: DataFrame, loads: Sequence[int], least: float, most: float
     in_balance = load("shard").between(least, most) & load("target").between(least, most)
     exchanged = F.when(in_balance, F.least("flow", F.sum("flow").over(both_ways) - F.col("flow"))).otherwise(0)
     routes = wishes.groupBy("shard", "target").agg(F.sum("size").alias("flow"))
+    if len(loads) ** 2 <= MAX_GATHERED_ROUTES:
+        routes = routes.coalesce(1)
     routes = routes.withColumn("rest", F.col("flow") - exchanged)
     granted = F.least(F.lit(1), share(most - load("target"), "target"), share(load("shard") - least, "shard"))
     quotas = routes.select("shard", "target", (F.col("flow") - F.col("rest") * (1 - granted)).alias("quota"))
