@@ -15,6 +15,9 @@ from tillhouse.models.dimensions import customer_status, with_center
 from tillhouse.models.intermediate import item_profit
 from tillhouse.operators.joins import lookup
 
+# Left-joins a fact's rows to a table by a key.
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 # The word for each final status in column names.
 _OUTCOMES = {"returned": "Returned", "cancelled": "Cancelled", "completed": "Complete"}
 
@@ -26,7 +29,7 @@ _LEGS = {
 }
 
 
-def fact_orders(orders: DataFrame, enriched_items: DataFrame) -> DataFrame:
+def fact_orders(orders: DataFrame, enriched_items: DataFrame, join: Join | None = None) -> DataFrame:
     """One row per order with its items' totals, null without items, and its fulfillment in fractional hours."""
     totals = enriched_items.groupBy("order_id").agg(
         *named(
@@ -42,7 +45,8 @@ def fact_orders(orders: DataFrame, enriched_items: DataFrame) -> DataFrame:
         ),
     )
     times = ("created_at", "updated_at", "shipped_at", "delivered_at", "returned_at")
-    return orders.join(totals, "order_id", "left").select(
+    totaled = join(orders, totals, "order_id") if join else orders.join(totals, "order_id", "left")
+    return totaled.select(
         "order_id",
         "user_id",
         *named(order_status="status", customer_gender="gender", order_line_items=F.col("num_of_item").cast("bigint")),
@@ -66,7 +70,12 @@ def fact_orders(orders: DataFrame, enriched_items: DataFrame) -> DataFrame:
 
 
 def fact_sales(
-    enriched_items: DataFrame, products: DataFrame, centers: DataFrame, users: DataFrame, order_stats: DataFrame
+    enriched_items: DataFrame,
+    products: DataFrame,
+    centers: DataFrame,
+    users: DataFrame,
+    order_stats: DataFrame,
+    join: Join = lookup,
 ) -> DataFrame:
     """One row per order item with profit, discount, whole fulfillment hours, and today's product and customer.
 
@@ -83,7 +92,7 @@ def fact_sales(
         *(F.col(name).alias(f"customer_{name}") for name in ("traffic_source", "state", "country")),
     )
     # The catalog's long names join last, so that the shuffle by user doesn't carry them.
-    sales = lookup(lookup(enriched_items, customers, "user_id"), catalog, "product_id")
+    sales = join(join(enriched_items, customers, "user_id"), catalog, "product_id")
 
     price, retail_price = F.col("sale_price"), F.col("product_retail_price")
     discount_pct = F.when(retail_price > 0, rounded_percentage(retail_price - price, retail_price)).otherwise(0.0)

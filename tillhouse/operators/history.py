@@ -15,9 +15,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import flag, named
+from tillhouse.functions.columns import fingerprint, flag, named
 from tillhouse.functions.times import at
-from tillhouse.operators.frames import distinct_values
+from tillhouse.operators.frames import distinct_values, union_all
 from tillhouse.operators.joins import lookup
 
 
@@ -31,6 +31,9 @@ class CompareColumns:
     def signal(self) -> Column:
         return F.struct(*self.columns)
 
+    def short_signal(self) -> Column:
+        return F.struct(*fingerprint(self.columns))
+
     def has_changed(self, signal: Column, open_signal: Column, open_since: Column) -> Column:
         return ~signal.eqNullSafe(open_signal)
 
@@ -48,6 +51,9 @@ class TrustUpdateTime:
     def signal(self) -> Column:
         return F.col(self.column)
 
+    def short_signal(self) -> Column:
+        return self.signal()
+
     def has_changed(self, signal: Column, open_signal: Column, open_since: Column) -> Column:
         return flag(signal > open_since)
 
@@ -97,6 +103,15 @@ def next_versions(
     return _identified(versions, key, extract.columns)
 
 
+def changed_keys(open_versions: DataFrame, extract: DataFrame, key: str, rule: ChangeRule) -> DataFrame:
+    """The keys that a run doesn't leave as they are. Only keys and short signals are shuffled to find them."""
+    before = open_versions.select(key, "valid_from", rule.short_signal().alias("_old"))
+    sides = union_all([before, extract.select(key, rule.short_signal().alias("_new"))])
+    once_each = (F.count("*") == 2) & (F.count("valid_from") == 1)
+    is_same = once_each & ~rule.has_changed(F.max("_new"), F.max("_old"), F.max("valid_from"))
+    return sides.groupBy(key).agg(is_same.alias("_is_same")).where("NOT _is_same").select(key)
+
+
 def before_run(history: DataFrame, key: str, run_time: datetime) -> DataFrame:
     """The history as it stood before its latest run, which was at `run_time`."""
     now, by_key = at(run_time), Window.partitionBy(key)

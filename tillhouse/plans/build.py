@@ -8,17 +8,19 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.models import dimensions, facts, intermediate, marts
 from tillhouse.models.histories import ALL_SNAPSHOTS
 from tillhouse.models.staging import stage
 from tillhouse.operators.history import first_versions
+from tillhouse.operators.lots import Lots
 from tillhouse.plans.incremental import FACTS, merge_fact, refresh_funnel, stamped
 from tillhouse.plans.snapshots import history_table, take_snapshot
 from tillhouse.session import concurrently
 from tillhouse.sources.readers import RawLayer, Source
 from tillhouse.sources.registry import EVENTS, SOURCE_TABLES
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Table, partition_name
 from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, SNAPSHOTS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -138,11 +140,20 @@ class Build:
                 table.fold()
         elif name == "fact_funnel" and isinstance(self.raw, RawLayer) and not self.full_refresh:
             refresh_funnel(table, self.raw.table(EVENTS.name))
+        elif name in FACTS:
+            table.replace(stamped(self._gathered_fact(name, table), self.run_time), {BUILT_FOR: run}, gathered=True)
         else:
-            rows = self._computed(name)
-            table.replace(stamped(rows, self.run_time) if name in FACTS else rows, {BUILT_FOR: run})
+            table.replace(self._computed(name), {BUILT_FOR: run})
         return table.read()
 
+    def _gathered_fact(self, name: str, table: Table) -> DataFrame:
+        """A whole fact whose rows are gathered by period first, while they are narrow, and joined there."""
+        model, fact = MODELS[name], FACTS[name]
+        own, *others = map(self.rows, model.inputs)
+        dated = own.withColumn(model.dated_by, F.to_date(fact.created_at))
+        lots = Lots.of(dated, partition_name(table.layout), fact.source.staging_key)
+        return model.compute(lots.rows(), *others, join=lots.lookup)
+
     def _table(self, name: str) -> Table:
         layer, dated_by = MODELS[name].layer, MODELS[name].dated_by
         return self.warehouse.dated_table(layer, name, dated_by) if dated_by else self.warehouse.table(layer, name)

@@ -36,11 +36,14 @@ Inputs = Callable[[str], DataFrame]
 class IncrementalFact:
     """A fact with one row per row of `source`, whose update time it keeps as `updated_at`.
 
+    Its model's first input has those rows, with the time that dates them as `created_at`.
+
     `rows_for` computes the fact's rows for a batch of staged rows of the source, given their number. It narrows every
     large input to the batch's keys first, so that none of them is shuffled or aggregated whole.
     """
 
     source: SourceTable
+    created_at: str
     updated_at: str
     rows_for: Callable[[DataFrame, int, Inputs], DataFrame]
 
@@ -65,8 +68,8 @@ def _sales_rows(items: DataFrame, count: int, inputs: Inputs) -> DataFrame:
 
 
 FACTS = {
-    "fact_orders": IncrementalFact(ORDERS, "order_updated_at", _order_rows),
-    "fact_sales": IncrementalFact(ORDER_ITEMS, "order_item_updated_at", _sales_rows),
+    "fact_orders": IncrementalFact(ORDERS, "created_at", "order_updated_at", _order_rows),
+    "fact_sales": IncrementalFact(ORDER_ITEMS, "order_item_created_at", "order_item_updated_at", _sales_rows),
 }
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import fingerprint
 from tillhouse.functions.times import at
 from tillhouse.models.histories import Snapshot
-from tillhouse.operators.history import before_run, current_versions, first_versions, next_versions
+from tillhouse.operators.history import before_run, changed_keys, current_versions, first_versions, next_versions
+from tillhouse.operators.joins import MAX_BROADCAST_KEYS, having_keys, lacking_keys
+from tillhouse.session import written
 from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import EXTRACTS, declared_columns
 from tillhouse.storage.layouts import Layout
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Marks, Table
 from tillhouse.storage.warehouse import SNAPSHOTS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -46,8 +48,7 @@ def take_snapshot(warehouse: Warehouse, snapshot: Snapshot, extract: DataFrame,
     if last_run is None:
         table.replace(first_versions(rows, key, rule, run_time), marks)
     elif run_time > last_run:
-        versions = next_versions(table.read([_OPEN]), table.read([_CLOSED]), rows, key, rule, run_time)
-        table.replace_partitions([_OPEN], versions, marks)
+        _add_run(table, snapshot, rows, run_time, marks)
     elif marks[_LAST_EXTRACT] == table.mark(_LAST_EXTRACT):
         logger.info("%s has taken this extract at %s; leaving out the run of %s", snapshot.name, last_run, run_time)
         return False
@@ -72,6 +73,22 @@ def rebuild_history(warehouse: Warehouse, snapshot: Snapshot, source: Source) ->
     return table.read()
 
 
+def _add_run(table: Table, snapshot: Snapshot, extract: DataFrame, run_time: datetime, marks: Marks) -> None:
+    """Shuffle whole rows only for the changed keys, unless those are too many to broadcast."""
+    key, rule = snapshot.table.key, snapshot.rule
+    opened, closed = table.read([_OPEN]), table.read([_CLOSED])
+    changed = written(changed_keys(opened, extract, key, rule))
+    count = changed.count()
+    if not count:
+        table.append(opened.limit(0), marks)
+    elif count <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(changed)
+        versions = next_versions(*(having_keys(rows, keys) for rows in (opened, closed, extract)), key, rule, run_time)
+        table.replace_partitions([_OPEN], lacking_keys(opened, keys).unionByName(versions), marks)
+    else:
+        table.replace_partitions([_OPEN], next_versions(opened, closed, extract, key, rule, run_time), marks)
+
+
 def _typed(snapshot: Snapshot, extract: DataFrame) -> DataFrame:
     return extract.selectExpr(*declared_columns(snapshot.table.name)).where(F.col(snapshot.table.key).isNotNull())
 
