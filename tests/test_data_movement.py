@@ -1,4 +1,4 @@
-"""Building a fact, folding a table and taking a snapshot move as few whole rows as they can."""
+"""Building a fact, folding a table, taking a snapshot and backfilling move as few whole rows as they can."""
 
 from collections import Counter
 
@@ -11,8 +11,9 @@ from tillhouse.defaults import RUN_TIME
 from tillhouse.models.histories import ALL_SNAPSHOTS
 from tillhouse.operators.lots import Lots
 from tillhouse.plans.build import Build
+from tillhouse.plans.raw_loads import backfill
 from tillhouse.plans.snapshots import history_table, take_snapshot
-from tillhouse.sources.readers import ParquetFolder
+from tillhouse.sources.readers import ParquetFolder, RawLayer
 from tillhouse.storage.warehouse import MARTS
 
 
@@ -93,3 +94,13 @@ def test_snapshot_rewrites_open_versions_only_after_a_change(spark, warehouse, m
         (3, "gone", moment(days=1), moment(days=3)),
         (4, "new", moment(days=3), None),
     ]
+
+
+def test_backfill_shuffles_and_sorts_whole_rows_once(spark, warehouse, odd_folder, written_plans):
+    source, log = ParquetFolder(spark, odd_folder), RawLayer(warehouse).table("web_events")
+    log.create(source.read("web_events").schema)
+    backfill(source, warehouse, "web_events", "2025-01-01", "2026-01-01")
+    (plan,) = [plan for plan in written_plans if odd_folder in plan]
+    way_of_rows = plan.split("FileScan")[0]
+    assert (way_of_rows.count("Exchange"), way_of_rows.count("Sort ")) == (1, 1)
+    assert len(log.read().inputFiles()) == len(log.version().folders) > 1

@@ -7,6 +7,7 @@ from tillhouse.functions.times import TimeWindow
 from tillhouse.plans.raw_loads import Outcome, WriteMode, backfill, incremental_load, load_tables, update_load
 from tillhouse.sources.readers import ParquetFolder, RawLayer
 from tillhouse.sources.registry import UnknownTableError
+from tillhouse.storage.warehouse import RAW
 
 
 def events(*days_by_id):
@@ -97,6 +98,21 @@ def test_backfill_replaces_only_its_window(spark, warehouse):
     assert RawLayer(warehouse).table("web_events").version().folders["2025-01"] == before.folders["2025-01"]
 
 
+@pytest.mark.parametrize("case", ["few unusual keys", "many unusual keys", "unpartitioned"])
+def test_backfill_keeps_one_row_of_null_hot_and_redated_keys(spark, warehouse, monkeypatch, case):
+    if case == "many unusual keys":
+        monkeypatch.setattr("tillhouse.operators.merge.MAX_UNUSUAL_KEYS", 0)
+    monkeypatch.setattr("tillhouse.operators.lots.ROWS_PER_LOT", 2)
+    log = warehouse.table(RAW, "web_events") if case == "unpartitioned" else RawLayer(warehouse).table("web_events")
+    log.replace(shop(spark, web_events=events((1, 33), (1, 33), (8, 50), (9, None))).read("web_events"))
+    rows = events((1, 41), (1, 41), (2, 41), (2, 70), (3, 42), (3, 43), (None, 44), (None, 71), *[(4, 72)] * 500)
+
+    backfill(shop(spark, web_events=rows), warehouse, "web_events", "2025-02-10", "2025-04-01")
+    assert raw_ids(warehouse) == [1, 1, 1, 2, 3, 4, 9, None]
+    backfill(shop(spark), warehouse, "web_events", "2025-02-10", "2025-04-01")
+    assert raw_ids(warehouse) == [1, 1, 9]
+
+
 def test_tables_without_the_needed_time_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="no time window"):
         backfill(shop(spark), warehouse, "products", "2025-01-01", "2025-01-02")

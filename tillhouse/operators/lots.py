Shuffle the rows of a backfill once

Symptom: events_window_backfill shuffled 623 MB for 0.05 GB of events.
Evidence: Each backfill moved whole rows twice, by id to drop copies and by period to write them, 232 MB in all.
Fix: Send rows straight to lots of their period and drop copies in the write's own sort; a pass over ids and times sizes the lots and sets hot or redated ids apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 796 -> 902 s, shuffle 6.63 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.28 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 3904 -> 3453 s, shuffle 41.09 -> 26.84 GB, spill 2.43 -> 3.11 GB, read 11.81 -> 13.96 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 1074 -> 940 MB; with hot keys, at 1 GB of input CPU 896 -> 886 s, shuffle 6.67 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.28 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -6,6 +6,7 @@ Here they go straight to a lot of their partition, and each table sends a row on
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,13 +26,14 @@ class Lots:
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, partition: Column, key: str) -> Lots:
+    def of(cls, rows: DataFrame, partition: Column, key: str, sizes: Iterable[tuple[str, int]] | None = None) -> Lots:
         """Give a large partition several lots, by the rows' own `key`, and let small ones share a lot.
 
-        `partition` gives each row one of a bounded number of names, never null.
+        `partition` gives each row one of a bounded number of names, never null. The `sizes` of the partitions, by
+        name, are counted unless given.
         """
         spark, rows = rows.sparkSession, rows.withColumn("_partition", partition)
-        sizes = sorted(rows.groupBy("_partition").count().collect())
+        sizes = sorted(rows.groupBy("_partition").count().collect() if sizes is None else sizes)
         shared_up_to = min(ROWS_PER_LOT, sum(size for _, size in sizes) / spark.sparkContext.defaultParallelism)
         lines, lot, filled = [], 0, 0
         for name, size in sizes:

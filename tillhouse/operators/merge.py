@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, flag, named
 from tillhouse.functions.times import TimeWindow
-from tillhouse.operators.joins import batch_keys
-from tillhouse.storage.table import Table
+from tillhouse.operators.joins import batch_keys, having_keys, lacking_keys
+from tillhouse.operators.lots import Lots
+from tillhouse.session import written
+from tillhouse.storage.table import PARTITION, Table
 
 Names = Sequence[str]
 
 MAX_FOLDERS_PER_PARTITION = 32
 
+# A key takes at most this many copies into a lot. Keys that need a shuffle of their own are broadcast up to this many.
+MAX_COPIES_IN_LOT = 100
+MAX_UNUSUAL_KEYS = 100_000
+
 
 class NullKeyError(ValueError):
     """A batch has rows that a primary key would refuse."""
@@ -34,9 +40,12 @@ def last_per_key(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def one_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Drop the copies among rows whose equal keys mean equal rows, without comparing their other columns."""
-    return last_per_key(rows, [key], [key])
+def one_per_key(rows: DataFrame, key: str, within: Names = ()) -> DataFrame:
+    """Drop the copies among rows whose equal keys mean equal rows, without comparing their other columns.
+
+    Rows that are already shuffled by one of the columns `within` stay where they are, and end up in their order.
+    """
+    return last_per_key(rows, [*within, key], [key])
 
 
 def upsert(
@@ -83,15 +92,22 @@ def unseen_rows(table: Table, rows: DataFrame, key: str) -> tuple[DataFrame, set
     return one_per_key(rows, key).join(seen, key, "left_anti"), set(partitions)
 
 
-def replace_window(table: Table, time_column: str, window: TimeWindow, rows: DataFrame) -> None:
-    """Replace the rows of a time window, in a table partitioned by period, with `rows` of the same window."""
+def replace_window(table: Table, time_column: str, window: TimeWindow, rows: DataFrame, key: str | None = None) -> None:
+    """Replace the rows of a time window, in a table partitioned by period, with `rows` of the same window.
+
+    With a `key`, the window gets one row for each of its values.
+    """
     partitions = table.partitions_in(window)
     earlier = table.partitions_in(TimeWindow(None, window.start)) if window.start else set()
     later = table.partitions_in(TimeWindow(window.end, datetime.max))
     inside = window.holds(time_column)
     # Only a partition that reaches beyond the window has rows to keep; the others are never read.
     outside = table.read(partitions & (earlier | later)).where(~flag(inside))
-    table.replace_partitions(partitions, outside.unionByName(rows.where(inside)))
+    rows = rows.where(inside)
+    if key and table.version().layout.cluster_by == time_column and set(rows.dtypes) == set(outside.dtypes):
+        table.replace_partitions(partitions, outside, gathered_rows=_gathered_once(table, rows, time_column, key))
+    else:
+        table.replace_partitions(partitions, outside.unionByName(one_per_key(rows, key) if key else rows))
 
 
 def compact(table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> set[str]:
@@ -104,6 +120,31 @@ def compact(table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> set[s
     return scattered
 
 
+def _gathered_once(table: Table, rows: DataFrame, time_column: str, key: str) -> DataFrame:
+    """One row per key, in lots of the table's periods and in stored order, from one shuffle and sort of whole rows.
+
+    Copies share their time, so they meet in a lot. A pass over keys and times sizes the lots and finds the unusual
+    keys, which have several times or enough copies to swell a lot. Those are reduced to one row beforehand.
+    """
+    keys = rows.groupBy(key).agg(*named(_first=F.min(time_column), _last=F.max(time_column), _copies=F.count("*")))
+    is_unusual = (F.col("_first") < F.col("_last")) | (F.col("_copies") > MAX_COPIES_IN_LOT)
+    periods = (
+        keys.withColumn(time_column, F.col("_first"))
+        .groupBy(table.partition_name().alias("name"))
+        .agg(*named(size=F.sum(F.when(is_unusual, 1).otherwise(F.col("_copies"))), unusual=F.count_if(is_unusual)))
+        .collect()
+    )
+    sizes, unusual = [(period.name, period.size) for period in periods], sum(period.unusual for period in periods)
+    if unusual > MAX_UNUSUAL_KEYS:
+        rows, sizes = written(one_per_key(rows, key)), None
+    elif unusual:
+        apart = F.broadcast(keys.where(is_unusual).select(key))
+        reduced = one_per_key(having_keys(rows, apart, nulls_match=True), key)
+        rows = lacking_keys(rows, apart, nulls_match=True).unionByName(reduced)
+    gathered = Lots.of(rows, table.partition_name(), key, sizes).rows().withColumn(PARTITION, table.partition_name())
+    return one_per_key(gathered, key, within=[PARTITION, time_column, "_lot"]).drop("_lot")
+
+
 def _partly_overwritten(
     stored: DataFrame, batch: DataFrame, keys: Names, retained: Names, updated: Names, order: Names
 ) -> DataFrame:

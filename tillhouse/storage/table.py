@@ -32,7 +32,8 @@ Check = Callable[[DataFrame], None] | None
 MAX_AMENDED_SHARE = 0.5
 MAX_AMENDMENTS = 64
 
-_PARTITION = "part"
+# The column that names a row's partition while it is written.
+PARTITION = "part"
 _NO_PARTITION = "none"
 
 # The version file says that a write is complete, so Spark's own marker file isn't needed.
@@ -154,12 +155,22 @@ class Table:
         """Add `rows`, creating the table if need be."""
         self.replace_partitions((), rows, marks)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, marks: Marks = None) -> None:
-        """Drop the given partitions and add `rows` in one step."""
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, marks: Marks = None, gathered_rows: DataFrame | None = None
+    ) -> None:
+        """Drop the given partitions and add `rows` in one step.
+
+        `gathered_rows` are added too, without a shuffle. They have each partition in few tasks, and bring its name as
+        `PARTITION`, so that Spark sees if they are sorted already.
+        """
         before = self.version()
         if before.amendments:
             raise ValueError(f"{self.path} is kept by key; amend or replace it.")
         kept = {partition: folders for partition, folders in before.folders.items() if partition not in partitions}
+        if gathered_rows is not None:
+            columns = self._like_stored(gathered_rows.drop(PARTITION), before).columns
+            added = self._write(gathered_rows.select(*columns, PARTITION), before.layout, gathered=True)
+            kept |= {partition: [*kept.get(partition, []), folder] for partition, folder in added.items()}
         self._add(replace(before, folders=kept), rows, marks)
 
     def amend(
@@ -253,12 +264,13 @@ class Table:
         if layout == UNPARTITIONED:
             rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{folder}")
             return {_NO_PARTITION: folder}
-        rows = rows.withColumn(_PARTITION, partition_name(layout))
+        if not (gathered and PARTITION in rows.columns):
+            rows = rows.withColumn(PARTITION, partition_name(layout))
         if layout.cluster_by:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows if gathered else rows.hint("rebalance", _PARTITION)
-            rows = rows.sortWithinPartitions(_PARTITION, layout.cluster_by)
-        rows.write.options(**_WRITE_OPTIONS).partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+            rows = rows if gathered else rows.hint("rebalance", PARTITION)
+            rows = rows.sortWithinPartitions(PARTITION, layout.cluster_by)
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
         return self._partition_folders(folder)
 
     def _like_stored(self, rows: DataFrame, version: Version) -> DataFrame:
@@ -279,14 +291,14 @@ class Table:
         return self._scan(version.amendments, amendment_schema(StructType.fromJson(version.schema)), keys)
 
     def _bytes(self, folders: Iterable[str]) -> int:
-        writes = {folder.partition(f"/{_PARTITION}=")[0] for folder in folders}
+        writes = {folder.partition(f"/{PARTITION}=")[0] for folder in folders}
         return sum(self._files.size(f"{self.path}/{write}") for write in writes)
 
     def _largest(self, folders: Sequence[str]) -> str:
         return max(folders, key=lambda folder: self._files.size(f"{self.path}/{folder}"))
 
     def _partition_folders(self, write: str) -> dict[str, str]:
-        prefix, names = f"{_PARTITION}=", self._files.names(f"{self.path}/{write}")
+        prefix, names = f"{PARTITION}=", self._files.names(f"{self.path}/{write}")
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names if name.startswith(prefix)}
 
 
