@@ -15,7 +15,8 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tillhouse.definitions import expand, sql_definition
 from tillhouse.session import as_struct, empty_frame
@@ -120,6 +121,32 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     return [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of the frames that are collected, counted or written meanwhile."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def run(subject: DataFrame | DataFrameWriter, *arguments: object) -> object:
+            frame = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *arguments)
+
+        return run
+
+    with (
+        patch.object(ClassicDataFrame, "collect", recording(ClassicDataFrame.collect)),
+        patch.object(ClassicDataFrame, "count", recording(ClassicDataFrame.count)),
+        patch.object(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet)),
+    ):
+        yield plans
+
+
+def scans_of(plans: Iterable[str], path: str) -> int:
+    """How many file scans in the plans read from a path."""
+    return sum("FileScan" in line and path in line for plan in plans for line in plan.splitlines())
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after `collect`, as adaptive execution finally ran it."""
     with redirect_stdout(StringIO()) as printed:

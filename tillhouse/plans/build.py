@@ -141,7 +141,8 @@ class Build:
         elif name == "fact_funnel" and isinstance(self.raw, RawLayer) and not self.full_refresh:
             refresh_funnel(table, self.raw.table(EVENTS.name))
         elif name in FACTS:
-            table.replace(stamped(self._gathered_fact(name, table), self.run_time), {BUILT_FOR: run}, gathered=True)
+            rows = stamped(self._gathered_fact(name, table), self.run_time)
+            table.noting(FACTS[name].newest_update).replace(rows, {BUILT_FOR: run}, gathered=True)
         else:
             table.replace(self._computed(name), {BUILT_FOR: run})
         return table.read()

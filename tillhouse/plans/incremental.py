@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import at
 from tillhouse.models.facts import fact_orders, fact_sales
-from tillhouse.models.intermediate import order_items_enriched, order_lifecycle, user_order_stats
+from tillhouse.models.intermediate import order_items_enriched, order_lifecycle
 from tillhouse.models.marts import fact_funnel
 from tillhouse.models.staging import stage
 from tillhouse.operators.joins import batch_keys, having_keys
-from tillhouse.session import checkpointed, written
+from tillhouse.session import checkpointed, written, written_with_count
 from tillhouse.sources.feeds import CHANGE_ORDER, as_changes, latest_rows
 from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import EVENTS, ORDER_ITEMS, ORDERS, SourceTable
@@ -47,10 +47,16 @@ class IncrementalFact:
     updated_at: str
     rows_for: Callable[[DataFrame, int, Inputs], DataFrame]
 
+    @property
+    def newest_update(self) -> str:
+        """The SQL aggregate of the fact that tells where the first merge after a whole build starts."""
+        return f"max({self.updated_at})"
+
 
 def _order_rows(orders: DataFrame, count: int, inputs: Inputs) -> DataFrame:
-    items = written(having_keys(inputs("stg_order_items"), batch_keys(orders, "order_id", rows=count)))
-    units = having_keys(inputs("stg_inventory_items"), batch_keys(items, "inventory_item_id"))
+    order_ids = batch_keys(orders, "order_id", rows=count)
+    items, item_count = written_with_count(having_keys(inputs("stg_order_items"), order_ids))
+    units = having_keys(inputs("stg_inventory_items"), batch_keys(items, "inventory_item_id", rows=item_count))
     return fact_orders(orders, order_items_enriched(items, units))
 
 
@@ -63,7 +69,7 @@ def _sales_rows(items: DataFrame, count: int, inputs: Inputs) -> DataFrame:
         narrowed("stg_products", "product_id"),
         inputs("stg_distribution_centers"),
         narrowed("stg_users", "user_id"),
-        user_order_stats(narrowed("stg_orders", "user_id")),
+        narrowed("user_order_stats", "user_id"),
     )
 
 
@@ -84,8 +90,8 @@ def merge_fact(table: Table, fact: IncrementalFact, raw: Source, inputs: Inputs,
     A fact without update times takes all rows. Changes that come late, undated or only through another table
     are missed until a full refresh.
     """
-    name, marked = fact.source.name, table.mark(_NEWEST_UPDATE)
-    newest = datetime.fromisoformat(marked) if marked else table.read().agg(F.max(fact.updated_at)).first()[0]
+    name, marked = fact.source.name, table.mark(_NEWEST_UPDATE) or table.total(fact.newest_update)
+    newest = datetime.fromisoformat(marked) if marked else None
     # Stored, so that the mark belongs to exactly the merged rows even if the source moves on meanwhile.
     changed = checkpointed(stage(fact.source, raw.read(name) if newest is None else raw.read_updated(name, newest)))
     count, newest = changed.agg(F.count("*"), F.max("updated_at")).first()

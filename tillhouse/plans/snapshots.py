@@ -13,7 +13,7 @@ from tillhouse.functions.times import at
 from tillhouse.models.histories import Snapshot
 from tillhouse.operators.history import before_run, changed_keys, current_versions, first_versions, next_versions
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS, having_keys, lacking_keys
-from tillhouse.session import written
+from tillhouse.session import written_with_count
 from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import EXTRACTS, declared_columns
 from tillhouse.storage.layouts import Layout
@@ -77,8 +77,7 @@ def _add_run(table: Table, snapshot: Snapshot, extract: DataFrame, run_time: dat
     """Shuffle whole rows only for the changed keys, unless those are too many to broadcast."""
     key, rule = snapshot.table.key, snapshot.rule
     opened, closed = table.read([_OPEN]), table.read([_CLOSED])
-    changed = written(changed_keys(opened, extract, key, rule))
-    count = changed.count()
+    changed, count = written_with_count(changed_keys(opened, extract, key, rule))
     if not count:
         table.append(opened.limit(0), marks)
     elif count <= MAX_BROADCAST_KEYS:
