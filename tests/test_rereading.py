@@ -2,11 +2,15 @@
 
 import pytest
 
-from tests.support import BY_SIXTEEN_IDS, moment, recorded_plans, scans_of, shop, values
+from tests.support import BY_SIXTEEN_IDS, moment, recorded_plans, scans_of, shop, values, write_folder
 from tillhouse.plans.build import Build
+from tillhouse.plans.refreshes import full_build
+from tillhouse.quality.column_tests import COLUMN_TESTS, NotNull, RowTest
+from tillhouse.quality.suite import column_checks, run_checks
 from tillhouse.session import report_frame, written_with_count
+from tillhouse.sources.readers import ParquetFolder
 from tillhouse.storage.layouts import UNPARTITIONED
-from tillhouse.storage.warehouse import MARTS
+from tillhouse.storage.warehouse import MARTS, TEST_RESULTS
 
 
 @pytest.mark.parametrize("layout", [UNPARTITIONED, BY_SIXTEEN_IDS])
@@ -56,3 +60,35 @@ def test_fold_doesnt_join_a_single_amendment_to_itself(spark, warehouse):
     assert values(stored.read()) == [(2, None), (3, "a"), (3, "a"), (4, None), (5, "moved"), (48, "b")]
     assert stored.version().folders["3"] == before["3"]
     assert max(scans_of([plan], amendment) for plan in plans) == 1
+
+
+def test_tests_of_single_rows_share_a_scan_and_store_the_same_failures(spark, warehouse, tmp_path):
+    # Made-up events, all but the first broken on purpose.
+    good = {"id": 1, "sequence_number": 1, "session_id": "", "event_type": "cart"}
+    events = [good, {"id": 2}, {"id": 2}, good | {"id": None, "event_type": "Cart"}, good | {"traffic_source": ""}]
+    source = ParquetFolder(spark, write_folder(tmp_path / "shop", {"web_events": events}))
+    tests = [test for test in COLUMN_TESTS if test.table == "web_events" and isinstance(test, RowTest)]
+    with recorded_plans() as plans:
+        report = run_checks(warehouse, column_checks(source, tests))
+    assert (scans_of(plans, "/web_events.parquet"), scans_of(plans, f"/{TEST_RESULTS}/")) == (1, 0)
+    assert [result.failures for result in report.results] == [1, 2, 2, 1, 1]
+    for test in tests:
+        assert values(warehouse.table(TEST_RESULTS, test.name).read()) == values(test.failures(source))
+
+
+def test_test_that_cannot_run_leaves_the_others_of_its_table_their_results(spark, warehouse):
+    tests = [NotNull("products", column) for column in ("color", "id", "cost")]
+    report = run_checks(warehouse, column_checks(shop(spark, products=[{"id": 1}]), tests))
+    assert [result.failures for result in report.results] == [None, 0, 1]
+
+
+def test_full_build_counts_its_tables_without_reading_them(spark, warehouse, monkeypatch):
+    source = shop(spark, web_events=[{"id": 1}, {"id": 1}, {"id": None}], products=[{"id": 1}])
+    with recorded_plans() as plans:
+        # The counts come after the data tests.
+        monkeypatch.setattr("tillhouse.plans.refreshes._run_all_checks", lambda build: plans.clear())
+        counts = full_build(source, warehouse, moment(), min_rows=0, prefix="counted_").row_counts
+    assert scans_of(plans, warehouse.root) == 0
+    assert (counts["web_events"], counts["stg_events"], counts["stg_orders"]) == (3, 2, 0)
+    for name, stored in warehouse.all_tables().items():
+        assert counts[name.partition(".")[2]] == stored.read().count()

@@ -20,7 +20,7 @@ from tillhouse.plans.snapshots import history_table, take_snapshot
 from tillhouse.session import concurrently
 from tillhouse.sources.readers import RawLayer, Source
 from tillhouse.sources.registry import EVENTS, SOURCE_TABLES
-from tillhouse.storage.table import Table, partition_name
+from tillhouse.storage.table import ROW_COUNT, Table, partition_name
 from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, SNAPSHOTS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -131,7 +131,7 @@ class Build:
             take_snapshot(self.warehouse, snapshot, self.raw.read(snapshot.table.name), self.run_time)
             return history_table(self.warehouse, snapshot).read()
 
-        table, run = self._table(name), self.run_time.isoformat()
+        table, run = self._table(name).noting(ROW_COUNT), self.run_time.isoformat()
         if self.resume and table.mark(BUILT_FOR) == run:
             logger.info("%s is already built for %s", name, run)
         elif self.merges(name):

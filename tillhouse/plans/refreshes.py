@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.models.histories import ALL_SNAPSHOTS
+from tillhouse.models.staging import staged_condition
 from tillhouse.plans.build import BUILT_FOR, STAGING_VIEWS, Build, models_in
 from tillhouse.plans.incremental import FACTS
 from tillhouse.plans.raw_loads import WriteMode, write_rows
@@ -21,8 +22,9 @@ from tillhouse.quality.profile import require_rows, row_counts
 from tillhouse.quality.suite import SuiteReport, business_rule_checks, column_checks, run_checks
 from tillhouse.session import concurrently
 from tillhouse.sources.readers import Frames, RawLayer, Source
-from tillhouse.sources.registry import SOURCE_TABLES
+from tillhouse.sources.registry import SOURCE_TABLES, SourceTable
 from tillhouse.storage.catalog import publish_layer
+from tillhouse.storage.table import ROW_COUNT
 from tillhouse.storage.warehouse import INTERMEDIATE, LAYERS, MARTS, RAW, SNAPSHOTS, STAGING, Warehouse
 
 HEAVY_MARTS = ("fact_sales", "cohort_retention")
@@ -107,8 +109,9 @@ def full_build(
             return None
 
     tests = _run_all_checks(build)
-    built = {name: build.rows(name) for layer in (STAGING, SNAPSHOTS, INTERMEDIATE) for name in LAYER_CONTENTS[layer]}
-    counts = row_counts(warehouse.spark, {**raw.tables, **built})
+    counts = {}
+    for layer in (RAW, STAGING, SNAPSHOTS, INTERMEDIATE):
+        counts |= _staging_counts(warehouse) if layer == STAGING else _counts(warehouse, layer, LAYER_CONTENTS[layer])
     return BuildReport(counts | _required_counts(build, LAYER_CONTENTS[MARTS], min_rows), tests)
 
 
@@ -139,7 +142,7 @@ def _loaded_raw_layer(source: Source, warehouse: Warehouse, run_time: datetime,
     run = run_time.isoformat()
 
     def load(name: str) -> DataFrame:
-        table = RawLayer(warehouse).table(name)
+        table = RawLayer(warehouse).table(name).noting(ROW_COUNT, _staged_rows(SOURCE_TABLES[name]))
         if not (resume and table.mark(BUILT_FOR) == run):
             write_rows(table, source.read(name), WriteMode.TRUNCATE, {BUILT_FOR: run})
         return table.read()
@@ -151,7 +154,21 @@ def _run_all_checks(build: Build) -> SuiteReport:
     return run_checks(build.warehouse, {**business_rule_checks(build.rows, build.run_time), **column_checks(build.raw)})
 
 
+def _staged_rows(table: SourceTable) -> str:
+    """The SQL aggregate of a raw table that counts the rows of its staging view."""
+    return f"count_if({staged_condition(table)})"
+
+
+def _staging_counts(warehouse: Warehouse) -> dict[str, int]:
+    raw = RawLayer(warehouse)
+    return {view: int(raw.table(table.name).total(_staged_rows(table))) for view, table in STAGING_VIEWS.items()}
+
+
+def _counts(warehouse: Warehouse, layer: str, names: Sequence[str]) -> dict[str, int]:
+    return row_counts(warehouse.spark, {name: warehouse.table(layer, name) for name in names})
+
+
 def _required_counts(build: Build, names: Sequence[str], min_rows: int) -> dict[str, int]:
-    counts = row_counts(build.warehouse.spark, {name: build.rows(name) for name in names})
+    counts = _counts(build.warehouse, MARTS, names)
     require_rows(counts, min_rows)
     return counts

@@ -17,7 +17,7 @@ from tillhouse.session import written_with_count
 from tillhouse.sources.readers import Source
 from tillhouse.sources.registry import EXTRACTS, declared_columns
 from tillhouse.storage.layouts import Layout
-from tillhouse.storage.table import Marks, Table
+from tillhouse.storage.table import ROW_COUNT, Marks, Table
 from tillhouse.storage.warehouse import SNAPSHOTS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def take_snapshot(warehouse: Warehouse, snapshot: Snapshot, extract: DataFrame,
     marks = {_LAST_RUN: run_time.isoformat(), _LAST_EXTRACT: _digest(rows)}
     last_run = datetime.fromisoformat(marked) if (marked := table.mark(_LAST_RUN)) else None
     if last_run is None:
-        table.replace(first_versions(rows, key, rule, run_time), marks)
+        table.noting(ROW_COUNT).replace(first_versions(rows, key, rule, run_time), marks)
     elif run_time > last_run:
         _add_run(table, snapshot, rows, run_time, marks)
     elif marks[_LAST_EXTRACT] == table.mark(_LAST_EXTRACT):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -40,6 +41,19 @@ class ColumnTest(ABC):
         """What fails the test; no rows mean that it passes."""
 
 
+@dataclass(frozen=True)
+class RowTest(ColumnTest):
+    """A test that judges each row on its own, so that rows which pass it don't affect its failures."""
+
+    @abstractmethod
+    def is_broken(self) -> Column:
+        """Whether a row fails the test."""
+
+    def looked_at(self) -> set[str]:
+        """The names of the columns that the test needs, and possibly other words."""
+        return {self.column}
+
+
 @dataclass(frozen=True)
 class Unique(ColumnTest):
     """Fails once per value that occurs more than once."""
@@ -51,7 +65,7 @@ class Unique(ColumnTest):
 
 
 @dataclass(frozen=True)
-class NotNull(ColumnTest):
+class NotNull(RowTest):
     """Fails once per row that lacks the value although the SQL condition `where` holds."""
 
     where: str = "true"
@@ -61,21 +75,26 @@ class NotNull(ColumnTest):
         """Whether a row fails the test."""
         return F.col(self.column).isNull() & F.expr(self.where)
 
+    def looked_at(self) -> set[str]:
+        return {SOURCE_TABLES[self.table].key, self.column, *re.findall(r"\w+", self.where)}
+
     def failures(self, source: Source) -> DataFrame:
-        rows = source.read(self.table)
-        looked_at = {SOURCE_TABLES[self.table].key, self.column, *re.findall(r"\w+", self.where)}
+        rows, looked_at = source.read(self.table), self.looked_at()
         return rows.where(self.is_broken()).select(*(name for name in rows.columns if name in looked_at))
 
 
 @dataclass(frozen=True)
-class AcceptedValues(ColumnTest):
+class AcceptedValues(RowTest):
     """Fails once per distinct value outside the list."""
 
     values: tuple[str, ...]
     kind = "accepted_values"
 
+    def is_broken(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
     def failures(self, source: Source) -> DataFrame:
-        return _occurrences(source.read(self.table).where(~F.col(self.column).isin(*self.values)), self.column)
+        return _occurrences(source.read(self.table).where(self.is_broken()), self.column)
 
 
 @dataclass(frozen=True)
@@ -113,6 +132,13 @@ COLUMN_TESTS = (
 )
 
 
+def suspect_rows(rows: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
+    """The rows of a table that fail any of its `tests`, with the columns that those need."""
+    looked_at = {name.lower() for test in tests for name in test.looked_at()}
+    broken = rows.where(any_of(test.is_broken() for test in tests))
+    return broken.select(*(name for name in rows.columns if name.lower() in looked_at))
+
+
 def repeated_keys(source: Source) -> DataFrame:
     """Every repeated key, with its `occurrences` and `distinct_rows`, which tells retries from conflicts.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -11,15 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.quality import business_rules as rules
-from tillhouse.quality.column_tests import COLUMN_TESTS, ColumnTest
-from tillhouse.session import concurrently
-from tillhouse.sources.readers import Source
+from tillhouse.quality.column_tests import COLUMN_TESTS, ColumnTest, RowTest, suspect_rows
+from tillhouse.session import concurrently, written
+from tillhouse.sources.readers import Frames, Source
+from tillhouse.storage.table import ROW_COUNT
 from tillhouse.storage.warehouse import TEST_RESULTS, Warehouse
 
 logger = logging.getLogger(__name__)
 
 Checks = Mapping[str, Callable[[], DataFrame]]
 
+# For fewer tests of a table, storing its suspect rows takes as many steps as it saves.
+MIN_TESTS_PER_SHARED_SCAN = 3
+
 
 class DataQualityError(RuntimeError):
     """One or more data tests failed."""
@@ -58,8 +62,13 @@ class SuiteReport:
 
 
 def column_checks(source: Source, tests: Iterable[ColumnTest] = COLUMN_TESTS) -> Checks:
-    """The declared column tests, bound to a source."""
-    return {test.name: partial(test.failures, source) for test in tests}
+    """The declared column tests, bound to a source.
+
+    The tests of single rows share one scan of their table, which is made right away, and read only what it found.
+    """
+    tests = list(tests)
+    suspects = _suspects(source, [test for test in tests if isinstance(test, RowTest)])
+    return {test.name: partial(test.failures, suspects if isinstance(test, RowTest) else source) for test in tests}
 
 
 def business_rule_checks(rows: Callable[[str], DataFrame], run_time: datetime) -> Checks:
@@ -79,10 +88,10 @@ def run_checks(warehouse: Warehouse, checks: Checks) -> SuiteReport:
     """Run every test, whatever becomes of the others, and replace its stored failures."""
 
     def run(name: str) -> CheckResult:
-        table = warehouse.table(TEST_RESULTS, name)
+        table = warehouse.table(TEST_RESULTS, name).noting(ROW_COUNT)
         try:
             table.replace(checks[name]().hint("rebalance"))
-            return CheckResult(name, table.read().count())
+            return CheckResult(name, table.count())
         except Exception as error:
             logger.exception("Data test %s could not run", name)
             return CheckResult(name, None, str(error))
@@ -91,3 +100,17 @@ def run_checks(warehouse: Warehouse, checks: Checks) -> SuiteReport:
     if not report.passed:
         logger.error("%d of %d data tests failed: %s", len(report.failed_names), len(checks), report.failed_names)
     return report
+
+
+def _suspects(source: Source, tests: Sequence[RowTest]) -> Source:
+    """The source, with each table that has several of the tests narrowed to the rows that fail any of them."""
+    narrowed = {}
+    for name in dict.fromkeys(test.table for test in tests):
+        own = [test for test in tests if test.table == name]
+        if len(own) >= MIN_TESTS_PER_SHARED_SCAN:
+            try:
+                narrowed[name] = written(suspect_rows(source.read(name), own))
+            except Exception:
+                # One test that can't run mustn't stop the others. Its error is reported when it runs alone.
+                logger.warning("The tests of %s can't share a scan", name, exc_info=True)
+    return Frames(narrowed, fallback=source)
